@@ -14,6 +14,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<![^;\n])"{_INSIDE_QUOTES}"|(?<=[^;\n])")*+\z'
 _FIELD = rf";((?:{_QUOTED})?+[^;]*+)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 
@@ -38,6 +39,16 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def count_records(text: Column) -> Column:
+    """The number of records, the header included."""
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the text stops inside a quoted field."""
+    return ~text.rlike(_ALL_QUOTES_CLOSED)
+
+
 def split_blocks(text: Column, records_per_block: int) -> Column:
     """The text cut at record boundaries. Every block but the last holds exactly ``records_per_block`` records."""
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records_per_block}}}+"), 0)

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from civicframe.functions.arrays import let, skip
 from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, NAME_END, decode_entities
 
-# The HTML standard's limit, which also keeps one broken attribute from exhausting a task's memory.
+# The HTML standard's limits, which also keep one broken attribute from exhausting a task's memory.
 _MAX_COLSPAN = 1000
+_MAX_ROWSPAN = 65534
 
 _SPAN_VALUE = r"""\s*+=\s*+(?:\d++(?![^\s>])|"\s*+\d++\s*+"|'\s*+\d++\s*+')"""
 _TABLE_TAG = (
     rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?<=(<[/a-z]{{2,6}}))"
-    rf"(?:\s*(\scolspan{_SPAN_VALUE})|\s*(\srowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
+    rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
 )
 # The four groups spell a table tag with only its spans, and are empty for all other markup.
 _MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG}|{ANY_MARKUP})"
 
-_BEFORE_TABLE_TAG = r"<(?i)(?=/?table[\s>])"
+_BEFORE_TABLE_TAG = r"<(?i)(?=/?table)"
 _ROW_BOUNDARY = r"<(?i)/?t(?:r|body|head|foot)[^>]*+>"
 _ROW_OR_CELL_TAG = r"<(?i)/?t[^>]*+>"
 _CELL_START = r"<(?i)t[dh]"
@@ -76,53 +77,64 @@ def table_grid(rows: Column) -> Column:
 
     A cell with ``colspan`` or ``rowspan`` fills every position that it covers. Unfilled positions are null.
     """
+    return let(let(F.transform(rows, _fill_across), _fill_down), _pad)
 
-    def fill_down(laid_out: Column) -> Column:
-        carried = F.aggregate(
-            skip(laid_out, 1),
-            F.slice(laid_out, 1, 1),
-            lambda done, row: F.concat(done, F.array(_with_cells_from_above(row, F.try_element_at(done, F.lit(-1))))),
-        )
-        has_rowspan = F.exists(laid_out, lambda row: F.array_max(row["heights"]) > 1)
-        return F.when(has_rowspan, carried).otherwise(laid_out)["cells"]
 
-    return let(let(F.transform(rows, _lay_out_row), fill_down), _pad)
+def _laid_out(texts: Column, spans: Column) -> Column:
+    """A row by position: its text, and its :func:`_span`. A row without spanning cells may list no spans."""
+    return F.struct(texts.alias("texts"), spans.alias("spans"))
 
 
-def _placed(cells: Column, heights: Column) -> Column:
-    """A row's text by position, and the number of rows that each position still covers (1 where not given)."""
-    return F.struct(cells, heights).cast("struct<cells: array<string>, heights: array<int>>")
+def _span(height: Column, is_continued: Column) -> Column:
+    """How many rows a position's cell still covers, and whether the cell began further left."""
+    return F.struct(height.alias("height"), is_continued.alias("is_continued"))
 
 
-def _lay_out_row(row: Column) -> Column:
-    def spans(name: str) -> Column:
-        sizes = F.regexp_extract_all(row, F.lit(rf"{_CELL_START}(?:[^>]*{name}\D++(\d++))?"), 1)
-        return F.transform(sizes, lambda size: F.greatest(F.when(size != "", size.try_cast("int")), F.lit(1)))
+def _fill_across(row: Column) -> Column:
+    def sizes(attribute: str, limit: int) -> Column:
+        digits = F.regexp_extract_all(row, F.lit(rf"{_CELL_START}(?:[^>]*{attribute}\D++(\d++))?"), 1)
+        numbers = F.transform(digits, lambda text: F.concat(F.lit("0"), text).cast("double"))
+        return F.transform(numbers, lambda size: F.least(F.greatest(size, F.lit(1)), F.lit(limit)).cast("int"))
 
-    def across(values: Column) -> Column:
-        return F.flatten(
-            F.zip_with(values, spans("colspan"), lambda value, n: F.array_repeat(value, F.least(n, F.lit(_MAX_COLSPAN))))
-        )
+    def positions(width: Column, height: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), width), lambda step: _span(height, step > 1))
 
     texts = F.regexp_extract_all(row, F.lit(_CELL_TEXT), 1)
     decoded = F.transform(texts, lambda text: F.btrim(decode_entities(text), F.lit(_BLANKS)))
-    may_have_span_or_entity = row.contains("=") | row.contains("&")
-    return F.when(may_have_span_or_entity, _placed(across(decoded), across(spans("rowspan")))).otherwise(
-        _placed(texts, F.array())
+    widths, heights = sizes("colspan", _MAX_COLSPAN), sizes("rowspan", _MAX_ROWSPAN)
+    spread = _laid_out(
+        F.flatten(F.zip_with(decoded, widths, F.array_repeat)), F.flatten(F.zip_with(widths, heights, positions))
     )
+    may_have_span_or_entity = row.contains("=") | row.contains("&")
+    return F.when(may_have_span_or_entity, spread).otherwise(_laid_out(texts, F.array()))
+
+
+def _fill_down(rows: Column) -> Column:
+    def add_row(done: Column, row: Column) -> Column:
+        return F.concat(done, F.array(_with_cells_from_above(row, F.try_element_at(done, F.lit(-1)))))
+
+    has_rowspan = F.exists(rows, lambda row: F.array_max(row["spans"]["height"]) > 1)
+    return F.when(has_rowspan, F.aggregate(skip(rows, 1), F.slice(rows, 1, 1), add_row)).otherwise(rows)["texts"]
 
 
 def _with_cells_from_above(row: Column, above: Column) -> Column:
-    """Insert the cells that reach down from the row above at their positions, left to right."""
-    positions = F.array_compact(F.transform(above["heights"], lambda height, index: F.when(height > 1, index + 1)))
+    """Put the cells that reach down from the row above into their positions, left to right.
 
-    def insert(so_far: Column, position: Column) -> Column:
-        return _placed(
-            F.array_insert(so_far["cells"], position, F.try_element_at(above["cells"], position)),
-            F.array_insert(so_far["heights"], position, F.try_element_at(above["heights"], position) - 1),
-        )
+    Such a cell pushes the row's own cells to the right, unless it lands inside a wide one, which it overlaps.
+    """
+
+    def insert(so_far: Column, index: Column) -> Column:
+        overlaps = F.get(so_far["spans"], index)["is_continued"]
+
+        def put(values: Column, value: Column) -> Column:
+            others = F.when(overlaps, F.filter(values, lambda _, place: place != index)).otherwise(values)
+            return F.array_insert(others, index + 1, value)
+
+        span = _span(F.get(above["spans"], index)["height"] - 1, F.lit(False))
+        return _laid_out(put(so_far["texts"], F.get(above["texts"], index)), put(so_far["spans"], span))
 
-    return F.aggregate(positions, row, insert)
+    reaching_down = F.transform(above["spans"], lambda span, index: F.when(span["height"] > 1, index))
+    return F.aggregate(F.array_compact(reaching_down), row, insert)
 
 
 def _pad(grid: Column) -> Column:

@@ -28,10 +28,13 @@ _ANCHOR_OR_MARKUP = rf"<(?is)(?:(a{NAME_END}{_ATTRIBUTES}>)|{ANY_MARKUP})"
 _HREF_NAME = r"[\s/]*+href(?![^\s/>=])"
 _FIRST_HREF = rf"""(?is)\Aa(?:(?!{_HREF_NAME}){ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_VALUE}))?"""
 
-_ENTITY_OR_TEXT = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++;|&|[^&]++"
+# A name without a semicolon is no entity before "=", where it is a parameter of an address.
+_ENTITY_OR_TEXT = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++(?:;|(?!=))|&|[^&]++"
 # Spark searches a map from its start, so the short list of everyday entities goes first.
-_ENTITY_NAMES = [*(f"{name};" for name in name2codepoint), *(name for name in html5 if name.endswith(";"))]
+_ENTITY_NAMES = [*(f"{name};" for name in name2codepoint), *html5]
 _NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in _ENTITY_NAMES})
+# HTML reads the numbers 128 to 159 as Windows-1252.
+_WINDOWS_CHARACTERS = {chr(code): text for code in range(128, 160) if (text := bytes([code]).decode("cp1252", "ignore"))}
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -58,7 +61,8 @@ def _code_point(entity: Column) -> Column:
 def _character(code_point: Column) -> Column:
     is_valid = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-    return F.when(is_valid, character).otherwise(_REPLACEMENT_CHARACTER)
+    corrected = F.translate(character, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
+    return F.when(is_valid, corrected).otherwise(_REPLACEMENT_CHARACTER)
 
 
 def anchor_tags(html: Column) -> Column:

@@ -39,7 +39,7 @@ def histogram(
 
     per_histogram = [*groups, "n_bins", "lo", "hi"]
     filled = (
-        look_up(counts.select("*", each_bin_count), scales, *scale_by, "n_bins", how="inner")
+        look_up(counts.select("*", each_bin_count), scales, *scale_by, "n_bins", null_safe=True)
         .groupBy(*per_histogram, _bin_of(F.col("x")).alias("bin"))
         .agg(F.sum("n").alias("n"))
         .groupBy(*per_histogram)

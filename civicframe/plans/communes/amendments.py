@@ -9,7 +9,8 @@ from civicframe.functions.numbers import whole_number
 from civicframe.operators.bounded import warn_about
 from civicframe.operators.latest import latest_per_key
 from civicframe.plans.communes.directory import ATTRIBUTES
-from civicframe.sources.csv_files import lacking_names, open_files, read_folder, scan_by_name
+from civicframe.sources.csv_files import lacking_names, scan_by_name
+from civicframe.sources.raw_files import open_files, read_folder
 from civicframe.sources.tables import read_files
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def commune_records(files: DataFrame) -> DataFrame:
 def incomplete_files(files: DataFrame) -> DataFrame:
     """The files without a code or name column: ``file_name`` and the names that are ``lacking``."""
     lacking = lacking_names(F.col("header"), _REQUIRED_COLUMNS)
-    return open_files(files).select("file_name", lacking.alias("lacking")).where(F.array_size("lacking") > 0)
+    return open_files(files).select("file_name", lacking.alias("lacking")).where(F.array_size("lacking") > 0).distinct()
 
 
 def read_commune_list(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,7 @@ def backlog(offered: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("n_urls"), F.min("file_url").alias("file_url"))
     )
-    stored = files.select("file_name", F.octet_length("content").cast("bigint").alias("n_bytes"))
+    stored = files.select("file_name", "n_bytes")
     status = F.when(F.col("n_bytes").isNull(), "pending").when(F.col("n_urls").isNull(), "unlisted").otherwise("stored")
     return listed.join(stored, "file_name", "full").select(
         "file_name", status.alias("status"), F.coalesce("n_urls", F.lit(0)).alias("n_urls"), "file_url", "n_bytes"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civicframe.operators.bounded import warn_about
 from civicframe.operators.lookup import look_up
 from civicframe.plans.waste.cleaning import RAW_FIELDS
-from civicframe.sources.csv_files import all_columns, lacking_names, open_files, scan_by_name, split_into_records
+from civicframe.sources.csv_files import all_columns, lacking_names, scan_by_name, split_into_records
+from civicframe.sources.raw_files import as_empty, open_files
 from civicframe.sources.tables import read_files
 from civicframe.workspace import materialize
 
@@ -49,14 +50,9 @@ def file_records(chosen: DataFrame, with_other_columns: bool = False) -> DataFra
 def profile(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if it has a header, its encoding, header and numbers of records and ragged ones."""
     unread = F.when(~_is_marked(), "ignored").when(_is_spreadsheet(), "spreadsheet")
-    sized = files.select(
-        "file_name",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        F.when(unread.isNull(), F.col("content")).alias("content"),
-    )
     is_data = F.col("record_no") > 0
     counts = (
-        split_into_records(open_files(sized))
+        split_into_records(open_files(as_empty(files, unread.isNotNull())))
         .groupBy("file_name", "n_bytes", "encoding", "header")
         .agg(
             F.count_if(is_data).alias("n_records"),
@@ -97,7 +93,7 @@ def duplicates(chosen: DataFrame) -> DataFrame:
 def waste_union_scan(spark: SparkSession, data_dir: str, with_other_columns: bool = False) -> DataFrame:
     """All waste files as one all-text table, stacked by column name whatever their encodings and headers."""
     chosen = choose_files(read_files(spark, data_dir, "waste_files"))
-    return file_records(chosen.select("file_name", "content"), with_other_columns)
+    return file_records(chosen.drop("modified_at", "n_bytes"), with_other_columns)
 
 
 def waste_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:

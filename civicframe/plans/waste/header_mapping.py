@@ -13,7 +13,8 @@ from civicframe.functions.text import field_value, fold
 from civicframe.operators.lookup import look_up
 from civicframe.plans.waste.files import REQUIRED_COLUMNS, choose_files
 from civicframe.plans.waste.treatments import RECOVERY_RULE
-from civicframe.sources.csv_files import open_files, split_into_records
+from civicframe.sources.csv_files import split_into_records
+from civicframe.sources.raw_files import open_files
 from civicframe.sources.tables import read_files, read_table
 from civicframe.workspace import materialize
 
@@ -26,6 +27,7 @@ _NAME_HINTS = {
     _TREATMENT: r"(?<![a-z])(trat|destino|manejo|treatment)",
 }
 _PLAUSIBLE_YEARS = (1980, 2100)
+_MIN_RECOVERY_SHARE = 0.1
 _NAME_WEIGHT = 0.3
 _MIN_SCORE = 0.35
 
@@ -64,26 +66,31 @@ def propose_mapping(chosen: DataFrame, communes: DataFrame) -> DataFrame:
 
 def _distinct_cells(chosen: DataFrame) -> DataFrame:
     """How often (``n``) each ``text`` occurs in each column of each file, with the header told apart."""
-    records = split_into_records(open_files(chosen.select("file_name", "content")))
+    records = split_into_records(open_files(chosen))
     cells = records.select("file_name", (F.col("record_no") == 0).alias("is_header"), F.posexplode("fields"))
     column_no, text = (F.col("pos") + 1).alias("column_no"), field_value(F.col("col")).alias("text")
     return cells.groupBy("file_name", "is_header", column_no, text).agg(F.count("*").alias("n"))
 
 
-def _value_scores(cells: DataFrame, names: DataFrame, communes: DataFrame) -> DataFrame:
-    """Per column and field, the share of the column's values that suit the field.
+def _known_treatments(values: DataFrame, names: DataFrame) -> DataFrame:
+    """The labels in any column that has the treatment's usual name, or in which the recovery rule often matches."""
+    column_key = ["file_name", "column_no"]
+    by_name = names.where(F.col("column_name") == _TREATMENT).select(*column_key)
+    shares = values.groupBy(*column_key).agg(_share(RECOVERY_RULE.matches(F.col("text"))).alias("share"))
+    by_rule = shares.where(F.col("share") >= _MIN_RECOVERY_SHARE).select(*column_key)
+    labels = values.where(F.col("text").rlike(r"\A\p{L}{3}")).join(by_name.union(by_rule), column_key, "left_semi")
+    return labels.select("text", F.lit(True).alias("is_treatment")).distinct()
 
-    Known treatments are those of the recovery rule and the words found under the treatment's usual name in any file.
-    """
+
+def _share(condition: Column) -> Column:
+    return F.sum(F.col("n") * condition.cast("int")) / F.sum("n")
+
+
+def _value_scores(cells: DataFrame, names: DataFrame, communes: DataFrame) -> DataFrame:
+    """Per column and field, the share of the column's values that suit the field."""
     values = cells.dropna(subset="text").withColumn("cut_comuna", whole_number(F.col("text")))
     codes = communes.select("cut_comuna", F.lit(True).alias("is_code")).distinct()
-    treatments = (
-        values.join(names.where(F.col("column_name") == _TREATMENT), ["file_name", "column_no"], "left_semi")
-        .where(F.col("text").rlike(r"\A\p{L}{3}"))
-        .select("text", F.lit(True).alias("is_treatment"))
-        .distinct()
-    )
-    marked = look_up(look_up(values, codes, "cut_comuna"), treatments, "text").fillna(False)
+    marked = look_up(look_up(values, codes, "cut_comuna"), _known_treatments(values, names), "text").fillna(False)
 
     text, whole = F.col("text"), F.col("cut_comuna")
     is_year = F.coalesce(whole.between(*_PLAUSIBLE_YEARS), F.lit(False))
@@ -94,8 +101,7 @@ def _value_scores(cells: DataFrame, names: DataFrame, communes: DataFrame) -> Da
         _AMOUNT: F.coalesce(F.abs(whole) < 1000, comma_number(text).isNotNull() & ~text.rlike(r"\p{L}{6}")),
         _TREATMENT: F.col("is_treatment") | RECOVERY_RULE.matches(text),
     }
-    shares = [(F.sum(F.col("n") * suited.cast("int")) / F.sum("n")).alias(field) for field, suited in suits.items()]
-    return marked.groupBy("file_name", "column_no").agg(*shares)
+    return marked.groupBy("file_name", "column_no").agg(*[_share(suited).alias(field) for field, suited in suits.items()])
 
 
 def _candidate(field: str) -> Column:

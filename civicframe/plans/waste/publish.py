@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -10,7 +10,7 @@ from civicframe.functions.rules import LabelRule
 from civicframe.operators.columns import rename_columns
 from civicframe.operators.lookup import look_up
 from civicframe.plans.communes.directory import named
-from civicframe.plans.waste.cleaning import clean
+from civicframe.plans.waste.cleaning import RAW_FIELDS, clean
 from civicframe.plans.waste.files import choose_files, file_records
 from civicframe.plans.waste.treatments import RECOVERY_RULE
 from civicframe.sources.formats import COMMA_CSV
@@ -62,12 +62,12 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
     """Append the facts of the chosen files that the ledger lacks. Without new files nothing changes."""
     table = incremental_table(files.sparkSession, path)
     new_files = choose_files(files).join(table.ledger(), "file_name", "left_anti")
-    oldest = new_files.agg(F.min("modified_at")).first()[0]
-    if oldest is None:
+    n_new, oldest = new_files.agg(F.count("*"), F.min("modified_at")).first()
+    if not n_new:
         return
     # Unlike the join, this filter reaches the scan, which can then skip the content of earlier downloads.
-    recent = new_files.where(F.col("modified_at") >= _timestamp(oldest))
-    records = materialize(clean(file_records(recent.select("file_name", "content"))).drop("record_no", "observacion"))
+    recent = new_files.where(F.col("modified_at") >= _timestamp(oldest or datetime.max))
+    records = materialize(clean(file_records(recent).select("file_name", *RAW_FIELDS)))
 
     def describe(stored: DataFrame) -> DataFrame:
         record_counts = records.groupBy("file_name").agg(F.count("*").alias("n_records"))
@@ -79,7 +79,7 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
     table.append(_matched(records, communes), describe)
 
 
-def _timestamp(moment: datetime):
+def _timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

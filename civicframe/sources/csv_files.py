@@ -1,68 +1,39 @@
 """Semicolon CSV files that differ in encoding and header, read as one table.
 
 Spark's CSV reader takes one encoding per scan and binds columns by position, so it would silently swap the columns
-of a reordered file. Here the files are rows of a table (``file_name``, ``content`` and any other columns, which
-are carried along), and each file's encoding and header are data.
+of a reordered file. Here the files are rows of a file table, and each file's encoding and header are data.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.functions import delimited
-from civicframe.functions.text import field_value, trim_blanks
+from civicframe.functions.text import field_value
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.columns import other_columns
+from civicframe.sources.raw_files import file_columns, open_files
 
 RECORDS_PER_BLOCK = 2000
 _MAX_COLUMNS = 5000
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or the files of a folder, as ``file_name``, ``modified_at`` and ``content``.
-
-    A filter on ``file_name`` is applied to the listing, so the other files are never opened.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-    )
-
-
-def open_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``encoding``, ``text`` and ``header``, the trimmed names (null for an empty file)."""
-    header = F.transform(delimited.split_fields(F.col("header")), trim_blanks)
-    return (
-        files.withColumn("encoding", delimited.detect_encoding(F.col("content")))
-        .withColumn("text", delimited.decode_text(F.col("content"), F.col("encoding")))
-        .withColumn("header", delimited.first_record(F.col("text")))
-        .withColumn("header", header)
-        .drop("content")
-    )
-
-
 def split_into_records(opened: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """Replace the ``text`` of opened files by one row per record, with ``record_no`` and ``fields``.
 
     The header is record 0, and an empty file gives one row with a null ``record_no``. File sizes are very uneven,
     so a file's own task only cuts it into blocks, which are dealt out over the cluster to be parsed.
     """
-    carried = other_columns(opened, "text")
-    blocks = opened.select(
-        *carried, F.posexplode_outer(delimited.split_blocks(F.col("text"), records_per_block)).alias("block_no", "block")
-    )
+    carried = other_columns(opened, "text", "n_earlier")
+    blocks = delimited.split_blocks(F.col("text"), records_per_block)
     records = F.transform(delimited.split_records(F.col("block")), delimited.split_fields)
-    record_no = F.col("block_no").cast("bigint") * records_per_block + F.col("place")
     return (
-        blocks.repartition("file_name", "block_no")
-        .select(*carried, "block_no", F.posexplode_outer(records).alias("place", "fields"))
-        .select(*carried, record_no.alias("record_no"), "fields")
+        opened.select(*carried, "n_earlier", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .withColumn("n_earlier", F.col("n_earlier") + F.col("block_no") * records_per_block)
+        .repartition("file_name", "n_earlier")
+        .select(*carried, "n_earlier", F.posexplode_outer(records).alias("place", "fields"))
+        .select(*carried, (F.col("n_earlier") + F.col("place")).alias("record_no"), "fields")
     )
 
 
@@ -78,7 +49,7 @@ def scan_by_name(files: DataFrame, columns: Mapping[str, str], records_per_block
         field_value(F.get("fields", F.get("positions", index))).alias(name)
         for index, name in enumerate(columns.values())
     ]
-    return records.where(F.col("record_no") > 0).select(*other_columns(files, "content"), "record_no", *values)
+    return records.where(F.col("record_no") > 0).select(*file_columns(files), "record_no", *values)
 
 
 def all_columns(files: DataFrame, renamed: Mapping[str, str]) -> dict[str, str]:
@@ -89,7 +60,7 @@ def all_columns(files: DataFrame, renamed: Mapping[str, str]) -> dict[str, str]:
     names = open_files(files).select(F.explode_outer("header").alias("name")).where(F.col("name") != "").distinct()
     found = sorted(row.name for row in collect_bounded(names, _MAX_COLUMNS, "distinct column names"))
     columns = dict(renamed)
-    taken = {name.lower() for name in (*other_columns(files, "content"), "record_no", *renamed.values())}
+    taken = {name.lower() for name in (*file_columns(files), "record_no", *renamed.values())}
     for name in (name for name in found if name not in renamed):
         columns[name] = name
         while columns[name].lower() in taken:

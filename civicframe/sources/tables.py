@@ -1,11 +1,12 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet`` inside a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicframe.operators.columns import require_columns
-from civicframe.sources.csv_files import read_folder
 from civicframe.sources.filesystem import Folder
+from civicframe.sources.raw_files import read_folder
 
 _OFFENCE_LIST = "array<struct<code: int, label: string>>"
 
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with one raw file per row: the folder ``<name>`` if the data folder has one, otherwise the table."""
+    """A file table with ``n_bytes``: the folder ``<name>`` if the data folder has one, otherwise the table."""
     if name in Folder(spark, data_dir).names():
         return read_folder(spark, f"{data_dir}/{name}")
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name).withColumn("n_bytes", F.octet_length("content").cast("bigint"))
