@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from civicframe import plans, streaming
 from civicframe.plans.combined.refresh import JOBS, refresh, summarise
 from civicframe.session import build_session
-from civicframe.sources.formats import COMMA_CSV, SEMICOLON_CSV
+from civicframe.sources.formats import COMMA_CSV, SEMICOLON_CSV, replace_parquet
 
-_WRITERS = {
-    "parquet": lambda df, path: df.write.parquet(path, mode="overwrite"),
-    "csv": COMMA_CSV.write,
-    "csv2": SEMICOLON_CSV.write,
-}
+_WRITERS = {"parquet": replace_parquet, "csv": COMMA_CSV.write, "csv2": SEMICOLON_CSV.write}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -48,11 +44,9 @@ def _settable_parameters(function: Callable) -> dict[str, int | str]:
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
-    spark = build_session(arguments.master)
-    failures = refresh(spark, arguments.input, arguments.output, arguments.jobs)
-    finished = [name for name in dict.fromkeys(arguments.jobs) if name not in failures]
-    if finished:
-        summarise(spark, arguments.output, finished).show(truncate=False)
+    datasets, failures = refresh(build_session(arguments.master), arguments.input, arguments.output, arguments.jobs)
+    if datasets:
+        summarise(datasets).show(truncate=False)
     return 1 if failures else 0
 
 
@@ -63,10 +57,12 @@ def _run(arguments: argparse.Namespace) -> int:
         given = dict(setting.split("=", 1) for setting in arguments.set)
         parameters = {name: type(defaults[name])(text) for name, text in given.items()}
     except (KeyError, ValueError):
-        raise SystemExit(f"Cannot set {arguments.set}; {arguments.query} takes {defaults or 'no parameters'}.") from None
+        raise SystemExit(f"Cannot set {arguments.set}; the query takes {defaults or 'no parameters'}.") from None
+    if "output_dir" in inspect.signature(query).parameters:
+        parameters["output_dir"] = arguments.output
     result = query(build_session(arguments.master), arguments.input, **parameters)
     if arguments.output:
-        _WRITERS[arguments.format](result, arguments.output)
+        _WRITERS[arguments.format](result, f"{arguments.output}/results/{arguments.query}")
     else:
         result.show(truncate=40)
     return 0
@@ -94,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("run", parents=[common], help="run one query")
     command.add_argument("query", choices=sorted(entry_points()), metavar="query", help="a name that 'list' shows")
     command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
-    command.add_argument("--output", help="folder to replace with the result; without it, the first rows are shown")
+    command.add_argument("--output", help="folder for the result and all that the query keeps; default: show rows")
     command.add_argument("--format", choices=list(_WRITERS), default="parquet", help="csv2: semicolons, decimal comma")
     command.set_defaults(handler=_run)
 

@@ -12,9 +12,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
     Spark does not share subexpressions inside array lambdas, so an expensive expression that is mentioned there
-    would otherwise be computed again for every element.
+    would otherwise be computed again for every element. A fold over nothing binds it without copying it.
     """
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def skip(array: Column, count: Column | int) -> Column:

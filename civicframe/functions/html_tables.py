@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civicframe.functions.arrays import let, skip
-from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, NAME_END, decode_entities
+from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, ATTRIBUTES, NAME_END, decode_entities
 
 # The HTML standard's limits, which also keep one broken attribute from exhausting a task's memory.
 _MAX_COLSPAN = 1000
@@ -17,18 +17,26 @@ _MAX_ROWSPAN = 65534
 
 _SPAN_VALUE = r"""\s*+=\s*+(?:\d++(?![^\s>])|"\s*+\d++\s*+"|'\s*+\d++\s*+')"""
 _TABLE_TAG = (
-    rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?<=(<[/a-z]{{2,6}}))"
+    rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?={ATTRIBUTES}>)(?<=(<[/a-z]{{2,6}}))"
     rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
 )
 # The four groups spell a table tag with only its spans, and are empty for all other markup.
 _MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG}|{ANY_MARKUP})"
 
+# One character that stands for a plain ``<td>``, and the markup between two cells that it can replace.
+_CELL_MARK = "\N{INFORMATION SEPARATOR ONE}"
+_PLAIN_CELL_BOUNDARY = r"""<(?i)/td>\s*+<td(?:\s++(?!colspan|rowspan)[\w-]++=(?:"[^"<>]*+"|'[^'<>]*+'|\w++))*+>"""
+
 _BEFORE_TABLE_TAG = r"<(?i)(?=/?table)"
 _ROW_BOUNDARY = r"<(?i)/?t(?:r|body|head|foot)[^>]*+>"
-_ROW_OR_CELL_TAG = r"<(?i)/?t[^>]*+>"
-_CELL_START = r"<(?i)t[dh]"
+_ROW_OR_CELL_TAG = rf"{_CELL_MARK}|<(?i)/?t[^>]*+>"
 _BLANKS = " \t\n\v\f\r\xa0"
-_CELL_TEXT = rf"{_CELL_START}[^>]*+>[\s\xa0]*+((?:[^<]*+<(?!/?t))*+(?:[^<]*[^<\s\xa0])?)"
+_CELL_START = rf"(?:{_CELL_MARK}|<(?i)t[dh][^>]*+>)"
+_IN_CELL = rf"[^<{_CELL_MARK}]"
+_CELL_TEXT = rf"{_CELL_START}[\s\xa0]*+((?:{_IN_CELL}*+<(?!/?[tT]))*+(?:{_IN_CELL}*[^<{_CELL_MARK}\s\xa0])?)"
+# A row that only needs splitting at the marks: no other tag or entity between its ends, and nothing to trim.
+_PLAIN_TEXT = rf"[0-9{_CELL_MARK}]++|[^<&\s\xa0]++|(?<![>{_CELL_MARK}]) (?![<{_CELL_MARK}])"
+_PLAIN_ROW = rf"\A\s*+<(?i)td>((?:{_PLAIN_TEXT})++)</td>\s*+\z"
 
 
 def table_bodies(html: Column) -> Column:
@@ -36,17 +44,27 @@ def table_bodies(html: Column) -> Column:
 
     A nested table is an element of its own, and its text also stays in the tables around it.
     """
-    # Nearly half of a report's tags are these implied end tags; dropping them bytewise spares every pattern below.
-    shorter = F.replace(html, F.lit("</td><td"), F.lit("<td"))
-    reduced = F.regexp_replace(shorter, _MARKUP_TO_REDUCE, "$1$2$3$4")
+    reduced = F.regexp_replace(_with_cell_marks(html), _MARKUP_TO_REDUCE, "$1$2$3$4")
     nothing_yet = F.struct(F.array().cast("array<string>").alias("bodies"), F.array().cast("array<int>").alias("open"))
     return F.aggregate(skip(F.split(reduced, _BEFORE_TABLE_TAG), 1), nothing_yet, _add_segment)["bodies"]
 
 
+def _with_cell_marks(html: Column) -> Column:
+    """Shorten the document by replacing its usual boundary between two cells with the cell mark.
+
+    Generated tables repeat one such boundary, which makes up most of their bytes. Replacing it literally is far
+    cheaper than letting each of the later patterns step through it.
+    """
+    escaped = F.replace(html, F.lit(_CELL_MARK), F.lit(f"&#{ord(_CELL_MARK)};"))
+    unmarked = F.when(html.contains(_CELL_MARK), escaped).otherwise(html)
+    return F.replace(unmarked, F.regexp_extract(html, _PLAIN_CELL_BOUNDARY, 0), F.lit(_CELL_MARK))
+
+
 def _add_segment(tables: Column, segment: Column) -> Column:
     """Open or close a table as the segment's leading tag says, then add the rest to every table that is open."""
     closes = segment.startswith("/")
     content = F.substr(segment, F.instr(segment, ">") + 1)
+    text_only = F.regexp_replace(content, _ROW_OR_CELL_TAG, "")
     bodies = F.when(closes, tables["bodies"]).otherwise(F.array_append(tables["bodies"], ""))
     innermost_first = F.when(closes, skip(tables["open"], 1)).otherwise(
         F.array_prepend(tables["open"], F.array_size(tables["bodies"]))
@@ -55,7 +73,7 @@ def _add_segment(tables: Column, segment: Column) -> Column:
     def extend(body: Column, index: Column) -> Column:
         return (
             F.when(F.get(innermost_first, 0) == index, F.concat(body, content))
-            .when(F.array_contains(innermost_first, index), F.concat(body, F.regexp_replace(content, _ROW_OR_CELL_TAG, "")))
+            .when(F.array_contains(innermost_first, index), F.concat(body, text_only))
             .otherwise(body)
         )
 
@@ -69,7 +87,7 @@ def table_rows(body: Column) -> Column:
 
 def first_row_number(rows: Column) -> Column:
     """0 if the first of :func:`table_rows` is a heading made only of ``th`` cells, otherwise 1."""
-    return F.get(rows, 0).rlike("<(?i)td").cast("int")
+    return F.get(rows, 0).rlike(f"{_CELL_MARK}|<(?i)td").cast("int")
 
 
 def table_grid(rows: Column) -> Column:
@@ -92,7 +110,7 @@ def _span(height: Column, is_continued: Column) -> Column:
 
 def _fill_across(row: Column) -> Column:
     def sizes(attribute: str, limit: int) -> Column:
-        digits = F.regexp_extract_all(row, F.lit(rf"{_CELL_START}(?:[^>]*{attribute}\D++(\d++))?"), 1)
+        digits = F.regexp_extract_all(row, F.lit(rf"{_CELL_MARK}|<(?i)t[dh](?:[^>]*{attribute}\D++(\d++))?"), 1)
         numbers = F.transform(digits, lambda text: F.concat(F.lit("0"), text).cast("double"))
         return F.transform(numbers, lambda size: F.least(F.greatest(size, F.lit(1)), F.lit(limit)).cast("int"))
 
@@ -105,8 +123,10 @@ def _fill_across(row: Column) -> Column:
     spread = _laid_out(
         F.flatten(F.zip_with(decoded, widths, F.array_repeat)), F.flatten(F.zip_with(widths, heights, positions))
     )
-    may_have_span_or_entity = row.contains("=") | row.contains("&")
-    return F.when(may_have_span_or_entity, spread).otherwise(_laid_out(texts, F.array()))
+    return let(
+        F.regexp_extract(row, _PLAIN_ROW, 1),
+        lambda plain: F.when(plain == "", spread).otherwise(_laid_out(F.split(plain, _CELL_MARK), F.array())),
+    )
 
 
 def _fill_down(rows: Column) -> Column:
@@ -140,6 +160,7 @@ def _with_cells_from_above(row: Column, above: Column) -> Column:
 def _pad(grid: Column) -> Column:
     def to_width(width: Column) -> Column:
         null = F.lit(None).cast("string")
-        return F.transform(grid, lambda cells: F.concat(cells, F.array_repeat(null, width - F.array_size(cells))))
+        padded = F.transform(grid, lambda cells: F.concat(cells, F.array_repeat(null, width - F.array_size(cells))))
+        return F.when(F.exists(grid, lambda cells: F.array_size(cells) < width), padded).otherwise(grid)
 
     return let(F.array_max(F.transform(grid, F.array_size)), to_width)

@@ -15,16 +15,16 @@ from civicframe.functions.arrays import let
 NAME_END = r"(?![^\s/>])"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:{ATTRIBUTE})*+[\s/]*+"
+ATTRIBUTES = rf"(?:{ATTRIBUTE})*+[\s/]*+"
 
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT = rf"script{NAME_END}.*?(?:</script{NAME_END}[^>]*+>?|\z)"
 _DECLARATION = r"[!?][^>]*+>?"
-_TAG = rf"/?[a-z][^\s/>]*+{_ATTRIBUTES}>?"
+_TAG = rf"/?[a-z][^\s/>]*+{ATTRIBUTES}>?"
 # Whatever is not text, even if the document ends in the middle of it.
 ANY_MARKUP = f"{_COMMENT}|{_SCRIPT}|{_DECLARATION}|{_TAG}"
 
-_ANCHOR_OR_MARKUP = rf"<(?is)(?:(a{NAME_END}{_ATTRIBUTES}>)|{ANY_MARKUP})"
+_ANCHOR_OR_MARKUP = rf"<(?is)(?:(a{NAME_END}{ATTRIBUTES}>)|{ANY_MARKUP})"
 _HREF_NAME = r"[\s/]*+href(?![^\s/>=])"
 _FIRST_HREF = rf"""(?is)\Aa(?:(?!{_HREF_NAME}){ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_VALUE}))?"""
 
@@ -34,7 +34,9 @@ _ENTITY_OR_TEXT = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++(?:;|(?!=))|&|[^&]++"
 _ENTITY_NAMES = [*(f"{name};" for name in name2codepoint), *html5]
 _NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in _ENTITY_NAMES})
 # HTML reads the numbers 128 to 159 as Windows-1252.
-_WINDOWS_CHARACTERS = {chr(code): text for code in range(128, 160) if (text := bytes([code]).decode("cp1252", "ignore"))}
+_WINDOWS_CHARACTERS = {
+    chr(code): text for code in range(128, 160) if (text := bytes([code]).decode("cp1252", "ignore"))
+}
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 

@@ -3,6 +3,8 @@
 Each operator takes a table with one document per row in its ``html`` column, and carries the other columns along.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,7 @@ def has_crosstab(html: Column, table_no: int = 1, header_row: int = 2) -> Column
 
 def read_crosstabs(documents: DataFrame, table_no: int = 1, header_row: int = 2) -> DataFrame:
     """Replace ``html`` by ``crosstab``: one table's grid from its header row down, or null without a row below it."""
-
-    def from_header(rows: Column) -> Column:
-        return F.when(_has_body(rows, header_row), skip(table_grid(rows), header_row - first_row_number(rows)))
-
-    crosstab = let(_rows_of(F.col("html"), table_no), from_header)
+    crosstab = _crosstab(table_no, header_row)
     # As a generator's output, the column is not parsed a second time for a filter that is pushed below it.
     return documents.select(*other_columns(documents, "html"), F.explode(F.array(crosstab)).alias("crosstab"))
 
@@ -86,6 +84,16 @@ def links(documents: DataFrame) -> DataFrame:
     return anchors.select(*keys, (F.col("pos") + 1).alias("link_no"), F.col("col").alias("href"))
 
 
+@cache
+def _crosstab(table_no: int, header_row: int) -> Column:
+    """Cached because the expression has hundreds of parts, each of which is a call into the JVM to build."""
+
+    def from_header(rows: Column) -> Column:
+        return F.when(_has_body(rows, header_row), skip(table_grid(rows), header_row - first_row_number(rows)))
+
+    return let(_rows_of(F.col("html"), table_no), from_header)
+
+
 def _rows_of(html: Column, table_no: int) -> Column:
     if table_no < 1:
         raise ValueError(f"Tables are numbered from 1, not {table_no}.")

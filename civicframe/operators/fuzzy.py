@@ -45,7 +45,8 @@ def _deletion_keys(texts: DataFrame, n_deletions: int) -> DataFrame:
     for _ in range(n_deletions):
         # Deletions go left to right, and the position past the end stands for deleting nothing.
         position = F.explode(F.sequence("position", F.length("rest") + 1))
-        variants = variants.withColumn("position", position).withColumn("rest", F.overlay("rest", F.lit(""), "position", 1))
+        shortened = F.overlay("rest", F.lit(""), "position", 1)
+        variants = variants.withColumn("position", position).withColumn("rest", shortened)
     return variants.select("text", F.xxhash64("rest").alias("key"))
 
 

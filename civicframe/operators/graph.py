@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators.lookup import look_up
-from civicframe.workspace import materialize, new_folder
+from civicframe.workspace import materialize
+
+_LEVELS_PER_UNION = 12
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -17,24 +19,21 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``parent`` is the least node one step nearer that leads to it, and null for a start node.
     """
-    spark = edges.sparkSession
-    folder = new_folder(spark, "reached")
     edges = materialize(edges.select("source", "target").distinct())
     level = starts.toDF("node").distinct().withColumn("parent", F.lit(None).cast(edges.schema["source"].dataType))
-    reader = spark.read.schema(level.withColumn("depth", F.lit(0)).schema)
-
-    for depth in count():
-        level.write.parquet(f"{folder}/depth={depth}")
-        reached = reader.parquet(folder)
-        frontier = reached.where(F.col("depth") == depth).select(F.col("node").alias("source"))
-        if frontier.isEmpty():
-            return reached
-        level = (
-            edges.join(frontier, "source", "left_semi")
+    reached = frontier = materialize(level.withColumn("depth", F.lit(0)))
+    for depth in count(1):
+        frontier = materialize(
+            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("parent"))
+            .agg(F.min("source").alias("parent"), F.lit(depth).alias("depth"))
             .join(reached.select("node"), "node", "left_anti")
         )
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
+        if depth % _LEVELS_PER_UNION == 0:
+            reached = materialize(reached.hint("rebalance"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,25 +1,22 @@
-"""Choosing one row per key. These are aggregations, so a hot key is reduced in every task before the shuffle."""
+"""Choosing one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.operators.columns import other_columns
 
+def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that sorts first.
 
-def nulls_last(*values: Column) -> Column:
-    """A value that orders like ``values`` taken in turn, ascending, with nulls last in each."""
-    return F.struct(*[part for value in values for part in (value.isNull(), value)])
+    Spark runs "row number 1" as a partial group limit: every task keeps one row per key before the shuffle, as an
+    aggregation would, so a hot key never meets in one task. Unlike ``min_by`` of a struct, it reads and shuffles
+    only the columns that are used later.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order_by``."""
-    row = F.max_by(F.struct(*other_columns(df, *key)), F.struct(*order_by))
-    return df.groupBy(*key).agg(row.alias("_row")).select(*key, "_row.*")
-
-
-def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """The row of each key that is least by ``order_by``, with nulls last."""
-    row = F.min_by(F.struct(*other_columns(df, *key)), nulls_last(*order_by))
-    return df.groupBy(*key).agg(row.alias("_row")).select(*key, "_row.*")
+    return first_per_key(df, key, [F.desc(name) for name in order_by])

@@ -9,13 +9,19 @@ from civicframe.operators.columns import column, other_columns
 def look_up(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left", null_safe: bool = False) -> DataFrame:
     """Join on ``key``, keeping the facts' columns first and in order. Repeated dimension keys multiply facts.
 
-    Null keys match each other only if ``null_safe``. There is no broadcast hint, because dimensions grow with the
-    data: Spark broadcasts one whose size is under its threshold, and otherwise shuffles and splits hot keys
-    adaptively. It splits them only if both sides come straight from a shuffle, which a dimension that was just
-    aggregated on the key would not; rebalancing the dimension guarantees it.
+    Null keys match each other only if ``null_safe``. Dimensions grow with the data, so one is broadcast only if its
+    size is under the session's broadcast threshold. A larger one is shuffled, and Spark splits the facts' hot keys
+    adaptively. It does that only if both sides come straight from a shuffle, which a dimension that was just
+    aggregated on the key would not, so that dimension is rebalanced first.
     """
-    attributes = other_columns(dimension, *key)
-    other = dimension.withColumnsRenamed({name: f"_key_{name}" for name in key}).hint("rebalance")
+    other = dimension.withColumnsRenamed({name: f"_key_{name}" for name in key})
+    other = F.broadcast(other) if _fits_broadcast(other) else other.hint("rebalance")
     pairs = [(F.col(name), F.col(f"_key_{name}")) for name in key]
     condition = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
-    return facts.join(other, condition, how).select(*map(column, [*facts.columns, *attributes]))
+    return facts.join(other, condition, how).select(*map(column, [*facts.columns, *other_columns(dimension, *key)]))
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size that Spark derives from the input files is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

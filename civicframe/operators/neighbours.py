@@ -72,7 +72,9 @@ def _nearest_in_stretches(ordered: DataFrame, k: int, stretch: int, reserve: pa.
         n_best = min(k, len(peers) - 1)
         best = np.argpartition(remoteness, n_best, axis=1)[:, :n_best]
         distance = np.linalg.norm(vectors[own, None] - candidates[best], axis=2)
-        return pa.record_batch({"id": ids[own].repeat(n_best), "peer": peers[best].ravel(), "distance": distance.ravel()})
+        return pa.record_batch(
+            {"id": ids[own].repeat(n_best), "peer": peers[best].ravel(), "distance": distance.ravel()}
+        )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

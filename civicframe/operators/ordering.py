@@ -17,8 +17,8 @@ from civicframe.workspace import materialize
 
 def number_rows(df: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, the row's place from 1 within its group. ``order_by`` should leave no ties."""
-    ordered = df.orderBy(*group, *order_by)
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(df.orderBy(*group, *order_by).withColumns(places))
     return number_sliced_rows(sliced, group, "_slice", "_id", name).drop("_slice", "_id")
 
 
@@ -65,7 +65,7 @@ def count_ahead(df: DataFrame, group: Sequence[str], value: str, descending: boo
 
 
 def exact_median(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
-    """Each group's ``median``, given how often each distinct value occurs. An even count takes the middle two's mean."""
+    """Each group's ``median``, from how often each distinct value occurs; the middle two's mean if there are two."""
     summed = running_sum(counts, group, [value], count)
     middle = F.col("group_sum") / 2
     at_middle = summed.where(middle.between(F.col("sum_before"), F.col("sum_before") + F.col(count)))

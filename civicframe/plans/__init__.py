@@ -2,5 +2,6 @@
 
 Each module first defines its work as functions from DataFrames to DataFrames. Functions that take ``spark`` and
 ``data_dir`` are entry points: they read the input tables from that folder and can be run by name from the command
-line. Those that write take an ``output_dir``, and use a fresh part of the cluster's shared folder without one.
+line. Those that write take an ``output_dir`` and keep to their own subfolder of it; without one they use a fresh
+part of the cluster's shared folder.
 """

@@ -14,8 +14,9 @@ from civicframe.plans.indicators.green_areas import per_resident
 from civicframe.plans.waste.cleaning import COMMUNE_YEAR, yearly_totals
 from civicframe.plans.waste.declarations import current_records
 from civicframe.plans.waste.summaries import recycling_rate
-from civicframe.sources.tables import read_table
-from civicframe.workspace import new_folder
+from civicframe.sources.formats import replace_parquet
+from civicframe.sources.tables import read_table, read_tables
+from civicframe.workspace import output_path
 
 
 def panel(
@@ -65,10 +66,8 @@ def explain_recovery(rates: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def commune_year_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one table of crime, waste and green-area figures per commune and year, and return it."""
-    path = output_dir or new_folder(spark, "panel")
-    tables = ("communes", "crime_history", "waste_records", "indicator_values")
-    panel(*(read_table(spark, data_dir, name) for name in tables)).write.parquet(path, mode="overwrite")
-    return spark.read.parquet(path)
+    tables = read_tables(spark, data_dir, "communes", "crime_history", "waste_records", "indicator_values")
+    return replace_parquet(panel(*tables), output_path(spark, output_dir, "commune_year_panel"))
 
 
 def recycling_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,89 +1,82 @@
 """Publishing the crime, waste and green-area datasets into one output folder."""
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.plans.crime import publish as crime
 from civicframe.plans.indicators import green_areas
 from civicframe.plans.waste import publish as waste
-from civicframe.sources.tables import read_files, read_table
+from civicframe.sources.tables import read_files, read_table, read_tables
 from civicframe.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Job:
-    """How to read a job's inputs, publish them to a folder, and read its datasets back from there."""
-
-    inputs: Callable[[SparkSession, str], list[DataFrame]]
-    publish: Callable[..., object]
-    datasets: Callable[[SparkSession, str], dict[str, DataFrame]]
-    measure: str
-
-
-JOBS = {
-    "crime": _Job(
-        inputs=lambda spark, folder: [read_table(spark, folder, "crime_reports"), read_table(spark, folder, "communes")],
-        publish=crime.publish,
-        datasets=lambda spark, folder: {"crime": crime.read_published(spark, folder)},
-        measure="delito_n",
-    ),
-    "waste": _Job(
-        inputs=lambda spark, folder: [read_files(spark, folder, "waste_files"), read_table(spark, folder, "communes")],
-        publish=waste.publish,
-        datasets=lambda spark, folder: {"waste": waste.read_published(spark, folder)},
-        measure="toneladas",
-    ),
-    "green_areas": _Job(
-        inputs=lambda spark, folder: [read_table(spark, folder, "indicator_values")],
-        publish=green_areas.publish,
-        datasets=lambda spark, folder: {name: green_areas.read_panel(spark, folder, name) for name in green_areas.PANELS},
-        measure="valor",
-    ),
-}
-
-
-def refresh(spark: SparkSession, data_dir: str, output_dir: str, jobs: Iterable[str] = JOBS) -> dict[str, Exception]:
-    """Run the jobs, each into its own subfolder, and return the errors of those that failed.
+def _publish_crime(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    crime.publish(*read_tables(spark, data_dir, "crime_reports", "communes"), output_dir)
+    return {"crime": crime.read_published(spark, output_dir).select("cut_comuna", "delito_n")}
+
+
+def _publish_waste(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    files, communes = read_files(spark, data_dir, "waste_files"), read_table(spark, data_dir, "communes")
+    waste.publish(waste.facts(files, communes), output_dir)
+    return {"waste": waste.read_published(spark, output_dir).select("cut_comuna", "toneladas")}
+
+
+def _publish_green_areas(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    green_areas.publish(read_table(spark, data_dir, "indicator_values"), output_dir)
+    panels = {name: green_areas.read_panel(spark, output_dir, name) for name in green_areas.PANELS}
+    return {name: panel.select("cut_comuna", "valor") for name, panel in panels.items()}
+
+
+# Each job publishes its datasets and returns the commune and the measure of each, as read from the written files.
+JOBS = {"crime": _publish_crime, "waste": _publish_waste, "green_areas": _publish_green_areas}
+
+
+def refresh(
+    spark: SparkSession, data_dir: str, output_dir: str, jobs: Iterable[str] = tuple(JOBS)
+) -> tuple[dict[str, DataFrame], dict[str, Exception]]:
+    """Run the jobs side by side. Returns the datasets of those that finished, and the errors of those that failed.
 
     A failure stops no other job. A job whose inputs lack a column fails before it has written anything.
     """
-    failures = {}
-    for name, job in {name: JOBS[name] for name in jobs}.items():
-        try:
-            job.publish(*job.inputs(spark, data_dir), f"{output_dir}/{name}")
-        except Exception as error:
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(in_thread(JOBS[name]), spark, data_dir, output_dir) for name in dict.fromkeys(jobs)}
+    datasets, failures = {}, {}
+    for name, run in runs.items():
+        if error := run.exception():
             logger.error("The %s job failed: %s", name, error)
             failures[name] = error
-    return failures
+        else:
+            datasets |= run.result()
+    return datasets, failures
 
 
-def summarise(spark: SparkSession, output_dir: str, jobs: Iterable[str] = JOBS) -> DataFrame:
-    """One row per dataset that the jobs have stored, with its rows, communes, null measures and the measure's total."""
+def summarise(datasets: dict[str, DataFrame]) -> DataFrame:
+    """One row per dataset of :func:`refresh`, with its rows, communes, null measures and the measure's total."""
     summaries = [
-        dataset.agg(
-            F.lit(dataset_name).alias("dataset"),
+        dataset.toDF("cut_comuna", "measure").agg(
+            F.lit(name).alias("dataset"),
             F.count("*").alias("n_rows"),
             F.count_distinct("cut_comuna").alias("n_communes"),
-            F.count_if(F.col(JOBS[name].measure).isNull()).alias("n_null"),
-            F.sum(JOBS[name].measure).alias("total"),
+            F.count_if(F.col("measure").isNull()).alias("n_null"),
+            F.sum("measure").alias("total"),
         )
-        for name in jobs
-        for dataset_name, dataset in JOBS[name].datasets(spark, f"{output_dir}/{name}").items()
+        for name, dataset in datasets.items()
     ]
     return reduce(DataFrame.unionByName, summaries)
 
 
 def refresh_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the crime, waste and green-area jobs, and summarise what they published."""
-    output_dir = output_dir or new_folder(spark, "published")
-    failures = refresh(spark, data_dir, output_dir)
+    datasets, failures = refresh(spark, data_dir, output_dir or new_folder(spark))
     if failures:
         raise ExceptionGroup(f"These jobs failed: {', '.join(failures)}", list(failures.values()))
-    return summarise(spark, output_dir)
+    return summarise(datasets)

@@ -16,7 +16,7 @@ ATTRIBUTES = ["comuna", "cut_region", "region"]
 def one_per_code(communes: DataFrame) -> DataFrame:
     """Each code's first row by name, region code and region, nulls last. A lookup in it never multiplies facts."""
     coded = communes.where(F.col("cut_comuna").isNotNull()).select("cut_comuna", *ATTRIBUTES)
-    return first_per_key(coded, ["cut_comuna"], [F.col(name) for name in ATTRIBUTES])
+    return first_per_key(coded, ["cut_comuna"], [F.asc_nulls_last(name) for name in ATTRIBUTES])
 
 
 def named(communes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from civicframe.functions.text import fold
 from civicframe.operators.fuzzy import near_matches
 from civicframe.operators.latest import first_per_key
 from civicframe.operators.lookup import look_up
-from civicframe.sources.tables import read_table
+from civicframe.sources.tables import read_tables
 from civicframe.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def resolve_names(names: DataFrame, communes: DataFrame, max_distance: int = 2)
         .groupBy("folded", "distance")
         .agg(F.count_distinct("cut_comuna").alias("n_codes"), F.min("cut_comuna").alias("cut_comuna"))
     )
-    nearest = first_per_key(by_distance, ["folded"], [F.col("distance")])
+    nearest = first_per_key(by_distance, ["folded"], ["distance"])
     return look_up(typed, nearest, "folded").select(
         "typed_name",
         "distance",
@@ -45,6 +45,5 @@ def resolve_names(names: DataFrame, communes: DataFrame, max_distance: int = 2)
 
 def commune_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code behind each commune name typed in declarations and reports, despite case, accents and typos."""
-    declared, reported = (read_table(spark, data_dir, name) for name in ("waste_records", "named_reports"))
-    names = declared.select("comuna").union(reported.select("comuna"))
-    return resolve_names(names, read_table(spark, data_dir, "communes"))
+    declared, reported, communes = read_tables(spark, data_dir, "waste_records", "named_reports", "communes")
+    return resolve_names(declared.select("comuna").union(reported.select("comuna")), communes)

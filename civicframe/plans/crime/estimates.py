@@ -57,7 +57,8 @@ def forecast(history: DataFrame, year: int, min_months: int = 12, half_life: flo
         .withColumn("weight", 0.5 ** ((F.max("month").over(whole_series) - F.col("month")) / half_life))
     )
     # Adding 1 pulls the factors of a rare offence towards no season at all.
-    seasons = materialize(past.groupBy("delito", "mes").agg(((F.sum("root") + 1) / (F.sum("usual") + 1)).alias("season")))
+    season = (F.sum("root") + 1) / (F.sum("usual") + 1)
+    seasons = materialize(past.groupBy("delito", "mes").agg(season.alias("season")))
     level = F.sum(F.col("weight") * F.col("root")) / F.sum(F.col("weight") * F.col("season"))
     ahead = (
         look_up(past, seasons, "delito", "mes")

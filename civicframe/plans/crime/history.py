@@ -10,7 +10,7 @@ from civicframe.plans.crime.reports import current_responses, first_counts, mont
 from civicframe.sources.formats import SEMICOLON_CSV
 from civicframe.sources.stored import VersionedTable
 from civicframe.sources.tables import SCHEMAS, read_table
-from civicframe.workspace import materialize, new_folder
+from civicframe.workspace import materialize, output_path
 
 _KEY = ["cut_comuna", "fecha", "delito"]
 _COLUMNS = [*_KEY, "delito_n"]
@@ -55,8 +55,7 @@ def export_sorted(history: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The records of :func:`export_sorted`, with ``row_no``, their place in the whole output."""
     records = SEMICOLON_CSV.read(spark, path, SCHEMAS["crime_history"])
-    # A file is read from start to end by one task, so its records get consecutive ids. Subtracting the file's first
-    # id would go wrong if two scans packed the files differently, hence both work from one stored copy.
+    # One task reads a file from start to end, so its records get consecutive ids. They are stored to keep them fixed.
     placed = records.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("id"))
     numbered = number_sliced_rows(materialize(placed), [], "file_name", "id", "row_no")
     # Every record has an offence, so NA there is a label.
@@ -65,7 +64,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def crime_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the counts of the current reports into a stored copy of the crime history, and return that table."""
-    table = HistoryTable(spark, output_dir or new_folder(spark, "crime-history"))
+    table = HistoryTable(spark, output_path(spark, output_dir, "crime/history"))
     table.create_if_absent(read_table(spark, data_dir, "crime_history"))
     table.merge(first_counts(monthly_counts(current_responses(read_table(spark, data_dir, "crime_reports")))))
     return table.read()
@@ -73,6 +72,6 @@ def crime_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def crime_sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the crime history as sorted semicolon CSV with decimal commas, and return the records as written."""
-    path = output_dir or new_folder(spark, "crime-export")
+    path = output_path(spark, output_dir, "crime/export")
     export_sorted(read_table(spark, data_dir, "crime_history"), path)
     return read_export(spark, path)

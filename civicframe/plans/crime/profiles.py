@@ -19,9 +19,9 @@ _MAX_STARTS = 10
 def offence_profiles(history: DataFrame) -> DataFrame:
     """Each commune with any cases: its ``total``, and its ``profile``, the share of every offence in label order."""
     counts = valid_counts(history)
-    labels = sorted(row.delito for row in collect_bounded(counts.select("delito").distinct(), _MAX_OFFENCES, "offences"))
+    offences = collect_bounded(counts.select("delito").distinct(), _MAX_OFFENCES, "offences")
     shares = F.transform(
-        F.lit(labels).cast("array<string>"),
+        F.lit(sorted(row.delito for row in offences)).cast("array<string>"),
         lambda label: F.coalesce(F.try_element_at("by_offence", label), F.lit(0.0)) / F.col("total"),
     )
     return materialize(

@@ -12,12 +12,14 @@ from civicframe.operators.levels import string_levels
 from civicframe.operators.lookup import look_up
 from civicframe.plans.crime.reports import REPORT_KEY, USUAL_LAYOUT, ReportLayout, current_responses, monthly_counts
 from civicframe.plans.crime.snapshot import write_snapshot
+from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import LedgeredTable
-from civicframe.sources.tables import read_table
-from civicframe.workspace import materialize, new_folder
+from civicframe.sources.tables import read_tables
+from civicframe.workspace import materialize, new_folder, output_path
 
 logger = logging.getLogger(__name__)
 
+_FACTS = "crime/facts"
 _FACT_COLUMNS = ["fecha", "cut_comuna", "delito", "delito_n"]
 _MAX_YEARS = 100_000
 
@@ -37,26 +39,25 @@ def sorted_facts(responses: DataFrame, communes: DataFrame, layout: ReportLayout
 
 
 def publish(reports: DataFrame, communes: DataFrame, output_dir: str, layout: ReportLayout = USUAL_LAYOUT) -> None:
-    """Replace the four Parquet tables of the crime job in ``output_dir``.
+    """Replace the four Parquet tables in the ``crime`` subfolder of ``output_dir``.
 
     ``raw`` archives the responses, ``facts`` is the crime table, ``levels`` numbers the values of its string
     columns, and ``unusable`` lists the commune-years that were fetched but have no usable response.
     """
-    spark = reports.sparkSession
-    write_snapshot(reports, f"{output_dir}/raw")
+    write_snapshot(reports, f"{output_dir}/crime/raw")
     responses = materialize(current_responses(reports, layout))
-    sorted_facts(responses, communes, layout).write.parquet(f"{output_dir}/facts", mode="overwrite")
-    string_levels(read_published(spark, output_dir)).write.parquet(f"{output_dir}/levels", mode="overwrite")
+    facts = replace_parquet(sorted_facts(responses, communes, layout), f"{output_dir}/{_FACTS}")
+    replace_parquet(string_levels(facts), f"{output_dir}/crime/levels")
 
-    unusable = reports.select(*REPORT_KEY).distinct().join(responses, REPORT_KEY, "left_anti")
-    unusable.write.parquet(f"{output_dir}/unusable", mode="overwrite")
-    keys = spark.read.schema(unusable.schema).parquet(f"{output_dir}/unusable")
-    warn_about(keys.select(F.concat_ws("/", *REPORT_KEY).alias("key")), logger, "Commune-years without a usable response")
+    fetched = reports.select(*REPORT_KEY).distinct()
+    unusable = replace_parquet(fetched.join(responses, REPORT_KEY, "left_anti"), f"{output_dir}/crime/unusable")
+    keys = unusable.select(F.concat_ws("/", *REPORT_KEY).alias("key"))
+    warn_about(keys, logger, "Commune-years without a usable response")
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     """The crime table in ``output_dir``, with its stored schema."""
-    return spark.read.parquet(f"{output_dir}/facts")
+    return spark.read.parquet(f"{output_dir}/{_FACTS}")
 
 
 def yearly_table(spark: SparkSession, path: str) -> LedgeredTable:
@@ -100,14 +101,10 @@ def _load_years(table: LedgeredTable, reports: DataFrame, communes: DataFrame, r
     table.append(monthly_counts(look_up(responses, communes, "cut_comuna")), describe)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "crime_reports"), read_table(spark, data_dir, "communes")
-
-
 def crime_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table of monthly offence counts per commune from the stored HTML reports, and return it."""
-    output_dir = output_dir or new_folder(spark, "crime")
-    publish(*_inputs(spark, data_dir), output_dir)
+    output_dir = output_dir or new_folder(spark)
+    publish(*read_tables(spark, data_dir, "crime_reports", "communes"), output_dir)
     return read_published(spark, output_dir)
 
 
@@ -115,9 +112,9 @@ def crime_lookup(
     spark: SparkSession, data_dir: str, commune: str = "Estación Central", output_dir: str | None = None
 ) -> DataFrame:
     """Write the crime table, reload it and show the monthly counts of the commune with exactly this name."""
-    output_dir = output_dir or new_folder(spark, "crime")
-    reports, communes = _inputs(spark, data_dir)
-    sorted_facts(current_responses(reports), communes).write.parquet(f"{output_dir}/facts", mode="overwrite")
+    output_dir = output_dir or new_folder(spark)
+    reports, communes = read_tables(spark, data_dir, "crime_reports", "communes")
+    replace_parquet(sorted_facts(current_responses(reports), communes), f"{output_dir}/{_FACTS}")
     return read_published(spark, output_dir).where(F.col("comuna") == commune)
 
 
@@ -125,8 +122,8 @@ def crime_facts_resume(
     spark: SparkSession, data_dir: str, stop_after: int = 2016, output_dir: str | None = None
 ) -> DataFrame:
     """Build the crime table in a run that stops after one year and a second that resumes; return the year ledger."""
-    output_dir = output_dir or new_folder(spark, "crime-by-year")
-    reports, communes = _inputs(spark, data_dir)
-    build_by_year(reports, communes, output_dir, last_year=stop_after)
-    build_by_year(reports, communes, output_dir)
-    return yearly_table(spark, output_dir).ledger()
+    path = output_path(spark, output_dir, "crime/by_year")
+    reports, communes = read_tables(spark, data_dir, "crime_reports", "communes")
+    build_by_year(reports, communes, path, last_year=stop_after)
+    build_by_year(reports, communes, path)
+    return yearly_table(spark, path).ledger()

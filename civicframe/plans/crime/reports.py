@@ -18,7 +18,7 @@ from civicframe.operators.documents import (
 )
 from civicframe.operators.latest import latest_per_key
 from civicframe.operators.lookup import look_up
-from civicframe.sources.tables import read_table
+from civicframe.sources.tables import read_table, read_tables
 
 REPORT_KEY = ["cut_comuna", "anio"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -55,7 +55,8 @@ def monthly_counts(responses: DataFrame, layout: ReportLayout = USUAL_LAYOUT) ->
     A fact has ``row_pos``, ``col_pos``, ``fecha``, ``delito`` and ``delito_n``. A column that names no month gives
     a null date and an unreadable figure a null count; such facts stay, as do repeated labels.
     """
-    dates = F.transform(crosstab_header(F.col("crosstab")), lambda label: month_start(F.col("anio"), month_number(label)))
+    header = crosstab_header(F.col("crosstab"))
+    dates = F.transform(header, lambda label: month_start(F.col("anio"), month_number(label)))
     rows = crosstab_rows(responses.withColumn("dates", dates))
     offences = rows.where(F.col("label").isNotNull() & ~F.col("label").isin(*layout.subtotal_labels))
     return unpivot_rows(offences).select(
@@ -112,4 +113,4 @@ def report_crosstab(spark: SparkSession, data_dir: str, table_no: int = 1, heade
 
 def report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports harvested by commune name as long text rows, with commune code and region looked up."""
-    return long_report_by_name(read_table(spark, data_dir, "named_reports"), read_table(spark, data_dir, "communes"))
+    return long_report_by_name(*read_tables(spark, data_dir, "named_reports", "communes"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicframe.plans.crime.reports import REPORT_KEY
 from civicframe.sources.tables import read_table
-from civicframe.workspace import new_folder
+from civicframe.workspace import output_path
 
 
 def write_snapshot(reports: DataFrame, path: str) -> None:
@@ -36,7 +36,7 @@ def read_snapshot(
 
 def raw_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive every response, and give the size and SHA-256 digest of each as it reads back."""
-    path = output_dir or new_folder(spark, "snapshot")
+    path = output_path(spark, output_dir, "crime/raw")
     write_snapshot(read_table(spark, data_dir, "crime_reports"), path)
     return read_snapshot(spark, path).select(
         "fetch_id",

@@ -11,7 +11,7 @@ from civicframe.plans.communes.directory import with_region
 from civicframe.plans.crime.monthly import SERIES, yearly_series
 from civicframe.plans.crime.reports import REPORT_KEY, current_responses, first_counts, monthly_counts
 from civicframe.plans.indicators.current import RESIDENTS, side_by_side
-from civicframe.sources.tables import read_table
+from civicframe.sources.tables import read_table, read_tables
 from civicframe.workspace import materialize
 
 SLIDER_BINS = range(1, 51)
@@ -28,7 +28,7 @@ def region_rollup(history: DataFrame, communes: DataFrame) -> DataFrame:
     country = ["anio", "delito"]
     region = [*country, "cut_region"]
     commune = [*region, "cut_comuna"]
-    level = F.when(F.grouping("cut_region") == 1, "pais").when(F.grouping("cut_comuna") == 1, "region").otherwise("comuna")
+    level = F.get(F.lit(["comuna", "region", "pais"]), F.grouping("cut_comuna") + F.grouping("cut_region"))
     return (
         with_region(yearly_series(history), communes)
         .groupingSets([commune, region, country], *commune)
@@ -130,7 +130,7 @@ def crime_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly offence counts rolled up from communes to regions and the whole country."""
-    return region_rollup(read_table(spark, data_dir, "crime_history"), read_table(spark, data_dir, "communes"))
+    return region_rollup(*read_tables(spark, data_dir, "crime_history", "communes"))
 
 
 def crime_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +140,12 @@ def crime_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each offence spreads over the calendar months in each region."""
-    return seasonality(read_table(spark, data_dir, "crime_history"), read_table(spark, data_dir, "communes"))
+    return seasonality(*read_tables(spark, data_dir, "crime_history", "communes"))
 
 
 def crime_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communes ranked by yearly cases per 100,000 residents for each offence, nationally and by region."""
-    return rate_ranking(*(read_table(spark, data_dir, name) for name in ("crime_history", "indicator_values", "communes")))
+    return rate_ranking(*read_tables(spark, data_dir, "crime_history", "indicator_values", "communes"))
 
 
 def crime_top_offences(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

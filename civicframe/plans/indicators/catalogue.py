@@ -12,7 +12,8 @@ GREEN_AREA_CATEGORY = 376
 
 def category_coverage(catalogue: DataFrame, extracts: DataFrame, category: int) -> DataFrame:
     """The variables of a category, with the commune-years, communes and years for which any extract has a value."""
-    variables = catalogue.where(F.col("category_id") == category).select("variable_id", "variable_name", "unit").distinct()
+    in_category = catalogue.where(F.col("category_id") == category)
+    variables = in_category.select("variable_id", "variable_name", "unit").distinct()
     coverage = (
         extracted_figures(extracts)
         .where(F.col("valor").isNotNull())

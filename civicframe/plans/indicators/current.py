@@ -11,7 +11,7 @@ from civicframe.operators.latest import first_per_key
 from civicframe.operators.loads import split_into_loads
 from civicframe.sources.stored import VersionedTable
 from civicframe.sources.tables import read_table
-from civicframe.workspace import new_folder
+from civicframe.workspace import output_path
 
 # Indicator ids: square metres of squares, parks and maintained green area; residents; municipal income.
 SQUARES = 4037
@@ -22,6 +22,7 @@ INCOME = 9002
 
 PANEL_YEARS = range(2019, 2023)
 FIGURE_KEY = ["variable_id", "cut_comuna", "anio"]
+_SCHEMA = "variable_id bigint, cut_comuna bigint, anio int, comuna string, valor double, extracted_at timestamp_ntz"
 _SOURCE_NAMES = {"code": "cut_comuna", "municipality": "comuna", "year": "anio", "value": "valor"}
 
 
@@ -32,8 +33,8 @@ def extracted_figures(extracts: DataFrame) -> DataFrame:
 
 
 def _newest(figures: DataFrame) -> DataFrame:
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("extracted_at")
-    return first_per_key(figures, FIGURE_KEY, [age, -F.col("valor"), F.col("comuna")])
+    order = [F.desc("extracted_at"), F.desc_nulls_last("valor"), F.asc_nulls_last("comuna")]
+    return first_per_key(figures, FIGURE_KEY, order)
 
 
 def current_figures(
@@ -66,8 +67,7 @@ class IndicatorTable:
     """A stored table of current figures, partitioned by year, that takes extracts in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "variable_id bigint, cut_comuna bigint, anio int, comuna string, valor double, extracted_at timestamp_ntz"
-        self._table = VersionedTable(spark, path, schema, partition=F.col("anio"))
+        self._table = VersionedTable(spark, path, _SCHEMA, partition=F.col("anio"))
 
     def merge(self, extract: DataFrame) -> None:
         """Take over the figures of ``extract`` that are newer than the stored ones."""
@@ -80,7 +80,7 @@ class IndicatorTable:
 
 def indicator_current(spark: SparkSession, data_dir: str, n_loads: int = 2, output_dir: str | None = None) -> DataFrame:
     """Merge the extracts, in several loads, into a stored table of one figure per variable, commune and year."""
-    table = IndicatorTable(spark, output_dir or new_folder(spark, "indicators"))
+    table = IndicatorTable(spark, output_path(spark, output_dir, "indicators"))
     for extract in split_into_loads(read_table(spark, data_dir, "indicator_values"), "extracted_at", n_loads):
         table.merge(extract)
     return table.read()

@@ -29,17 +29,17 @@ _PANEL_SCHEMA = "cut_comuna bigint, comuna string, `año` int, valor double"
 def publish(
     extracts: DataFrame, output_dir: str, panels: Mapping[str, int] = PANELS, years: Iterable[int] = PANEL_YEARS
 ) -> DataFrame:
-    """Replace one semicolon CSV output per named variable in ``output_dir``, and return the figures that they hold."""
+    """Replace one semicolon CSV output per named variable under ``green_areas``, and return the figures in them."""
     figures = materialize(current_figures(extracts, panels.values(), years).drop("extracted_at"))
     for name, variable in panels.items():
-        panel = figures.where(F.col("variable_id") == variable)
-        _PANEL_FORMAT.write(panel.select("cut_comuna", "comuna", F.col("anio").alias("año"), "valor"), f"{output_dir}/{name}")
+        panel = figures.where(F.col("variable_id") == variable).select("cut_comuna", "comuna", "anio", "valor")
+        _PANEL_FORMAT.write(panel.withColumnRenamed("anio", "año"), f"{output_dir}/green_areas/{name}")
     return figures
 
 
 def read_panel(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """One published panel."""
-    return _PANEL_FORMAT.read(spark, f"{output_dir}/{name}", _PANEL_SCHEMA).withColumnRenamed("año", "anio")
+    return _PANEL_FORMAT.read(spark, f"{output_dir}/green_areas/{name}", _PANEL_SCHEMA).withColumnRenamed("año", "anio")
 
 
 def per_resident(extracts: DataFrame, years: Iterable[int] = PANEL_YEARS) -> DataFrame:
@@ -92,7 +92,7 @@ def green_area_panels(
 ) -> DataFrame:
     """Export the green-area indicators as semicolon CSV panels, and return their rows with each value as written."""
     extracts = read_table(spark, data_dir, "indicator_values")
-    figures = publish(extracts, output_dir or new_folder(spark, "green-areas"), panels, years)
+    figures = publish(extracts, output_dir or new_folder(spark), panels, years)
     valor_text = _PANEL_FORMAT.number_text(F.col("valor")).alias("valor_text")
     return figures.select("variable_id", "cut_comuna", "comuna", "anio", "valor", valor_text)
 

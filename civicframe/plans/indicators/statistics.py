@@ -45,7 +45,11 @@ def fill_gaps(figures: DataFrame, years: Iterable[int] = PANEL_YEARS) -> DataFra
 
 
 def rank_correlations(figures: DataFrame, min_communes: int = 3) -> DataFrame:
-    """Spearman's ``rho`` of every two variables in each year, ranked among the communes that have both."""
+    """Spearman's ``rho`` of every two variables in each year, ranked among the communes that have both.
+
+    A figure is ranked once for each other variable of its commune-year, since each pair of variables has its own
+    communes. The work is linear in the communes: they are never paired, and their ranking is distributed.
+    """
     known = materialize(figures.where(F.col("valor") >= 0).select(*FIGURE_KEY, "valor"))
     others = known.select("cut_comuna", "anio", F.col("variable_id").alias("other_id"))
     sides = known.join(others, ["cut_comuna", "anio"]).where(F.col("variable_id") != F.col("other_id"))
@@ -53,10 +57,10 @@ def rank_correlations(figures: DataFrame, min_communes: int = 3) -> DataFrame:
     mean_rank = F.col("n_ahead") + (F.col("n_equal") + 1) / 2
     ranks = count_ahead(sides, ranking, "valor").select(*ranking, "valor", mean_rank.alias("rank"))
     is_first = F.col("variable_id") < F.col("other_id")
-    pair = [F.least("variable_id", "other_id").alias("variable_a"), F.greatest("variable_id", "other_id").alias("variable_b")]
+    first, second = F.least("variable_id", "other_id"), F.greatest("variable_id", "other_id")
     return (
         look_up(sides, ranks, *ranking, "valor")
-        .groupBy("anio", *pair, "cut_comuna")
+        .groupBy("anio", first.alias("variable_a"), second.alias("variable_b"), "cut_comuna")
         .agg(F.max(F.when(is_first, F.col("rank"))).alias("a"), F.max(F.when(~is_first, F.col("rank"))).alias("b"))
         .groupBy("anio", "variable_a", "variable_b")
         .agg(

@@ -20,7 +20,8 @@ def link_list(pages: DataFrame, portal: Portal = WASTE_PORTAL) -> DataFrame:
     )
     stored = pages.where(F.col("html").isNotNull()).select(F.col("url").alias("link"), F.lit(True).alias("is_stored"))
     marked = distinct.join(stored.distinct(), "link", "left").fillna({"is_stored": False})
-    return number_rows(marked, [], ["first", "link"], "seq_no").select("link", "seq_no", "n_links", "n_pages", "is_stored")
+    numbered = number_rows(marked, [], ["first", "link"], "seq_no")
+    return numbered.select("link", "seq_no", "n_links", "n_pages", "is_stored")
 
 
 def crawl_depth(pages: DataFrame, portal: Portal = WASTE_PORTAL) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civicframe.functions.numbers import comma_number, whole_number, year_number
 from civicframe.functions.rules import LabelRule
 from civicframe.functions.text import field_value
+from civicframe.operators.columns import other_columns
 from civicframe.plans.waste.treatments import RECOVERY, RECOVERY_RULE
 
 COMMUNE_YEAR = ["cut_comuna", "anio"]
@@ -17,20 +18,15 @@ def clean(records: DataFrame, rule: LabelRule = RECOVERY_RULE) -> DataFrame:
 
     Unreadable values become null; no record is dropped.
     """
-    treatment = field_value(F.col("tratamiento_nivel_3"))
     typed = F.struct(
         year_number(F.col("anio")).alias("anio"),
         whole_number(F.col("id_comuna")).alias("cut_comuna"),
-        treatment.alias("tratamiento"),
+        field_value(F.col("tratamiento_nivel_3")).alias("tratamiento"),
         comma_number(F.col("cantidad_toneladas")).alias("toneladas"),
     )
-    return (
-        records.withColumn("typed", typed)
-        .drop(*RAW_FIELDS)
-        .select("*", "typed.*")
-        .drop("typed")
-        .withColumn("tipo_tratamiento", rule.classify(F.col("tratamiento")))
-    )
+    # As a generator's output, the fields are not read again for every filter that Spark pushes towards the scan.
+    read_once = records.select(*other_columns(records, *RAW_FIELDS), F.inline(F.array(typed)))
+    return read_once.withColumn("tipo_tratamiento", rule.classify(F.col("tratamiento")))
 
 
 def is_countable() -> Column:
@@ -44,5 +40,7 @@ def yearly_totals(records: DataFrame) -> DataFrame:
     return (
         records.where(is_countable())
         .groupBy(*COMMUNE_YEAR)
-        .agg(F.count("*").alias("n_records"), F.sum("toneladas").alias("toneladas"), F.sum(recovered).alias("recovered"))
+        .agg(
+            F.count("*").alias("n_records"), F.sum("toneladas").alias("toneladas"), F.sum(recovered).alias("recovered")
+        )
     )

@@ -10,9 +10,10 @@ from civicframe.operators.loads import split_into_loads
 from civicframe.operators.lookup import look_up
 from civicframe.plans.communes.directory import named
 from civicframe.plans.waste.cleaning import RAW_FIELDS, clean
+from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import VersionedTable
-from civicframe.sources.tables import read_table
-from civicframe.workspace import new_folder
+from civicframe.sources.tables import read_table, read_tables
+from civicframe.workspace import output_path
 
 VERSION_KEY = ["record_id", "received_at"]
 _IDS_PER_RANGE = 2**24
@@ -42,7 +43,8 @@ class DeclarationTable:
             "record_id bigint, received_at timestamp_ntz, n_versions bigint, anio int, cut_comuna bigint, "
             "id_establecimiento bigint, residuo string, tratamiento string, toneladas double, tipo_tratamiento string"
         )
-        self._table = VersionedTable(spark, path, schema, partition=F.floor(F.col("record_id") / _IDS_PER_RANGE))
+        id_range = F.floor(F.col("record_id") / _IDS_PER_RANGE)
+        self._table = VersionedTable(spark, path, schema, partition=id_range, gather=True)
 
     def merge(self, declarations: DataFrame) -> None:
         """Add raw declarations. An older version that arrives late is counted, but never becomes the current one."""
@@ -84,14 +86,14 @@ def quarantine(declarations: DataFrame, communes: DataFrame, path: str) -> DataF
     """Write the raw rows to ``verdict=accepted`` and ``verdict=quarantined`` in one pass; return the latter."""
     verdict = F.when(F.array_size("reasons") > 0, "quarantined").otherwise("accepted")
     judged = with_reasons(declarations, communes).withColumn("verdict", verdict)
-    judged.write.option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path, mode="overwrite")
-    stored = declarations.sparkSession.read.schema(judged.schema).parquet(path)
-    return stored.where(F.col("verdict") == "quarantined").drop("verdict")
+    return replace_parquet(judged, path, ["verdict"]).where(F.col("verdict") == "quarantined").drop("verdict")
 
 
-def waste_records_current(spark: SparkSession, data_dir: str, n_loads: int = 2, output_dir: str | None = None) -> DataFrame:
+def waste_records_current(
+    spark: SparkSession, data_dir: str, n_loads: int = 2, output_dir: str | None = None
+) -> DataFrame:
     """Merge all declarations, in several loads, into a stored table of each record's latest version, and return it."""
-    table = DeclarationTable(spark, output_dir or new_folder(spark, "declarations"))
+    table = DeclarationTable(spark, output_path(spark, output_dir, "waste/declarations"))
     for load in split_into_loads(read_table(spark, data_dir, "waste_records"), "received_at", n_loads):
         table.merge(load)
     return table.read()
@@ -99,5 +101,6 @@ def waste_records_current(spark: SparkSession, data_dir: str, n_loads: int = 2,
 
 def waste_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside, with reasons, the declarations that cleaning would silently drop, blank or misread."""
-    declarations, communes = read_table(spark, data_dir, "waste_records"), read_table(spark, data_dir, "communes")
-    return quarantine(declarations, communes, output_dir or new_folder(spark, "quarantine")).select(*VERSION_KEY, "reasons")
+    declarations, communes = read_tables(spark, data_dir, "waste_records", "communes")
+    quarantined = quarantine(declarations, communes, output_path(spark, output_dir, "waste/checked"))
+    return quarantined.select(*VERSION_KEY, "reasons")

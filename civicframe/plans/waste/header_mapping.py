@@ -101,7 +101,8 @@ def _value_scores(cells: DataFrame, names: DataFrame, communes: DataFrame) -> Da
         _AMOUNT: F.coalesce(F.abs(whole) < 1000, comma_number(text).isNotNull() & ~text.rlike(r"\p{L}{6}")),
         _TREATMENT: F.col("is_treatment") | RECOVERY_RULE.matches(text),
     }
-    return marked.groupBy("file_name", "column_no").agg(*[_share(suited).alias(field) for field, suited in suits.items()])
+    shares = [_share(suited).alias(field) for field, suited in suits.items()]
+    return marked.groupBy("file_name", "column_no").agg(*shares)
 
 
 def _candidate(field: str) -> Column:
@@ -124,8 +125,8 @@ def _assign(best_first: Column) -> Column:
     """Take the claims in order, skipping those whose field or column is already taken."""
 
     def take(taken: Column, claim: Column) -> Column:
-        clashes = F.exists(taken, lambda other: (other["field"] == claim["field"]) | (other["column_no"] == claim["column_no"]))
-        return F.when(clashes, taken).otherwise(F.concat(taken, F.array(claim)))
+        field_is_taken, column_is_taken = (F.array_contains(taken[key], claim[key]) for key in ("field", "column_no"))
+        return F.when(field_is_taken | column_is_taken, taken).otherwise(F.concat(taken, F.array(claim)))
 
     return F.aggregate(best_first, F.slice(best_first, 1, 0), take)
 

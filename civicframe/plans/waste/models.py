@@ -39,11 +39,12 @@ def predict_classes(declarations: DataFrame, train_before: date = TRAIN_BEFORE)
         F.when(own_class.isin(RECOVERY, DISPOSAL), own_class).alias("declared"),
     )
     is_training = F.col("declared").isNotNull() & _received_before(train_before)
-    records = materialize(latest_per_key(versions, ["record_id"], ["received_at"]).withColumn("is_training", is_training))
+    latest = latest_per_key(versions, ["record_id"], ["received_at"])
+    records = materialize(latest.withColumn("is_training", is_training))
 
     votes = F.array(*[F.count_if(F.col("is_training") & (F.col("declared") == name)) for name in (DISPOSAL, RECOVERY)])
-    distinct = materialize(records.groupBy(*inputs).agg(votes.alias("votes")).withColumn("folded", fold(F.col("tratamiento"))))
-    scored = _with_probability(distinct).select(*inputs, "probability")
+    distinct = records.groupBy(*inputs).agg(votes.alias("votes")).withColumn("folded", fold(F.col("tratamiento")))
+    scored = _with_probability(materialize(distinct)).select(*inputs, "probability")
     return look_up(records, scored, *inputs, null_safe=True).select(
         "record_id",
         "declared",
@@ -91,7 +92,9 @@ def impute_tonnage(records: DataFrame, train_before: date = TRAIN_BEFORE) -> Dat
 
     predicted = F.exp(F.signum("fit") * F.least(F.abs("fit"), F.lit(_MAX_LOG)))
     return rows.select(
-        "record_id", "toneladas", "is_training", predicted.alias("predicted"), F.coalesce("toneladas", predicted).alias("filled")
+        "record_id", "toneladas", "is_training", predicted.alias("predicted"), F.coalesce(
+            "toneladas", predicted
+        ).alias("filled")
     )
 
 

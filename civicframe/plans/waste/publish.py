@@ -16,8 +16,9 @@ from civicframe.plans.waste.treatments import RECOVERY_RULE
 from civicframe.sources.formats import COMMA_CSV
 from civicframe.sources.stored import LedgeredTable
 from civicframe.sources.tables import read_files, read_table
-from civicframe.workspace import materialize, new_folder
+from civicframe.workspace import materialize, new_folder, output_path
 
+_FACTS = "waste/facts"
 _SCHEMA = (
     "anio int, cut_comuna bigint, tratamiento string, toneladas double, "
     "comuna string, cut_region bigint, region string, tipo_tratamiento string"
@@ -25,30 +26,31 @@ _SCHEMA = (
 _WRITTEN_SCHEMA = _SCHEMA.replace("anio", "`año`")
 
 
-def facts(chosen: DataFrame, communes: DataFrame, rule: LabelRule = RECOVERY_RULE) -> DataFrame:
-    """One row per record of the chosen files and named commune with its code. Nothing is summed."""
-    return _matched(clean(file_records(chosen), rule), communes).select(*StructType.fromDDL(_SCHEMA).names)
+def facts(files: DataFrame, communes: DataFrame, rule: LabelRule = RECOVERY_RULE) -> DataFrame:
+    """One row per record of the waste data files and named commune with its code. Nothing is summed."""
+    records = clean(file_records(choose_files(files)), rule)
+    return _matched(records, communes).select(*StructType.fromDDL(_SCHEMA).names)
 
 
 def _matched(records: DataFrame, communes: DataFrame) -> DataFrame:
     return look_up(records, named(communes), "cut_comuna", how="inner")
 
 
-def publish(files: DataFrame, communes: DataFrame, path: str, rule: LabelRule = RECOVERY_RULE) -> None:
-    """Replace the waste table at ``path``, as comma CSV whose year column is named ``año``."""
-    COMMA_CSV.write(rename_columns(facts(choose_files(files), communes, rule), {"anio": "año"}), path)
+def publish(table: DataFrame, output_dir: str) -> None:
+    """Replace the waste table in ``output_dir`` by these :func:`facts`, as comma CSV with the year column ``año``."""
+    COMMA_CSV.write(rename_columns(table, {"anio": "año"}), f"{output_dir}/{_FACTS}")
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The waste table at ``path``, read with its known types."""
-    return rename_columns(COMMA_CSV.read(spark, path, _WRITTEN_SCHEMA), {"año": "anio"})
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The waste table in ``output_dir``, read with its known types."""
+    return rename_columns(COMMA_CSV.read(spark, f"{output_dir}/{_FACTS}", _WRITTEN_SCHEMA), {"año": "anio"})
 
 
-def read_published_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """The waste table as a reader without its schema sees it, with the inferred types then widened to the known ones."""
+def read_published_inferred(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The waste table as a reader without its schema sees it, with the inferred types widened to the known ones."""
     schema = StructType.fromDDL(_SCHEMA)
     text_columns = tuple(field.name for field in schema if field.dataType == StringType())
-    inferred = rename_columns(COMMA_CSV.read_inferred(spark, path, text_columns), {"año": "anio"})
+    inferred = rename_columns(COMMA_CSV.read_inferred(spark, f"{output_dir}/{_FACTS}", text_columns), {"año": "anio"})
     return inferred.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
@@ -71,7 +73,9 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
 
     def describe(stored: DataFrame) -> DataFrame:
         record_counts = records.groupBy("file_name").agg(F.count("*").alias("n_records"))
-        fact_counts = stored.groupBy("file_name").agg(F.count("*").alias("n_facts"), F.sum("toneladas").alias("toneladas"))
+        fact_counts = stored.groupBy("file_name").agg(
+            F.count("*").alias("n_facts"), F.sum("toneladas").alias("toneladas")
+        )
         loaded = new_files.select("file_name", F.lit(table.n_commits() + 1).alias("run_no"))
         entries = loaded.join(record_counts, "file_name", "left").join(fact_counts, "file_name", "left")
         return entries.fillna(0, ["n_records", "n_facts"])
@@ -89,25 +93,25 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def waste_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the table of classified tonnage records from the downloaded waste files, and return it."""
-    path = output_dir or new_folder(spark, "waste")
-    publish(*_inputs(spark, data_dir), path)
-    return read_published(spark, path)
+    table = materialize(facts(*_inputs(spark, data_dir)))
+    publish(table, output_dir or new_folder(spark))
+    return table
 
 
 def waste_lookup(
     spark: SparkSession, data_dir: str, commune: str = "Buin", year: int = 2015, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the waste table, reload it with inferred types, and show one commune in one year."""
-    path = output_dir or new_folder(spark, "waste")
-    publish(*_inputs(spark, data_dir), path)
-    return read_published_inferred(spark, path).where((F.col("comuna") == commune) & (F.col("anio") == year))
+    output_dir = output_dir or new_folder(spark)
+    publish(facts(*_inputs(spark, data_dir)), output_dir)
+    return read_published_inferred(spark, output_dir).where((F.col("comuna") == commune) & (F.col("anio") == year))
 
 
 def waste_files_incremental(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 5, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Load the files that had been downloaded by a first run, then the rest in a second; return the file ledger."""
-    path = output_dir or new_folder(spark, "waste-by-file")
+    path = output_path(spark, output_dir, "waste/by_file")
     files, communes = _inputs(spark, data_dir)
     load_new_files(files.where(F.col("modified_at") < _timestamp(first_run_at)), communes, path)
     load_new_files(files, communes, path)

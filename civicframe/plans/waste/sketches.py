@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicframe.functions.arrays import int_array
 from civicframe.functions.numbers import comma_number, whole_number, year_number
 from civicframe.plans.communes.directory import with_region
-from civicframe.sources.tables import read_table
+from civicframe.sources.tables import read_table, read_tables
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 # A rank error of at most one row in 10,000.
@@ -42,7 +42,9 @@ def distinct_establishments(declarations: DataFrame, communes: DataFrame) -> Dat
         with_region(sketches, communes)
         .dropna(subset=["cut_region", "anio"])
         .cube("cut_region", "anio")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_establishments"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_establishments")
+        )
     )
 
 
@@ -72,7 +74,7 @@ def approx_tonnage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct establishments declare waste per region and year, and over all regions and years."""
-    return distinct_establishments(read_table(spark, data_dir, "waste_records"), read_table(spark, data_dir, "communes"))
+    return distinct_establishments(*read_tables(spark, data_dir, "waste_records", "communes"))
 
 
 def approx_frequent_establishments(spark: SparkSession, data_dir: str) -> DataFrame:

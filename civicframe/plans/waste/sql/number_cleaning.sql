@@ -5,7 +5,8 @@ WITH texts AS (
     GROUP BY raw_text
 ), readings AS (
     SELECT *,
-           TRY_CAST(regexp_extract(raw_text, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1) AS DOUBLE) AS p,
+           regexp_extract(raw_text, '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1) AS number,
+           TRY_CAST(number AS DOUBLE) AS p,
            regexp_extract(raw_text, '-?(?:\d[\d.]*(?:,\d*)?|,\d+)(?:[eE][+-]?\d+)?') AS amount,
            TRY_CAST(replace(replace(amount, '.', ''), ',', '.') AS DOUBLE) AS c
     FROM texts

@@ -4,7 +4,8 @@ SELECT w.* EXCLUDE (anio),
        c.whole AS cut_comuna,
        t.comma AS toneladas,
        nullif(nullif(trim(tratamiento_nivel_3, ' ' || chr(9)), ''), 'NA') AS tratamiento,
-       CASE WHEN tratamiento IN ('Compostaje', 'Preparación para reutilización', 'Reciclaje', 'Valorización') THEN 'list'
+       CASE WHEN tratamiento IN ('Compostaje', 'Preparación para reutilización', 'Reciclaje', 'Valorización')
+                THEN 'list'
             WHEN contains(tratamiento, 'Recicl') OR contains(tratamiento, 'recicl') THEN 'pattern'
             ELSE 'default' END AS matched_by,
        if(matched_by = 'default', 'Eliminación', 'Valorización') AS tipo_tratamiento

@@ -127,8 +127,7 @@ def waste_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waste_region_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waste table totalled by every combination of region, year and treatment class."""
-    chosen = choose_files(read_files(spark, data_dir, "waste_files"))
-    return region_cube(facts(chosen, read_table(spark, data_dir, "communes")))
+    return region_cube(facts(read_files(spark, data_dir, "waste_files"), read_table(spark, data_dir, "communes")))
 
 
 def waste_main_establishments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The published CSV formats. Both have a header, ISO dates, doubled quotes and ``NA`` for null."""
+"""The published formats: Parquet, and two CSV dialects with header, ISO dates, doubled quotes and ``NA`` for null."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,12 @@ from civicframe.functions.text import MISSING, field_value
 from civicframe.operators.columns import column
 
 
+def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` in place of the whole earlier output, whatever the session's overwrite mode, and read it back."""
+    df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """A CSV dialect. ``decimals`` rounds fractional columns on writing; without it they survive exactly."""

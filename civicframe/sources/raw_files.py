@@ -58,7 +58,8 @@ def file_columns(files: DataFrame) -> list[str]:
 
 def as_empty(files: DataFrame, condition: Column) -> DataFrame:
     """The file table in which the files that meet ``condition`` stay, but are not read."""
-    return files.withColumns({name: F.when(~condition, F.col(name)) for name in other_columns(files, *file_columns(files))})
+    byte_columns = other_columns(files, *file_columns(files))
+    return files.withColumns({name: F.when(~condition, F.col(name)) for name in byte_columns})
 
 
 def open_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -107,7 +108,8 @@ def _open_in_pieces(chunks: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", F.expr("decode(content, encoding) AS text"))))["text"]
     placed = look_up(chunks, materialize(_place_chunks(chunks)), "file_name", "place")
     pieces = placed.groupBy("file_name", "encoding", "piece", "n_earlier").agg(F.array_join(in_order, "").alias("text"))
-    headers = pieces.where(F.col("n_earlier") == 0).groupBy("file_name").agg(F.max(_header(F.col("text"))).alias("header"))
+    at_start = pieces.where(F.col("n_earlier") == 0)
+    headers = at_start.groupBy("file_name").agg(F.max(_header(F.col("text"))).alias("header"))
     return look_up(pieces.drop("piece"), headers, "file_name")
 
 
@@ -118,21 +120,23 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
     from the measurements alone, of which there is one small row per chunk.
     """
     from_outside = F.decode("content", delimited.LATIN_1)
-    from_inside = F.concat(F.lit('"'), from_outside)
+    both_ways = [from_outside, F.concat(F.lit('"'), from_outside)]
     measured = chunks.select(
         "file_name",
         "place",
         delimited.detect_encoding(F.col("content")).alias("encoding"),
-        F.array(*[delimited.count_records(text) for text in (from_outside, from_inside)]).alias("n_records"),
-        F.array(*[delimited.ends_in_quotes(text).cast("int") for text in (from_outside, from_inside)]).alias("ends_inside"),
+        F.array(*[delimited.count_records(text) for text in both_ways]).alias("n_records"),
+        F.array(*[delimited.ends_in_quotes(text).cast("int") for text in both_ways]).alias("ends_inside"),
     )
     file = Window.partitionBy("file_name")
     so_far = file.orderBy("place")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    # A chunk ends the same way however it starts, or it keeps the state, or it flips it.
+    # A chunk keeps the state, flips it, or settles it by ending the same way however it starts. So a chunk starts as
+    # the last settling chunk ended, flipped once for each flipping chunk since.
     end_from_outside, end_from_inside = F.get("ends_inside", 0), F.get("ends_inside", 1)
     n_flips = F.count_if(end_from_outside > end_from_inside).over(earlier)
-    settled = F.last(F.when(end_from_outside == end_from_inside, end_from_outside + F.col("n_flips")), True).over(earlier)
+    settles = F.when(end_from_outside == end_from_inside, end_from_outside + F.col("n_flips"))
+    settled = F.last(settles, ignorenulls=True).over(earlier)
     inside = F.col("starts_inside")
     n_started = F.zeroifnull(F.sum(F.get("n_records", inside) - inside).over(earlier))
     return (

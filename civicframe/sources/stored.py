@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicframe.sources.filesystem import Folder
+from civicframe.sources.formats import replace_parquet
 
 _MAX_PARTITIONS = 10_000
 
@@ -30,19 +31,17 @@ class _CommittedTable:
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    @staticmethod
-    def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder, "overwrite")
-
 
 class VersionedTable(_CommittedTable):
     """A table that takes merges. A merge rewrites only the partitions that its rows fall in.
 
-    ``partition`` is an integer expression over the columns that a merge matches rows on, such as a year.
+    ``partition`` is an integer expression over the columns that a merge matches rows on, such as a year. A table
+    with more than a few dozen partitions should ``gather`` their rows before writing, lest it get many tiny files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, gather: bool = False):
         super().__init__(spark, path)
+        self._gather = gather
         self.schema = StructType.fromDDL(schema)
         self._partition = F.pmod(F.coalesce(partition, F.lit(0)), F.lit(_MAX_PARTITIONS)).cast("int").alias("part")
 
@@ -85,7 +84,8 @@ class VersionedTable(_CommittedTable):
 
     def _commit(self, version: int, rows: DataFrame, untouched: dict[str, int]) -> None:
         folder = f"{self.path}/version={version}"
-        self._write(_conform(rows, self.schema).select("*", self._partition).hint("rebalance", "part"), folder, ["part"])
+        parted = _conform(rows, self.schema).select("*", self._partition)
+        replace_parquet(parted.hint("rebalance", "part") if self._gather else parted, folder, ["part"])
         written = {name: version for name in Folder(self.spark, folder).names() if name.startswith("part=")}
         self._commits.publish_text(str(version), json.dumps(untouched | written))
 
@@ -120,10 +120,8 @@ class LedgeredTable(_CommittedTable):
     def append(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``rows`` and the entries that ``describe`` derives from the stored copy of them."""
         load = self.n_commits() + 1
-        folder = f"{self.path}/rows/load={load}"
-        self._write(_conform(rows, self.schema), folder)
-        entries = describe(self._read([folder], self.schema))
-        self._write(_conform(entries, self.ledger_schema), f"{self.path}/ledger/load={load}")
+        stored = replace_parquet(_conform(rows, self.schema), f"{self.path}/rows/load={load}")
+        replace_parquet(_conform(describe(stored), self.ledger_schema), f"{self.path}/ledger/load={load}")
         self._commits.publish_text(str(load), "")
 
     def _folders(self, kind: str) -> list[str]:

@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(table, StructType.fromDDL(SCHEMAS[name]).names, f"Table {name}")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of ``names``."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A file table with ``n_bytes``: the folder ``<name>`` if the data folder has one, otherwise the table."""
     if name in Folder(spark, data_dir).names():

@@ -4,43 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from civicframe.operators.latest import latest_per_key
 from civicframe.plans.crime.reports import FETCH_ORDER, REPORT_KEY, current_responses, monthly_counts
 from civicframe.sources.stored import VersionedTable
 from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder
 
-_SCHEMA = "cut_comuna bigint, anio int, fetch_id bigint, fetched_at timestamp_ntz, crosstab array<array<string>>"
+_SCHEMA = (
+    "cut_comuna bigint, anio int, fetch_id bigint, fetched_at timestamp_ntz, fecha date, delito string, delito_n double"
+)
 
 
 class CrimeFactStream:
-    """Keeps, for each commune and year, the facts of its latest usable response.
+    """Keeps, for each commune and year, the facts of its latest usable response, in a table partitioned by year.
 
-    A commune-year is stored as one row that holds its parsed cross-tab. A newer response thus replaces all of its
-    facts at once, also those that it no longer lists, and one without any facts still holds back older ones.
+    Beside its facts, each response has one row without an offence that marks it as the current one. So even a
+    response without any facts replaces the earlier ones, and holds back older responses that arrive late.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, f"{path}/reports", _SCHEMA, partition=F.col("anio"))
+        self._table = VersionedTable(spark, f"{path}/facts", _SCHEMA, partition=F.col("anio"))
         self._checkpoint = f"{path}/checkpoint"
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
-        """The job for a stream of stored responses."""
-        return reports.writeStream.foreachBatch(self._merge).option("checkpointLocation", self._checkpoint)
-
-    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
-        # Keeping the latest is idempotent, so a batch that is repeated after a stop does no harm.
-        self._table.merge(
-            current_responses(batch), lambda stored, new: latest_per_key(stored.unionByName(new), REPORT_KEY, FETCH_ORDER)
+        """The job for a stream of stored responses. A batch that is repeated after a stop finds nothing newer."""
+        return reports.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(
+            lambda batch, _batch_id: self._table.merge(current_responses(batch), _replace_facts)
         )
 
     def read(self) -> DataFrame:
         """The current facts, with the ``fetch_id`` of their response."""
-        return monthly_counts(self._table.read()).select(*REPORT_KEY, "fetch_id", "fecha", "delito", "delito_n")
+        return self._table.read().where(F.col("delito").isNotNull()).drop("fetched_at")
+
+
+def _replace_facts(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    fetch = F.struct(*FETCH_ORDER)
+    marks = stored.where(F.col("delito").isNull()).select(*REPORT_KEY, fetch.alias("current"))
+    is_newer = F.col("current").isNull() | (fetch > F.col("current"))
+    newer = responses.join(marks, REPORT_KEY, "left").where(is_newer).drop("current")
+    fresh = monthly_counts(newer).unionByName(newer.drop("crosstab"), allowMissingColumns=True)
+    kept = stored.join(newer.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    return kept.unionByName(fresh.select(*stored.columns))
 
 
 def stream_crime_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored responses into a table in which each newer report replaces its commune-year; return it."""
-    job = CrimeFactStream(spark, new_folder(spark, "crime-stream"))
+    job = CrimeFactStream(spark, new_folder(spark))
     replay(spark, data_dir, "crime_reports", job.writer)
     return job.read()

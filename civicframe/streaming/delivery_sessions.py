@@ -13,7 +13,8 @@ from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder
 
 _SLOT_SCHEMA = (
-    "cut_comuna bigint, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint, n_no_amount bigint"
+    "cut_comuna bigint, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
+    "n_rows bigint, n_no_amount bigint"
 )
 
 
@@ -78,6 +79,6 @@ class DeliverySessionStream:
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored declarations into each commune's deliveries, which pauses of over half an hour separate."""
-    job = DeliverySessionStream(spark, new_folder(spark, "delivery-sessions"))
+    job = DeliverySessionStream(spark, new_folder(spark))
     replay(spark, data_dir, "waste_records", job.writer)
     return job.read()

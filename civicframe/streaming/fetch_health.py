@@ -19,7 +19,9 @@ def window_health(reports: DataFrame, length: str = "1 hour", slide: str = "15 m
     so that neither the shuffle nor the state holds any markup.
     """
     html = F.col("html")
-    outcomes = reports.select("fetch_id", "fetched_at", html.isNull().alias("failed"), has_crosstab(html).alias("usable"))
+    outcomes = reports.select(
+        "fetch_id", "fetched_at", html.isNull().alias("failed"), has_crosstab(html).alias("usable")
+    )
     return (
         outcomes.dropDuplicates(["fetch_id"])
         .groupBy(F.window("fetched_at", length, slide))
@@ -39,7 +41,7 @@ def window_health(reports: DataFrame, length: str = "1 hour", slide: str = "15 m
 
 
 class FetchHealthStream:
-    """Keeps :func:`window_health` in a stored table, partitioned by month. A batch writes only the windows it changes."""
+    """Keeps :func:`window_health` in a stored table, of which a batch rewrites only the months that it changes."""
 
     def __init__(self, spark: SparkSession, path: str):
         month = F.year("window_start") * 12 + F.month("window_start")
@@ -62,6 +64,6 @@ class FetchHealthStream:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored responses through sliding windows that raise an alert when most fetches fail."""
-    job = FetchHealthStream(spark, new_folder(spark, "fetch-health"))
+    job = FetchHealthStream(spark, new_folder(spark))
     replay(spark, data_dir, "crime_reports", job.writer)
     return job.read()

@@ -22,7 +22,9 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, writer: Callable[[DataFrame], DataStreamWriter], n_deliveries: int = 3
+    spark: SparkSession, data_dir: str, table: str, writer: Callable[
+        [DataFrame], DataStreamWriter
+    ], n_deliveries: int = 3
 ) -> None:
     """Feed all rows of a stored table through a streaming job, which is restarted for each delivery.
 

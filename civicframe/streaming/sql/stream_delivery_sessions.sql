@@ -1,8 +1,11 @@
 WITH versions AS (
-    SELECT DISTINCT record_id, received_at, cut_comuna, toneladas FROM {{typed_declarations}} WHERE cut_comuna IS NOT NULL
+    SELECT DISTINCT record_id, received_at, cut_comuna, toneladas
+    FROM {{typed_declarations}}
+    WHERE cut_comuna IS NOT NULL
 ), marked AS (
     SELECT *,
-           received_at > lag(received_at) OVER (PARTITION BY cut_comuna ORDER BY received_at) + INTERVAL 30 MINUTE AS opens
+           received_at > lag(received_at) OVER (PARTITION BY cut_comuna ORDER BY received_at)
+               + INTERVAL 30 MINUTE AS opens
     FROM versions
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY cut_comuna ORDER BY received_at) AS session_no FROM marked

@@ -48,7 +48,8 @@ class WasteTotalStream:
         self._log.append(arrived.join(counted, "record_id", "left").where(is_newer), self._adjusted_totals)
 
     def _adjusted_totals(self, changes: DataFrame) -> DataFrame:
-        signed = changes.select(F.explode(F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")).alias("sign", "entry"))
+        by_sign = F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")
+        signed = changes.select(F.explode(by_sign).alias("sign", "entry"))
         amount = F.col("sign") * F.col("entry.toneladas")
         # In decimals a withdrawal leaves no residue. Amounts too large for them are summed apart.
         exact = amount.try_cast("decimal(28, 12)")
@@ -75,6 +76,6 @@ class WasteTotalStream:
 
 def stream_waste_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored declarations and corrections into running tonnage totals, and return the final ones."""
-    job = WasteTotalStream(spark, new_folder(spark, "waste-totals"))
+    job = WasteTotalStream(spark, new_folder(spark))
     replay(spark, data_dir, "waste_records", job.writer)
     return job.read(read_table(spark, data_dir, "communes"))

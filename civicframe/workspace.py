@@ -20,11 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str = "output") -> str:
     """The path of a fresh folder in this application's part of the shared folder."""
     return f"{shared_folder(spark)}/civicframe-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, dataset: str) -> str:
+    """Where a job keeps a dataset: always a subfolder, so that nothing else in ``output_dir`` is ever replaced."""
+    return f"{output_dir or new_folder(spark)}/{dataset}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it from there.
 

@@ -38,7 +38,9 @@ def test_tables_in_sloppy_markup(spark):
         "<table><thead><td>a<tbody><td>b</table>": [[["a"], ["b"]]],
         """<table><tr><td title="1 > 0 <td>" x='</table>'>a</td></tr></table>""": [[["a"]]],
         "<table><tr><td> \n<b> a </b> b&nbsp;</td><td>\xa0</td><td></td></tr></table>": [[["a  b", "", ""]]],
-        "<table><tr><td>1 < 2 <</td><td>&lt;td&gt;</td><td><track>x<time>y</time></td></table>": [[["1 < 2 <", "<td>", "xy"]]],
+        "<table><tr><td>1 < 2 <</td><td>&lt;td&gt;</td><td><track>x<time>y</time></td></table>": [
+            [["1 < 2 <", "<td>", "xy"]]
+        ],
         "</table><td>x<table></table><table><td>a</table>b": [[], [["a"]]],
         '<table><tr><td>a</td><td class="n': [[["a"]]],
         "<table><tr><td>a</t": [[["a"]]],
@@ -61,7 +63,9 @@ def test_comments_and_scripts_hide_tables(spark):
 
 def test_spans_fill_every_position_that_they_cover(spark):
     cases = {
-        "<table><tr><td rowspan=2 COLSPAN='2'>a<td>b<tr><td>c<tr><td>d": [[["a", "a", "b"], ["a", "a", "c"], ["d", None, None]]],
+        "<table><tr><td rowspan=2 COLSPAN='2'>a<td>b<tr><td>c<tr><td>d": [
+            [["a", "a", "b"], ["a", "a", "c"], ["d", None, None]]
+        ],
         '<table><tr><td>a<td>b<td rowspan="9">c<tr></tr><tr><td>d': [[["a", "b", "c"], ["d", None, "c"]]],
         "<table><tr><td>a<td rowspan=2>b<tr><td colspan=3>c<td>d": [[["a", "b", None, None], ["c", "b", "c", "d"]]],
         "<table><tr><td colspan=0>a<td colspan=-2>b<td colspan=2x>c<td colspan>d<td colspan=2.0>e": [[list("abcde")]],
@@ -106,12 +110,18 @@ def documents(*pieces):
     return st.lists(st.lists(st.sampled_from(pieces), min_size=5, max_size=30).map("".join), min_size=60, max_size=60)
 
 
-TEXT = ("a", "é", " ", "\n", "&nbsp;", "&lt;", "1 < 2", "<b>", "</b>", "<br/>", "<!-- <td> -->", "<script><tr></script>")
-STRUCTURE = ("<table>", "<TABLE id=t>", "</table>", "<tr>", "</tr>", "<td>", "<td title='>'>", "</td>", "<th>", "<tbody>")
+TEXT = (
+    "a", "é", " ", "\n", "&nbsp;", "&lt;", "1 < 2", "<b>", "</b>", "<br/>", "<!-- <td> -->", "<script><tr></script>"
+)
+STRUCTURE = (
+    "<table>", "<TABLE id=t>", "</table>", "<tr>", "</tr>", "<td>", "<td title='>'>", "</td>", "<th>", "<tbody>"
+)
 
 
 @few_examples
 @given(documents(*TEXT, *STRUCTURE, "<td colspan=2>"), documents("a", "b", "<table>", "<tr>", "<td>", "<td rowspan=3>"))
 def test_grids_agree_with_the_standard_library_parser(spark, with_colspans, with_rowspans):
     pages = with_colspans + with_rowspans
-    assert evaluate(spark, grids, pages) == [[list(grid.values()) for grid in brute_force.grids(page)] for page in pages]
+    assert evaluate(spark, grids, pages) == [
+        [list(grid.values()) for grid in brute_force.grids(page)] for page in pages
+    ]

@@ -12,7 +12,9 @@ from tests.support.columns import assert_maps
 
 def test_month_labels(spark):
     months = {"Enero": 1, "DICIEMBRE": 12, "septiembre": 9, "3": 3, "03": 3, "12": 12}
-    assert_maps(spark, month_number, months | dict.fromkeys(["Setiembre", "Ene", "0", "13", "012", "3\n", "Total", "", None]))
+    assert_maps(
+        spark, month_number, months | dict.fromkeys(["Setiembre", "Ene", "0", "13", "012", "3\n", "Total", "", None])
+    )
 
 
 def test_month_start_is_null_outside_four_digit_years(spark):
@@ -48,7 +50,9 @@ def test_recovery_rule(spark):
 
 def test_rule_parts_can_be_replaced(spark):
     rule = replace(RECOVERY_RULE, labels=(), pattern="(?i)^recicl", default_class="Otro")
-    assert_maps(spark, rule.classify, {"RECICLAJE": "Valorización", "No reciclable": "Otro", "Compostaje": "Otro", None: "Otro"})
+    assert_maps(
+        spark, rule.classify, {"RECICLAJE": "Valorización", "No reciclable": "Otro", "Compostaje": "Otro", None: "Otro"}
+    )
 
 
 def test_form_encoding_keeps_order_and_repeats_and_skips_nulls(spark):

@@ -44,7 +44,9 @@ def test_readings_agree_with_python(spark, texts):
 
 
 def test_decimal_text_rounds_half_up_and_uses_plain_digits(spark):
-    cases = {1500.5: "1500,5", 100.0: "100", 12345678.0: "12345678", -1e7: "-10000000", 1e30: "1" + "0" * 30, None: None}
+    cases = {
+        1500.5: "1500,5", 100.0: "100", 12345678.0: "12345678", -1e7: "-10000000", 1e30: "1" + "0" * 30, None: None
+    }
     small = {-0.0: "0", 1e-7: "0,0000001", 5e-11: "0,0000000001", -4e-11: "0", 0.1 + 0.2: "0,3"}
     assert_maps(spark, partial(decimal_text, decimal_mark=",", decimals=10), cases | small, "double")
 

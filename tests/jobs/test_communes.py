@@ -16,7 +16,9 @@ def test_directory_takes_one_whole_row_per_code(spark, tables):
 
 
 def test_the_list_is_read_from_a_file_or_folder_and_incomplete_files_are_reported(spark, tmp_path, caplog):
-    (tmp_path / "full.csv").write_text('region;cut_comuna;comuna;cut_region;x\nR;05602;"A;B";5.0;y\nR;5602.5;NA\n', "utf-8-sig")
+    (tmp_path / "full.csv").write_text(
+        'region;cut_comuna;comuna;cut_region;x\nR;05602;"A;B";5.0;y\nR;5602.5;NA\n', "utf-8-sig"
+    )
     (tmp_path / "codes.csv").write_text("cut_comuna\n7\n")
     full = [(5602, "A;B", 5, "R"), (None, None, None, "R")]
     assert_rows(read_commune_list(spark, str(tmp_path / "full.csv")), full)
@@ -37,7 +39,15 @@ def test_only_a_change_starts_a_version(spark, tables):
 
 
 def test_names_resolve_to_the_nearest_code_and_ties_are_not_guessed(spark):
-    listed = [(1, "Estación Central"), (1, "Estacion Central"), (2, "Buin"), (3, "Buen"), (4, "Alhué"), (5, "ALHUE"), (None, "Lota")]
+    listed = [
+        (1, "Estación Central"),
+        (1, "Estacion Central"),
+        (2, "Buin"),
+        (3, "Buen"),
+        (4, "Alhué"),
+        (5, "ALHUE"),
+        (None, "Lota"),
+    ]
     communes = spark.createDataFrame([(*row, None, None) for row in listed], SCHEMAS["communes"])
     expected = [
         (" ESTACION  central", 0, 1, 1),

@@ -63,13 +63,17 @@ def test_a_trend_counts_calendar_months_from_the_first_value(spark, tables):
 def test_gap_estimates_follow_level_and_pattern_and_take_zero_totals(spark, tables):
     patterned = series(1, [10, 20, 30]) + series(2, [1, 2, None])
     zeros = series(1, [0, None], "Riña") + series(2, [None, 0], "Riña")
-    expected = [(2, "Hurtos", date(2020, 3, 1), 3.0), (1, "Riña", date(2020, 2, 1), 0.0), (2, "Riña", date(2020, 1, 1), 0.0)]
+    expected = [
+        (2, "Hurtos", date(2020, 3, 1), 3.0), (1, "Riña", date(2020, 2, 1), 0.0), (2, "Riña", date(2020, 1, 1), 0.0)
+    ]
     assert_rows(crime_gap_estimates(spark, tables.put(crime_history=patterned + zeros)), expected)
 
 
 def test_a_forecast_does_not_see_the_year_that_it_forecasts(spark, tables):
     def forecasts(future):
-        history = series(1, [1, 9, None] * 8 + future) + series(2, [0] * 24 + future) + series(3, [None] * 13 + [4] * 11 + future)
+        history = series(1, [1, 9, None] * 8 + future) + series(2, [0] * 24 + future) + series(
+            3, [None] * 13 + [4] * 11 + future
+        )
         return crime_forecast(spark, tables.put(crime_history=history)).drop("actual")
 
     without_future = rows_of(forecasts([]))

@@ -30,7 +30,9 @@ def test_a_body_decodes_to_its_fields(one_key):
     [request] = requests(one_key, names=["robos"]).collect()
     assert request.body.startswith("medida=1&tipoVal=2&anio%5B%5D=2022&trimestre%5B%5D=1&")
     assert request.body.endswith("&delitos_nombres%5B%5D=Hurtos&comuna%5B%5D=13502&seleccion=2&descarga=false")
-    assert parse_qs(request.body)["delitos_agrupados_nombres[]"] == ["Delitos de mayor connotación social", "Robo frustrado"]
+    assert parse_qs(request.body)["delitos_agrupados_nombres[]"] == [
+        "Delitos de mayor connotación social", "Robo frustrado"
+    ]
 
 
 def test_an_unknown_preset_is_rejected(one_key):
@@ -52,15 +54,21 @@ def test_manifest_with_null_entries_empty_presets_and_repeated_codes(spark, tabl
 def test_one_usable_response_settles_a_key(spark, tables):
     settled = [fetch(1, report(("Hurtos", 1)), 1, 2020), fetch(2, None, 1, 2020)]
     open_keys = [fetch(3, None, 1, 2021), fetch(3, None, 1, 2021), fetch(4, "", 1, 2022), fetch(5, None, 1, 2022)]
-    folder = tables.put(communes=[(1, None, None, None)] * 2, crime_reports=[*settled, *open_keys, fetch(6, None, 2, 2023)])
-    expected = [(1, 2021, "failed", 1, minute(3)), (1, 2022, "unusable", 2, minute(5)), (1, 2023, "never_fetched", 0, None)]
+    folder = tables.put(
+        communes=[(1, None, None, None)] * 2, crime_reports=[*settled, *open_keys, fetch(6, None, 2, 2023)]
+    )
+    expected = [
+        (1, 2021, "failed", 1, minute(3)), (1, 2022, "unusable", 2, minute(5)), (1, 2023, "never_fetched", 0, None)
+    ]
     assert_rows(missing_reports(spark, folder, range(2020, 2024)), expected)
 
 
 def test_layouts_count_cells_that_name_no_month(spark, tables):
     html = report(("Hurtos", 1, 2, 3, 4), header=("ENERO", "Feb", "03"))
     folder = tables.put(crime_reports=[fetch(2, html), fetch(2, html), fetch(1, html), fetch(3, report())])
-    assert_rows(report_layouts(spark, folder), [(2022, ["ENERO", "Feb", "03", None], 2, 1, 1, 1, 1, 2, [2, *range(4, 13)])])
+    assert_rows(
+        report_layouts(spark, folder), [(2022, ["ENERO", "Feb", "03", None], 2, 1, 1, 1, 1, 2, [2, *range(4, 13)])]
+    )
 
 
 def test_labels_are_expected_once_as_group_and_once_as_offence(spark, tables):
@@ -71,7 +79,14 @@ def test_labels_are_expected_once_as_group_and_once_as_offence(spark, tables):
 
 
 def test_a_subtotal_covers_the_rows_up_to_the_next_group(spark, tables):
-    rows = [("Hurtos", 9, 9), ("Incivilidades", 3, 3), ("Riña", 1, "-"), ("Riña", 2, 2), ("Intento", 9, 9), ("Incivilidades", 1, "-")]
+    rows = [
+        ("Hurtos", 9, 9),
+        ("Incivilidades", 3, 3),
+        ("Riña", 1, "-"),
+        ("Riña", 2, 2),
+        ("Intento", 9, 9),
+        ("Incivilidades", 1, "-"),
+    ]
     folder = tables.put(crime_reports=[fetch(1, report(*rows))], request_presets=PRESETS)
     expected = [(2, 2, "Incivilidades", "Febrero", 3.0, 2.0, 1), (6, 1, "Incivilidades", "Enero", 1.0, 0.0, 0)]
     assert_rows(report_subtotal_check(spark, folder), [(13901, 2022, *row) for row in expected])

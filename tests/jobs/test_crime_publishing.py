@@ -24,27 +24,33 @@ def output(tmp_path):
 
 def test_facts_come_from_the_latest_usable_response(spark, tables, output, caplog):
     current = report(("Incivilidades", 9, 9), ("Hurtos", "1.234", "-"), ("Hurtos", 5))
-    responses = [fetch(1, report(("Old", 1, 1))), fetch(2, report(("Tied", 1, 1)), at=3), fetch(3, current), fetch(3, current)]
+    responses = [
+        fetch(1, report(("Old", 1, 1))), fetch(2, report(("Tied", 1, 1)), at=3), fetch(3, current), fetch(3, current)
+    ]
     failures = [fetch(4, None), fetch(5, report()), fetch(6, "<p>down", code=5602)]
     facts = crime_facts(spark, tables.put(communes=COMMUNES, crime_reports=responses + failures), str(output))
 
     counts = [(JANUARY, 1.234), (FEBRUARY, None), (JANUARY, 5.0), (FEBRUARY, None)]
     assert_rows(facts, [(day, 13901, "Hurtos", count, *COMMUNES[2][1:]) for day, count in counts])
-    assert_rows(spark.read.parquet(f"{output}/unusable"), [(5602, 2022)])
+    assert_rows(spark.read.parquet(f"{output}/crime/unusable"), [(5602, 2022)])
     assert "5602/2022" in caplog.text
     levels = [("delito", "Hurtos"), ("comuna", "Estación Central"), ("region", "Región Metropolitana")]
-    assert_rows(spark.read.parquet(f"{output}/levels"), [(*level, 1, 4) for level in levels])
-    assert spark.read.parquet(f"{output}/raw").count() == 7
+    assert_rows(spark.read.parquet(f"{output}/crime/levels"), [(*level, 1, 4) for level in levels])
+    assert spark.read.parquet(f"{output}/crime/raw").count() == 7
 
 
 def test_facts_are_written_by_commune_date_and_report_row(spark, tables, output, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     html = report(("Z", 1, 1, 1), ("A", 1, 1, 1), header=("Total", "Febrero", "Enero"))
     keys = [(code, year) for code in (100, 20, 3) for year in (2022, 2021)]
-    crime_facts(spark, tables.put(communes=[], crime_reports=[fetch(n, html, *key) for n, key in enumerate(keys)]), str(output))
+    crime_facts(
+        spark, tables.put(communes=[], crime_reports=[fetch(n, html, *key) for n, key in enumerate(keys)]), str(output)
+    )
 
-    files = sorted(output.glob("facts/*.parquet"))
-    written = [(row["cut_comuna"], row["fecha"], row["delito"]) for path in files for row in pq.read_table(path).to_pylist()]
+    files = sorted(output.glob("crime/facts/*.parquet"))
+    written = [
+        (row["cut_comuna"], row["fecha"], row["delito"]) for path in files for row in pq.read_table(path).to_pylist()
+    ]
     days = [date(2021, 1, 1), date(2021, 2, 1), JANUARY, FEBRUARY, None, None]
     assert len(files) > 1 and written == [(code, day, label) for code in (3, 20, 100) for day in days for label in "ZA"]
 
@@ -52,7 +58,9 @@ def test_facts_are_written_by_commune_date_and_report_row(spark, tables, output,
 def test_another_layout_can_be_read(spark, tables):
     html = "<table></table><table><tr><td><td>Enero<tr><td>Suma<td>9<tr><td>Hurtos<td>1.234</table>"
     layout = ReportLayout(table_no=2, header_row=1, subtotal_labels=("Suma",), read_figure=comma_number)
-    responses = current_responses(read_table(spark, tables.put(crime_reports=[fetch(1, html)]), "crime_reports"), layout)
+    responses = current_responses(
+        read_table(spark, tables.put(crime_reports=[fetch(1, html)]), "crime_reports"), layout
+    )
     assert_rows(monthly_counts(responses, layout).select("fecha", "delito", "delito_n"), [(JANUARY, "Hurtos", 1234.0)])
 
 
@@ -66,7 +74,9 @@ def test_lookup_finds_every_code_with_the_name_and_filters_in_the_scan(spark, ta
 
 def test_a_stopped_build_resumes_without_redoing_or_doubling_years(spark, tables, output):
     html = report(("Hurtos", 1, 2))
-    folder = tables.put(communes=COMMUNES, crime_reports=[fetch(1, html, year=2015), fetch(2, html), fetch(3, None, year=2023)])
+    folder = tables.put(
+        communes=COMMUNES, crime_reports=[fetch(1, html, year=2015), fetch(2, html), fetch(3, None, year=2023)]
+    )
 
     def build(**options):
         inputs = [read_table(spark, folder, name) for name in ("crime_reports", "communes")]
@@ -86,19 +96,24 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling_years(spark, tables
 def test_snapshot_is_compressed_intact_and_searchable(spark, tables, output):
     html = " <p>año\r\n"
     responses = [fetch(1, html), fetch(1, html), fetch(2, "", year=2021), fetch(3, None, code=5602)]
-    stored = raw_snapshot(spark, tables.put(crime_reports=responses), str(output)).select("fetch_id", "n_bytes", "digest")
+    stored = raw_snapshot(spark, tables.put(crime_reports=responses), str(output)).select(
+        "fetch_id", "n_bytes", "digest"
+    )
     whole, empty = (hashlib.sha256(text.encode()).hexdigest() for text in (html, ""))
     assert_rows(stored, [(1, 10, whole), (1, 10, whole), (2, 0, empty), (3, None, None)])
     assert pq.read_metadata(next(output.rglob("*.parquet"))).row_group(0).column(0).compression == "GZIP"
 
-    assert_rows(read_snapshot(spark, str(output), commune=13901), responses[:3])
-    assert_rows(read_snapshot(spark, str(output), commune=13901, year=2021), [(2, 13901, 2021, minute(2), "")])
+    path = f"{output}/crime/raw"
+    assert_rows(read_snapshot(spark, path, commune=13901), responses[:3])
+    assert_rows(read_snapshot(spark, path, commune=13901, year=2021), [(2, 13901, 2021, minute(2), "")])
     keys = spark.createDataFrame([(5602, 2022), (5602, 2022), (13901, 2021)], "cut_comuna bigint, anio int")
-    assert_rows(read_snapshot(spark, str(output), keys=keys), responses[2:])
+    assert_rows(read_snapshot(spark, path, keys=keys), responses[2:])
 
 
 def test_upsert_replaces_all_rows_of_a_key_and_can_be_repeated(spark, tables, output):
-    untouched = [(13901, FEBRUARY, "Hurtos", 7.0)] * 2 + [(13901, None, "Hurtos", None), (13901, date(2018, 1, 1), "Hurtos", 1.0)]
+    untouched = [(13901, FEBRUARY, "Hurtos", 7.0)] * 2 + [
+        (13901, None, "Hurtos", None), (13901, date(2018, 1, 1), "Hurtos", 1.0)
+    ]
     folder = tables.put(
         crime_history=[(13901, JANUARY, "Hurtos", 1.0), (13901, JANUARY, "Hurtos", 2.0), *untouched],
         crime_reports=[fetch(1, report(("Hurtos", "-", "-"), ("Hurtos", 3), ("Hurtos", 4), ("Riña", 5)))],
@@ -117,6 +132,6 @@ def test_export_is_sorted_across_files_with_nulls_last(spark, tables, output, co
     exported = crime_sorted_export(spark, tables.put(crime_history=history), str(output))
 
     assert sorted(rows_of(exported)) == [(number, *row) for number, row in enumerate(in_order, 1)]
-    text = written_text(output)
+    text = written_text(output / "crime/export")
     assert text.count("cut_comuna;fecha;delito;delito_n\n") > 1
     assert '\n9;2022-01-01;" b;";-0,5\n' in text and "\n9;2022-01-01;NA;10000000\n" in text

@@ -37,20 +37,34 @@ def test_awkward_figures_give_what_the_sql_states(spark, tables, name):
     folder = tables.put(
         indicator_values=AWKWARD_FIGURES * 2,
         communes=[(0, "a", 1, "r"), (1, "b", 1, "r")],
-        indicator_catalogue=[(512, 376, "a", None), (512, 376, "a", None), (512, 376, "b", "m²"), (7, 376, None, None), (4037, 1, "c", "")],
+        indicator_catalogue=[
+            (512, 376, "a", None),
+            (512, 376, "a", None),
+            (512, 376, "b", "m²"),
+            (7, 376, None, None),
+            (4037, 1, "c", ""),
+        ],
     )
     assert_rows(entry_points()[name](spark, folder), tables.stated(name))
 
 
 def test_panels_are_written_with_decimal_commas(spark, tables, tmp_path):
-    figures = [figure(4037, 1, 2019, 1500.5, 'A;"B" '), figure(4039, 2, 2022, 12345678, None), figure(512, 3, 2020, None, "C\nD")]
+    figures = [
+        figure(4037, 1, 2019, 1500.5, 'A;"B" '),
+        figure(4039, 2, 2022, 12345678, None),
+        figure(512, 3, 2020, None, "C\nD"),
+    ]
     figures += [figure(512, 3, 2018, 10), figure(999, 3, 2020, 10)]
-    folder, output = tables.put(indicator_values=figures), tmp_path / "out"
-    green_area_panels(spark, folder, output_dir=str(output))
-    lines = {"plazas": '1;"A;""B"" ";2019;1500,5\n', "parques": "2;NA;2022;12345678\n", "mantenida": '3;"C\nD";2020;NA\n'}
-    assert {panel.name: written_text(panel) for panel in output.iterdir()} == {name: HEADER + line for name, line in lines.items()}
-
-    green_area_panels(spark, folder, {"mantenida": 512}, [2018], str(output))
+    folder, output = tables.put(indicator_values=figures), tmp_path / "green_areas"
+    green_area_panels(spark, folder, output_dir=str(tmp_path))
+    lines = {
+        "plazas": '1;"A;""B"" ";2019;1500,5\n', "parques": "2;NA;2022;12345678\n", "mantenida": '3;"C\nD";2020;NA\n'
+    }
+    assert {panel.name: written_text(panel) for panel in output.iterdir()} == {
+        name: HEADER + line for name, line in lines.items()
+    }
+
+    green_area_panels(spark, folder, {"mantenida": 512}, [2018], str(tmp_path))
     assert written_text(output / "mantenida") == HEADER + "3;BUIN;2018;10\n"
 
 
@@ -67,8 +81,12 @@ def test_variables_and_years_are_filtered_in_the_scan(spark, tables):
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_extracts_merge_to_the_same_table_in_any_order(spark, tmp_path, order):
-    losers = [figure(1, 1, 2020, 9, at=0), figure(1, 2, 2020, None), figure(1, 3, 2020, 1, "A"), figure(1, 4, 2021, 1, None)]
-    winners = [figure(1, 1, 2020, None, at=1), figure(1, 2, 2020, -1), figure(1, 3, 2020, 2, "B"), figure(1, 4, 2021, 1, "Z")]
+    losers = [
+        figure(1, 1, 2020, 9, at=0), figure(1, 2, 2020, None), figure(1, 3, 2020, 1, "A"), figure(1, 4, 2021, 1, None)
+    ]
+    winners = [
+        figure(1, 1, 2020, None, at=1), figure(1, 2, 2020, -1), figure(1, 3, 2020, 2, "B"), figure(1, 4, 2021, 1, "Z")
+    ]
     table = IndicatorTable(spark, str(tmp_path))
     for extract in [losers, winners][::order]:
         table.merge(spark.createDataFrame(extract, SCHEMAS["indicator_values"]))

@@ -38,10 +38,16 @@ def test_a_newer_report_replaces_all_facts_of_its_key(run):
     def html(*rows):
         return report(*rows, header=["Enero"])
 
-    first = [fetch(1, html(("Hurtos", 1), ("Riña", 1)), 1), fetch(5, html(("Hurtos", 5)), 2), fetch(7, html(("Incivilidades", 0)), 3)]
+    first = [
+        fetch(1, html(("Hurtos", 1), ("Riña", 1)), 1),
+        fetch(5, html(("Hurtos", 5)), 2),
+        fetch(7, html(("Incivilidades", 0)), 3),
+    ]
     late_or_failed = [fetch(4, html(("Hurtos", 4)), 2), fetch(6, html(("Hurtos", 6)), 3), fetch(9, None, 1)]
     job = run(CrimeFactStream, "crime_reports", first, [fetch(2, html(("Hurtos", 2)), 1), *late_or_failed, *first])
-    assert_rows(job.read(), [(1, 2022, 2, date(2022, 1, 1), "Hurtos", 2.0), (2, 2022, 5, date(2022, 1, 1), "Hurtos", 5.0)])
+    assert_rows(
+        job.read(), [(1, 2022, 2, date(2022, 1, 1), "Hurtos", 2.0), (2, 2022, 5, date(2022, 1, 1), "Hurtos", 5.0)]
+    )
 
 
 def test_late_fetches_count_in_their_own_windows_and_repeats_once(run):
@@ -59,9 +65,20 @@ def test_a_late_row_joins_two_sessions(run):
 
 
 def test_a_correction_withdraws_the_earlier_version_without_residue(spark, run):
-    first = [declaration(1, 0, "0,1"), declaration(2, 0, "1e15"), declaration(3, 0, "1e300"), declaration(4, 5, "2", code="5602")]
+    first = [
+        declaration(1, 0, "0,1"),
+        declaration(2, 0, "1e15"),
+        declaration(3, 0, "1e300"),
+        declaration(4, 5, "2", code="5602"),
+    ]
     first += [declaration(5, 0, code="13502"), declaration(6, 0, code="1")]
-    corrections = [declaration(2, 1, "3", code="5602"), declaration(3, 1, "1e200", treatment="x"), declaration(5, 1, "-1")]
+    corrections = [
+        declaration(2, 1, "3", code="5602"), declaration(3, 1, "1e200", treatment="x"), declaration(5, 1, "-1")
+    ]
     job = run(WasteTotalStream, "waste_records", first, [*corrections, declaration(4, 0, "99"), *first])
-    expected = [(13902, "Valorización", "Buin", 1, 0.1), (13902, "Eliminación", "Buin", 1, 1e200), (5602, "Valorización", "Algarrobo", 2, 5.0)]
+    expected = [
+        (13902, "Valorización", "Buin", 1, 0.1),
+        (13902, "Eliminación", "Buin", 1, 1e200),
+        (5602, "Valorización", "Algarrobo", 2, 5.0),
+    ]
     assert_rows(job.read(spark.createDataFrame(COMMUNES * 2, SCHEMAS["communes"])).drop("anio"), expected)

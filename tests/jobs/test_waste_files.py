@@ -59,7 +59,7 @@ def downloads(request, tables):
 def test_chosen_files_are_published_and_spreadsheets_rejected(spark, downloads, tmp_path, caplog):
     assert_rows(waste_facts(spark, downloads(FILES), str(tmp_path / "out")), FACTS)
     assert "Spreadsheets are not loaded" in caplog.text and "gm-sinader-2017.xlsx" in caplog.text
-    text = written_text(tmp_path / "out")
+    text = written_text(tmp_path / "out/waste/facts")
     assert text.startswith("año,cut_comuna,tratamiento,toneladas,comuna,cut_region,region,tipo_tratamiento\n")
     assert "\n2016,13902,NA,NA,Buin,13,Región Metropolitana,Eliminación\n" in text and ",1234.56," in text
 
@@ -72,7 +72,9 @@ def test_lookup_answers_from_the_reloaded_files(spark, tables):
 
 def test_other_columns_are_offered(spark, downloads):
     records = waste_union_scan(spark, downloads(FILES), with_other_columns=True)
-    assert_rows(records.dropna(subset="nota").select("file_name", "record_no", "nota"), [("gm-sinader-2016 (1).csv", 1, "x")])
+    assert_rows(
+        records.dropna(subset="nota").select("file_name", "record_no", "nota"), [("gm-sinader-2016 (1).csv", 1, "x")]
+    )
 
 
 def test_profile(spark, downloads):
@@ -102,14 +104,18 @@ def test_a_stopped_load_loses_and_doubles_no_file(spark, downloads, tmp_path):
     assert first.items() <= finished.items() and load(FILES) == finished
     table = incremental_table(spark, str(output))
     assert_rows(table.read().drop("file_name"), FACTS)
-    assert_rows(table.ledger(), [(FILES[0][0], 1, 5, 3, 1254.06), (FILES[1][0], 2, 2, 2, 0.75), (FILES[3][0], 2, 0, 0, None)])
+    assert_rows(
+        table.ledger(), [(FILES[0][0], 1, 5, 3, 1254.06), (FILES[1][0], 2, 2, 2, 0.75), (FILES[3][0], 2, 0, 0, None)]
+    )
 
 
 def test_duplicates_ignore_form_and_order_but_not_repeats_or_nulls(spark, tables):
     reordered = "x;tratamiento_nivel_3;cantidad_toneladas;id_comuna;año"
     files = [
         waste_file("gm-sinader-b.csv", "1;2;;ñ", "1;2;;ñ", "5;6;7;8", at=0),
-        waste_file("gm-sinader-a.csv", "y;8;7;6;5", 'y;"ñ";NA;2;1', "z; ñ;;2;1", header=reordered, encoding="latin-1", at=1),
+        waste_file(
+            "gm-sinader-a.csv", "y;8;7;6;5", 'y;"ñ";NA;2;1', "z; ñ;;2;1", header=reordered, encoding="latin-1", at=1
+        ),
         waste_file("gm-sinader-repeats.csv", "1;2;;ñ", "5;6;7;8", "5;6;7;8"),
         waste_file("gm-sinader-shifted.csv", "1;;2;ñ", "1;;2;ñ", "5;6;7;8"),
         waste_file("gm-sinader-none.csv"),
@@ -128,4 +134,7 @@ def test_header_mapping_goes_by_values_and_falls_back_on_names(spark, downloads)
     proposals = [[("renamed", 3), ("renamed", 2), ("renamed", 4), ("absent", None)]]
     proposals += [[("renamed", 2), ("same", 3), ("renamed", 4), ("renamed", 1)]]
     fields = WASTE_HEADER.split(";")
-    assert_rows(mapping, [(file[0], field, *found) for file, of_file in zip(files, proposals) for field, found in zip(fields, of_file)])
+    assert_rows(
+        mapping,
+        [(file[0], field, *found) for file, of_file in zip(files, proposals) for field, found in zip(fields, of_file)],
+    )

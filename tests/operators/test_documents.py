@@ -15,7 +15,9 @@ def test_a_first_row_of_headings_is_row_zero(spark):
 
 
 def test_every_document_keeps_its_own_header(spark):
-    pages = documents(spark, "<table><td>t<tr><td><td>x<td>x<tr><td>a<td>1", "<table><th>h<tr><td>t<tr><td><td>y<tr><td>b<td>2<td>3")
+    pages = documents(
+        spark, "<table><td>t<tr><td><td>x<td>x<tr><td>a<td>1", "<table><th>h<tr><td>t<tr><td><td>y<tr><td>b<td>2<td>3"
+    )
     rows = crosstab_rows(read_crosstabs(pages))
     assert_rows(rows, [(1, 1, "a", ["x", "x"], ["1", None]), (2, 1, "b", ["y", None], ["2", "3"])])
     cells = [(1, 1, "a", 1, "x", "1"), (1, 1, "a", 2, "x", None), (2, 1, "b", 1, "y", "2"), (2, 1, "b", 2, None, "3")]

@@ -33,7 +33,9 @@ def test_rows_are_numbered_within_groups(spark, rows):
 
 
 def test_rows_are_numbered_across_the_whole_table(spark, rows):
-    assert_rows(number_rows(spark.createDataFrame(rows, SCHEMA), [], ["id"], "place"), [(*row, row[1] + 1) for row in rows])
+    assert_rows(
+        number_rows(spark.createDataFrame(rows, SCHEMA), [], ["id"], "place"), [(*row, row[1] + 1) for row in rows]
+    )
 
 
 def test_running_sum(spark, rows):

@@ -27,7 +27,9 @@ def test_near_matches_misses_no_pair_of_any_length(spark, max_distance):
     originals = ["".join(generator.choices(LETTERS, k=length)) for length in [*range(60), 300]] + ["a" * 40]
     left, right = ({mistyped(text, generator) for text in originals * 4} for _ in range(2))
     distances = {(one, other): edit_distance(one, other) for one in left for other in right}
-    tables = [spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "text string") for texts in (left, right)]
+    tables = [
+        spark.createDataFrame([(text,) for text in [*texts, *texts, None]], "text string") for texts in (left, right)
+    ]
     expected = [(*pair, distance) for pair, distance in distances.items() if 0 < distance <= max_distance]
     assert_rows(near_matches(*tables, max_distance), expected)
 

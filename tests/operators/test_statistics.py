@@ -32,7 +32,9 @@ def test_bins_are_closed_on_the_right(spark, values, n_bins, bins):
 
 def test_groups_share_the_edges_of_their_scale(spark):
     df = spark.createDataFrame([("a", 1, 0.0), ("a", 2, 4.0), (None, 1, 7.0)], "variable string, year int, x double")
-    expected = [("a", 1, 1, 0, 2, 1), ("a", 1, 2, 2, 4, 0), ("a", 2, 1, 0, 2, 0), ("a", 2, 2, 2, 4, 1), (None, 1, 1, 7, 7, 1)]
+    expected = [
+        ("a", 1, 1, 0, 2, 1), ("a", 1, 2, 2, 4, 0), ("a", 2, 1, 0, 2, 0), ("a", 2, 2, 2, 4, 1), (None, 1, 1, 7, 7, 1)
+    ]
     assert_rows(histogram(df, "x", [2], ["variable"], ["year"]).drop("n_bins"), expected)
 
 

@@ -53,16 +53,20 @@ def test_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(sp
 
 
 def test_one_whole_row_is_chosen_per_key(spark):
-    df = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (1, None, "b"), (2, None, None)], "key int, at int, text string")
+    df = spark.createDataFrame(
+        [(1, 1, "a"), (1, 2, None), (1, None, "b"), (2, None, None)], "key int, at int, text string"
+    )
     assert_rows(latest_per_key(df, ["key"], ["at"]), [(1, 2, None), (2, None, None)])
-    assert_rows(first_per_key(df, ["key"], [F.col("at")]), [(1, 1, "a"), (2, None, None)])
+    assert_rows(first_per_key(df, ["key"], [F.asc_nulls_last("at")]), [(1, 1, "a"), (2, None, None)])
 
 
 def test_levels_follow_code_points_and_cover_only_string_columns(spark):
     labels = ["b", "b", "B", "", "NA", "é", "\N{DECIDUOUS TREE}", "\N{FULLWIDTH TILDE}", None]
     df = spark.createDataFrame([(label, None, 1) for label in labels], "`a.b` string, unused string, number int")
     in_order = sorted(set(labels) - {None})
-    assert_rows(string_levels(df), [("a.b", label, number, labels.count(label)) for number, label in enumerate(in_order, 1)])
+    assert_rows(
+        string_levels(df), [("a.b", label, number, labels.count(label)) for number, label in enumerate(in_order, 1)]
+    )
     assert_rows(string_levels(df.select("number")), [])
 
 

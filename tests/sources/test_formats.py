@@ -12,12 +12,20 @@ ROWS = [(2020, date(2020, 1, 2), 'a;b "c"', 12345678.0, Decimal("1.50")), (None,
 
 def test_comma_format(spark, tmp_path):
     COMMA_CSV.write(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), str(tmp_path))
-    assert written_text(tmp_path) == 'año,day,name,amount,price\n2020,2020-01-02,"a;b ""c""",12345678,1.50\nNA,NA," d,e ",0.75,NA\n'
+    assert written_text(tmp_path).splitlines(keepends=True) == [
+        "año,day,name,amount,price\n",
+        '2020,2020-01-02,"a;b ""c""",12345678,1.50\n',
+        'NA,NA," d,e ",0.75,NA\n',
+    ]
 
 
 def test_semicolon_format(spark, tmp_path):
     SEMICOLON_CSV.write(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), str(tmp_path))
-    assert written_text(tmp_path) == 'año;day;name;amount;price\n2020;2020-01-02;"a;b ""c""";12345678;1,50\nNA;NA; d,e ;0,75;NA\n'
+    assert written_text(tmp_path).splitlines(keepends=True) == [
+        "año;day;name;amount;price\n",
+        '2020;2020-01-02;"a;b ""c""";12345678;1,50\n',
+        "NA;NA; d,e ;0,75;NA\n",
+    ]
 
 
 @pytest.mark.parametrize("csv_format", [COMMA_CSV, SEMICOLON_CSV])

@@ -140,7 +140,9 @@ def crosstab(html):
 def facts(report_year, table):
     """A cross-tab's (fecha, delito, delito_n) in report order."""
     header, body = table
-    dates = [date(report_year, month(label), 1) if month(label) and 1 <= report_year <= 9999 else None for label in header]
+    dates = [
+        date(report_year, month(label), 1) if month(label) and 1 <= report_year <= 9999 else None for label in header
+    ]
     offences = [cells for cells in body if cells[0] is not None and cells[0] not in SUBTOTALS]
     return [(day, cells[0], plain(figure)) for cells in offences for day, figure in zip(dates, cells[1:])]
 

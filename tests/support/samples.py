@@ -19,7 +19,9 @@ def minute(number):
 def report(*rows, header=("Enero", "Febrero")):
     """A report with a title row, a header row and the given rows of cells."""
     lines = ["".join(f"<td>{cell}</td>" for cell in cells) for cells in [("", *header), *rows]]
-    return '<table><tr><td colspan="2">Frecuencia</td></tr>' + "".join(f"<tr>{line}</tr>\n" for line in lines) + "</table>"
+    return '<table><tr><td colspan="2">Frecuencia</td></tr>' + "".join(
+        f"<tr>{line}</tr>\n" for line in lines
+    ) + "</table>"
 
 
 def fetch(fetch_id, html, code=13901, year=2022, at=None):

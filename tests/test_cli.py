@@ -40,8 +40,12 @@ def test_a_job_with_a_missing_column_fails_alone_and_before_writing(spark, input
 
 def test_a_query_runs_by_name_with_parameters(inputs, tmp_path):
     settings = ["--set", "commune=Algarrobo", "--set", "year=2016"]
-    assert main(["run", "waste_lookup", "--input", inputs, *settings, "--output", str(tmp_path / "out"), "--format", "csv2"]) == 0
-    assert written_text(tmp_path / "out").endswith("\n2016;5602;Vertedero;2;Algarrobo;5;Región de Valparaíso;Eliminación\n")
+    assert main(
+        ["run", "waste_lookup", "--input", inputs, *settings, "--output", str(tmp_path / "out"), "--format", "csv2"]
+    ) == 0
+    assert written_text(tmp_path / "out/results/waste_lookup").endswith(
+        "\n2016;5602;Vertedero;2;Algarrobo;5;Región de Valparaíso;Eliminación\n"
+    )
 
 
 @pytest.mark.parametrize("setting", ["colour=red", "year=soon", "year"])

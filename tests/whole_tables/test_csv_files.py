@@ -28,7 +28,9 @@ def chosen(data):
 
 @pytest.fixture(scope="module")
 def named(data):
-    return grouped([row for row in data.rows("communes") if None not in (row["cut_comuna"], row["comuna"])], "cut_comuna")
+    return grouped(
+        [row for row in data.rows("communes") if None not in (row["cut_comuna"], row["comuna"])], "cut_comuna"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,15 @@ def facts(facts_by_file):
 @pytest.fixture(scope="module")
 def amendments(data):
     return [
-        (file["file_name"], number, file["issued_on"], brute_force.whole(code), name, brute_force.whole(region_code), region)
+        (
+            file["file_name"],
+            number,
+            file["issued_on"],
+            brute_force.whole(code),
+            name,
+            brute_force.whole(region_code),
+            region,
+        )
         for file in data.rows("commune_files")
         for number, (code, name, region_code, region) in enumerate(
             brute_force.csv_columns(file["content"].encode(), ["cut_comuna", "comuna", "cut_region", "region"]), 1
@@ -66,7 +76,9 @@ def typed(record):
 
 
 def test_union_scan(spark, data, chosen):
-    expected = [(file["file_name"], number, *record) for file in chosen for number, record in enumerate(file["records"], 1)]
+    expected = [
+        (file["file_name"], number, *record) for file in chosen for number, record in enumerate(file["records"], 1)
+    ]
     assert_rows(waste_union_scan(spark, data.path), expected)
 
 
@@ -84,13 +96,23 @@ def test_file_profile(spark, data):
         return status, encoding, header, len(records), sum(len(record) != len(header) for record in records)
 
     files = [(file["file_name"], file["content"]) for file in data.rows("waste_files")]
-    assert_rows(waste_file_profile(spark, data.path), [(name, len(content), *describe(name, content)) for name, content in files])
+    assert_rows(
+        waste_file_profile(spark, data.path),
+        [(name, len(content), *describe(name, content)) for name, content in files],
+    )
 
 
 def test_duplicate_files(spark, data, chosen):
-    described = [file | {"multiset": frozenset(Counter(record[:4] for record in file["records"]).items())} for file in chosen]
+    described = [
+        file | {"multiset": frozenset(Counter(record[:4] for record in file["records"]).items())} for file in chosen
+    ]
     expected = [
-        (file["file_name"], min((file["modified_at"], file["file_name"]) for file in group)[1], len(group), len(file["records"]))
+        (
+            file["file_name"],
+            min((file["modified_at"], file["file_name"]) for file in group)[1],
+            len(group),
+            len(file["records"]),
+        )
         for multiset, group in grouped(described, "multiset").items()
         if multiset and len(group) > 1
         for file in group
@@ -115,14 +137,20 @@ def test_incremental_load(spark, data, chosen, facts_by_file, facts, tmp_path):
     expected = []
     for file in chosen:
         run_no, stored = 1 if file["modified_at"] < datetime(2024, 5, 1) else 2, facts_by_file[file["file_name"]]
-        expected.append((file["file_name"], run_no, len(file["records"]), len(stored), total_or_none(fact[3] for fact in stored)))
+        expected.append(
+            (file["file_name"], run_no, len(file["records"]), len(stored), total_or_none(fact[3] for fact in stored))
+        )
     assert_rows(waste_files_incremental(spark, data.path, output_dir=str(tmp_path)), expected)
-    assert_rows(incremental_table(spark, str(tmp_path)).read().drop("file_name"), facts)
+    assert_rows(incremental_table(spark, f"{tmp_path}/waste/by_file").read().drop("file_name"), facts)
 
 
 def test_region_cube(spark, data, facts):
     cells = [
-        ((rolled, None if rolled & 4 else region, None if rolled & 2 else year, None if rolled & 1 else kind), code, tonnes)
+        (
+            (rolled, None if rolled & 4 else region, None if rolled & 2 else year, None if rolled & 1 else kind),
+            code,
+            tonnes,
+        )
         for year, code, _, tonnes, _, region, _, kind in facts
         for rolled in range(8)
     ]
@@ -142,7 +170,9 @@ def test_source_merge(spark, data, chosen, named):
     historical = kept(typed(record) for file in chosen for record in file["records"])
     expected = []
     for key in declared.keys() | historical.keys():
-        origin, rows, passed_over = ("records", declared[key], historical[key]) if declared[key] else ("files", historical[key], [])
+        origin, rows, passed_over = ("records", declared[key], historical[key]) if declared[key] else (
+            "files", historical[key], []
+        )
         recovered = sum((row[3] for row in rows if row[4] == "Valorización"), 0.0)
         expected.append((*key, origin, len(rows), sum(row[3] for row in rows), recovered, len(passed_over)))
     assert_rows(waste_source_merge(spark, data.path), expected)
@@ -165,8 +195,14 @@ def test_commune_versions(spark, data, amendments):
 @pytest.fixture(scope="module")
 def true_columns(chosen):
     """Where each field really is in each file with records: its column number, or None."""
-    headers = {file["file_name"]: brute_force.csv_records(brute_force.decode(file["content"])[1])[0] for file in chosen if file["records"]}
-    numbers = {name: {text.lower(): number for number, text in enumerate(header, 1)} for name, header in headers.items()}
+    headers = {
+        file["file_name"]: brute_force.csv_records(brute_force.decode(file["content"])[1])[0]
+        for file in chosen
+        if file["records"]
+    }
+    numbers = {
+        name: {text.lower(): number for number, text in enumerate(header, 1)} for name, header in headers.items()
+    }
     return {(name, field): numbers[name].get(field) for name in headers for field in FIELDS}
 
 

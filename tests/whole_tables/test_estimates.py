@@ -106,7 +106,9 @@ def test_clusters_have_converged_and_explain_a_good_share(spark, data, offence_t
     assert result.cluster_no.unique().tolist() == list(range(1, min(4, len(profiles.drop_duplicates())) + 1))
     means = profiles.groupby(result.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
-    assert result.distance.tolist() == pytest.approx(distances[np.arange(len(result)), result.cluster_no - 1], abs=1e-12)
+    assert result.distance.tolist() == pytest.approx(
+        distances[np.arange(len(result)), result.cluster_no - 1], abs=1e-12
+    )
     assert np.mean(result.distance <= distances.min(axis=1) + 1e-12) >= 0.99
     assert (result.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
@@ -145,7 +147,9 @@ def test_classifier_beats_the_rule_on_held_out_records(spark, data, latest):
     expected = []
     for record, row in latest.items():
         declared = row["tratamiento_nivel_1"] if row["tratamiento_nivel_1"] in ("Valorización", "Eliminación") else None
-        expected.append((record, declared, bool(declared) and row["received_at"] < TRAINING_ENDS, row["tipo_tratamiento"]))
+        expected.append(
+            (record, declared, bool(declared) and row["received_at"] < TRAINING_ENDS, row["tipo_tratamiento"])
+        )
     result = treatment_classifier(spark, data.path)
     assert_rows(result.drop("probability", "predicted"), expected)
     rows = result.toPandas()
@@ -173,14 +177,20 @@ def test_imputation_beats_the_median_on_held_out_records(spark, data, latest):
 
 
 def test_recovery_regression(spark, data):
-    figures = {(row["cut_comuna"], row["anio"], row["variable_id"]): row["valor"] for row in data.stated("indicator_current")}
+    figures = {
+        (row["cut_comuna"], row["anio"], row["variable_id"]): row["valor"] for row in data.stated("indicator_current")
+    }
     design, rates = [], []
     for row in data.stated("recycling_rate"):
-        residents, income, green = (figures.get((row["cut_comuna"], row["anio"], id_)) or 0 for id_ in (9001, 9002, 512))
+        residents, income, green = (
+            figures.get((row["cut_comuna"], row["anio"], id_)) or 0 for id_ in (9001, 9002, 512)
+        )
         if row["rate"] is not None and min(residents, income, green) > 0:
             design.append([1, *np.log([residents, income / residents, green / residents])])
             rates.append(row["rate"])
     coefficients, (residual,), *_ = np.linalg.lstsq(design, rates)
     r2 = float(1 - residual / (len(rates) * np.var(rates)))
     terms = ("intercept", "log_residents", "log_income", "log_green")
-    assert_rows(recycling_drivers(spark, data.path), [(*pair, len(rates), r2) for pair in zip(terms, coefficients.tolist())])
+    assert_rows(
+        recycling_drivers(spark, data.path), [(*pair, len(rates), r2) for pair in zip(terms, coefficients.tolist())]
+    )
