@@ -28,10 +28,16 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "The input"
     return df
 
 
+def column_name(df: DataFrame, which: str | int) -> str:
+    """The name of a column that is given by name or by position (from 1). It must exist."""
+    if which in df.columns:
+        return which
+    if which in range(1, len(df.columns) + 1):
+        return df.columns[which - 1]
+    raise MissingColumnsError(f"The input has no column {which!r}; it has {df.columns}.")
+
+
 def rename_columns(df: DataFrame, names: Mapping[str | int, str]) -> DataFrame:
     """Rename columns given by name or by position (from 1), keeping the others and their order."""
-    require_columns(df, [old for old in names if isinstance(old, str)])
-    outside = [old for old in names if isinstance(old, int) and not 1 <= old <= len(df.columns)]
-    if outside:
-        raise MissingColumnsError(f"The input has no columns at positions {outside}; it has {df.columns}.")
-    return df.toDF(*[names.get(name, names.get(position, name)) for position, name in enumerate(df.columns, 1)])
+    new_names = {column_name(df, old): new for old, new in names.items()}
+    return df.toDF(*[new_names.get(name, name) for name in df.columns])

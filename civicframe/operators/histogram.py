@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicframe.functions.arrays import int_array
 from civicframe.functions.numbers import finite
+from civicframe.operators.columns import column, column_name
 from civicframe.operators.lookup import look_up
 from civicframe.workspace import materialize
 
@@ -17,15 +18,16 @@ _EDGE_TOLERANCE = 1e-7
 
 def histogram(
     df: DataFrame,
-    value: str,
+    value: str | int,
     bins: Sequence[int] = (DEFAULT_BINS,),
     scale_by: Sequence[str] = (),
     count_by: Sequence[str] = (),
 ) -> DataFrame:
     """Count the finite values in equal bins between their minimum and maximum, for each bin count in ``bins``.
 
-    Each ``scale_by`` group has its own edges, which the ``count_by`` groups inside it share. Bins are closed on the
-    right, the first also holds the minimum, empty bins count 0, and a constant column has a single bin.
+    ``value`` is a column's name or position. Each ``scale_by`` group has its own edges, which the ``count_by`` groups
+    inside it share. Bins are closed on the right, the first also holds the minimum, empty bins count 0, and a
+    constant column has a single bin.
     The result has the group columns, then ``n_bins``, ``bin``, ``lower``, ``upper`` and ``n``.
     """
     if not bins or min(bins) < 1:
@@ -33,7 +35,8 @@ def histogram(
     groups = [*scale_by, *count_by]
     each_bin_count = F.explode(int_array(bins)).alias("n_bins")
 
-    values = df.select(*groups, finite(F.col(value).cast("double")).alias("x")).dropna(subset="x")
+    measure = column(column_name(df, value)).cast("double")
+    values = df.select(*groups, finite(measure).alias("x")).dropna(subset="x")
     counts = materialize(values.groupBy(*groups, "x").agg(F.count("*").alias("n")))
     scales = counts.groupBy(*scale_by).agg(F.min("x").alias("lo"), F.max("x").alias("hi")).select("*", each_bin_count)
 

@@ -9,6 +9,9 @@ from civicframe.plans.crime.monthly import SERIES, monthly_series
 from civicframe.sources.tables import read_table
 from civicframe.workspace import materialize
 
+# How far a month's square root may exceed that of its higher neighbour before it counts as a spike.
+_MAX_RISE = 1.2
+
 
 def gap_estimates(history: DataFrame, n_iterations: int = 10) -> DataFrame:
     """For each offence, an ``estimate`` of every commune-month that has no count.
@@ -21,38 +24,53 @@ def gap_estimates(history: DataFrame, n_iterations: int = 10) -> DataFrame:
     series = materialize(monthly_series(history).groupBy(*SERIES).agg(observed, F.sum("delito_n").alias("total")))
 
     levels = series.withColumn("level", F.col("total") / F.array_size("observed"))
-    factor_sum = F.aggregate("observed.month", F.lit(0.0), lambda total, month: total + F.col("factors")[month])
-    for _ in range(n_iterations):
-        factors = (
-            levels.select("delito", "level", F.inline("observed"))
-            .groupBy("delito", "month")
-            .agg(_ratio(F.sum("delito_n"), F.sum("level")).alias("factor"))
-            .groupBy("delito")
-            .agg(_as_map("month", "factor").alias("factors"))
-        )
-        levels = look_up(series, materialize(factors), "delito").withColumn("level", _ratio(F.col("total"), factor_sum))
+    factors = _month_factors(levels)
+    for _ in range(n_iterations - 1):
+        levels = _commune_levels(series, factors)
+        factors = _month_factors(levels)
 
     unobserved = F.explode(F.array_except(F.map_keys("factors"), F.col("observed.month")))
-    return levels.withColumn("month", unobserved).select(
-        *SERIES,
-        month_of_index(F.col("month")).alias("fecha"),
-        (F.col("level") * F.col("factors")[F.col("month")]).alias("estimate"),
+    cells = look_up(levels, factors, "delito").withColumn("month", unobserved)
+    estimate = F.col("level") * F.col("factors")[F.col("month")]
+    return cells.select(*SERIES, month_of_index(F.col("month")).alias("fecha"), estimate.alias("estimate"))
+
+
+def _commune_levels(series: DataFrame, factors: DataFrame) -> DataFrame:
+    factor_sum = F.aggregate("observed.month", F.lit(0.0), lambda total, month: total + F.col("factors")[month])
+    return look_up(series, factors, "delito").withColumn("level", _ratio(F.col("total"), factor_sum)).drop("factors")
+
+
+def _month_factors(levels: DataFrame) -> DataFrame:
+    """One row per offence with a map from month to factor, which the calendar bounds."""
+    return materialize(
+        levels.select("delito", "level", F.inline("observed"))
+        .groupBy("delito", "month")
+        .agg(_ratio(F.sum("delito_n"), F.sum("level")).alias("factor"))
+        .groupBy("delito")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "factor"))).alias("factors"))
     )
 
 
+def _ratio(numerator: Column, denominator: Column) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
 def forecast(history: DataFrame, year: int, min_months: int = 12, half_life: float = 6.0) -> DataFrame:
     """Twelve monthly forecasts for ``year`` per series, learned from earlier months only.
 
     The model works on square roots, which evens out the noise of small and large counts: a series' recent level,
     in which a month's weight halves every ``half_life`` months, times a seasonal factor that all communes share for
-    the offence. ``actual`` and ``baseline``, the value a year earlier, are there for back-testing.
+    the offence. One-month spikes are cut down first. ``actual`` and ``baseline``, the value a year earlier, are there
+    for back-testing.
     """
     months = materialize(monthly_series(history).withColumn("mes", F.pmod("month", F.lit(12))))
     start = year * 12
     whole_series = Window.partitionBy(*SERIES)
+    in_order = whole_series.orderBy("month")
+    neighbour = F.sqrt(F.greatest(F.lag("delito_n").over(in_order), F.lead("delito_n").over(in_order)))
     past = (
         months.where(F.col("month") < start)
-        .withColumn("root", F.sqrt("delito_n"))
+        .withColumn("root", F.least(F.sqrt("delito_n"), _MAX_RISE * neighbour + 1))
         .withColumn("usual", F.avg("root").over(whole_series))
         .withColumn("weight", 0.5 ** ((F.max("month").over(whole_series) - F.col("month")) / half_life))
     )
@@ -84,15 +102,6 @@ def forecast(history: DataFrame, year: int, min_months: int = 12, half_life: flo
     )
 
 
-def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def _as_map(key: str, value: str) -> Column:
-    """An aggregate over months, which the calendar bounds."""
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
-
 def crime_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing monthly counts, estimated from each commune's level and the country's monthly pattern."""
     return gap_estimates(read_table(spark, data_dir, "crime_history"))

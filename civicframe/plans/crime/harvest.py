@@ -10,7 +10,7 @@ from civicframe.functions.forms import form_body, form_pairs
 from civicframe.functions.months import MONTH_NAMES, MONTH_NUMBERS
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.documents import has_crosstab
-from civicframe.plans.crime.presets import default_presets
+from civicframe.plans.crime.presets import HARVESTED_PRESET, default_presets
 from civicframe.plans.crime.reports import REPORT_KEY
 from civicframe.sources.tables import read_table
 
@@ -108,3 +108,8 @@ def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = R
     """The commune-years that a stopped or partly failed harvest still has to fetch."""
     keys = expected_keys(read_table(spark, data_dir, "communes"), years)
     return missing(keys, read_table(spark, data_dir, "crime_reports"))
+
+
+def refetch_manifest(spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET) -> DataFrame:
+    """The requests that would complete the harvest: each missing commune-year with its request body."""
+    return requests(missing_reports(spark, data_dir), read_table(spark, data_dir, "request_presets"), [preset])

@@ -10,7 +10,14 @@ from civicframe.operators.bounded import collect_bounded, warn_about
 from civicframe.operators.columns import other_columns
 from civicframe.operators.levels import string_levels
 from civicframe.operators.lookup import look_up
-from civicframe.plans.crime.reports import REPORT_KEY, USUAL_LAYOUT, ReportLayout, current_responses, monthly_counts
+from civicframe.plans.crime.reports import (
+    REPORT_KEY,
+    USUAL_LAYOUT,
+    ReportLayout,
+    column_dates,
+    current_responses,
+    monthly_counts,
+)
 from civicframe.plans.crime.snapshot import write_snapshot
 from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import LedgeredTable
@@ -28,11 +35,14 @@ def sorted_facts(responses: DataFrame, communes: DataFrame, layout: ReportLayout
     """The crime table for the given current responses, by commune, date (nulls last) and report row.
 
     Unknown codes keep their facts, with null names. The join and the range shuffle see one row per report, which
-    becomes some two hundred facts only afterwards; a commune has one report a year however often it was fetched.
+    becomes some two hundred facts only afterwards. Undated facts sort after all years of their commune, so a report
+    that has any is sent there a second time.
     """
-    enriched = look_up(responses, communes, "cut_comuna").repartitionByRange("cut_comuna")
+    sections = F.explode(F.array_distinct(F.transform(column_dates(), F.isnull)))
+    enriched = look_up(responses.withColumn("undated", sections), communes, "cut_comuna")
     return (
-        monthly_counts(enriched, layout)
+        monthly_counts(enriched.repartitionByRange("cut_comuna", "undated", "anio"), layout)
+        .where(F.col("fecha").isNull() == F.col("undated"))
         .sortWithinPartitions("cut_comuna", F.asc_nulls_last("fecha"), "anio", "row_pos", "col_pos")
         .select(*_FACT_COLUMNS, *other_columns(communes, "cut_comuna"))
     )

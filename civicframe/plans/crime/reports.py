@@ -49,15 +49,19 @@ def current_responses(reports: DataFrame, layout: ReportLayout = USUAL_LAYOUT) -
     return latest_per_key(usable_responses(reports, layout), REPORT_KEY, FETCH_ORDER)
 
 
+def column_dates() -> Column:
+    """The date of each figure column of a response's ``crosstab``; null where its heading names no month."""
+    header = crosstab_header(F.col("crosstab"))
+    return F.transform(header, lambda label: month_start(F.col("anio"), month_number(label)))
+
+
 def monthly_counts(responses: DataFrame, layout: ReportLayout = USUAL_LAYOUT) -> DataFrame:
     """Replace ``crosstab`` by one fact per offence row and column, without the subtotals.
 
     A fact has ``row_pos``, ``col_pos``, ``fecha``, ``delito`` and ``delito_n``. A column that names no month gives
     a null date and an unreadable figure a null count; such facts stay, as do repeated labels.
     """
-    header = crosstab_header(F.col("crosstab"))
-    dates = F.transform(header, lambda label: month_start(F.col("anio"), month_number(label)))
-    rows = crosstab_rows(responses.withColumn("dates", dates))
+    rows = crosstab_rows(responses.withColumn("dates", column_dates()))
     offences = rows.where(F.col("label").isNotNull() & ~F.col("label").isin(*layout.subtotal_labels))
     return unpivot_rows(offences).select(
         *other_columns(responses, "crosstab"),

@@ -63,6 +63,19 @@ def side_by_side(extracts: DataFrame, variables: Mapping[str, int], years: Itera
     return figures.groupBy("cut_comuna", "anio").agg(*values, F.collect_set("variable_id").alias("present"))
 
 
+def restatements(extracts: DataFrame) -> DataFrame:
+    """The figures whose current value differs from that in their earliest extract, with both and their ``ratio``."""
+    figures = extracted_figures(extracts)
+    earliest = first_per_key(figures, FIGURE_KEY, ["extracted_at", F.desc_nulls_last("valor")]).select(
+        *FIGURE_KEY, F.col("extracted_at").alias("first_extracted_at"), F.col("valor").alias("first_valor")
+    )
+    return (
+        earliest.join(_newest(figures).select(*FIGURE_KEY, "extracted_at", "valor"), FIGURE_KEY)
+        .where(~F.col("valor").eqNullSafe(F.col("first_valor")))
+        .withColumn("ratio", F.try_divide("valor", "first_valor"))
+    )
+
+
 class IndicatorTable:
     """A stored table of current figures, partitioned by year, that takes extracts in any order."""
 
@@ -84,3 +97,8 @@ def indicator_current(spark: SparkSession, data_dir: str, n_loads: int = 2, outp
     for extract in split_into_loads(read_table(spark, data_dir, "indicator_values"), "extracted_at", n_loads):
         table.merge(extract)
     return table.read()
+
+
+def indicator_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator figures that a later extract changed, and that panels published earlier therefore have wrong."""
+    return restatements(read_table(spark, data_dir, "indicator_values"))

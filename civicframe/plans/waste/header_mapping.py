@@ -13,7 +13,7 @@ from civicframe.functions.text import field_value, fold
 from civicframe.operators.lookup import look_up
 from civicframe.plans.waste.files import REQUIRED_COLUMNS, choose_files
 from civicframe.plans.waste.treatments import RECOVERY_RULE
-from civicframe.sources.csv_files import split_into_records
+from civicframe.sources.csv_files import pick_fields, split_into_records
 from civicframe.sources.raw_files import open_files
 from civicframe.sources.tables import read_files, read_table
 from civicframe.workspace import materialize
@@ -64,6 +64,17 @@ def propose_mapping(chosen: DataFrame, communes: DataFrame) -> DataFrame:
     )
 
 
+def mapped_records(chosen: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every data record as text, with each field taken from the column that ``mapping`` names for its file.
+
+    ``mapping`` is the result of :func:`propose_mapping`, or a corrected copy of it.
+    """
+    numbers = [F.max(F.when(F.col("field") == field, F.col("column_no"))) for field in REQUIRED_COLUMNS]
+    positions = materialize(mapping.groupBy("file_name").agg(F.array(*numbers).alias("positions")))
+    records = split_into_records(look_up(open_files(chosen), positions, "file_name"))
+    return pick_fields(records, ["file_name"], list(REQUIRED_COLUMNS.values()))
+
+
 def _distinct_cells(chosen: DataFrame) -> DataFrame:
     """How often (``n``) each ``text`` occurs in each column of each file, with the header told apart."""
     records = split_into_records(open_files(chosen))
@@ -135,3 +146,9 @@ def waste_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column of each waste file holds year, commune, amount and treatment, judged by its name and values."""
     chosen = choose_files(read_files(spark, data_dir, "waste_files"))
     return propose_mapping(chosen, read_table(spark, data_dir, "communes"))
+
+
+def waste_mapped_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All waste files as one all-text table through the proposed mapping, which saves fields under renamed headers."""
+    chosen = choose_files(read_files(spark, data_dir, "waste_files"))
+    return mapped_records(chosen, propose_mapping(chosen, read_table(spark, data_dir, "communes")))

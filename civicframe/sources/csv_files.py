@@ -43,13 +43,15 @@ def scan_by_name(files: DataFrame, columns: Mapping[str, str], records_per_block
     ``columns`` maps names in the files' headers to output names. Absent columns, missing trailing fields, empty
     fields and ``NA`` are null; of equal names in one header the first counts.
     """
-    positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    positions = F.array(*[F.array_position("header", name).cast("int") for name in columns])
     records = split_into_records(open_files(files).withColumn("positions", positions), records_per_block)
-    values = [
-        field_value(F.get("fields", F.get("positions", index))).alias(name)
-        for index, name in enumerate(columns.values())
-    ]
-    return records.where(F.col("record_no") > 0).select(*file_columns(files), "record_no", *values)
+    return pick_fields(records, file_columns(files), list(columns.values()))
+
+
+def pick_fields(records: DataFrame, kept: list[str], names: list[str]) -> DataFrame:
+    """The data records with the fields at their file's ``positions`` (from 1; 0 or null if absent) under ``names``."""
+    values = [field_value(F.get("fields", F.get("positions", index) - 1)) for index in range(len(names))]
+    return records.where(F.col("record_no") > 0).select(*kept, "record_no", *values).toDF(*kept, "record_no", *names)
 
 
 def all_columns(files: DataFrame, renamed: Mapping[str, str]) -> dict[str, str]:

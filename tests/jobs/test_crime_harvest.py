@@ -4,7 +4,7 @@ from urllib.parse import parse_qs
 import pytest
 
 from civicframe.plans.crime.audit import report_label_check, report_layouts, report_revisions, report_subtotal_check
-from civicframe.plans.crime.harvest import missing_reports, request_manifest, requests
+from civicframe.plans.crime.harvest import missing_reports, refetch_manifest, request_manifest, requests
 from civicframe.plans.crime.presets import default_presets, expand_presets
 from tests.support.compare import assert_rows
 from tests.support.samples import fetch, minute, report
@@ -63,6 +63,13 @@ def test_one_usable_response_settles_a_key(spark, tables):
     assert_rows(missing_reports(spark, folder, range(2020, 2024)), expected)
 
 
+def test_the_refetch_manifest_holds_the_full_manifests_requests_for_the_missing_keys(spark, tables):
+    reports = [fetch(year, report(("Hurtos", 1)), 1, year) for year in range(2010, 2022)]
+    folder = tables.put(communes=[(1, "a", 1, "r")], request_presets=PRESETS, crime_reports=reports)
+    expected = [row for row in tables.stated("request_manifest") if row["anio"] >= 2022 and row["preset"] != "nothing"]
+    assert_rows(refetch_manifest(spark, folder).drop("reason", "n_attempts", "last_attempt"), expected)
+
+
 def test_layouts_count_cells_that_name_no_month(spark, tables):
     html = report(("Hurtos", 1, 2, 3, 4), header=("ENERO", "Feb", "03"))
     folder = tables.put(crime_reports=[fetch(2, html), fetch(2, html), fetch(1, html), fetch(3, report())])

@@ -31,7 +31,7 @@ AWKWARD_FIGURES = [
 @pytest.mark.parametrize(
     "name",
     "indicator_current indicator_catalogue_lookup green_area_panels green_area_per_resident green_area_inequality "
-    "indicator_gap_fill indicator_histograms indicator_correlations".split(),
+    "indicator_gap_fill indicator_histograms indicator_correlations indicator_restatements".split(),
 )
 def test_awkward_figures_give_what_the_sql_states(spark, tables, name):
     folder = tables.put(

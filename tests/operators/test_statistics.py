@@ -35,7 +35,7 @@ def test_groups_share_the_edges_of_their_scale(spark):
     expected = [
         ("a", 1, 1, 0, 2, 1), ("a", 1, 2, 2, 4, 0), ("a", 2, 1, 0, 2, 0), ("a", 2, 2, 2, 4, 1), (None, 1, 1, 7, 7, 1)
     ]
-    assert_rows(histogram(df, "x", [2], ["variable"], ["year"]).drop("n_bins"), expected)
+    assert_rows(histogram(df, 3, [2], ["variable"], ["year"]).drop("n_bins"), expected)
 
 
 def test_a_histogram_needs_a_bin(spark):

@@ -8,7 +8,7 @@ import pytest
 
 from civicframe.plans.communes.amendments import commune_file_scan, commune_versions
 from civicframe.plans.waste.files import waste_duplicate_files, waste_file_profile, waste_union_scan
-from civicframe.plans.waste.header_mapping import waste_header_mapping
+from civicframe.plans.waste.header_mapping import waste_header_mapping, waste_mapped_scan
 from civicframe.plans.waste.publish import incremental_table, waste_facts, waste_files_incremental, waste_lookup
 from civicframe.plans.waste.summaries import waste_region_cube, waste_source_merge
 from tests.support import brute_force
@@ -225,3 +225,14 @@ def test_header_mapping_finds_the_columns_with_all_names_withheld(spark, data, c
         communes=[tuple(row.values()) for row in data.rows("communes")],
     )
     assert share_mapped_correctly(waste_header_mapping(spark, folder), true_columns) >= 0.98
+
+
+def test_mapped_scan_also_reads_years_under_a_capitalised_header(spark, data, chosen):
+    expected = [
+        (file["file_name"], number, year or capitalised, *others)
+        for file in chosen
+        for number, (capitalised, year, *others) in enumerate(
+            brute_force.csv_columns(file["content"], ["Año", *FIELDS]), 1
+        )
+    ]
+    assert_rows(waste_mapped_scan(spark, data.path), expected)

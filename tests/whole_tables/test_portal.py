@@ -24,7 +24,8 @@ def anchors(data):
 
 @pytest.fixture(scope="module")
 def resolved(anchors):
-    return sorted((*place, HOST + href if href.startswith("/") else href) for *place, href in anchors if href)
+    with_target = [anchor for anchor in anchors if anchor[-1] is not None]
+    return sorted((*place, HOST + href if href.startswith("/") else href) for *place, href in with_target)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_distinct_links(spark, data, resolved):
     stored = {page["url"] for page in data.rows("portal_pages") if page["html"] is not None}
     expected = [
         (link, number, len(found), len({url for url, *_ in found}), link in stored)
-        for number, (link, found) in enumerate(grouped(resolved, -1).items(), 1)
+        for number, (link, found) in enumerate(grouped([link for link in resolved if link[-1]], -1).items(), 1)
     ]
     assert_rows(distinct_links(spark, data.path), expected)
 
