@@ -15,26 +15,27 @@ from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, ATTRIBUTES, NAME_
 _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
 
+# Patterns over raw markup. In a table tag, the four groups spell the tag with no attributes but its spans; in any
+# other markup they are empty. The commonest tags need no reducing and are passed over.
 _SPAN_VALUE = r"""\s*+=\s*+(?:\d++(?![^\s>])|"\s*+\d++\s*+"|'\s*+\d++\s*+')"""
-_TABLE_TAG = (
-    rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?={ATTRIBUTES}>)(?<=(<[/a-z]{{2,6}}))"
-    rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
-)
-# The four groups spell a table tag with only its spans, and are empty for all other markup.
-_MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG}|{ANY_MARKUP})"
-
-# One character that stands for a plain ``<td>``, and the markup between two cells that it can replace.
-_CELL_MARK = "\N{INFORMATION SEPARATOR ONE}"
+_TABLE_TAG_NAME = rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?={ATTRIBUTES}>)(?<=(<[/a-z]{{2,6}}))"
+_TABLE_TAG_REST = rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
+_MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG_NAME}{_TABLE_TAG_REST}|{ANY_MARKUP})"
 _PLAIN_CELL_BOUNDARY = r"""<(?i)/td>\s*+<td(?:\s++(?!colspan|rowspan)[\w-]++=(?:"[^"<>]*+"|'[^'<>]*+'|\w++))*+>"""
 
+# Patterns over reduced markup, where every tag is a table tag and one control character can stand for ``<td>``.
+_CELL_MARK = "\N{INFORMATION SEPARATOR ONE}"
 _BEFORE_TABLE_TAG = r"<(?i)(?=/?table)"
 _ROW_BOUNDARY = r"<(?i)/?t(?:r|body|head|foot)[^>]*+>"
 _ROW_OR_CELL_TAG = rf"{_CELL_MARK}|<(?i)/?t[^>]*+>"
-_BLANKS = " \t\n\v\f\r\xa0"
 _CELL_START = rf"(?:{_CELL_MARK}|<(?i)t[dh][^>]*+>)"
+
+# A cell's text without the blanks around it. A "<" that starts no tag is text.
+_BLANKS = " \t\n\v\f\r\xa0"
 _IN_CELL = rf"[^<{_CELL_MARK}]"
 _CELL_TEXT = rf"{_CELL_START}[\s\xa0]*+((?:{_IN_CELL}*+<(?!/?[tT]))*+(?:{_IN_CELL}*[^<{_CELL_MARK}\s\xa0])?)"
-# A row that only needs splitting at the marks: no other tag or entity between its ends, and nothing to trim.
+
+# Most rows only need splitting at the marks: they hold figures and words, but no tag, entity or blank to trim.
 _PLAIN_TEXT = rf"[0-9{_CELL_MARK}]++|[^<&\s\xa0]++|(?<![>{_CELL_MARK}]) (?![<{_CELL_MARK}])"
 _PLAIN_ROW = rf"\A\s*+<(?i)td>((?:{_PLAIN_TEXT})++)</td>\s*+\z"
 

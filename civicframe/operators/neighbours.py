@@ -1,49 +1,68 @@
 """Approximate nearest neighbours of every point in a table.
 
 The points are sorted along several Z-order curves, each through a differently rotated and shifted copy of the space,
-and are compared only within short stretches of a curve. Close points are near each other on most curves. The work
-is linear in the number of points however they are distributed: a dense spot or many equal points just make a
-longer run of the curve, never a larger group (after Zhang, Li and Jestes, 2012).
+and are compared only within short stretches of a curve. Close points are near each other on many curves. A curve's
+work is linear in the number of points however they are distributed: a dense spot or many equal points just make
+a longer run of the curve, never a larger group (after Zhang, Li and Jestes, 2012).
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicframe.workspace import materialize
+
 _MAX_AXES = 12
+_CURVES_PER_PASS = 12
+# With this share of the neighbours met on just one curve, about one true neighbour in twenty is still undiscovered.
+_MAX_SHARE_MET_ONCE = 0.12
 
 
-def nearest_neighbours(points: DataFrame, k: int, n_curves: int = 12, stretch: int = 256) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, stretch: int = 256) -> DataFrame:
     """The ``k`` nearest other points that were found for each point: ``id``, ``place``, ``peer`` and ``distance``.
 
     ``points`` has a unique ``id`` (bigint) and a ``vector`` no longer than 1, and is read more than once. Distances
-    are exact Euclidean ones, and ties go to the smaller id. More curves or longer stretches find more true neighbours.
+    are exact Euclidean ones, and ties go to the smaller id. Curves are added until few neighbours have been met only
+    once, which indicates that few have not been met at all; more dimensions take more curves.
     """
     # Every stretch also holds these few points, so even a short one gives each point k others.
     reserve = points.select("id", "vector").orderBy("id").limit(k + 1).toArrow()
-    ordered = _on_curves(points, n_curves).orderBy("curve", "position", F.xxhash64("id")).drop("position")
-    by_distance = Window.partitionBy("id").orderBy("distance", "peer")
+    best = None
+    for first_curve in count(step=_CURVES_PER_PASS):
+        placed = _on_curves(points, range(first_curve, first_curve + _CURVES_PER_PASS))
+        ordered = placed.orderBy("curve", "position", F.xxhash64("id"))
+        met = _nearest_in_stretches(ordered, k, stretch, reserve).withColumn("n_met", F.lit(1))
+        best = materialize(_keep_nearest(met if best is None else met.union(best.select(*met.columns)), k))
+        # Among equally distant points any will do, so they count as one neighbour.
+        by_distance = best.groupBy("id", "distance").agg(F.sum("n_met").alias("n_met"))
+        share_met_once = by_distance.agg(F.avg((F.col("n_met") == 1).cast("int"))).first()[0] or 0
+        if share_met_once <= _MAX_SHARE_MET_ONCE:
+            return best.select("id", "place", "peer", "distance")
+
+
+def _keep_nearest(met: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` nearest distinct peers. A point has at most ``k`` rows per curve."""
     return (
-        _nearest_in_stretches(ordered, k, stretch, reserve)
-        .repartition("id")
+        met.repartition("id")
         .groupBy("id", "peer")
-        .agg(F.min("distance").alias("distance"))
-        .select("id", F.row_number().over(by_distance).alias("place"), "peer", "distance")
+        .agg(F.min("distance").alias("distance"), F.sum("n_met").alias("n_met"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer")))
         .where(F.col("place") <= k)
     )
 
 
-def _on_curves(points: DataFrame, n_curves: int) -> DataFrame:
+def _on_curves(points: DataFrame, curves: range) -> DataFrame:
     """Each point once per ``curve``, with its ``position``: the interleaved bits of its moved coordinates."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             n_axes = min(vectors.shape[1], _MAX_AXES)
-            for curve in range(n_curves):
+            for curve in curves:
                 random = np.random.default_rng(curve)
                 rotation, _ = np.linalg.qr(random.normal(size=(vectors.shape[1], n_axes)))
                 in_unit_cube = (vectors @ rotation + random.uniform(1.001, 2.999, n_axes)) / 4

@@ -1,6 +1,6 @@
 """Comparing communes by their mix of offences."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from civicframe.sources.tables import read_table
 from civicframe.workspace import materialize
 
 _MAX_OFFENCES = 100_000
+_MIN_STARTS = 3
 _MAX_STARTS = 10
 
 
@@ -50,14 +51,10 @@ def clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
         return profiles.select("cut_comuna", "total", F.lit(1).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
+    assigned = _best_fit(points, k, n_wanted).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    for seed in range(_MAX_STARTS):
-        # With no tolerance, the fit ends only when no commune changes cluster. A start can leave a cluster empty.
-        assigned = KMeans(k=k, seed=seed, initSteps=k, tol=0.0, maxIter=300).fit(points).transform(points)
-        found = assigned.groupBy("prediction").agg(F.min("cut_comuna").alias("first"), mean.alias("mean"))
-        in_order = sorted(collect_bounded(found, k, "clusters"), key=lambda cluster: cluster["first"])
-        if len(in_order) == n_wanted:
-            break
+    found = assigned.groupBy("prediction").agg(F.min("cut_comuna").alias("first"), mean.alias("mean"))
+    in_order = sorted(collect_bounded(found, k, "clusters"), key=lambda cluster: cluster["first"])
 
     cluster_no = F.array_position(F.lit([cluster.prediction for cluster in in_order]), F.col("prediction")).cast("int")
     centre = F.element_at(F.lit([cluster.mean for cluster in in_order]), cluster_no)
@@ -66,6 +63,19 @@ def clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
     return assigned.select("cut_comuna", "total", cluster_no.alias("cluster_no"), distance.alias("distance"))
 
 
+def _best_fit(points: DataFrame, k: int, n_wanted: int) -> KMeansModel:
+    """The tightest of several k-means fits. Each ends in a local optimum, which can even leave a cluster empty."""
+    fits = {}
+    for seed in range(_MAX_STARTS):
+        # With no tolerance, a fit ends only when no commune changes cluster.
+        model = KMeans(k=k, seed=seed, initSteps=k, tol=0.0, maxIter=300).fit(points)
+        n_empty = n_wanted - sum(size > 0 for size in model.summary.clusterSizes)
+        fits[n_empty, model.summary.trainingCost] = model
+        if seed + 1 >= _MIN_STARTS and min(fits)[0] == 0:
+            break
+    return fits[min(fits)]
+
+
 def approx_commune_peers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each commune, the others with the most similar mix of offences, for fair comparison."""
     return peers(offence_profiles(read_table(spark, data_dir, "crime_history")), k)

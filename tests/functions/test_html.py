@@ -125,3 +125,20 @@ def test_grids_agree_with_the_standard_library_parser(spark, with_colspans, with
     assert evaluate(spark, grids, pages) == [
         [list(grid.values()) for grid in brute_force.grids(page)] for page in pages
     ]
+
+
+CELLS = st.sampled_from(
+    ["", "7", " 7", "7 ", "a b", "a  b", "a > b", "é\xa0", "&amp;", "<b>7</b>", "\x1f", "<!--</td><td>-->"]
+)
+BOUNDARIES = st.sampled_from(["</td><td>", "</TD>\n<TD>", '</td><td class="n" id=x>', "</td><td colspan=2>", "<td>"])
+
+
+@few_examples
+@given(st.lists(st.tuples(BOUNDARIES, st.lists(st.lists(CELLS, max_size=4), max_size=4)), min_size=60, max_size=60))
+def test_generated_tables_that_repeat_one_cell_boundary_agree_too(spark, tables):
+    pages = [
+        "<table>" + "".join(
+            f"<tr><td>{boundary.join(cells)}</td></tr>\n" for cells in rows
+        ) for boundary, rows in tables
+    ]
+    assert evaluate(spark, grids, pages) == [[list(brute_force.grids(page)[0].values())] for page in pages]

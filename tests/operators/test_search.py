@@ -52,7 +52,7 @@ def points(spark, vectors):
     return spark.createDataFrame(list(enumerate(np.asarray(vectors).tolist())), "id bigint, vector array<double>")
 
 
-@pytest.mark.parametrize("n_dimensions", [8, 20])
+@pytest.mark.parametrize("n_dimensions", [8, 24])
 def test_neighbours_are_found_among_many_points_a_third_of_them_equal(spark, n_dimensions):
     vectors = np.random.default_rng(0).dirichlet(np.full(n_dimensions, 5.0), 30_000)
     vectors[::3] = vectors[0]
