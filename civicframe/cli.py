@@ -5,8 +5,10 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from civicframe import plans, streaming
@@ -69,9 +71,11 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _list(_arguments: argparse.Namespace) -> int:
+    lines = []
     for name, query in sorted(entry_points().items()):
         defaults = "".join(f" [{parameter}={default}]" for parameter, default in _settable_parameters(query).items())
-        print(f"{name}{defaults}\n    {inspect.getdoc(query).splitlines()[0]}")
+        lines += [f"{name}{defaults}\n", f"    {inspect.getdoc(query).splitlines()[0]}\n"]
+    sys.stdout.write("".join(lines))
     return 0
 
 
@@ -102,4 +106,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     arguments = _parser().parse_args(argv)
-    return arguments.handler(arguments)
+    try:
+        return arguments.handler(arguments)
+    except (AnalysisException, ValueError) as error:
+        raise SystemExit(f"civicframe: {error}") from None

@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot key of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Markup and CSV text compress tenfold, so a few stored bytes are already worth a task.
+    # These tables compress about tenfold: a few stored bytes are worth a task, and may be too many to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The streams never drop late rows, so their state has to be able to outgrow the heap.
+    # By default the streams drop no late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression triples the time needed to build the larger plans.
+    # Recording the Python call site of every expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -14,10 +14,10 @@ from civicframe.functions.text import trim_blanks
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.columns import other_columns
 from civicframe.operators.lookup import look_up
-from civicframe.workspace import materialize
+from civicframe.workspace import checkpoint, materialize
 
 LARGE_FILE_BYTES = 128 * 2**20
-LINES_PER_CHUNK = 100_000
+LINES_PER_CHUNK = 5000
 _MAX_LARGE_FILES = 1_000_000
 
 
@@ -73,7 +73,7 @@ def open_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
     paths = [row.path for row in collect_bounded(large.select("path"), _MAX_LARGE_FILES, "large files")]
     if not paths:
         return _open_whole(small)
-    pieces = _open_in_pieces(materialize(_read_chunks(files.sparkSession, paths, lines_per_chunk)))
+    pieces = _open_in_pieces(checkpoint(_read_chunks(files.sparkSession, paths, lines_per_chunk)))
     return _open_whole(small).unionByName(look_up(pieces, large.select(*file_columns(files)), "file_name"))
 
 

@@ -8,6 +8,7 @@ from civicframe.operators.columns import require_columns
 from civicframe.sources.filesystem import Folder
 from civicframe.sources.raw_files import read_folder
 
+_STORED_MARKUP_PER_TASK = 256 * 2**10
 _OFFENCE_LIST = "array<struct<code: int, label: string>>"
 
 SCHEMAS = {
@@ -33,8 +34,19 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its stored schema, failing at once if it lacks a declared column."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return require_columns(table, StructType.fromDDL(SCHEMAS[name]).names, f"Table {name}")
+    path = f"{data_dir}/{name}.parquet"
+    table = require_columns(spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name]).names, f"Table {name}")
+    return _spread_documents(table, path) if "html" in table.columns else table
+
+
+def _spread_documents(table: DataFrame, path: str) -> DataFrame:
+    """Deal out stored markup that is too small for Spark to split, yet long to parse. Large tables are left alone."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    n_splits = max(table.rdd.getNumPartitions(), 1)
+    if 2 * n_splits > n_cores:
+        return table
+    n_tasks = min(Folder(table.sparkSession, path).n_bytes() // _STORED_MARKUP_PER_TASK, n_cores)
+    return table.repartition(n_tasks) if n_tasks >= 2 * n_splits else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current while responses and declarations arrive.
 
-No job drops a row for being late, and none depends on batch boundaries, arrival order or restarts. Each is a class
-with ``writer(stream)``, which gives a stream writer to start with any trigger, and ``read()``, the result so far.
+Unless asked to, no job drops a row for being late, and none depends on batch boundaries, arrival order or restarts.
+Each is a class with ``writer(stream)``, a stream writer to start with any trigger, and ``read()``, the result so far.
 """

@@ -37,10 +37,10 @@ class CrimeFactStream:
 
 
 def _replace_facts(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    fetch = F.struct(*FETCH_ORDER)
-    marks = stored.where(F.col("delito").isNull()).select(*REPORT_KEY, fetch.alias("current"))
-    is_newer = F.col("current").isNull() | (fetch > F.col("current"))
-    newer = responses.join(marks, REPORT_KEY, "left").where(is_newer).drop("current")
+    marks = stored.where(F.col("delito").isNull())
+    same_key = [responses[name] == marks[name] for name in REPORT_KEY]
+    arrived, current = (F.struct(*[table[name] for name in FETCH_ORDER]) for table in (responses, marks))
+    newer = responses.join(marks, [*same_key, arrived <= current], "left_anti")
     fresh = monthly_counts(newer).unionByName(newer.drop("crosstab"), allowMissingColumns=True)
     kept = stored.join(newer.select(*REPORT_KEY), REPORT_KEY, "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))

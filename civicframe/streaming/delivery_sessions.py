@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from civicframe.functions.numbers import comma_number, whole_number
 from civicframe.plans.waste.declarations import VERSION_KEY
 from civicframe.sources.stored import VersionedTable
+from civicframe.streaming.event_time import once_each, window_start
 from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder
 
@@ -32,24 +33,23 @@ class DeliverySessionStream:
         self._checkpoint = f"{path}/checkpoint"
         self._max_pause = max_pause
 
-    def writer(self, declarations: DataFrame) -> DataStreamWriter:
-        """The job for a stream of raw declarations."""
+    def writer(self, declarations: DataFrame, max_lateness: str | None = None) -> DataStreamWriter:
+        """The job for a stream of raw declarations. ``max_lateness`` bounds its state, if given."""
         rows = declarations.select(
             *VERSION_KEY,
             whole_number(F.col("id_comuna")).alias("cut_comuna"),
             comma_number(F.col("cantidad_toneladas")).isNull().alias("no_amount"),
         )
         slots = (
-            rows.where(F.col("cut_comuna").isNotNull())
-            .dropDuplicates(VERSION_KEY)
-            .groupBy("cut_comuna", F.window("received_at", f"{self._max_pause.total_seconds()} seconds"))
+            once_each(rows.where(F.col("cut_comuna").isNotNull()), "record_id", "received_at", max_lateness)
+            .groupBy("cut_comuna", F.window("event_time", f"{self._max_pause.total_seconds()} seconds"))
             .agg(
                 F.min("received_at").alias("first_at"),
                 F.max("received_at").alias("last_at"),
                 F.count("*").alias("n_rows"),
                 F.count_if("no_amount").alias("n_no_amount"),
             )
-            .withColumn("slot", F.col("window.start"))
+            .withColumn("slot", window_start())
             .drop("window")
         )
         return (

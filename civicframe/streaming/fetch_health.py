@@ -6,13 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from civicframe.operators.documents import has_crosstab
 from civicframe.sources.stored import VersionedTable
+from civicframe.streaming.event_time import once_each, window_start
 from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder
 
 _SCHEMA = "window_start timestamp_ntz, n_fetches bigint, n_failed bigint, n_unusable bigint, alert boolean"
 
 
-def window_health(reports: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def window_health(
+    reports: DataFrame, length: str = "1 hour", slide: str = "15 minutes", max_lateness: str | None = None
+) -> DataFrame:
     """Per sliding window: its fetches, those without a response, those with an unusable one, and an ``alert``.
 
     The alert is raised when the last two make up more than half. Responses are judged before repeats are removed,
@@ -23,15 +26,15 @@ def window_health(reports: DataFrame, length: str = "1 hour", slide: str = "15 m
         "fetch_id", "fetched_at", html.isNull().alias("failed"), has_crosstab(html).alias("usable")
     )
     return (
-        outcomes.dropDuplicates(["fetch_id"])
-        .groupBy(F.window("fetched_at", length, slide))
+        once_each(outcomes, "fetch_id", "fetched_at", max_lateness)
+        .groupBy(F.window("event_time", length, slide))
         .agg(
             F.count("*").alias("n_fetches"),
             F.count_if("failed").alias("n_failed"),
             F.count_if(~F.col("failed") & ~F.col("usable")).alias("n_unusable"),
         )
         .select(
-            F.col("window.start").alias("window_start"),
+            window_start().alias("window_start"),
             "n_fetches",
             "n_failed",
             "n_unusable",
@@ -48,10 +51,10 @@ class FetchHealthStream:
         self._table = VersionedTable(spark, f"{path}/windows", _SCHEMA, partition=month)
         self._checkpoint = f"{path}/checkpoint"
 
-    def writer(self, reports: DataFrame) -> DataStreamWriter:
-        """The job for a stream of stored responses."""
+    def writer(self, reports: DataFrame, max_lateness: str | None = None) -> DataStreamWriter:
+        """The job for a stream of stored responses. ``max_lateness`` bounds its state, if given."""
         return (
-            window_health(reports)
+            window_health(reports, max_lateness=max_lateness)
             .writeStream.outputMode("update")
             .foreachBatch(lambda windows, _batch_id: self._table.upsert(windows, ["window_start"]))
             .option("checkpointLocation", self._checkpoint)

@@ -39,3 +39,11 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = new_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows too large for Parquet, which is read thousands of rows at a time."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

@@ -1,13 +1,11 @@
-"""Each stream gets its rows in two deliveries, and is stopped once in the middle of the second."""
-
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from civicframe.sources.tables import SCHEMAS
 from civicframe.streaming.crime_facts import CrimeFactStream
 from civicframe.streaming.delivery_sessions import DeliverySessionStream
-from civicframe.streaming.fetch_health import FetchHealthStream
+from civicframe.streaming.fetch_health import FetchHealthStream, window_health
 from civicframe.streaming.inbox import catch_up, read_inbox
 from civicframe.streaming.waste_totals import WasteTotalStream
 from tests.support.compare import assert_rows
@@ -18,6 +16,8 @@ from tests.support.stops import stop_after_commit, stop_before_commit
 
 @pytest.fixture(params=[stop_before_commit, stop_after_commit])
 def run(request, spark, tmp_path):
+    """Gives a stream its rows in two deliveries, and stops it once in the middle of the second."""
+
     def deliver_and_process(job_class, table, first, second):
         def restart():
             job = job_class(spark, str(tmp_path / "job"))
@@ -82,3 +82,18 @@ def test_a_correction_withdraws_the_earlier_version_without_residue(spark, run):
         (5602, "Valorización", "Algarrobo", 2, 5.0),
     ]
     assert_rows(job.read(spark.createDataFrame(COMMUNES * 2, SCHEMAS["communes"])).drop("anio"), expected)
+
+
+def test_windows_ignore_the_clock_changes_of_the_session_zone(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Santiago"})
+    in_the_skipped_hour = datetime(2024, 9, 8, 0, 30)
+    reports = spark.createDataFrame([(1, 1, 2022, in_the_skipped_hour, None)], SCHEMAS["crime_reports"])
+    assert_rows(window_health(reports, slide="1 hour").select("window_start"), [(datetime(2024, 9, 8),)])
+
+
+def test_with_a_maximum_lateness_only_rows_beyond_it_are_ignored(spark, tmp_path):
+    job = DeliverySessionStream(spark, str(tmp_path / "job"))
+    for number, delivery in enumerate([[declaration(1, 5000)], [declaration(2, 0), declaration(3, 4990)]]):
+        DataFolder(tmp_path / f"inbox/{number}").put(waste_records=delivery)
+        catch_up(job.writer(read_inbox(spark, str(tmp_path / "inbox"), "waste_records"), max_lateness="1 day"))
+    assert_rows(job.read(), [(13902, minute(4990), minute(5000), 2, 0)])

@@ -1,3 +1,5 @@
+"""All file contents here, the badly encoded and badly quoted ones included, are made up for the tests."""
+
 import random
 
 import pytest

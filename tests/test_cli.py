@@ -54,6 +54,11 @@ def test_a_wrong_parameter_is_answered_with_the_right_ones(setting):
         main(["run", "waste_lookup", "--input", "unused", "--set", setting])
 
 
+def test_a_missing_table_is_named_without_a_traceback(tables):
+    with pytest.raises(SystemExit, match="crime_history.parquet"):
+        main(["run", "crime_trends", "--input", tables.path])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "crime_forecast [year=2022]\n    A year of monthly forecasts" in capsys.readouterr().out

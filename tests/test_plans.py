@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs' speed and skew-safety rest on."""
 
+import random
 import re
 
 import pytest
@@ -68,3 +69,10 @@ def test_filters_reach_the_scan(plan):
     assert "GreaterThanOrEqual(delito_n,0.0)" in plan("crime_trends")
     assert "StringContains(file_name,gm-sinader)" in plan("waste_union_scan")
     assert "StringStartsWith(url," in plan("file_manifest")
+
+
+def test_markup_is_dealt_out_only_where_the_scan_would_leave_most_cores_idle(spark, tables, configure):
+    folder = tables.put(named_reports=[("Buin", 2020, random.Random(0).randbytes(2**20).hex())])
+    assert n_shuffles(plan_of(*read_tables(spark, folder, "named_reports"))) == 0
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    assert n_shuffles(plan_of(*read_tables(spark, folder, "named_reports"))) == 1
