@@ -7,6 +7,9 @@ quote inside them is one quote; anywhere else a quote is an ordinary character.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicframe.functions.arrays import let
+from civicframe.functions.text import trim_blanks
+
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -34,9 +37,9 @@ def decode_text(content: Column, encoding: Column) -> Column:
     )
 
 
-def first_record(text: Column) -> Column:
-    """The first record, or null if the text has only empty lines."""
-    return F.regexp_substr(text, F.lit(_RECORD))
+def header_names(text: Column) -> Column:
+    """The trimmed fields of the first record, or null if the text has only empty lines."""
+    return F.transform(let(F.regexp_substr(text, F.lit(_RECORD)), split_fields), trim_blanks)
 
 
 def count_records(text: Column) -> Column:

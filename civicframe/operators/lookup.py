@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators.columns import column, other_columns
+from civicframe.workspace import materialize
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left", null_safe: bool = False) -> DataFrame:
     """Join on ``key``, keeping the facts' columns first and in order. Repeated dimension keys multiply facts.
 
     Null keys match each other only if ``null_safe``. Dimensions grow with the data, so one is broadcast only if its
-    size is under the session's broadcast threshold. A larger one is shuffled, and Spark splits the facts' hot keys
-    adaptively. It does that only if both sides come straight from a shuffle, which a dimension that was just
-    aggregated on the key would not, so that dimension is rebalanced first.
+    size is under the session's broadcast threshold. Spark's estimate overlooks filters and aggregations, so a
+    dimension that looks too large is first written out and measured. If it really is, both sides are shuffled, which
+    is also the one shape of join in which Spark splits the facts' hot keys.
     """
     other = dimension.withColumnsRenamed({name: f"_key_{name}" for name in key})
-    other = F.broadcast(other) if _fits_broadcast(other) else other.hint("rebalance")
+    if not _fits_broadcast(other):
+        other = materialize(other)
+    if _fits_broadcast(other):
+        other = F.broadcast(other)
     pairs = [(F.col(name), F.col(f"_key_{name}")) for name in key]
     condition = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
     return facts.join(other, condition, how).select(*map(column, [*facts.columns, *other_columns(dimension, *key)]))

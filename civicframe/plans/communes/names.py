@@ -22,11 +22,11 @@ def resolve_names(names: DataFrame, communes: DataFrame, max_distance: int = 2)
     listed = communes.select("cut_comuna", "comuna").dropna().distinct()
     known = materialize(listed.select("cut_comuna", fold(F.col("comuna")).alias("known")))
 
-    spellings = typed.select("folded").distinct()
+    spellings, known_spellings = typed.select("folded").distinct(), known.select("known").distinct()
     is_known = F.col("folded") == F.col("known")
-    exact = spellings.join(known, is_known, "left_semi").select("folded", "folded", F.lit(0))
+    exact = spellings.join(known_spellings, is_known, "left_semi").select("folded", "folded", F.lit(0))
     # Nothing beats distance 0, so only the remaining spellings need the search.
-    near = near_matches(spellings.join(known, is_known, "left_anti"), known.select("known"), max_distance)
+    near = near_matches(spellings.join(known_spellings, is_known, "left_anti"), known_spellings, max_distance)
     matches = exact.union(near).toDF("folded", "known", "distance")
 
     by_distance = (

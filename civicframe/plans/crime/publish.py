@@ -1,6 +1,7 @@
 """The published crime table: monthly offence counts with commune name and region."""
 
 import logging
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from civicframe.plans.crime.snapshot import write_snapshot
 from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import LedgeredTable
 from civicframe.sources.tables import read_tables
-from civicframe.workspace import materialize, new_folder, output_path
+from civicframe.workspace import materialized, new_folder, output_path
 
 logger = logging.getLogger(__name__)
 
@@ -55,12 +56,11 @@ def publish(reports: DataFrame, communes: DataFrame, output_dir: str, layout: Re
     columns, and ``unusable`` lists the commune-years that were fetched but have no usable response.
     """
     write_snapshot(reports, f"{output_dir}/crime/raw")
-    responses = materialize(current_responses(reports, layout))
-    facts = replace_parquet(sorted_facts(responses, communes, layout), f"{output_dir}/{_FACTS}")
-    replace_parquet(string_levels(facts), f"{output_dir}/crime/levels")
-
     fetched = reports.select(*REPORT_KEY).distinct()
-    unusable = replace_parquet(fetched.join(responses, REPORT_KEY, "left_anti"), f"{output_dir}/crime/unusable")
+    with materialized(current_responses(reports, layout)) as responses:
+        facts = replace_parquet(sorted_facts(responses, communes, layout), f"{output_dir}/{_FACTS}")
+        unusable = replace_parquet(fetched.join(responses, REPORT_KEY, "left_anti"), f"{output_dir}/crime/unusable")
+    replace_parquet(string_levels(facts), f"{output_dir}/crime/levels")
     keys = unusable.select(F.concat_ws("/", *REPORT_KEY).alias("key"))
     warn_about(keys, logger, "Commune-years without a usable response")
 
@@ -95,20 +95,17 @@ def build_by_year(
     due = sorted(row.anio for row in pending if last_year is None or row.anio <= last_year)
     run_no = (table.last_entries().agg(F.max("run_no")).first()[0] or 0) + 1
     for load in batched(due, years_per_load):
-        _load_years(table, reports.where(F.col("anio").isin(*load)), communes, run_no)
-
-
-def _load_years(table: LedgeredTable, reports: DataFrame, communes: DataFrame, run_no: int) -> None:
-    responses = materialize(current_responses(reports))
+        in_load = F.col("anio").isin(*load)
+        with materialized(current_responses(reports.where(in_load))) as responses:
+            describe = partial(_ledger_entries, years.where(in_load).withColumn("run_no", F.lit(run_no)), responses)
+            table.append(monthly_counts(look_up(responses, communes, "cut_comuna")), describe)
 
-    def describe(facts: DataFrame) -> DataFrame:
-        report_counts = responses.groupBy("anio").agg(F.count("*").alias("n_reports"))
-        fact_counts = facts.groupBy("anio").agg(F.count("*").alias("n_facts"), F.sum("delito_n").alias("total"))
-        years = reports.select("anio", F.lit(run_no).alias("run_no")).distinct()
-        entries = years.join(report_counts, "anio", "left").join(fact_counts, "anio", "left")
-        return entries.fillna(0, ["n_reports", "n_facts"])
 
-    table.append(monthly_counts(look_up(responses, communes, "cut_comuna")), describe)
+def _ledger_entries(years: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
+    report_counts = responses.groupBy("anio").agg(F.count("*").alias("n_reports"))
+    fact_counts = facts.groupBy("anio").agg(F.count("*").alias("n_facts"), F.sum("delito_n").alias("total"))
+    entries = years.join(report_counts, "anio", "left").join(fact_counts, "anio", "left")
+    return entries.fillna(0, ["n_reports", "n_facts"])
 
 
 def crime_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

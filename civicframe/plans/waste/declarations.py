@@ -83,10 +83,10 @@ def with_reasons(declarations: DataFrame, communes: DataFrame) -> DataFrame:
 
 
 def quarantine(declarations: DataFrame, communes: DataFrame, path: str) -> DataFrame:
-    """Write the raw rows to ``verdict=accepted`` and ``verdict=quarantined`` in one pass; return the latter."""
-    verdict = F.when(F.array_size("reasons") > 0, "quarantined").otherwise("accepted")
-    judged = with_reasons(declarations, communes).withColumn("verdict", verdict)
-    return replace_parquet(judged, path, ["verdict"]).where(F.col("verdict") == "quarantined").drop("verdict")
+    """Write the raw rows to ``outcome=accepted`` and ``outcome=quarantined`` in one pass; return the latter."""
+    outcome = F.when(F.array_size("reasons") > 0, "quarantined").otherwise("accepted")
+    checked = with_reasons(declarations, communes).withColumn("outcome", outcome)
+    return replace_parquet(checked, path, ["outcome"]).where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def waste_records_current(

@@ -29,7 +29,8 @@ _NAME_HINTS = {
 _PLAUSIBLE_YEARS = (1980, 2100)
 _MIN_RECOVERY_SHARE = 0.1
 _NAME_WEIGHT = 0.3
-_MIN_SCORE = 0.35
+# The field's own name is just enough, whatever the values, unless another column or field has a better claim.
+_MIN_SCORE = _NAME_WEIGHT
 
 
 def propose_mapping(chosen: DataFrame, communes: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def _assign(best_first: Column) -> Column:
 
 
 def waste_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which column of each waste file holds year, commune, amount and treatment, judged by its name and values."""
+    """Which column of each waste file holds year, commune, amount and treatment, going by its name and values."""
     chosen = choose_files(read_files(spark, data_dir, "waste_files"))
     return propose_mapping(chosen, read_table(spark, data_dir, "communes"))
 

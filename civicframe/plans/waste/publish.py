@@ -1,6 +1,7 @@
 """The published waste table: every file record, typed, classified and matched to its commune."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from civicframe.plans.waste.treatments import RECOVERY_RULE
 from civicframe.sources.formats import COMMA_CSV
 from civicframe.sources.stored import LedgeredTable
 from civicframe.sources.tables import read_files, read_table
-from civicframe.workspace import materialize, new_folder, output_path
+from civicframe.workspace import materialize, materialized, new_folder, output_path
 
 _FACTS = "waste/facts"
 _SCHEMA = (
@@ -69,18 +70,16 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
         return
     # Unlike the join, this filter reaches the scan, which can then skip the content of earlier downloads.
     recent = new_files.where(F.col("modified_at") >= _timestamp(oldest or datetime.max))
-    records = materialize(clean(file_records(recent).select("file_name", *RAW_FIELDS)))
-
-    def describe(stored: DataFrame) -> DataFrame:
-        record_counts = records.groupBy("file_name").agg(F.count("*").alias("n_records"))
-        fact_counts = stored.groupBy("file_name").agg(
-            F.count("*").alias("n_facts"), F.sum("toneladas").alias("toneladas")
-        )
-        loaded = new_files.select("file_name", F.lit(table.n_commits() + 1).alias("run_no"))
-        entries = loaded.join(record_counts, "file_name", "left").join(fact_counts, "file_name", "left")
-        return entries.fillna(0, ["n_records", "n_facts"])
-
-    table.append(_matched(records, communes), describe)
+    loaded = new_files.select("file_name", F.lit(table.n_commits() + 1).alias("run_no"))
+    with materialized(clean(file_records(recent).select("file_name", *RAW_FIELDS))) as records:
+        table.append(_matched(records, communes), partial(_ledger_entries, loaded, records))
+
+
+def _ledger_entries(files: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
+    record_counts = records.groupBy("file_name").agg(F.count("*").alias("n_records"))
+    fact_counts = stored.groupBy("file_name").agg(F.count("*").alias("n_facts"), F.sum("toneladas").alias("toneladas"))
+    entries = files.join(record_counts, "file_name", "left").join(fact_counts, "file_name", "left")
+    return entries.fillna(0, ["n_records", "n_facts"])
 
 
 def _timestamp(moment: datetime) -> Column:

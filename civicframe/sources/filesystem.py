@@ -1,4 +1,4 @@
-"""The few file operations that stored tables need, on any file system that Spark can reach."""
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,7 @@ class Folder:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._child(source), destination):
             raise OSError(f"Could not move {source} to {target} in {self.path}.")
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        self._fs.delete(self._root, True)

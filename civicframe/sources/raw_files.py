@@ -4,17 +4,15 @@ A file table has ``file_name``, ``content`` and any other columns, which are car
 is too large for one task has a ``path`` instead of content, and is read in pieces by many tasks.
 """
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import delimited
-from civicframe.functions.text import trim_blanks
+from civicframe.functions.text import from_uri
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.columns import other_columns
 from civicframe.operators.lookup import look_up
-from civicframe.workspace import checkpoint, materialize
+from civicframe.sources.large_files import open_in_pieces
 
 LARGE_FILE_BYTES = 128 * 2**20
 LINES_PER_CHUNK = 5000
@@ -29,7 +27,7 @@ def read_folder(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FI
     """
     scan = spark.read.format("binaryFile").load(path)
     files = scan.select(
-        _from_uri(F.col("_metadata.file_name")).alias("file_name"),
+        from_uri(F.col("_metadata.file_name")).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("n_bytes"),
         "content",
@@ -38,7 +36,7 @@ def read_folder(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FI
     is_large = F.col("n_bytes") > large_file_bytes
     # Spark lists empty files, but its scans leave them out.
     listed = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
-    empty = listed.select(_from_uri(F.col("name")).alias("file_name")).join(files, "file_name", "left_anti")
+    empty = listed.select(from_uri(F.col("name")).alias("file_name")).join(files, "file_name", "left_anti")
     return (
         files.where(~is_large)
         .drop("path")
@@ -47,10 +45,6 @@ def read_folder(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FI
     )
 
 
-def _from_uri(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
 def file_columns(files: DataFrame) -> list[str]:
     """The columns that describe a file, as opposed to those that give its bytes."""
     return other_columns(files, "content", "path")
@@ -73,7 +67,7 @@ def open_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
     paths = [row.path for row in collect_bounded(large.select("path"), _MAX_LARGE_FILES, "large files")]
     if not paths:
         return _open_whole(small)
-    pieces = _open_in_pieces(checkpoint(_read_chunks(files.sparkSession, paths, lines_per_chunk)))
+    pieces = open_in_pieces(files.sparkSession, paths, lines_per_chunk)
     return _open_whole(small).unionByName(look_up(pieces, large.select(*file_columns(files)), "file_name"))
 
 
@@ -82,72 +76,5 @@ def _open_whole(files: DataFrame) -> DataFrame:
         "text", delimited.decode_text(F.col("content"), F.col("encoding"))
     )
     n_earlier = F.lit(0).cast("bigint").alias("n_earlier")
-    return decoded.select(*file_columns(files), "encoding", _header(F.col("text")).alias("header"), "text", n_earlier)
-
-
-def _header(text: Column) -> Column:
-    return F.transform(delimited.split_fields(delimited.first_record(text)), trim_blanks)
-
-
-def _read_chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """The files' undecoded ``content`` in runs of whole lines, which ``place`` puts in order."""
-    lines = spark.read.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths], lineSep="\n").select(
-        _from_uri(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        "value",
-    )
-    place = F.struct("split", F.floor(F.col("id") / lines_per_chunk).alias("run"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "value")))["value"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    return lines.groupBy("file_name", place.alias("place")).agg(content.alias("content"))
-
-
-def _open_in_pieces(chunks: DataFrame) -> DataFrame:
-    """Join each chunk that starts inside a quoted field to the one before, and decode the resulting pieces."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.expr("decode(content, encoding) AS text"))))["text"]
-    placed = look_up(chunks, materialize(_place_chunks(chunks)), "file_name", "place")
-    pieces = placed.groupBy("file_name", "encoding", "piece", "n_earlier").agg(F.array_join(in_order, "").alias("text"))
-    at_start = pieces.where(F.col("n_earlier") == 0)
-    headers = at_start.groupBy("file_name").agg(F.max(_header(F.col("text"))).alias("header"))
-    return look_up(pieces.drop("piece"), headers, "file_name")
-
-
-def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Each chunk's ``piece``, the records before that piece, and the file's encoding.
-
-    A chunk cannot tell whether it starts inside quotes, so it is measured both ways. Which applies then follows
-    from the measurements alone, of which there is one small row per chunk.
-    """
-    from_outside = F.decode("content", delimited.LATIN_1)
-    both_ways = [from_outside, F.concat(F.lit('"'), from_outside)]
-    measured = chunks.select(
-        "file_name",
-        "place",
-        delimited.detect_encoding(F.col("content")).alias("encoding"),
-        F.array(*[delimited.count_records(text) for text in both_ways]).alias("n_records"),
-        F.array(*[delimited.ends_in_quotes(text).cast("int") for text in both_ways]).alias("ends_inside"),
-    )
-    file = Window.partitionBy("file_name")
-    so_far = file.orderBy("place")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    # A chunk keeps the state, flips it, or settles it by ending the same way however it starts. So a chunk starts as
-    # the last settling chunk ended, flipped once for each flipping chunk since.
-    end_from_outside, end_from_inside = F.get("ends_inside", 0), F.get("ends_inside", 1)
-    n_flips = F.count_if(end_from_outside > end_from_inside).over(earlier)
-    settles = F.when(end_from_outside == end_from_inside, end_from_outside + F.col("n_flips"))
-    settled = F.last(settles, ignorenulls=True).over(earlier)
-    inside = F.col("starts_inside")
-    n_started = F.zeroifnull(F.sum(F.get("n_records", inside) - inside).over(earlier))
-    return (
-        measured.withColumn("n_flips", n_flips)
-        .withColumn("starts_inside", ((F.zeroifnull(settled) + F.col("n_flips")) % 2).cast("int"))
-        .withColumn("n_started", n_started)
-        .select(
-            "file_name",
-            "place",
-            F.max_by("encoding", F.col("encoding") != delimited.UTF_8).over(file).alias("encoding"),
-            F.count_if(inside == 0).over(so_far).alias("piece"),
-            F.max(F.when(inside == 0, F.col("n_started"))).over(so_far).alias("n_earlier"),
-        )
-    )
+    header = delimited.header_names(F.col("text")).alias("header")
+    return decoded.select(*file_columns(files), "encoding", header, "text", n_earlier)

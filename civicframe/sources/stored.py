@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from civicframe.sources.filesystem import Folder
 from civicframe.sources.formats import replace_parquet
-from civicframe.workspace import materialize
+from civicframe.workspace import materialized
 
 _MAX_PARTITIONS = 10_000
 
@@ -58,12 +58,12 @@ class VersionedTable(_CommittedTable):
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
         last = self.n_commits()
         holders = self._holders(last)
-        changes = materialize(changes)
-        # At most _MAX_PARTITIONS rows.
-        touched = [f"part={row.part}" for row in changes.select(self._partition).distinct().collect()]
-        if touched:
-            stored = self._read_partitions({name: holders.pop(name) for name in touched if name in holders})
-            self._commit(last + 1, combine(stored, changes), untouched=holders)
+        with materialized(changes) as new:
+            # At most _MAX_PARTITIONS rows.
+            touched = [f"part={row.part}" for row in new.select(self._partition).distinct().collect()]
+            if touched:
+                stored = self._read_partitions({name: holders.pop(name) for name in touched if name in holders})
+                self._commit(last + 1, combine(stored, new), untouched=holders)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Add ``rows``, replacing the stored rows that have the same ``key``."""

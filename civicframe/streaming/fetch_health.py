@@ -18,7 +18,7 @@ def window_health(
 ) -> DataFrame:
     """Per sliding window: its fetches, those without a response, those with an unusable one, and an ``alert``.
 
-    The alert is raised when the last two make up more than half. Responses are judged before repeats are removed,
+    The alert is raised when the last two make up more than half. Responses are checked before repeats are removed,
     so that neither the shuffle nor the state holds any markup.
     """
     html = F.col("html")

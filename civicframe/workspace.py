@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicframe.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,7 +40,20 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, the written table can be read by column and has a true size, which
     is what Spark checks before it broadcasts a side of a join.
     """
+    return _written(df, new_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the folder that it makes is removed at the end of the block."""
     folder = new_folder(df.sparkSession, "step")
+    try:
+        yield _written(df, folder)
+    finally:
+        Folder(df.sparkSession, folder).remove()
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -129,10 +129,12 @@ def test_header_mapping_goes_by_values_and_falls_back_on_names(spark, downloads)
     files = [
         waste_file("gm-sinader-misleading.csv", "Buin;13902;2015;1,5;70001", header="comuna;año;id_comuna;x;cantidad"),
         waste_file("gm-sinader-no-records.csv", header="Destino;PERÍODO;id_comuna;Peso (t)"),
+        waste_file("gm-sinader-unreadable.csv", "s/i;s/i;s/i;s/i"),
     ]
     mapping = waste_header_mapping(spark, downloads(files)).select("file_name", "field", "status", "column_no")
     proposals = [[("renamed", 3), ("renamed", 2), ("renamed", 4), ("absent", None)]]
     proposals += [[("renamed", 2), ("same", 3), ("renamed", 4), ("renamed", 1)]]
+    proposals += [[("same", 1), ("same", 2), ("same", 3), ("same", 4)]]
     fields = WASTE_HEADER.split(";")
     assert_rows(
         mapping,

@@ -35,8 +35,11 @@ def test_lookup_keeps_column_order_and_multiplies_by_repeated_keys(spark):
     assert_rows(look_up(facts, dimension, "key", how="inner", null_safe=True), [*matched, ("c", None, "z")])
 
 
-def test_lookup_broadcasts_a_small_dimension(spark):
-    assert "BroadcastHashJoin" in final_plan(look_up(spark.range(1000), spark.range(10).groupBy("id").count(), "id"))
+@pytest.mark.parametrize("n_source_rows", [10, 10_000_000])
+def test_lookup_in_a_small_dimension_does_not_shuffle_the_facts_whatever_it_came_from(spark, n_source_rows):
+    dimension = spark.range(n_source_rows).groupBy((F.col("id") % 10).alias("id")).count()
+    plan = final_plan(look_up(spark.range(1000), dimension, "id"))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(id#" not in plan
 
 
 def test_lookup_splits_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, configure):
