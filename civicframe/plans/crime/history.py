@@ -48,8 +48,11 @@ class HistoryTable:
 def export_sorted(history: DataFrame, path: str) -> None:
     """Write semicolon CSV files that, in name order, are sorted by commune, date, offence and count, nulls last."""
     rows = history.select(*_KEY, finite(F.col("delito_n")).alias("delito_n"), F.spark_partition_id().alias("origin"))
-    # The last sort key lets a long run of identical rows be shared among tasks.
-    SEMICOLON_CSV.write(rows.orderBy(*map(F.asc_nulls_last, _COLUMNS), "origin").drop("origin"), path)
+    # The last sort key lets a long run of identical rows be shared among tasks. Such a run compresses to almost
+    # nothing, so the number of files is fixed, or Spark would merge those tasks again.
+    order = [*map(F.asc_nulls_last, _COLUMNS), "origin"]
+    n_files = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    SEMICOLON_CSV.write(rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("origin"), path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

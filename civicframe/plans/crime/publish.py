@@ -82,18 +82,22 @@ def yearly_table(spark: SparkSession, path: str) -> LedgeredTable:
 
 
 def build_by_year(
-    reports: DataFrame, communes: DataFrame, path: str, last_year: int | None = None, years_per_load: int = 8
+    reports: DataFrame,
+    communes: DataFrame,
+    path: str,
+    run_no: int,
+    last_year: int | None = None,
+    years_per_load: int = 8,
 ) -> None:
     """Add the report years, up to ``last_year``, that the table's ledger lacks. Finished years are never touched.
 
-    Each load scans the reports once and commits its years together, so ``years_per_load`` trades the number of
-    scans against the work that a stop can lose.
+    The ledger notes ``run_no`` for each. A load scans the reports once and commits its years together, so
+    ``years_per_load`` trades the number of scans against the work that a stop can lose.
     """
     table = yearly_table(reports.sparkSession, path)
     years = reports.select("anio").distinct()
     pending = collect_bounded(years.join(table.ledger(), "anio", "left_anti"), _MAX_YEARS, "report years")
     due = sorted(row.anio for row in pending if last_year is None or row.anio <= last_year)
-    run_no = (table.last_entries().agg(F.max("run_no")).first()[0] or 0) + 1
     for load in batched(due, years_per_load):
         in_load = F.col("anio").isin(*load)
         with materialized(current_responses(reports.where(in_load))) as responses:
@@ -131,6 +135,6 @@ def crime_facts_resume(
     """Build the crime table in a run that stops after one year and a second that resumes; return the year ledger."""
     path = output_path(spark, output_dir, "crime/by_year")
     reports, communes = read_tables(spark, data_dir, "crime_reports", "communes")
-    build_by_year(reports, communes, path, last_year=stop_after)
-    build_by_year(reports, communes, path)
+    build_by_year(reports, communes, path, run_no=1, last_year=stop_after)
+    build_by_year(reports, communes, path, run_no=2)
     return yearly_table(spark, path).ledger()

@@ -61,8 +61,8 @@ def incremental_table(spark: SparkSession, path: str) -> LedgeredTable:
     return LedgeredTable(spark, path, f"{_SCHEMA}, file_name string", ledger_schema)
 
 
-def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
-    """Append the facts of the chosen files that the ledger lacks. Without new files nothing changes."""
+def load_new_files(files: DataFrame, communes: DataFrame, path: str, run_no: int) -> None:
+    """Append the facts of the chosen files that the ledger lacks, under ``run_no``. Without any, nothing changes."""
     table = incremental_table(files.sparkSession, path)
     new_files = choose_files(files).join(table.ledger(), "file_name", "left_anti")
     n_new, oldest = new_files.agg(F.count("*"), F.min("modified_at")).first()
@@ -70,7 +70,7 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str) -> None:
         return
     # Unlike the join, this filter reaches the scan, which can then skip the content of earlier downloads.
     recent = new_files.where(F.col("modified_at") >= _timestamp(oldest or datetime.max))
-    loaded = new_files.select("file_name", F.lit(table.n_commits() + 1).alias("run_no"))
+    loaded = new_files.select("file_name", F.lit(run_no).alias("run_no"))
     with materialized(clean(file_records(recent).select("file_name", *RAW_FIELDS))) as records:
         table.append(_matched(records, communes), partial(_ledger_entries, loaded, records))
 
@@ -112,6 +112,6 @@ def waste_files_incremental(
     """Load the files that had been downloaded by a first run, then the rest in a second; return the file ledger."""
     path = output_path(spark, output_dir, "waste/by_file")
     files, communes = _inputs(spark, data_dir)
-    load_new_files(files.where(F.col("modified_at") < _timestamp(first_run_at)), communes, path)
-    load_new_files(files, communes, path)
+    load_new_files(files.where(F.col("modified_at") < _timestamp(first_run_at)), communes, path, run_no=1)
+    load_new_files(files, communes, path, run_no=2)
     return incremental_table(spark, path).ledger()

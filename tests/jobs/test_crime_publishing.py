@@ -6,7 +6,7 @@ import pytest
 
 from civicframe.functions.numbers import comma_number
 from civicframe.plans.crime.history import crime_history_upsert, crime_sorted_export
-from civicframe.plans.crime.publish import build_by_year, crime_facts, crime_lookup, yearly_table
+from civicframe.plans.crime.publish import build_by_year, crime_facts, crime_facts_resume, crime_lookup, yearly_table
 from civicframe.plans.crime.reports import ReportLayout, current_responses, monthly_counts
 from civicframe.plans.crime.snapshot import raw_snapshot, read_snapshot
 from civicframe.sources.tables import read_table
@@ -78,21 +78,26 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling_years(spark, tables
         communes=COMMUNES, crime_reports=[fetch(1, html, year=2015), fetch(2, html), fetch(3, None, year=2023)]
     )
 
-    def build(**options):
+    def build(run_no, **options):
         inputs = [read_table(spark, folder, name) for name in ("crime_reports", "communes")]
-        build_by_year(*inputs, str(output), years_per_load=1, **options)
+        build_by_year(*inputs, str(output), run_no, years_per_load=1, **options)
         return file_states(output)
 
-    first = build(last_year=2016)
+    first = build(1, last_year=2016)
     with stop_before_commit():
-        build()
-    finished = build()
-    assert first.items() <= finished.items() and build() == finished
+        build(2)
+    finished = build(2)
+    assert first.items() <= finished.items() and build(3) == finished
     table = yearly_table(spark, str(output))
     assert_rows(table.ledger(), [(2015, 1, 1, 2, 3.0), (2022, 2, 1, 2, 3.0), (2023, 2, 0, 0, None)])
     assert table.read().count() == 4
 
 
+def test_the_second_run_is_run_two_even_if_the_first_found_nothing_to_do(spark, tables):
+    folder = tables.put(communes=COMMUNES, crime_reports=[fetch(1, None)])
+    assert_rows(crime_facts_resume(spark, folder), [(2022, 2, 0, 0, None)])
+
+
 def test_snapshot_is_compressed_intact_and_searchable(spark, tables, output):
     html = " <p>año\r\n"
     responses = [fetch(1, html), fetch(1, html), fetch(2, "", year=2021), fetch(3, None, code=5602)]

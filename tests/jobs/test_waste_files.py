@@ -92,16 +92,17 @@ def test_profile(spark, downloads):
 def test_a_stopped_load_loses_and_doubles_no_file(spark, downloads, tmp_path):
     output = tmp_path / "out"
 
-    def load(files):
+    def load(files, run_no):
         folder = downloads(files)
-        load_new_files(read_files(spark, folder, "waste_files"), read_table(spark, folder, "communes"), str(output))
+        inputs = read_files(spark, folder, "waste_files"), read_table(spark, folder, "communes")
+        load_new_files(*inputs, str(output), run_no)
         return file_states(output)
 
-    first = load(FILES[:1])
+    first = load(FILES[:1], 1)
     with stop_before_commit():
-        load(FILES)
-    finished = load(FILES)
-    assert first.items() <= finished.items() and load(FILES) == finished
+        load(FILES, 2)
+    finished = load(FILES, 2)
+    assert first.items() <= finished.items() and load(FILES, 3) == finished
     table = incremental_table(spark, str(output))
     assert_rows(table.read().drop("file_name"), FACTS)
     assert_rows(
