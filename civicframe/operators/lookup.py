@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators.columns import column, other_columns
+from civicframe.operators.sizes import fits_broadcast
 from civicframe.workspace import materialize
 
 
@@ -16,16 +17,10 @@ def look_up(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left"
     is also the one shape of join in which Spark splits the facts' hot keys.
     """
     other = dimension.withColumnsRenamed({name: f"_key_{name}" for name in key})
-    if not _fits_broadcast(other):
+    if not fits_broadcast(other):
         other = materialize(other)
-    if _fits_broadcast(other):
+    if fits_broadcast(other):
         other = F.broadcast(other)
     pairs = [(F.col(name), F.col(f"_key_{name}")) for name in key]
     condition = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
     return facts.join(other, condition, how).select(*map(column, [*facts.columns, *other_columns(dimension, *key)]))
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -20,7 +20,7 @@ _MAX_PRESETS = 1000
 
 def expected_keys(communes: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """Every listed commune code with every year."""
-    codes = communes.select("cut_comuna").dropna().distinct()
+    codes = communes.select("cut_comuna").where(F.col("cut_comuna").isNotNull()).distinct()
     return codes.withColumn("anio", F.explode(int_array(years)))
 
 

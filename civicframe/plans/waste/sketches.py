@@ -54,7 +54,7 @@ def frequent_establishments(declarations: DataFrame, share: float = 0.002) -> Da
     A frequent-items summary of fixed size proposes candidates and misses none, and a second pass counts just those.
     The long tail of small establishments is never shuffled.
     """
-    ids = declarations.select("id_establecimiento").dropna()
+    ids = declarations.select("id_establecimiento").where(F.col("id_establecimiento").isNotNull())
     candidates = ids.freqItems(["id_establecimiento"], support=share / 2).toDF("ids").select(F.explode("ids"))
     n_total = ids.agg(F.count("*")).scalar()
     # The summary holds at most 2 / share candidates.

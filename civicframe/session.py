@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 # Results are the same without any of these; they only affect speed and resource use.
 RECOMMENDED_SETTINGS = {
-    # Split a hot key of a join even where that costs a further shuffle.
+    # Split a hot key of a join, even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables compress about tenfold: a few stored bytes are worth a task, and may be too many to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",

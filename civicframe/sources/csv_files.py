@@ -13,28 +13,32 @@ from civicframe.functions import delimited
 from civicframe.functions.text import field_value
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.columns import other_columns
+from civicframe.operators.sizes import estimated_bytes
 from civicframe.sources.raw_files import file_columns, open_files
 
 RECORDS_PER_BLOCK = 2000
 _MAX_COLUMNS = 5000
+# Spark's limit on one value.
+_LARGEST_TEXT_BYTES = 2**31
 
 
 def split_into_records(opened: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """Replace the ``text`` of opened files by one row per record, with ``record_no`` and ``fields``.
 
     The header is record 0, and an empty file gives one row with a null ``record_no``. File sizes are very uneven,
-    so a file's own task only cuts it into blocks, which are dealt out over the cluster to be parsed.
+    so a file's own task only cuts it into blocks, which are dealt out over the cluster to be parsed. That shuffle is
+    left out once every core has more to read than the largest possible text, as no file can then hold up the rest.
     """
     carried = other_columns(opened, "text", "n_earlier")
-    blocks = delimited.split_blocks(F.col("text"), records_per_block)
-    records = F.transform(delimited.split_records(F.col("block")), delimited.split_fields)
-    return (
-        opened.select(*carried, "n_earlier", F.posexplode_outer(blocks).alias("block_no", "block"))
-        .withColumn("n_earlier", F.col("n_earlier") + F.col("block_no") * records_per_block)
-        .repartition("file_name", "n_earlier")
-        .select(*carried, "n_earlier", F.posexplode_outer(records).alias("place", "fields"))
-        .select(*carried, (F.col("n_earlier") + F.col("place")).alias("record_no"), "fields")
+    each_block = F.posexplode_outer(delimited.split_blocks(F.col("text"), records_per_block))
+    blocks = opened.select(*carried, "n_earlier", each_block.alias("block_no", "block")).withColumn(
+        "n_earlier", F.col("n_earlier") + F.col("block_no") * records_per_block
     )
+    if estimated_bytes(opened) < opened.sparkSession.sparkContext.defaultParallelism * _LARGEST_TEXT_BYTES:
+        blocks = blocks.repartition("file_name", "n_earlier")
+    each_record = F.posexplode_outer(F.transform(delimited.split_records(F.col("block")), delimited.split_fields))
+    records = blocks.select(*carried, "n_earlier", each_record.alias("place", "fields"))
+    return records.select(*carried, (F.col("n_earlier") + F.col("place")).alias("record_no"), "fields")
 
 
 def scan_by_name(files: DataFrame, columns: Mapping[str, str], records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:

@@ -4,6 +4,9 @@ Watermarks need instants. Reading the timestamps as UTC, whatever the session's
 a row into another window.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,21 @@ def once_each(rows: DataFrame, id_column: str, time_column: str, max_lateness: s
     as ``"90 days"``, older state is released, here and in later windows, and rows that come later still are ignored.
     """
     seconds = (F.col(time_column) - _epoch()).cast("decimal(20, 6)")
-    timed = rows.withColumn("event_time", F.timestamp_seconds(seconds))
+    timed = _without_local_copies(rows).withColumn("event_time", F.timestamp_seconds(seconds))
     watched = timed.withWatermark("event_time", max_lateness) if max_lateness else timed
     return watched.dropDuplicates([id_column, "event_time"])
 
 
+def _without_local_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies before the shuffle. Spark does so only in batch jobs; a stream would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def window_start() -> Column:
     """The start of a ``window`` over ``event_time``, again without a zone."""
     return _epoch() + F.make_dt_interval(secs=F.unix_seconds("window.start"))

@@ -14,7 +14,7 @@ from civicframe.workspace import new_folder
 def read_inbox(spark: SparkSession, path: str, table: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
     """The files that arrive anywhere under ``path``, as a stream with the declared schema of an input table.
 
-    A backlog is worked off in batches of ``batch_bytes``, which also bounds what one repeated key sends to a task.
+    A backlog is worked off in batches of ``batch_bytes``.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     return reader.parquet(path)

@@ -40,13 +40,18 @@ class WasteTotalStream:
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         entry = F.when(is_countable(), F.struct(*_GROUP, "toneladas"))
         arrived = current_records(batch).select(*VERSION_KEY, entry.alias("added"))
-        logged = self._log.read().join(batch.select("record_id").distinct(), "record_id", "left_semi")
-        counted = latest_per_key(logged.drop("withdrawn"), ["record_id"], ["received_at"]).withColumnsRenamed(
-            {"received_at": "counted_at", "added": "withdrawn"}
-        )
+        counted = self._counted_versions(batch.select("record_id")).toDF("record_id", "counted_at", "withdrawn")
         is_newer = F.col("counted_at").isNull() | (F.col("received_at") > F.col("counted_at"))
         self._log.append(arrived.join(counted, "record_id", "left").where(is_newer), self._adjusted_totals)
 
+    def _counted_versions(self, ids: DataFrame) -> DataFrame:
+        """For those of the ids that are in the totals already: when that version was received, and what it added."""
+        lowest, highest = ids.agg(F.min("record_id"), F.max("record_id")).first()
+        # The range reaches the scan, which can then skip the files of older and newer records.
+        in_range = self._log.read().where(F.col("record_id").between(lowest, highest))
+        logged = in_range.join(ids.distinct(), "record_id", "left_semi")
+        return latest_per_key(logged, ["record_id"], ["received_at"]).select(*VERSION_KEY, "added")
+
     def _adjusted_totals(self, changes: DataFrame) -> DataFrame:
         by_sign = F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")
         signed = changes.select(F.explode(by_sign).alias("sign", "entry"))

@@ -8,7 +8,9 @@ import pytest
 from civicframe.cli import entry_points
 from civicframe.plans.crime.publish import sorted_facts
 from civicframe.plans.crime.reports import current_responses
+from civicframe.plans.waste.files import waste_union_scan
 from civicframe.sources.tables import read_tables
+from tests.support.compare import assert_rows, rows_of
 
 
 def plan_of(df):
@@ -76,3 +78,13 @@ def test_markup_is_dealt_out_only_where_the_scan_would_leave_most_cores_idle(spa
     assert n_shuffles(plan_of(*read_tables(spark, folder, "named_reports"))) == 0
     configure({"spark.sql.files.openCostInBytes": "4m"})
     assert n_shuffles(plan_of(*read_tables(spark, folder, "named_reports"))) == 1
+
+
+def test_csv_text_is_not_shuffled_once_no_file_can_dominate(spark, data, configure):
+    dealt_out = waste_union_scan(spark, data.path)
+    assert n_shuffles(plan_of(dealt_out)) == 1
+    # Makes Spark take the table for many terabytes.
+    configure({"spark.sql.sources.fileCompressionFactor": "1e10"})
+    in_place = waste_union_scan(spark, data.path)
+    assert n_shuffles(plan_of(in_place)) == 0
+    assert_rows(in_place, rows_of(dealt_out))
