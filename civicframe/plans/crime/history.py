@@ -14,6 +14,8 @@ from civicframe.workspace import materialize, output_path
 
 _KEY = ["cut_comuna", "fecha", "delito"]
 _COLUMNS = [*_KEY, "delito_n"]
+# Spark pads part numbers to five digits, beyond which name order is no longer number order.
+_MAX_SORTED_FILES = 100_000
 
 
 class HistoryTable:
@@ -51,7 +53,7 @@ def export_sorted(history: DataFrame, path: str) -> None:
     # The last sort key lets a long run of identical rows be shared among tasks. Such a run compresses to almost
     # nothing, so the number of files is fixed, or Spark would merge those tasks again.
     order = [*map(F.asc_nulls_last, _COLUMNS), "origin"]
-    n_files = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_files = min(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SORTED_FILES)
     SEMICOLON_CSV.write(rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("origin"), path)
 
 

@@ -23,7 +23,7 @@ from civicframe.plans.crime.snapshot import write_snapshot
 from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import LedgeredTable
 from civicframe.sources.tables import read_tables
-from civicframe.workspace import materialized, new_folder, output_path
+from civicframe.workspace import new_folder, output_path, temporary_copy
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def publish(reports: DataFrame, communes: DataFrame, output_dir: str, layout: Re
     """
     write_snapshot(reports, f"{output_dir}/crime/raw")
     fetched = reports.select(*REPORT_KEY).distinct()
-    with materialized(current_responses(reports, layout)) as responses:
+    with temporary_copy(current_responses(reports, layout)) as responses:
         facts = replace_parquet(sorted_facts(responses, communes, layout), f"{output_dir}/{_FACTS}")
         unusable = replace_parquet(fetched.join(responses, REPORT_KEY, "left_anti"), f"{output_dir}/crime/unusable")
     replace_parquet(string_levels(facts), f"{output_dir}/crime/levels")
@@ -100,7 +100,7 @@ def build_by_year(
     due = sorted(row.anio for row in pending if last_year is None or row.anio <= last_year)
     for load in batched(due, years_per_load):
         in_load = F.col("anio").isin(*load)
-        with materialized(current_responses(reports.where(in_load))) as responses:
+        with temporary_copy(current_responses(reports.where(in_load))) as responses:
             describe = partial(_ledger_entries, years.where(in_load).withColumn("run_no", F.lit(run_no)), responses)
             table.append(monthly_counts(look_up(responses, communes, "cut_comuna")), describe)
 
@@ -132,7 +132,7 @@ def crime_lookup(
 def crime_facts_resume(
     spark: SparkSession, data_dir: str, stop_after: int = 2016, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the crime table in a run that stops after one year and a second that resumes; return the year ledger."""
+    """Build the crime table in a run that stops at a given year and a second that resumes; return the year ledger."""
     path = output_path(spark, output_dir, "crime/by_year")
     reports, communes = read_tables(spark, data_dir, "crime_reports", "communes")
     build_by_year(reports, communes, path, run_no=1, last_year=stop_after)

@@ -17,7 +17,7 @@ from civicframe.plans.waste.treatments import RECOVERY_RULE
 from civicframe.sources.formats import COMMA_CSV
 from civicframe.sources.stored import LedgeredTable
 from civicframe.sources.tables import read_files, read_table
-from civicframe.workspace import materialize, materialized, new_folder, output_path
+from civicframe.workspace import materialize, new_folder, output_path, temporary_copy
 
 _FACTS = "waste/facts"
 _SCHEMA = (
@@ -71,7 +71,7 @@ def load_new_files(files: DataFrame, communes: DataFrame, path: str, run_no: int
     # Unlike the join, this filter reaches the scan, which can then skip the content of earlier downloads.
     recent = new_files.where(F.col("modified_at") >= _timestamp(oldest or datetime.max))
     loaded = new_files.select("file_name", F.lit(run_no).alias("run_no"))
-    with materialized(clean(file_records(recent).select("file_name", *RAW_FIELDS))) as records:
+    with temporary_copy(clean(file_records(recent).select("file_name", *RAW_FIELDS))) as records:
         table.append(_matched(records, communes), partial(_ledger_entries, loaded, records))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from civicframe.sources.filesystem import Folder
 from civicframe.sources.formats import replace_parquet
-from civicframe.workspace import materialized
+from civicframe.workspace import temporary_copy
 
 _MAX_PARTITIONS = 10_000
 
@@ -58,7 +58,7 @@ class VersionedTable(_CommittedTable):
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
         last = self.n_commits()
         holders = self._holders(last)
-        with materialized(changes) as new:
+        with temporary_copy(changes) as new:
             # At most _MAX_PARTITIONS rows.
             touched = [f"part={row.part}" for row in new.select(self._partition).distinct().collect()]
             if touched:

@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the folder that it makes is removed at the end of the block."""
     folder = new_folder(df.sparkSession, "step")
     try:

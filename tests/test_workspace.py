@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from civicframe.workspace import materialize, shared_folder
+from civicframe.workspace import materialize, shared_folder, temporary_copy
 from tests.support.compare import assert_rows
 
 
@@ -32,3 +34,12 @@ def test_a_materialized_table_is_read_from_the_shared_folder(spark):
     stored = materialize(spark.range(2))
     assert_rows(stored, [(0,), (1,)])
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
+
+
+def test_a_temporary_copy_removes_its_own_folder_and_nothing_else(spark):
+    kept = materialize(spark.range(1))
+    with temporary_copy(kept) as copy:
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+    assert_rows(kept, [(0,)])
