@@ -46,8 +46,7 @@ def table_bodies(html: Column) -> Column:
     A nested table is an element of its own, and its text also stays in the tables around it.
     """
     reduced = F.regexp_replace(_with_cell_marks(html), _MARKUP_TO_REDUCE, "$1$2$3$4")
-    nothing_yet = F.struct(F.array().cast("array<string>").alias("bodies"), F.array().cast("array<int>").alias("open"))
-    return F.aggregate(skip(F.split(reduced, _BEFORE_TABLE_TAG), 1), nothing_yet, _add_segment)["bodies"]
+    return let(skip(F.split(reduced, _BEFORE_TABLE_TAG), 1), _bodies_of_segments)
 
 
 def _with_cell_marks(html: Column) -> Column:
@@ -61,6 +60,18 @@ def _with_cell_marks(html: Column) -> Column:
     return F.replace(unmarked, F.regexp_extract(html, _PLAIN_CELL_BOUNDARY, 0), F.lit(_CELL_MARK))
 
 
+def _bodies_of_segments(segments: Column) -> Column:
+    """A segment runs from one table tag to the next. Unless tables nest, one that opens a table is its whole body."""
+
+    def opens(segment: Column) -> Column:
+        return ~segment.startswith("/")
+
+    opens_inside = F.zip_with(segments, skip(segments, 1), lambda segment, following: opens(segment) & opens(following))
+    nothing_yet = F.struct(F.array().cast("array<string>").alias("bodies"), F.array().cast("array<int>").alias("open"))
+    untangled = F.aggregate(segments, nothing_yet, _add_segment)["bodies"]
+    return F.when(F.array_contains(opens_inside, True), untangled).otherwise(F.filter(segments, opens))
+
+
 def _add_segment(tables: Column, segment: Column) -> Column:
     """Open or close a table as the segment's leading tag says, then add the rest to every table that is open."""
     closes = segment.startswith("/")

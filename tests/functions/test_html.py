@@ -93,6 +93,11 @@ def test_long_documents_are_read_whole(spark):
     assert grid == [[words.strip(), None]] + [["1", "2"]] * 20_000
 
 
+def test_a_document_with_very_many_tables_is_read_whole(spark):
+    html = "".join(f"<table><tr><td>{number}</table>" for number in range(50_000))
+    assert evaluate(spark, grids, [html]) == [[[[str(number)]] for number in range(50_000)]]
+
+
 def test_anchors(spark):
     cases = {
         """<a href="/1"><A HREF='/2'><a href=/3?x=1><a\nhref = " /4 ">""": ["/1", "/2", "/3?x=1", " /4 "],
