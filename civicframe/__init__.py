@@ -1,3 +1,10 @@
 """Spark jobs that turn municipal open data into typed tables keyed by commune and period."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

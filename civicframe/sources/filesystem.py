@@ -15,6 +15,10 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, as other programs than Spark need it."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self._fs.exists(self._root):

@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicframe.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,9 +56,23 @@ def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
         Folder(df.sparkSession, folder).remove()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Keep]:
+    """Gives a function like :func:`materialize`, whose tables are all removed at the end of the block."""
+    with ExitStack() as stack:
+        yield lambda df: stack.enter_context(temporary_copy(df))
+
+
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Write a step and free its shuffle files, which nothing reads again, without waiting for garbage collection."""
+    spark = df.sparkSession
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
