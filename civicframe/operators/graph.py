@@ -3,13 +3,15 @@
 Every step is written to the shared folder, so plans stay short and a lost executor repeats one step at most.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.operators.lookup import look_up
-from civicframe.workspace import materialize
+from civicframe.workspace import materialize, temporary_tables
 
 _LEVELS_PER_UNION = 12
 
@@ -19,48 +21,71 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``parent`` is the least node one step nearer that leads to it, and null for a start node.
     """
-    edges = materialize(edges.select("source", "target").distinct())
-    level = starts.toDF("node").distinct().withColumn("parent", F.lit(None).cast(edges.schema["source"].dataType))
-    reached = frontier = materialize(level.withColumn("depth", F.lit(0)))
-    for depth in count(1):
-        frontier = materialize(
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("parent"), F.lit(depth).alias("depth"))
-            .join(reached.select("node"), "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if depth % _LEVELS_PER_UNION == 0:
-            reached = materialize(reached.hint("rebalance"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node with an edge to another; edges count in both directions.
-
-    A component is named after one of its nodes. Each step merges every node into its neighbour with the least hash,
-    which shrinks the graph by a constant factor whatever its shape, so even a long chain takes few steps
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    with temporary_tables() as keep:
+        edges = keep(edges.select("source", "target").distinct())
+        level = starts.toDF("node").distinct().withColumn("parent", F.lit(None).cast(edges.schema["source"].dataType))
+        reached = frontier = keep(level.withColumn("depth", F.lit(0)))
+        for depth in count(1):
+            frontier = keep(
+                edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("source").alias("parent"), F.lit(depth).alias("depth"))
+                .join(reached.select("node"), "node", "left_anti")
+            )
+            if frontier.isEmpty():
+                return materialize(reached)
+            reached = reached.union(frontier)
+            if depth % _LEVELS_PER_UNION == 0:
+                reached = keep(reached.hint("rebalance"))
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
+    """``node`` and ``component``, the least node that it reaches, for every node with an edge to another.
+
+    Edges count in both directions. Two steps alternate until every component is a star around its least node
+    (Kiveris and others, 2014): the edges are dealt out by their greater end and each share is replaced by stars, and
+    then every node moves up to its parent's parent. Edges are also replaced by stars before each shuffle, so the
+    edges of a hub do not meet in one task. Even a long chain takes few steps.
     """
-    edges = _undirected(edges)
-    components = edges.select(F.col("source").alias("node"), F.col("source").alias("component")).distinct()
-    for step in count():
-        if edges.isEmpty():
-            return components
-        least = F.least(*[F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in edges.columns])
-        merged_into = edges.groupBy("source").agg(F.min(least)["node"])
-        components = _relabel(components, "component", merged_into)
-        edges = _undirected(_relabel(_relabel(edges, "source", merged_into), "target", merged_into))
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    both_ways = F.inline(F.array(F.struct("source", "target"), reverse))
-    return materialize(edges.where(F.col("source") != F.col("target")).select(both_ways).distinct())
-
-
-def _relabel(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the values of a column by the second column of ``labels`` where the first has them."""
-    labelled = look_up(df, labels.toDF(name, "_label"), name)
-    return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
+    links = edges.where(F.col("source") != F.col("target")).select(
+        F.col("source").alias("node"), F.col("target").alias("component")
+    )
+    with temporary_tables() as keep:
+        links = keep(_stars_by_batch(links))
+        share = F.pmod(F.xxhash64("node"), F.lit(links.count() // edges_per_task + 1))
+        while True:
+            stars = keep(links.withColumn("share", share).groupBy("share").applyInArrow(_stars, links.schema))
+            nodes = stars.union(stars.select("component", "component").distinct())
+            if nodes.groupBy("node").count().where(F.col("count") > 1).isEmpty():
+                return materialize(nodes)
+            parents = keep(stars.groupBy("node").agg(F.min("component")).toDF("component", "above"))
+            moved = stars.join(parents, "component", "left")
+            links = _stars_by_batch(moved.select("node", F.coalesce("above", "component").alias("component")))
+
+
+def least_reachable(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each node of a graph that is held in a task and numbered from 0, the least node that it reaches."""
+    least = np.arange(n_nodes)
+    while (apart := least[sources] != least[targets]).any():
+        sources, targets = least[sources[apart]], least[targets[apart]]
+        np.minimum.at(least, np.maximum(sources, targets), np.minimum(sources, targets))
+        while not np.array_equal(above := least[least], least):
+            least = above
+    return least
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    """Edges that connect the same nodes as ``links``, each leading straight to the least of them."""
+    ends = np.concatenate([links["node"].to_numpy(), links["component"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    least = least_reachable(len(nodes), *numbers.reshape(2, -1))
+    leaves = least != np.arange(len(nodes))
+    return pa.table([nodes[leaves], nodes[least[leaves]]], schema=links.select(["node", "component"]).schema)
+
+
+def _stars_by_batch(links: DataFrame) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _stars(pa.table(batch)).to_batches()
+
+    return links.mapInArrow(contract, links.schema)
