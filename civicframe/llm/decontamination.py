@@ -25,14 +25,14 @@ _CHARACTERS_AT_ONCE = 2**18
 _WALKS_AT_ONCE = 2**16
 _N_TRIALS = 1000
 _MAX_WALKS = 64
-_GRAM = 3
+_GRAM = 4
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    max_edit_rate: float = 0.1,
-    recall: float = 0.95,
+    max_edit_rate: float = 0.15,
+    recall: float = 0.98,
     block_chars: int = 2 * 2**20,
     column: str = "matches",
 ) -> DataFrame:
