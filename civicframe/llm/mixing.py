@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import attach, unused_name, whole_text
+from civicframe.llm.rows import attach, unused_name, word_count
 from civicframe.operators.ordering import number_rows, running_sum
 from civicframe.workspace import materialize, temporary_tables
 
@@ -29,11 +29,6 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
     return weigh
 
 
-def word_count() -> Column:
-    """The number of words in ``text`` that ASCII white space separates; 0 for null."""
-    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
-
-
 def plan_mix(
     docs: DataFrame,
     weights: Weights,

@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import unused_name, whole_text
+from civicframe.llm.rows import unused_name, whole_text, word_count
 from civicframe.workspace import Keep, temporary_tables
 
 # Common insults, and the ways to say "you", in English, Spanish, French and German.
@@ -56,7 +56,8 @@ _MARKS = _INSULT, _STRONG_WORD, _WEAK_WORD, _STRONG_STEM, _WEAK_STEM, _ADDRESS,
 _ABUSIVE = _INSULT | _STRONG_WORD | _STRONG_STEM
 
 _N_FOLDS = 5
-_STEM_LENGTHS = 4, 5, 6
+_STEM_LENGTHS = 4, 5, 6, 7
+_SHORT_TEXT_WORDS = 100
 _WORD = re.compile(r"[\w@$*]+")
 _LOOKALIKES = str.maketrans("013457@$", "oieastas", "*_")
 _STRETCHED = re.compile(r"(.)\1{2,}")
@@ -95,7 +96,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 20_000, n_trees: int = 20
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 20_000, n_trees: int = 20
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
@@ -109,8 +110,8 @@ def fit_toxicity(
         if base_rate in (0, 1):
             return ToxicityModel(base_rate)
         lexicon = _learned_lexicon(examples, max_terms)
-        spread = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-        described = keep(spread.withColumn("features", _features(F.col("text"), F.col("fold"), lexicon)).drop("text"))
+        features = _features(F.col("text"), F.col("fold"), lexicon)
+        described = keep(examples.select("label", "number", features.alias("features")))
         # The examples are few by now, and in one fixed order they give the same trees on every run.
         described = described.coalesce(1).sortWithinPartitions("label", "number")
         for_calibration = F.col("number") % 4 == 0
@@ -134,26 +135,38 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, keep: Keep)
 
 
 def _learned_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The words and stems that occur mostly (weak) or almost only (strong) in toxic examples."""
+    """The words and stems that occur more often (weak) or far more often (strong) in toxic examples than in others.
+
+    A stem counts once for each different word of an example that has it. A term also has to have some ``blame``: a
+    word in a short toxic text has 1, and one among the many of a long text less.
+    """
 
     @F.arrow_udf("array<string>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        of_token = lru_cache(2**17)(lambda token: [term for word in _WORD.findall(token) for term in _terms(word)])
-        terms = (list(set().union(*map(of_token, text.as_py().lower().split()))) for text in texts)
-        return pa.array(terms, pa.list_(pa.string()))
+        words = (set(_WORD.findall(text.as_py().lower())) for text in texts)
+        terms = ([term for word in each for term in _terms(word)] for each in words)
+        return pa.array(terms, pa.list_(pa.string()), size=len(texts))
 
     def marks_without(fold: int) -> Column:
-        n_toxic, n_clean = (F.count_if((F.col("fold") != fold) & (F.col("label") == label)) for label in (1, 0))
+        n_toxic, n_clean, blame = (F.sum(F.when(F.col("fold") != fold, F.col(name))) for name in sums)
         is_stem = F.col("term").endswith("-")
         return (
-            F.when(n_toxic >= 3 + 4 * n_clean, F.when(is_stem, _STRONG_STEM).otherwise(_STRONG_WORD))
-            .when(n_toxic >= 2 + n_clean, F.when(is_stem, _WEAK_STEM).otherwise(_WEAK_WORD))
+            F.when((n_toxic >= 3 + 2 * n_clean) & (blame >= 1), F.when(is_stem, _STRONG_STEM).otherwise(_STRONG_WORD))
+            .when((n_toxic >= 2 + n_clean) & (blame >= 0.5), F.when(is_stem, _WEAK_STEM).otherwise(_WEAK_WORD))
             .otherwise(0)
         )
 
-    terms = examples.select("label", "fold", F.explode(terms_of("text")).alias("term")).groupBy("term")
-    marked = terms.agg(F.array(*map(marks_without, range(_N_FOLDS + 1))).alias("marks"), F.sum("label").alias("n_toxic"))
-    best = marked.where(F.array_max("marks") > 0).orderBy(F.desc("n_toxic"), "term").limit(max_terms)
+    shortness = (_SHORT_TEXT_WORDS / F.greatest(word_count(), F.lit(_SHORT_TEXT_WORDS))).cast("decimal(8, 6)")
+    sums = {"n_toxic": F.sum("label"), "n_clean": F.sum(1 - F.col("label")), "blame": F.sum("blame")}
+    marked = (
+        examples.withColumn("blame", F.when(F.col("label") == 1, shortness))
+        .withColumn("term", F.explode(terms_of("text")))
+        .groupBy("term", "fold")
+        .agg(*[total.alias(name) for name, total in sums.items()])
+        .groupBy("term")
+        .agg(F.array(*map(marks_without, range(_N_FOLDS + 1))).alias("marks"), F.sum("blame").alias("blame"))
+    )
+    best = marked.where(F.array_max("marks") > 0).orderBy(F.desc("blame"), "term").limit(max_terms)
     return {row.term: row.marks for row in best.collect()}
 
 
@@ -181,7 +194,7 @@ def word_marker(lexicon: Lexicon, fold: int = _N_FOLDS) -> Callable[[str], int]:
     """A function that gives the marks of a token in lower case, by the lexicon that leaves out ``fold``."""
     learned = {term: marks[fold] for term, marks in lexicon.items()}
 
-    @lru_cache(2**18)
+    @lru_cache(2**17)
     def marks_of(token: str) -> int:
         marks = 0
         for word in _WORD.findall(token):
