@@ -22,9 +22,10 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50, max_rare: i
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them. Blank lines play
     no part, except that they go with a block that surrounds them. A document is aligned, by patience diff, with the
     first holder of each of its *rare* lines, those that at most ``max_rare`` documents have. A stretch of more
-    frequent lines adds the first holder of its rarest line, so passages go however often they were copied. A block
-    is a run of lines that are consecutive in both documents, and it is deleted if it has ``min_block_chars``
-    characters: a short line that two documents share by chance stays.
+    frequent lines adds the first holder of its rarest line, so passages go however often they were copied. A stretch
+    of common lines that an alignment leaves out, because it was moved, is aligned once more on its own. A block is a
+    run of lines that are consecutive in both documents, and it is deleted if it has ``min_block_chars`` characters:
+    a short line that two documents share by chance stays.
 
     Documents are judged on the input, not on what is left of their partners. A null text stays null. Rows with the
     same id do not count against each other, and neither does a text against itself. Rows without an id come last.
@@ -135,9 +136,17 @@ def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
 def _long_blocks(
     numbers: list[int], hashes: list[int], n_chars: list[int], other_hashes: list[int], min_block_chars: int
 ) -> Iterator[tuple[int, int]]:
-    aligned = enumerate(patience_alignment(hashes, other_hashes))
-    for _, block in groupby(aligned, lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
-        places = [place for _, (place, _) in block]
+    aligned, in_other = dict(patience_alignment(hashes, other_hashes)), _places(other_hashes, 0, len(other_hashes))
+    left_out = [place not in aligned and line in in_other for place, line in enumerate(hashes)]
+    for was_moved, places in groupby(range(len(hashes)), left_out.__getitem__):
+        if was_moved:
+            stretch = list(places)
+            others = sorted({other for line in {hashes[place] for place in stretch} for other in in_other[line]})
+            again = patience_alignment([hashes[place] for place in stretch], [other_hashes[place] for place in others])
+            aligned |= {stretch[one]: others[other] for one, other in again}
+    in_order = enumerate(sorted(aligned))
+    for _, block in groupby(in_order, lambda entry: (entry[1] - entry[0], aligned[entry[1]] - entry[0])):
+        places = [place for _, place in block]
         if sum(n_chars[place] for place in places) >= min_block_chars:
             yield numbers[places[0]], numbers[places[-1]] + 1
 
