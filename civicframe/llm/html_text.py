@@ -58,6 +58,8 @@ _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
 _NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 _VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.IGNORECASE)
+# Eight digits are past the last code point, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 # Padding and indentation stop at this width, so that the text stays in proportion to the page. No text is cut.
 _MAX_PADDING = 80
@@ -87,8 +89,8 @@ class _Element:
         self.name, self.attributes, self.children = name, attributes, []
         style = attributes.get("style", "")
         folded = parent and parent.is_folded and name != "summary"
-        closed = name == "dialog" and "open" not in attributes
-        self.displayed = not (name in _UNSEEN or "hidden" in attributes or folded or closed or _NOT_DISPLAYED.search(style))
+        hidden = "hidden" in attributes or name == "dialog" and "open" not in attributes
+        self.displayed = not (name in _UNSEEN or hidden or folded or _NOT_DISPLAYED.search(style))
         self.is_folded = name == "details" and "open" not in attributes
         visibility = _VISIBILITY.search(style)
         self.visible = visibility[1].lower() == "visible" if visibility else not parent or parent.visible
@@ -121,7 +123,7 @@ class _Tree:
         if parent.preformatted:
             text = re.sub(r"\r\n?", "\n", text).removeprefix("" if parent.children else "\n")
         if parent.visible and not parent.is_folded:
-            parent.children.append(unescape(re.sub(r"&#0*[1-9]\d{7,};?", "�", text)) if "&" in text else text)
+            parent.children.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
 
     def _start_tag(self, name: str, rest: str) -> None:
         if self._open[-1].name == "head" and name not in _IN_HEAD:
