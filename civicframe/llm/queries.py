@@ -8,9 +8,9 @@ from civicframe.llm.embeddings import link_embeddings
 from civicframe.llm.html_text import extract_text
 from civicframe.llm.jaccard import Similarity, similar_groups
 from civicframe.llm.lines import remove_common_blocks
-from civicframe.llm.mixing import cyclic_weights, plan_mix, word_count
+from civicframe.llm.mixing import cyclic_weights, plan_mix
 from civicframe.llm.repeats import remove_repeats
-from civicframe.llm.rows import whole_text
+from civicframe.llm.rows import whole_text, word_count
 from civicframe.llm.secret_scan import ENTROPY, SHAPES, find_secrets
 from civicframe.llm.sharding import assign_shards
 from civicframe.llm.spans import total_length

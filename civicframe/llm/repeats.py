@@ -115,7 +115,7 @@ class _Anchoring:
             text = np.searchsorted(offsets, starts, "right") - 1
             stops = np.minimum(np.append(starts[1:], first + len(anchors)), offsets[text + 1] - self.min_bytes + 1)
             starts, stops, text = (column[stops > starts] for column in (starts, stops, text))
-            yield anchors[starts - first], text, (starts - offsets[text]).astype(np.int32), (stops - starts).astype(np.int32)
+            yield anchors[starts - first], text, *np.array([starts - offsets[text], stops - starts], np.int32)
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         least = _substring_hashes(data, self.min_bytes)

@@ -98,7 +98,8 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 def _secrets(
     text: str, matches: dict, classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> list[tuple[str, int, int]]:
-    found = [(shape.kind, *hit.span(1)) for shape in SHAPES for hit in matches[shape] if len(hit[1]) >= shape.min_length]
+    hits = [(shape, hit) for shape in SHAPES for hit in matches[shape]]
+    found = [(shape.kind, *hit.span(1)) for shape, hit in hits if len(hit[1]) >= shape.min_length]
     if random := _merged([span for each in classes for run in matches[each] for span in _random_spans(run, each)]):
         known = [span for _, *span in found]
         known += [hit.span() for pattern in allow_list for hit in re.finditer(pattern, text, re.ASCII)]

@@ -6,7 +6,7 @@ the trees would trust the lexicon more than it deserves on new text.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 

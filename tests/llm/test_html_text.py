@@ -58,7 +58,9 @@ def test_lists_with_implied_ends(spark):
 
 def test_table_cells_are_aligned(spark):
     cases = {
-        "<table><caption>T<tr><th>Name<th>N<tbody><tr><td>Jo<td>12<tr><td><td>3</table>": "T\nName  N\nJo    12\n      3",
+        "<table><caption>T<tr><th>Name<th>N<tbody><tr><td>Jo<td>12<tr><td><td>3</table>": (
+            "T\nName  N\nJo    12\n      3"
+        ),
         "<table><td colspan=2>wide one<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e": (
             "wide one  c\na  b      c\n   d      e"
         ),

@@ -80,7 +80,12 @@ def test_chains_and_crowds_around_the_threshold_agree_with_brute_force(spark, si
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     verify, n_pairs = jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: n_pairs.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", count_and_verify)
     texts = [f"{prose(0, 100)} {number}" for number in range(3000)]
     assert_rows(similar_groups(documents(spark, texts)).groupBy("component_id").count(), [(0, 3000)])
     assert sum(n_pairs) < 2 * len(texts)

@@ -37,13 +37,15 @@ def test_awkward_rows_are_repeated_unchanged(spark):
     weights = named_weights({None: 1, "z": 1, "wordless": 5})
     plan = plan_mix(table, weights)
     expected = [(1, 2, 2, 6.0, 3), (None, 0, 2, 6.0, 3), *[(2, 1, 2, 6.0, 3)] * 2, (3, 0, 0, 0.0, 0)]
-    assert_rows(plan.select("doc_id", "size", "source_size", "target", "repeats"), [*expected, (4, 10**5, 10**5, 0.0, 0)])
+    expected += [(4, 100_000, 100_000, 0.0, 0)]
+    assert_rows(plan.select("doc_id", "size", "source_size", "target", "repeats"), expected)
     assert_passed_through(plan, "SIZE")
     assert_rows(mix(table, weights), rows_of(table)[:4] * 3)
 
 
 def test_the_null_source_comes_last_in_the_cycle(spark):
-    table = spark.createDataFrame([(1, "w " * 8, None), (2, "w " * 8, "\U0001f333"), (3, "w " * 8, "￿")], SCHEMA)
+    sources = {1: None, 2: "\U0001f333", 3: "\uffff"}
+    table = spark.createDataFrame([(doc_id, "w " * 8, source) for doc_id, source in sources.items()], SCHEMA)
     assert_rows(plan_mix(table, cyclic_weights([5, 2, 1])).select("doc_id", "target"), [(3, 15.0), (2, 6.0), (1, 3.0)])
 
 
