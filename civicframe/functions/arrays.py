@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LONGER_THAN_ANY_ARRAY = 2**30
+_SCAN_FAN_OUT = 32
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,6 +23,29 @@ def skip(array: Column, count: Column | int) -> Column:
     return F.slice(array, count + 1, _LONGER_THAN_ANY_ARRAY)
 
 
+def scan(array: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state of a fold after each element.
+
+    Spark copies a fold's whole state at every step, so collecting the states in it would take quadratic time. They
+    are collected in small blocks instead, the blocks in larger ones, and so on.
+    """
+
+    def states(part: Column, start: Column, block: int) -> Column:
+        def add_element(done: Column, element: Column) -> Column:
+            return F.concat(done, F.array(step(F.element_at(done, -1), element)))
+
+        def add_block(done: Column, first: Column) -> Column:
+            latest, smaller = F.element_at(done, -1), block // _SCAN_FAN_OUT
+            return F.concat(done, let(F.slice(part, first, block), lambda piece: states(piece, latest, smaller)))
+
+        if block == 1:
+            return skip(F.aggregate(part, F.array(start), add_element), 1)
+        firsts = F.sequence(F.lit(1), F.greatest(F.array_size(part), F.lit(1)), F.lit(block))
+        return skip(F.aggregate(firsts, F.array(start), add_block), 1)
+
+    return let(array, lambda whole: states(whole, initial, _SCAN_FAN_OUT**2))
+
+
 def int_array(values: Iterable[int]) -> Column:
     """A literal array of the distinct ``values``, to be exploded where every row needs each of them."""
     return F.array(*map(F.lit, dict.fromkeys(values))).cast("array<int>")

@@ -8,12 +8,12 @@ End tags may be omitted throughout, because every piece simply runs up to the ne
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicframe.functions.arrays import let, skip
-from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, ATTRIBUTES, NAME_END, decode_entities
+from civicframe.functions.arrays import let, scan, skip
+from civicframe.functions.markup import ANY_MARKUP, ATTRIBUTE, ATTRIBUTES, NAME_END, decode_text_entities
 
-# The HTML standard's limits, which also keep one broken attribute from exhausting a task's memory.
-_MAX_COLSPAN = 1000
-_MAX_ROWSPAN = 65534
+_POSITIONS_PER_BLOCK = 256
+# A cell covers the columns from start up to end, and this many rows from the current one down.
+_CELLS = "array<struct<start: bigint, end: bigint, height: double, text: string>>"
 
 # Patterns over raw markup. In a table tag, the four groups spell the tag with no attributes but its spans; in any
 # other markup they are empty. The commonest tags need no reducing and are passed over.
@@ -22,6 +22,8 @@ _TABLE_TAG_NAME = rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?={ATTRIBUTES}>
 _TABLE_TAG_REST = rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
 _MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG_NAME}{_TABLE_TAG_REST}|{ANY_MARKUP})"
 _PLAIN_CELL_BOUNDARY = r"""<(?i)/td>\s*+<td(?:\s++(?!colspan|rowspan)[\w-]++=(?:"[^"<>]*+"|'[^'<>]*+'|\w++))*+>"""
+# A "<" that is text, but would start a tag once the markup after it is gone.
+_TEXT_BEFORE_MARKUP = "<(?=/?<)"
 
 # Patterns over reduced markup, where every tag is a table tag and one control character can stand for ``<td>``.
 _CELL_MARK = "\N{INFORMATION SEPARATOR ONE}"
@@ -45,7 +47,8 @@ def table_bodies(html: Column) -> Column:
 
     A nested table is an element of its own, and its text also stays in the tables around it.
     """
-    reduced = F.regexp_replace(_with_cell_marks(html), _MARKUP_TO_REDUCE, "$1$2$3$4")
+    escaped = F.regexp_replace(_with_cell_marks(html), _TEXT_BEFORE_MARKUP, "&lt;")
+    reduced = F.regexp_replace(escaped, _MARKUP_TO_REDUCE, "$1$2$3$4")
     return let(skip(F.split(reduced, _BEFORE_TABLE_TAG), 1), _bodies_of_segments)
 
 
@@ -62,34 +65,35 @@ def _with_cell_marks(html: Column) -> Column:
 
 def _bodies_of_segments(segments: Column) -> Column:
     """A segment runs from one table tag to the next. Unless tables nest, one that opens a table is its whole body."""
+    opens_inside = F.zip_with(segments, skip(segments, 1), lambda one, following: _opens(one) & _opens(following))
+    depths = scan(segments, F.lit(0), lambda depth, one: F.greatest(depth + 2 * _opens(one).cast("int") - 1, F.lit(0)))
+    untangled = let(depths, lambda known: _nested_bodies(segments, known))
+    return F.when(F.array_contains(opens_inside, True), untangled).otherwise(F.filter(segments, _opens))
 
-    def opens(segment: Column) -> Column:
-        return ~segment.startswith("/")
 
-    opens_inside = F.zip_with(segments, skip(segments, 1), lambda segment, following: opens(segment) & opens(following))
-    nothing_yet = F.struct(F.array().cast("array<string>").alias("bodies"), F.array().cast("array<int>").alias("open"))
-    untangled = F.aggregate(segments, nothing_yet, _add_segment)["bodies"]
-    return F.when(F.array_contains(opens_inside, True), untangled).otherwise(F.filter(segments, opens))
+def _opens(segment: Column) -> Column:
+    return ~segment.startswith("/")
 
 
-def _add_segment(tables: Column, segment: Column) -> Column:
-    """Open or close a table as the segment's leading tag says, then add the rest to every table that is open."""
-    closes = segment.startswith("/")
-    content = F.substr(segment, F.instr(segment, ">") + 1)
-    text_only = F.regexp_replace(content, _ROW_OR_CELL_TAG, "")
-    bodies = F.when(closes, tables["bodies"]).otherwise(F.array_append(tables["bodies"], ""))
-    innermost_first = F.when(closes, skip(tables["open"], 1)).otherwise(
-        F.array_prepend(tables["open"], F.array_size(tables["bodies"]))
-    )
+def _nested_bodies(segments: Column, depths: Column) -> Column:
+    """The bodies, given how many tables are open in each segment. Sorted by depth, an end tag follows its start tag."""
+
+    def tag(segment: Column, index: Column) -> Column:
+        depth = F.when(_opens(segment), F.get(depths, index)).otherwise(F.get(depths, index - 1))
+        return F.struct(depth.alias("depth"), index.alias("index"), _opens(segment).alias("opens"))
 
-    def extend(body: Column, index: Column) -> Column:
-        return (
-            F.when(F.get(innermost_first, 0) == index, F.concat(body, content))
-            .when(F.array_contains(innermost_first, index), F.concat(body, text_only))
-            .otherwise(body)
-        )
+    def table(start: Column, following: Column) -> Column:
+        def content(index: Column) -> Column:
+            rest = F.substr(F.get(segments, index), F.instr(F.get(segments, index), ">") + 1)
+            is_own = F.get(depths, index) == start["depth"]
+            return F.when(is_own, rest).otherwise(F.regexp_replace(rest, _ROW_OR_CELL_TAG, ""))
 
-    return F.struct(F.transform(bodies, extend).alias("bodies"), innermost_first.alias("open"))
+        end = F.when(following["depth"] == start["depth"], following["index"]).otherwise(F.array_size(segments))
+        body = F.array_join(F.transform(F.sequence(start["index"], end - 1), content), "")
+        return F.when(start["opens"], F.struct(start["index"], body.alias("body")))
+
+    tables = let(F.sort_array(F.transform(segments, tag)), lambda tags: F.zip_with(tags, skip(tags, 1), table))
+    return F.sort_array(F.filter(tables, F.isnotnull))["body"]
 
 
 def table_rows(body: Column) -> Column:
@@ -107,72 +111,104 @@ def table_grid(rows: Column) -> Column:
 
     A cell with ``colspan`` or ``rowspan`` fills every position that it covers. Unfilled positions are null.
     """
-    return let(let(F.transform(rows, _fill_across), _fill_down), _pad)
 
+    def filled(layout: Column, width: Column) -> Column:
+        def whole(row: Column) -> Column:
+            in_blocks = F.flatten(F.transform(block_starts(width), lambda first: row_block(row, first, width)))
+            return F.when(F.array_size(row["texts"]) == width, row["texts"]).otherwise(in_blocks)
 
-def _laid_out(texts: Column, spans: Column) -> Column:
-    """A row by position: its text, and its :func:`_span`. A row without spanning cells may list no spans."""
-    return F.struct(texts.alias("texts"), spans.alias("spans"))
+        return F.transform(layout, whole)
 
+    return let(table_layout(rows), lambda layout: let(table_width(layout), lambda width: filled(layout, width)))
 
-def _span(height: Column, is_continued: Column) -> Column:
-    """How many rows a position's cell still covers, and whether the cell began further left."""
-    return F.struct(height.alias("height"), is_continued.alias("is_continued"))
 
+def table_layout(rows: Column) -> Column:
+    """Where the cells of :func:`table_rows` lie, in a form whose size does not depend on how wide they are.
 
-def _fill_across(row: Column) -> Column:
-    def sizes(attribute: str, limit: int) -> Column:
-        digits = F.regexp_extract_all(row, F.lit(rf"{_CELL_MARK}|<(?i)t[dh](?:[^>]*{attribute}\D++(\d++))?"), 1)
-        numbers = F.transform(digits, lambda text: F.concat(F.lit("0"), text).cast("double"))
-        return F.transform(numbers, lambda size: F.least(F.greatest(size, F.lit(1)), F.lit(limit)).cast("int"))
+    A row that no span touches has just its ``texts``. Any other has ``cells``, those from the rows above first.
+    """
 
-    def positions(width: Column, height: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), width), lambda step: _span(height, step > 1))
+    def with_rowspans(own: Column) -> Column:
+        has_rowspan = F.exists(own, lambda row: F.array_max(row["cells"]["height"]) > 1)
+        return F.when(has_rowspan, scan(own, _row(), _below)).otherwise(own)
 
-    texts = F.regexp_extract_all(row, F.lit(_CELL_TEXT), 1)
-    decoded = F.transform(texts, lambda text: F.btrim(decode_entities(text), F.lit(_BLANKS)))
-    widths, heights = sizes("colspan", _MAX_COLSPAN), sizes("rowspan", _MAX_ROWSPAN)
-    spread = _laid_out(
-        F.flatten(F.zip_with(decoded, widths, F.array_repeat)), F.flatten(F.zip_with(widths, heights, positions))
-    )
-    return let(
-        F.regexp_extract(row, _PLAIN_ROW, 1),
-        lambda plain: F.when(plain == "", spread).otherwise(_laid_out(F.split(plain, _CELL_MARK), F.array())),
-    )
+    return let(F.transform(rows, _own_cells), with_rowspans)
 
 
-def _fill_down(rows: Column) -> Column:
-    def add_row(done: Column, row: Column) -> Column:
-        return F.concat(done, F.array(_with_cells_from_above(row, F.try_element_at(done, F.lit(-1)))))
+def table_width(layout: Column) -> Column:
+    """The number of columns of a :func:`table_layout`."""
+    widths = F.transform(layout, lambda row: F.coalesce(F.array_size(row["texts"]), F.array_max(row["cells"]["end"])))
+    return F.array_max(widths)
 
-    has_rowspan = F.exists(rows, lambda row: F.array_max(row["spans"]["height"]) > 1)
-    return F.when(has_rowspan, F.aggregate(skip(rows, 1), F.slice(rows, 1, 1), add_row)).otherwise(rows)["texts"]
 
+def block_starts(width: Column) -> Column:
+    """The first column, from 0, of each of the blocks in which a row is filled in."""
+    return F.sequence(F.lit(0), width - 1, F.lit(_POSITIONS_PER_BLOCK))
 
-def _with_cells_from_above(row: Column, above: Column) -> Column:
-    """Put the cells that reach down from the row above into their positions, left to right.
 
-    Such a cell pushes the row's own cells to the right, unless it lands inside a wide one, which it overlaps.
-    """
+def row_block(row: Column, first: Column, width: Column) -> Column:
+    """The texts at one block of positions in a row of a layout. Where cells overlap, the upper one shows."""
+    end = F.least(first + _POSITIONS_PER_BLOCK, width)
+
+    def texts(near: Column) -> Column:
+        def text_at(position: Column) -> Column:
+            covering = F.filter(near, lambda cell: (cell["start"] <= position) & (position < cell["end"]))
+            return F.coalesce(F.get(row["texts"], position.try_cast("int")), F.get(covering, 0)["text"])
+
+        return F.transform(F.sequence(first, end - 1), text_at)
+
+    return let(F.filter(row["cells"], lambda cell: (cell["start"] < end) & (first < cell["end"])), texts)
+
+
+def _row(texts: Column | None = None, cells: Column | None = None) -> Column:
+    return F.struct(F.lit(texts).cast("array<string>").alias("texts"), F.lit(cells).cast(_CELLS).alias("cells"))
+
+
+def _own_cells(row: Column) -> Column:
+    def spans(attribute: str) -> Column:
+        digits = F.regexp_extract_all(row, F.lit(rf"{_CELL_MARK}|<(?i)t[dh](?:[^>]*{attribute}\D++(\d++))?"), 1)
+        return F.transform(digits, lambda text: F.greatest(F.concat(F.lit("0"), text).cast("double"), F.lit(1)))
+
+    def after(left: Column, cell: Column) -> Column:
+        return _cell(left["end"], left["end"] + cell["width"].cast("bigint"), cell["height"], cell["text"])
+
+    def laid_out(texts: Column) -> Column:
+        sized = F.arrays_zip(texts.alias("text"), spans("colspan").alias("width"), spans("rowspan").alias("height"))
+        cells = scan(sized, _cell(F.lit(0), F.lit(0), F.lit(1.0), F.lit("")), after)
+        return F.when(row.rlike("(?i)span"), _row(cells=cells)).otherwise(_row(texts))
+
+    def decoded(text: Column) -> Column:
+        return F.btrim(decode_text_entities(text), F.lit(_BLANKS))
+
+    general = let(F.transform(F.regexp_extract_all(row, F.lit(_CELL_TEXT), 1), decoded), laid_out)
+    return let(
+        F.regexp_extract(row, _PLAIN_ROW, 1),
+        lambda plain: F.when(plain == "", general).otherwise(_row(F.split(plain, _CELL_MARK))),
+    )
+
+
+def _cell(start: Column, end: Column, height: Column, text: Column) -> Column:
+    ends = start.cast("bigint").alias("start"), end.cast("bigint").alias("end")
+    return F.struct(*ends, height.alias("height"), text.alias("text"))
 
-    def insert(so_far: Column, index: Column) -> Column:
-        overlaps = F.get(so_far["spans"], index)["is_continued"]
 
-        def put(values: Column, value: Column) -> Column:
-            others = F.when(overlaps, F.filter(values, lambda _, place: place != index)).otherwise(values)
-            return F.array_insert(others, index + 1, value)
+def _below(above: Column, row: Column) -> Column:
+    """A row with the cells that reach down into it, each of which pushes aside the own cells that would start in it."""
 
-        span = _span(F.get(above["spans"], index)["height"] - 1, F.lit(False))
-        return _laid_out(put(so_far["texts"], F.get(above["texts"], index)), put(so_far["spans"], span))
+    def make_room(own: Column, upper: Column) -> Column:
+        def pushed(shift: Column) -> Column:
+            def moved(cell: Column) -> Column:
+                aside = _cell(cell["start"] + shift, cell["end"] + shift, cell["height"], cell["text"])
+                return F.when((cell["start"] >= upper["start"]) & (shift > 0), aside).otherwise(cell)
 
-    reaching_down = F.transform(above["spans"], lambda span, index: F.when(span["height"] > 1, index))
-    return F.aggregate(F.array_compact(reaching_down), row, insert)
+            return F.transform(own, moved)
 
+        return let(upper["end"] - F.array_min(F.filter(own["start"], lambda start: start >= upper["start"])), pushed)
 
-def _pad(grid: Column) -> Column:
-    def to_width(width: Column) -> Column:
-        null = F.lit(None).cast("string")
-        padded = F.transform(grid, lambda cells: F.concat(cells, F.array_repeat(null, width - F.array_size(cells))))
-        return F.when(F.exists(grid, lambda cells: F.array_size(cells) < width), padded).otherwise(grid)
+    def joined(uppers: Column) -> Column:
+        single = F.transform(row["texts"], lambda text, index: _cell(index, index + 1, F.lit(1.0), text))
+        own = F.aggregate(F.sort_array(uppers), F.coalesce(row["cells"], single), make_room)
+        return F.when(F.array_size(uppers) > 0, _row(cells=F.concat(uppers, own))).otherwise(row)
 
-    return let(F.array_max(F.transform(grid, F.array_size)), to_width)
+    tall = F.filter(above["cells"], lambda cell: cell["height"] > 1)
+    return let(F.transform(tall, lambda cell: cell.withField("height", cell["height"] - 1)), joined)

@@ -28,8 +28,11 @@ _ANCHOR_OR_MARKUP = rf"<(?is)(?:(a{NAME_END}{ATTRIBUTES}>)|{ANY_MARKUP})"
 _HREF_NAME = r"[\s/]*+href(?![^\s/>=])"
 _FIRST_HREF = rf"""(?is)\Aa(?:(?!{_HREF_NAME}){ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_VALUE}))?"""
 
-# A name without a semicolon is no entity before "=", where it is a parameter of an address.
-_ENTITY_OR_TEXT = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++(?:;|(?!=))|&|[^&]++"
+# In an attribute, a name without a semicolon is no entity before "=", where it is a parameter of an address. In text,
+# the old names that need no semicolon are entities whatever follows.
+_ATTRIBUTE_PIECE = r"&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++(?:;|(?!=))|&|[^&]++"
+_TEXT_PIECE = rf"&\w++;?|{_ATTRIBUTE_PIECE}"
+_OLD_ENTITY = rf"\A&(?:{'|'.join(sorted((name for name in html5 if name.isalnum()), key=len, reverse=True))})"
 # Spark searches a map from its start, so the short list of everyday entities goes first.
 _ENTITY_NAMES = [*(f"{name};" for name in name2codepoint), *html5]
 _NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in _ENTITY_NAMES})
@@ -40,18 +43,32 @@ _WINDOWS_CHARACTERS = {
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace ``&name;``, ``&#241;`` and ``&#xF1;`` by their characters. Other ampersands stay."""
+def decode_entities(value: Column) -> Column:
+    """Replace ``&name;``, ``&#241;`` and ``&#xF1;`` in an attribute by their characters. Other ampersands stay."""
+    return _decoded(value, in_attribute=True)
+
+
+def decode_text_entities(text: Column) -> Column:
+    """Like :func:`decode_entities`, for the text between tags, where ``&nbsp7`` is a no-break space and a 7."""
+    return _decoded(text, in_attribute=False)
+
+
+def _decoded(text: Column, in_attribute: bool) -> Column:
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
 
     def decode(piece: Column) -> Column:
+        def by_old_name(name: Column) -> Column:
+            return F.concat(F.try_element_at(named, name), F.substr(piece, F.length(name) + 1))
+
+        readings = [] if in_attribute else [let(F.regexp_substr(piece, F.lit(_OLD_ENTITY)), by_old_name)]
         return (
             F.when(piece.startswith("&#"), let(_code_point(piece), _character))
-            .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), piece))
+            .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), *readings, piece))
             .otherwise(piece)
         )
 
-    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
+    pieces = F.regexp_extract_all(text, F.lit(_ATTRIBUTE_PIECE if in_attribute else _TEXT_PIECE), 0)
+    decoded = F.array_join(F.transform(pieces, decode), "")
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 

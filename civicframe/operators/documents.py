@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.functions.arrays import let, skip
-from civicframe.functions.html_tables import first_row_number, table_bodies, table_grid, table_rows
+from civicframe.functions.html_tables import (
+    block_starts,
+    first_row_number,
+    row_block,
+    table_bodies,
+    table_grid,
+    table_layout,
+    table_rows,
+    table_width,
+)
 from civicframe.functions.markup import anchor_tags, anchor_target
 from civicframe.operators.columns import other_columns
 
@@ -17,17 +26,22 @@ from civicframe.operators.columns import other_columns
 def table_cells(documents: DataFrame) -> DataFrame:
     """One row per grid position of every table: ``table_no``, ``row_no``, ``col_no`` and ``cell``.
 
-    Numbers start at 1, except that a first row made only of ``th`` cells is row 0.
+    Numbers start at 1, except that a first row made only of ``th`` cells is row 0. Rows are filled in block by
+    block, so a cell may be wider than any array could be.
     """
-    keys = other_columns(documents, "html")
-    tables = F.transform(table_bodies(F.col("html")), table_rows)
+    keys = [*other_columns(documents, "html"), "table_no"]
+    row, width = F.col("row"), F.col("width")
+    is_whole = (F.array_size(row["texts"]) == width) & (F.array_size(block_starts(width)) == 1)
+    block = F.when(is_whole, row["texts"]).otherwise(row_block(row, F.col("first_col"), width))
     return (
-        documents.select(*keys, F.posexplode(tables).alias("table_no", "rows"))
-        .withColumns({"table_no": F.col("table_no") + 1, "first_no": first_row_number(F.col("rows"))})
-        .select(*keys, "table_no", "first_no", F.posexplode(table_grid(F.col("rows"))).alias("row_no", "cells"))
-        .withColumn("row_no", F.col("row_no") + F.col("first_no"))
-        .select(*keys, "table_no", "row_no", F.posexplode("cells").alias("col_no", "cell"))
-        .withColumn("col_no", F.col("col_no") + 1)
+        documents.select(*keys[:-1], F.posexplode(_layouts()).alias("table_no", "table"))
+        .withColumn("table_no", F.col("table_no") + 1)
+        .select(*keys, "table.first_no", table_width(F.col("table.layout")).alias("width"), "table.layout")
+        .select(*keys, "first_no", "width", F.posexplode("layout").alias("row_no", "row"))
+        .withColumns({"row_no": F.col("row_no") + F.col("first_no")})
+        .withColumn("first_col", F.explode(block_starts(width)))
+        .select(*keys, "row_no", "first_col", F.posexplode(block).alias("index", "cell"))
+        .select(*keys, "row_no", (F.col("first_col") + F.col("index") + 1).cast("int").alias("col_no"), "cell")
     )
 
 
@@ -84,6 +98,14 @@ def links(documents: DataFrame) -> DataFrame:
     return anchors.select(*keys, (F.col("pos") + 1).alias("link_no"), F.col("col").alias("href"))
 
 
+@cache
+def _layouts() -> Column:
+    def described(rows: Column) -> Column:
+        return F.struct(first_row_number(rows).alias("first_no"), table_layout(rows).alias("layout"))
+
+    return F.transform(F.transform(table_bodies(F.col("html")), table_rows), described)
+
+
 @cache
 def _crosstab(table_no: int, header_row: int) -> Column:
     """Cached because the expression has hundreds of parts, each of which is a call into the JVM to build."""

@@ -76,8 +76,19 @@ def test_spans_fill_every_position_that_they_cover(spark):
     assert_maps(spark, grids, cases)
 
 
-def test_an_absurd_colspan_is_limited_as_browsers_limit_it(spark):
-    assert evaluate(spark, grids, ["<table><td colspan=2000000000>a"]) == [[[["a"] * 1000]]]
+def test_no_span_is_too_large(spark):
+    tall = "<table><tr><td rowspan=70000>a" + "<tr><td>b" * 66_000
+    [[wide], [long]] = evaluate(spark, grids, ["<table><td colspan=1500>a<td>b", tall])
+    assert wide == [["a"] * 1500 + ["b"]]
+    assert long == [["a", None]] + [["a", "b"]] * 66_000
+
+
+def test_cell_text_that_only_looks_like_markup(spark):
+    cases = {
+        "<table><td>x <<i>tope</i> y<td><<b></b>/table>": [[["x <tope y", "</table>"]]],
+        "<table><td>&nbsp7<td>Ri&ntildea<td>&notin; &notit;": [[["7", "Riña", "\N{NOT AN ELEMENT OF} ¬it;"]]],
+    }
+    assert_maps(spark, grids, cases)
 
 
 def test_nested_tables_count_on_their_own_and_as_text(spark):
@@ -95,7 +106,9 @@ def test_long_documents_are_read_whole(spark):
 
 def test_a_document_with_very_many_tables_is_read_whole(spark):
     html = "".join(f"<table><tr><td>{number}</table>" for number in range(50_000))
-    assert evaluate(spark, grids, [html]) == [[[[str(number)]] for number in range(50_000)]]
+    nested = "<table><td>a<table><td>b</table></table>"
+    flat = [[[str(number)]] for number in range(50_000)]
+    assert evaluate(spark, grids, [html, nested + html]) == [flat, [[["ab"]], [["b"]], *flat]]
 
 
 def test_anchors(spark):
@@ -132,6 +145,13 @@ def test_grids_agree_with_the_standard_library_parser(spark, with_colspans, with
     ]
 
 
+@few_examples
+@given(documents("a", "b", "<tr>", "<td>", "<td rowspan=3>", "<td colspan=3>", "<td colspan=2 rowspan=4>"))
+def test_overlapping_spans_agree_too(spark, bodies):
+    pages = [f"<table>{body}" for body in bodies]
+    assert evaluate(spark, grids, pages) == [[list(brute_force.grids(page)[0].values())] for page in pages]
+
+
 CELLS = st.sampled_from(
     ["", "7", " 7", "7 ", "a b", "a  b", "a > b", "é\xa0", "&amp;", "<b>7</b>", "\x1f", "<!--</td><td>-->"]
 )

@@ -37,3 +37,9 @@ def test_table_and_header_row_can_be_chosen(spark, table_no, header_row, crossta
 
 def test_links_are_numbered_in_document_order(spark):
     assert_rows(links(documents(spark, "<a href=x><a><a href=x>", None, "")), [(1, 1, "x"), (1, 2, None), (1, 3, "x")])
+
+
+def test_a_very_wide_cell_is_listed_position_by_position(spark):
+    documents = spark.createDataFrame([("<table><tr><td colspan=3000000>a<td>b<tr><td>c",)], "html string")
+    by_text = table_cells(documents).groupBy("row_no", "cell").agg({"col_no": "max"})
+    assert_rows(by_text, [(1, "a", 3_000_000), (1, "b", 3_000_001), (2, "c", 1), (2, None, 3_000_001)])
