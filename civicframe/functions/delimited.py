@@ -27,12 +27,12 @@ def detect_encoding(content: Column) -> Column:
     return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(LATIN_1)
 
 
-def decode_text(content: Column, encoding: Column) -> Column:
-    """A file's text in its detected encoding, without a UTF-8 byte order mark."""
+def decode_text(content: Column, encoding: Column, starts_file: Column | bool = True) -> Column:
+    """Bytes of a file as text in its detected encoding, without a UTF-8 byte order mark at the start of the file."""
     text = content.cast("string")
     return (
         F.when(encoding == LATIN_1, F.decode(content.cast("binary"), LATIN_1))
-        .when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
+        .when(text.startswith(_BYTE_ORDER_MARK) & starts_file, F.substr(text, F.lit(2)))
         .otherwise(text)
     )
 
@@ -52,6 +52,16 @@ def ends_in_quotes(text: Column) -> Column:
     return ~text.rlike(_ALL_QUOTES_CLOSED)
 
 
+def first_record_length(text: Column) -> Column:
+    """The length of the record that starts the text, with its line end; null if the text stops before that."""
+    return F.length(F.regexp_substr(text, F.lit(rf"\A{_RECORD}\r?\n")))
+
+
+def finished_records(text: Column) -> Column:
+    """The text without a last record that it stops in the middle of."""
+    return F.regexp_extract(text, rf"\A(?:(?:{_RECORD})?+\r?\n)*+", 0)
+
+
 def split_blocks(text: Column, records_per_block: int) -> Column:
     """The text cut at record boundaries. Every block but the last holds exactly ``records_per_block`` records."""
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records_per_block}}}+"), 0)

@@ -19,11 +19,6 @@ def field_value(text: Column) -> Column:
     return F.when(~trimmed.isin("", MISSING), trimmed)
 
 
-def from_uri(text: Column) -> Column:
-    """Undo the percent-encoding of a part of a URI. Unlike in a form, ``+`` stays."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def fold(text: Column) -> Column:
     """The text without accents, case or irregular spacing, so that variants of one name compare equal.
 

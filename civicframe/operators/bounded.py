@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
+from civicframe.workspace import new_folder
+
 _NAMES_PER_WARNING = 20
 
 
@@ -16,8 +18,10 @@ def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def warn_about(names: DataFrame, logger: logging.Logger, problem: str) -> None:
-    """Log ``problem`` with the first few values of a one-column table, unless the table is empty."""
+    """Log ``problem`` with the values of a one-column table, if it has any. A long list is written out and named."""
     found = [str(row[0]) for row in names.orderBy(*names.columns).limit(_NAMES_PER_WARNING + 1).collect()]
-    if found:
-        more = " and more" if len(found) > _NAMES_PER_WARNING else ""
-        logger.warning("%s: %s%s", problem, ", ".join(found[:_NAMES_PER_WARNING]), more)
+    if len(found) > _NAMES_PER_WARNING:
+        names.write.parquet(folder := new_folder(names.sparkSession, "report"))
+        logger.warning("%s: %s and more, all listed in %s", problem, ", ".join(found[:-1]), folder)
+    elif found:
+        logger.warning("%s: %s", problem, ", ".join(found))

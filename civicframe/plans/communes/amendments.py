@@ -1,40 +1,13 @@
-"""The commune list as semicolon CSV files, and the history that dated amendments to it tell."""
-
-import logging
+"""The history that dated amendments to the commune list tell."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicframe.functions.numbers import whole_number
-from civicframe.operators.bounded import warn_about
 from civicframe.operators.latest import latest_per_key
 from civicframe.plans.communes.directory import ATTRIBUTES
-from civicframe.sources.csv_files import lacking_names, scan_by_name
-from civicframe.sources.raw_files import open_files, read_folder
+from civicframe.sources.commune_lists import COLUMNS, checked_records
 from civicframe.sources.tables import read_files
 
-logger = logging.getLogger(__name__)
-
-_COLUMNS = ["cut_comuna", *ATTRIBUTES]
-_REQUIRED_COLUMNS = ["cut_comuna", "comuna"]
-
-
-def commune_records(files: DataFrame) -> DataFrame:
-    """One typed row per record of the files, with columns bound by name. Unreadable codes are null and stay."""
-    records = scan_by_name(files, {name: name for name in _COLUMNS})
-    return records.withColumns({name: whole_number(F.col(name)) for name in ("cut_comuna", "cut_region")})
-
-
-def incomplete_files(files: DataFrame) -> DataFrame:
-    """The files without a code or name column: ``file_name`` and the names that are ``lacking``."""
-    lacking = lacking_names(F.col("header"), _REQUIRED_COLUMNS)
-    return open_files(files).select("file_name", lacking.alias("lacking")).where(F.array_size("lacking") > 0).distinct()
-
-
-def read_commune_list(spark: SparkSession, path: str) -> DataFrame:
-    """The commune list from one CSV file or a folder of them, as the other jobs take it."""
-    return _checked_records(read_folder(spark, path)).select(*_COLUMNS)
-
 
 def versions(records: DataFrame) -> DataFrame:
     """One row per period in which a code kept its name and region. ``valid_to`` is exclusive, and null for the last."""
@@ -52,16 +25,11 @@ def versions(records: DataFrame) -> DataFrame:
     )
 
 
-def _checked_records(files: DataFrame) -> DataFrame:
-    warn_about(incomplete_files(files).select("file_name"), logger, "Commune files that lack cut_comuna or comuna")
-    return commune_records(files)
-
-
 def commune_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the commune amendment files, typed. A file in a folder is dated by its modification time."""
     files = read_files(spark, data_dir, "commune_files")
     dated = files if "issued_on" in files.columns else files.withColumn("issued_on", F.to_date("modified_at"))
-    return _checked_records(dated).select("file_name", "record_no", "issued_on", *_COLUMNS)
+    return checked_records(dated).select("file_name", "record_no", "issued_on", *COLUMNS)
 
 
 def commune_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def duplicates(chosen: DataFrame) -> DataFrame:
 def waste_union_scan(spark: SparkSession, data_dir: str, with_other_columns: bool = False) -> DataFrame:
     """All waste files as one all-text table, stacked by column name whatever their encodings and headers."""
     chosen = choose_files(read_files(spark, data_dir, "waste_files"))
-    return file_records(chosen.drop("modified_at", "n_bytes"), with_other_columns)
+    return file_records(chosen, with_other_columns).drop("modified_at", "n_bytes")
 
 
 def waste_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from civicframe.functions.text import field_value
 from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.columns import other_columns
 from civicframe.operators.sizes import estimated_bytes
-from civicframe.sources.raw_files import file_columns, open_files
+from civicframe.sources.raw_files import file_columns, is_in_pieces, open_files
 
 RECORDS_PER_BLOCK = 2000
 _MAX_COLUMNS = 5000
@@ -27,14 +27,16 @@ def split_into_records(opened: DataFrame, records_per_block: int = RECORDS_PER_B
 
     The header is record 0, and an empty file gives one row with a null ``record_no``. File sizes are very uneven,
     so a file's own task only cuts it into blocks, which are dealt out over the cluster to be parsed. That shuffle is
-    left out once every core has more to read than the largest possible text, as no file can then hold up the rest.
+    left out where no file can hold up the rest: if files were read in pieces, or if every core has more to read than
+    the largest possible text.
     """
     carried = other_columns(opened, "text", "n_earlier")
     each_block = F.posexplode_outer(delimited.split_blocks(F.col("text"), records_per_block))
     blocks = opened.select(*carried, "n_earlier", each_block.alias("block_no", "block")).withColumn(
         "n_earlier", F.col("n_earlier") + F.col("block_no") * records_per_block
     )
-    if estimated_bytes(opened) < opened.sparkSession.sparkContext.defaultParallelism * _LARGEST_TEXT_BYTES:
+    n_cores = opened.sparkSession.sparkContext.defaultParallelism
+    if not is_in_pieces(opened) and estimated_bytes(opened) < n_cores * _LARGEST_TEXT_BYTES:
         blocks = blocks.repartition("file_name", "n_earlier")
     each_record = F.posexplode_outer(F.transform(delimited.split_records(F.col("block")), delimited.split_fields))
     records = blocks.select(*carried, "n_earlier", each_record.alias("place", "fields"))

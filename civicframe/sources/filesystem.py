@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +18,16 @@ class Folder:
         return self._root.suffix(f"/{name}")
 
     def uri(self) -> str:
-        """The path with its scheme, as other programs than Spark need it."""
-        return self._fs.makeQualified(self._root).toUri().toString()
+        """The address at which a task can reach the folder through Arrow's file systems."""
+        return re.sub("^s3a:", "s3:", self._fs.makeQualified(self._root).toUri().toASCIIString())
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._fs.exists(self._root)
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is inside."""
+        return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""

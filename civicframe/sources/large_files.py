@@ -1,63 +1,58 @@
-"""Reading a CSV file of any size with many tasks, although its quoted fields may hold line breaks.
+"""Cutting CSV files of any size into pieces of whole records, although their quoted fields may hold line breaks.
 
-Spark's text reader cuts the file into chunks of whole lines. A chunk that turns out to start inside a quoted field is
-joined to the one before, which gives pieces of whole records.
+Many tasks each measure a chunk of whole lines. Only those measurements are shuffled; they give the offsets at which
+records begin, and the pieces between them can then be read where they lie.
 """
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions import delimited
-from civicframe.functions.text import from_uri
-from civicframe.operators.lookup import look_up
-from civicframe.workspace import checkpoint, materialize
-
+from civicframe.operators.columns import other_columns
+from civicframe.sources.byte_ranges import read_ranges
 
-def open_in_pieces(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """Per piece: ``file_name``, ``encoding``, ``header``, its ``text``, and ``n_earlier``, the records before it."""
-    chunks = checkpoint(_read_chunks(spark, paths, lines_per_chunk))
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.expr("decode(content, encoding) AS text"))))["text"]
-    placed = look_up(chunks, materialize(_place_chunks(chunks)), "file_name", "place")
-    pieces = placed.groupBy("file_name", "encoding", "piece", "n_earlier").agg(F.array_join(in_order, "").alias("text"))
-    at_start = pieces.where(F.col("n_earlier") == 0)
-    headers = at_start.groupBy("file_name").agg(F.max(delimited.header_names(F.col("text"))).alias("header"))
-    return look_up(pieces.drop("piece"), headers, "file_name")
 
+def cut_into_pieces(files: DataFrame, chunk_bytes: int, n_tasks: int) -> DataFrame:
+    """One row per piece of the listed files: ``start``, ``end``, the records before it and the file's ``encoding``.
 
-def _read_chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """The files' undecoded ``content`` in runs of whole lines, which ``place`` puts in order."""
-    lines = spark.read.text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths], lineSep="\n").select(
-        from_uri(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        "value",
-    )
-    place = F.struct("split", F.floor(F.col("id") / lines_per_chunk).alias("run"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "value")))["value"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    return lines.groupBy("file_name", place.alias("place")).agg(content.alias("content"))
+    A piece goes beyond its ``chunk_end`` only to finish its last record.
+    """
+    chunks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes))))
+    read = read_ranges(chunks.repartition(n_tasks), F.col("start"), F.col("start") + chunk_bytes, whole_lines=True)
+    placed = _placed(_measured(read.where(F.octet_length("content") > 0).drop("start")))
+    start = F.col("offset") + F.when(F.col("starts_inside") == 1, F.col("n_open_bytes")).otherwise(0)
+    end = F.coalesce(F.lead("start").over(Window.partitionBy("location").orderBy("offset")), "n_bytes").alias("end")
+    pieces = placed.withColumn("start", start).where(F.col("start").isNotNull())
+    return pieces.select(*files.columns, "encoding", "n_earlier", "start", end, "chunk_end")
 
 
-def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Each chunk's ``piece``, the records before that piece, and the file's encoding.
+def _measured(chunks: DataFrame) -> DataFrame:
+    """A chunk cannot tell whether it starts inside quotes, so it is measured both ways.
 
-    A chunk cannot tell whether it starts inside quotes, so it is measured both ways. Which applies then follows
-    from the measurements alone, of which there is one small row per chunk.
+    A file's first chunk can, but not whether a byte order mark counts, and is measured with and without that.
     """
-    from_outside = F.decode("content", delimited.LATIN_1)
-    both_ways = [from_outside, F.concat(F.lit('"'), from_outside)]
-    measured = chunks.select(
-        "file_name",
-        "place",
+    as_it_is = F.decode("content", delimited.LATIN_1)
+    unmarked = F.decode(delimited.decode_text(F.col("content"), F.lit(delimited.UTF_8)), delimited.LATIN_1)
+    both_ways = [as_it_is, F.when(F.col("offset") == 0, unmarked).otherwise(F.concat(F.lit('"'), as_it_is))]
+    return chunks.select(
+        *other_columns(chunks, "content"),
+        (F.col("offset") + F.octet_length("content")).alias("chunk_end"),
         delimited.detect_encoding(F.col("content")).alias("encoding"),
         F.array(*[delimited.count_records(text) for text in both_ways]).alias("n_records"),
         F.array(*[delimited.ends_in_quotes(text).cast("int") for text in both_ways]).alias("ends_inside"),
+        (delimited.first_record_length(both_ways[1]) - 1).alias("n_open_bytes"),
     )
-    file = Window.partitionBy("file_name")
-    so_far = file.orderBy("place")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _placed(measured: DataFrame) -> DataFrame:
+    """Add whether each chunk ``starts_inside`` quotes, and ``n_earlier``, the records that begin before it."""
+    file = Window.partitionBy("location")
+    earlier = file.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    first_way = (F.col("encoding") == delimited.UTF_8).cast("int")
+    known_at_first = {
+        name: F.when(F.col("offset") == 0, F.array_repeat(F.get(name, first_way), 2)).otherwise(F.col(name))
+        for name in ("n_records", "ends_inside")
+    }
     # A chunk keeps the state, flips it, or settles it by ending the same way however it starts. So a chunk starts as
     # the last settling chunk ended, flipped once for each flipping chunk since.
     end_from_outside, end_from_inside = F.get("ends_inside", 0), F.get("ends_inside", 1)
@@ -65,16 +60,10 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
     settles = F.when(end_from_outside == end_from_inside, end_from_outside + F.col("n_flips"))
     settled = F.last(settles, ignorenulls=True).over(earlier)
     inside = F.col("starts_inside")
-    n_started = F.zeroifnull(F.sum(F.get("n_records", inside) - inside).over(earlier))
     return (
-        measured.withColumn("n_flips", n_flips)
+        measured.withColumn("encoding", F.max_by("encoding", F.col("encoding") != delimited.UTF_8).over(file))
+        .withColumns(known_at_first)
+        .withColumn("n_flips", n_flips)
         .withColumn("starts_inside", ((F.zeroifnull(settled) + F.col("n_flips")) % 2).cast("int"))
-        .withColumn("n_started", n_started)
-        .select(
-            "file_name",
-            "place",
-            F.max_by("encoding", F.col("encoding") != delimited.UTF_8).over(file).alias("encoding"),
-            F.count_if(inside == 0).over(so_far).alias("piece"),
-            F.max(F.when(inside == 0, F.col("n_started"))).over(so_far).alias("n_earlier"),
-        )
+        .withColumn("n_earlier", F.zeroifnull(F.sum(F.get("n_records", inside) - inside).over(earlier)))
     )

@@ -1,53 +1,40 @@
 """Raw CSV files as rows of a table, and their decoded text.
 
-A file table has ``file_name``, ``content`` and any other columns, which are carried along. A file in a folder that
-is too large for one task has a ``path`` instead of content, and is read in pieces by many tasks.
+A file table has ``file_name``, either the ``content`` or the ``location`` and ``n_bytes`` of each file, and any other
+columns, which are carried along. A file at a location is read in pieces by as many tasks as its size calls for.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicframe.functions import delimited
-from civicframe.functions.text import from_uri
-from civicframe.operators.bounded import collect_bounded
+from civicframe.operators.bounded import warn_about
 from civicframe.operators.columns import other_columns
 from civicframe.operators.lookup import look_up
-from civicframe.sources.large_files import open_in_pieces
+from civicframe.sources.byte_ranges import list_files, read_ranges
+from civicframe.sources.large_files import cut_into_pieces
+from civicframe.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
-LARGE_FILE_BYTES = 128 * 2**20
-LINES_PER_CHUNK = 5000
-_MAX_LARGE_FILES = 1_000_000
+PIECE_BYTES = 8 * 2**20
+# Spark holds no value over 2 GB, and decoding can double a text.
+MAX_RECORD_BYTES = 2**29
 
 
-def read_folder(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """A file, or the files of a folder, as a file table with ``modified_at`` and ``n_bytes``.
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or the files of a folder whatever their names, as a file table with ``modified_at`` and ``n_bytes``.
 
-    A filter on ``file_name`` is applied to the listing, so the other files are never opened. As everywhere in Spark,
-    names that start with ``_`` or ``.`` are hidden. An empty file has no ``modified_at``.
+    This only lists them, so files that are then filtered out are never opened.
     """
-    scan = spark.read.format("binaryFile").load(path)
-    files = scan.select(
-        from_uri(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        "content",
-        "path",
-    )
-    is_large = F.col("n_bytes") > large_file_bytes
-    # Spark lists empty files, but its scans leave them out.
-    listed = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in scan.inputFiles()], "name string")
-    empty = listed.select(from_uri(F.col("name")).alias("file_name")).join(files, "file_name", "left_anti")
-    return (
-        files.where(~is_large)
-        .drop("path")
-        .unionByName(files.where(is_large).drop("content"), allowMissingColumns=True)
-        .unionByName(empty.withColumns({"n_bytes": F.lit(0), "content": F.lit(b"")}), allowMissingColumns=True)
-    )
+    return materialize(list_files(spark, path))
 
 
 def file_columns(files: DataFrame) -> list[str]:
     """The columns that describe a file, as opposed to those that give its bytes."""
-    return other_columns(files, "content", "path")
+    return other_columns(files, "content", "location")
 
 
 def as_empty(files: DataFrame, condition: Column) -> DataFrame:
@@ -56,25 +43,56 @@ def as_empty(files: DataFrame, condition: Column) -> DataFrame:
     return files.withColumns({name: F.when(~condition, F.col(name)) for name in byte_columns})
 
 
-def open_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def open_files(files: DataFrame, piece_bytes: int = PIECE_BYTES, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Each file's ``encoding``, ``header`` (its trimmed names, or null if it is empty) and ``text``.
 
-    A large file gives several rows, each with a text of whole records and ``n_earlier``, the records before it.
+    A large file at a location gives several rows, each with a text of whole records and ``n_earlier``, the records
+    before it. The records are the same however it is cut. One that is too long for Spark to hold, as when a quote
+    early in a huge file is never closed, is reported instead of stopping the job.
     """
-    if "path" not in files.columns:
-        return _open_whole(files)
-    small, large = files.where(F.col("path").isNull()), files.where(F.col("path").isNotNull())
-    paths = [row.path for row in collect_bounded(large.select("path"), _MAX_LARGE_FILES, "large files")]
-    if not paths:
-        return _open_whole(small)
-    pieces = open_in_pieces(files.sparkSession, paths, lines_per_chunk)
-    return _open_whole(small).unionByName(look_up(pieces, large.select(*file_columns(files)), "file_name"))
-
-
-def _open_whole(files: DataFrame) -> DataFrame:
-    decoded = files.withColumn("encoding", delimited.detect_encoding(F.col("content"))).withColumn(
-        "text", delimited.decode_text(F.col("content"), F.col("encoding"))
-    )
-    n_earlier = F.lit(0).cast("bigint").alias("n_earlier")
-    header = delimited.header_names(F.col("text")).alias("header")
-    return decoded.select(*file_columns(files), "encoding", header, "text", n_earlier)
+    if "location" in files.columns:
+        read = _read_in_pieces(files, piece_bytes, max_record_bytes)
+    else:
+        read = _as_single_pieces(files).withColumn("offset", F.lit(0))
+    text = delimited.decode_text(F.col("content"), F.col("encoding"), F.col("offset") == 0)
+    decoded = read.withColumn("encoding", F.coalesce("encoding", delimited.detect_encoding(F.col("content"))))
+    decoded = decoded.withColumn("text", F.when(F.col("is_cut"), delimited.finished_records(text)).otherwise(text))
+    header = F.coalesce("header", delimited.header_names(F.col("text"))).alias("header")
+    opened = decoded.select(*file_columns(files), "encoding", header, "text", "n_earlier")
+    return opened.withMetadata("text", {"in_pieces": "location" in files.columns})
+
+
+def is_in_pieces(opened: DataFrame) -> bool:
+    """Whether the texts of :func:`open_files` are already of even size and spread over the cluster."""
+    return opened.schema["text"].metadata.get("in_pieces", False)
+
+
+def _as_single_pieces(files: DataFrame) -> DataFrame:
+    unknown = {"encoding": F.lit(None).cast("string"), "header": F.lit(None).cast("array<string>")}
+    return files.withColumns({**unknown, "n_earlier": F.lit(0).cast("bigint"), "is_cut": F.lit(False)})
+
+
+def _read_in_pieces(files: DataFrame, piece_bytes: int, max_record_bytes: int) -> DataFrame:
+    is_large = F.col("location").isNotNull() & (F.col("n_bytes") > piece_bytes)
+    n_bytes, any_large = files.agg(F.sum("n_bytes"), F.bool_or(is_large)).first()
+    n_tasks = (n_bytes or 0) // (4 * PIECE_BYTES) + files.sparkSession.sparkContext.defaultParallelism
+    pieces = _as_single_pieces(files.where(~is_large)).withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
+    if any_large:
+        cut = cut_into_pieces(files.where(is_large), piece_bytes, n_tasks)
+        pieces = pieces.unionByName(_with_headers(_within_limit(cut, max_record_bytes), n_tasks))
+    return read_ranges(pieces.repartition(n_tasks), F.col("start"), F.col("end"))
+
+
+def _within_limit(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    is_cut = F.col("end") - F.col("chunk_end") > max_record_bytes
+    end = F.when(is_cut, F.col("chunk_end")).otherwise(F.col("end"))
+    limited = materialize(pieces.withColumns({"is_cut": is_cut, "end": end}).drop("chunk_end"))
+    warn_about(limited.where("is_cut").select("file_name"), logger, "A record is too long to be read, check the quotes")
+    return limited
+
+
+def _with_headers(pieces: DataFrame, n_tasks: int) -> DataFrame:
+    at_start = read_ranges(pieces.where(F.col("n_earlier") == 0).repartition(n_tasks), F.col("start"), F.col("end"))
+    text = delimited.decode_text(F.col("content"), F.col("encoding"), F.col("offset") == 0)
+    headers = at_start.groupBy("location").agg(F.max(delimited.header_names(text)).alias("header"))
+    return look_up(pieces, materialize(headers), "location")

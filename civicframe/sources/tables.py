@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicframe.operators.columns import require_columns
+from civicframe.sources.commune_lists import read_commune_list
 from civicframe.sources.filesystem import Folder
 from civicframe.sources.raw_files import read_folder
+from civicframe.workspace import materialize
 
 _STORED_MARKUP_PER_TASK = 256 * 2**10
 _OFFENCE_LIST = "array<struct<code: int, label: string>>"
@@ -32,8 +34,18 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has an input table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its stored schema, failing at once if it lacks a declared column."""
+    """Scan an input table with its stored schema, failing at once if it lacks a declared column.
+
+    The commune list may also be given as ``communes.csv``.
+    """
+    if name == "communes" and not has_table(spark, data_dir, name) and Folder(spark, data_dir).has("communes.csv"):
+        return materialize(read_commune_list(spark, f"{data_dir}/communes.csv"))
     path = f"{data_dir}/{name}.parquet"
     table = require_columns(spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name]).names, f"Table {name}")
     return _spread_documents(table, path) if "html" in table.columns else table

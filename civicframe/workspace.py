@@ -1,7 +1,9 @@
 """Working space in the cluster's shared folder, for intermediate tables that must survive a lost executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -11,6 +13,8 @@ from civicframe.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_earlier_cleanup: dict[int, list[str]] = defaultdict(list)
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -47,11 +51,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+def temporary_copy(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the folder that it makes is removed at the end of the block."""
     folder = new_folder(df.sparkSession, "step")
     try:
-        yield _written(df, folder)
+        yield _written(df, folder, *partition_by)
     finally:
         Folder(df.sparkSession, folder).remove()
 
@@ -63,21 +67,20 @@ def temporary_tables() -> Iterator[Keep]:
         yield lambda df: stack.enter_context(temporary_copy(df))
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """Write a step and free its shuffle files, which nothing reads again, without waiting for garbage collection."""
-    spark = df.sparkSession
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        df.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
-    return spark.read.schema(df.schema).parquet(folder)
+def _written(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    with _freeing_shuffles(df.sparkSession):
+        df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows too large for Parquet, which is read thousands of rows at a time."""
-    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a written step's shuffle files again, so they need not wait for garbage collection."""
+    with _cleanup_lock:
+        _earlier_cleanup[id(spark)].append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _earlier_cleanup[id(spark)].pop())

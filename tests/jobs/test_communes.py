@@ -1,8 +1,9 @@
 from datetime import date
 
-from civicframe.plans.communes.amendments import commune_versions, read_commune_list
+from civicframe.plans.communes.amendments import commune_versions
 from civicframe.plans.communes.directory import commune_directory
 from civicframe.plans.communes.names import resolve_names
+from civicframe.sources.commune_lists import read_commune_list
 from civicframe.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows
 

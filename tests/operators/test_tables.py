@@ -87,7 +87,10 @@ def test_collecting_beyond_the_bound_fails_instead_of_truncating(spark):
         collect_bounded(spark.range(3), 2, "ids")
 
 
-def test_warnings_name_a_few_cases_and_only_appear_when_there_are_any(spark, caplog):
-    for n in (0, 2, 1000):
+def test_warnings_account_for_every_case_and_only_appear_when_there_are_any(spark, caplog):
+    for n in (0, 2, 25):
         warn_about(spark.range(n), logging.getLogger("test"), "Odd ids")
-    assert caplog.messages == ["Odd ids: 0, 1", f"Odd ids: {', '.join(map(str, range(20)))} and more"]
+    few, many = caplog.messages
+    named, folder = many.split(" and more, all listed in ")
+    assert (few, named) == ("Odd ids: 0, 1", f"Odd ids: {', '.join(map(str, range(20)))}")
+    assert_rows(spark.read.parquet(folder), [(n,) for n in range(25)])

@@ -1,5 +1,6 @@
 """All file contents here, the badly encoded and badly quoted ones included, are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicframe.sources.csv_files import all_columns, scan_by_name, split_into_records
 from civicframe.sources.raw_files import open_files, read_folder
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, final_plan, rows_of
 
 
 def files(spark, **contents):
@@ -42,33 +43,55 @@ def test_all_other_columns_are_offered_under_their_own_names(spark):
 
 
 def test_a_folder_is_read_with_its_file_names_as_they_are(spark, tmp_path):
-    contents = {"plain.csv": b"a", "copy (1) + 50%.csv": b"\xff", "año.csv": b"c", "empty.csv": b""}
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    assert_rows(read_folder(spark, str(tmp_path)).select("file_name", "content"), contents.items())
-    assert_rows(read_folder(spark, str(tmp_path / "plain.csv")).select("file_name", "content"), [("plain.csv", b"a")])
+    texts = {"plain.csv": "a", "copy (1) + 50%.csv": "ÿ", "año.csv": "c", "empty.csv": "", "_first": "d", ".dot": "e"}
+    folder = tmp_path / "año 1"
+    folder.mkdir()
+    for name, text in {**texts, ".plain.csv.crc": "checksum"}.items():
+        (folder / name).write_text(text, "latin-1")
+    assert_rows(open_files(read_folder(spark, str(folder))).select("file_name", "text"), texts.items())
+    assert_rows(open_files(read_folder(spark, str(folder / "_first"))).select("file_name", "text"), [("_first", "d")])
 
 
-def test_files_that_are_not_chosen_or_large_are_never_loaded_whole(spark, tmp_path, configure):
-    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+def test_files_that_are_not_chosen_are_never_opened_and_large_ones_never_whole(spark, tmp_path):
     for name, n_records in {"small.csv": 1, "other.csv": 10, "large.csv": 100}.items():
         (tmp_path / name).write_text("a\n" + "1\n" * n_records)
-    chosen = read_folder(spark, str(tmp_path), large_file_bytes=50).where(F.col("file_name") != "other.csv")
-    assert_rows(scan_by_name(chosen, {"a": "a"}).groupBy("file_name").count(), [("small.csv", 1), ("large.csv", 100)])
+    chosen = read_folder(spark, str(tmp_path)).where(F.col("file_name") != "other.csv")
+    (tmp_path / "other.csv").unlink()
+    opened = open_files(chosen, piece_bytes=50)
+    assert_rows(opened.agg(F.max(F.length("text"))), [(50,)])
+    records = split_into_records(opened).where("record_no > 0")
+    assert_rows(records.groupBy("file_name").count(), [("small.csv", 1), ("large.csv", 100)])
+    assert "Exchange" not in final_plan(records).partition("MapInArrow")[0]
+
 
+def records_of(table, **settings):
+    records = split_into_records(open_files(table, **settings), records_per_block=2).dropna(subset="record_no")
+    return records.select("file_name", "encoding", "header", "record_no", "fields")
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7])
-def test_a_large_file_read_in_pieces_gives_the_same_records(spark, tmp_path, configure, lines_per_chunk):
+
+@pytest.mark.parametrize("piece_bytes", [1, 60, 10**6])
+def test_a_file_read_in_pieces_gives_the_same_records(spark, tmp_path, piece_bytes):
     generator = random.Random(0)
     fields = ["", "ñ", '5" pipe', '"a;b"', '"two\nlines"', '"\n\n""\n;""x\r\n"', '"\n"']
+    contents = {
+        "late_accent.csv": "ñ\n".encode() * 500 + b"\xf1",
+        "mark_then_latin.csv": b'\xef\xbb\xbf"a\nb";c\n\xf1;2\n',
+        "mark_then_quote.csv": '"a\nb";c\n\ufeff1;2\n'.encode("utf-8-sig"),
+        "ends_in_quote.csv": b'a;b\n1;"cut\nshort',
+        "packed.csv.gz": gzip.compress(b"a;b\n1;2\n", mtime=0),
+    }
     for name, encoding in {"bom.csv": "utf-8-sig", "[odd] name.csv": "utf-8", "latin.csv": "latin-1"}.items():
         records = [";".join(generator.choices(fields, k=generator.randrange(4))) for _ in range(300)]
-        (tmp_path / name).write_bytes("\r\n".join(["", '"a\nb";c', *records]).encode(encoding))
-    (tmp_path / "late_accent.csv").write_bytes("ñ\n".encode() * 500 + b"\xf1")
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+        contents[name] = "\r\n".join(["", '"a\nb";c', *records]).encode(encoding)
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    whole = rows_of(records_of(files(spark, **contents)))
+    assert_rows(records_of(read_folder(spark, str(tmp_path)), piece_bytes=piece_bytes), whole)
 
-    def records_of(files):
-        return split_into_records(open_files(files, lines_per_chunk), records_per_block=2).dropna(subset="record_no")
 
-    whole = rows_of(records_of(read_folder(spark, str(tmp_path))))
-    assert_rows(records_of(read_folder(spark, str(tmp_path), large_file_bytes=0)), whole)
+def test_a_quote_that_is_never_closed_in_a_huge_file_stops_nothing_else(spark, tmp_path, caplog):
+    (tmp_path / "open.csv").write_text('a\n1\n"' + "2\n" * 500)
+    (tmp_path / "sound.csv").write_text("a\n" + "3\n" * 500)
+    records = records_of(read_folder(spark, str(tmp_path)), piece_bytes=20, max_record_bytes=100)
+    assert_rows(records.groupBy("file_name").count(), [("open.csv", 2), ("sound.csv", 501)])
+    assert "too long to be read, check the quotes: open.csv" in caplog.text
