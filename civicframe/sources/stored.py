@@ -6,7 +6,10 @@ it. One writer at a time is assumed.
 """
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from civicframe.sources.formats import replace_parquet
 from civicframe.workspace import temporary_copy
 
 _MAX_PARTITIONS = 10_000
+LOADS_PER_MERGE = 8
 
 
 class _CommittedTable:
@@ -27,7 +31,9 @@ class _CommittedTable:
 
     def n_commits(self) -> int:
         """The number of finished changes, which is also the number of the last one."""
-        return max((int(name) for name in self._commits.names() if name.isdigit()), default=0)
+        # Commits are numbered without gaps, so a few probes find the last one however many there are.
+        limit = next(2**power for power in count() if not self._commits.has(str(2**power)))
+        return bisect(range(limit), False, limit // 2 + 1, key=lambda number: not self._commits.has(str(number))) - 1
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -111,10 +117,6 @@ class LedgeredTable(_CommittedTable):
         """The entries of all finished loads."""
         return self._read(self._folders("ledger"), self.ledger_schema)
 
-    def last_entries(self) -> DataFrame:
-        """The entries of the last finished load."""
-        return self._read(self._folders("ledger")[-1:], self.ledger_schema)
-
     def append(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``rows`` and the entries that ``describe`` derives from the stored copy of them."""
         load = self.n_commits() + 1
@@ -126,6 +128,65 @@ class LedgeredTable(_CommittedTable):
         return [f"{self.path}/{kind}/load={load}" for load in range(1, self.n_commits() + 1)]
 
 
+class LogPart(NamedTuple):
+    """One table of a :class:`CompactedLog`. ``reduce`` turns any of its entries into fewer that mean the same."""
+
+    schema: str
+    reduce: Callable[[DataFrame], DataFrame]
+    sorted_by: str
+
+
+class CompactedLog(_CommittedTable):
+    """Tables that are committed together, to which a load only appends its own entries; readers reduce them.
+
+    Every eighth load also takes in the seven before it, reduced; every 64th, the seven such loads before it; and so
+    on. An entry is thus rewritten, and a reader opens a folder, only a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **parts: LogPart):
+        super().__init__(spark, path)
+        self._parts = parts
+
+    def read(self, name: str, condition: Column | None = None) -> DataFrame:
+        """The reduced entries of a part, or of those that meet ``condition``, which reaches the scan."""
+        entries = self._entries(name, _live_loads(self.n_commits()))
+        return self._parts[name].reduce(entries if condition is None else entries.where(condition))
+
+    def append(self, **entries: DataFrame) -> None:
+        """Add entries to every part."""
+        load = self.n_commits() + 1
+        absorbed = sorted(set(_live_loads(load - 1)) - set(_live_loads(load)))
+        for name, part in self._parts.items():
+            rows = _conform(entries[name], StructType.fromDDL(part.schema))
+            if absorbed:
+                rows = part.reduce(rows.union(self._entries(name, absorbed))).repartitionByRange(part.sorted_by)
+            replace_parquet(rows.sortWithinPartitions(part.sorted_by), self._folder(name, load))
+        self._commits.publish_text(str(load), "")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later loads have taken in, for a retention job to remove."""
+        last = self.n_commits()
+        merged = sorted(set(range(1, last)) - set(_live_loads(last)))
+        return [self._folder(name, load) for name in self._parts for load in merged]
+
+    def _entries(self, name: str, loads: list[int]) -> DataFrame:
+        return self._read([self._folder(name, load) for load in loads], StructType.fromDDL(self._parts[name].schema))
+
+    def _folder(self, name: str, load: int) -> str:
+        return f"{self.path}/{name}/load={load}"
+
+
+def _live_loads(last: int) -> list[int]:
+    """The loads that together hold all entries up to ``last``."""
+    loads, span = [], 1
+    while last:
+        while last % (span * LOADS_PER_MERGE) == 0:
+            span *= LOADS_PER_MERGE
+        loads.append(last)
+        last -= span
+    return loads
+
+
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and types. Unlike ``DataFrame.to``, a missing column is an error."""
     return df.select(*[F.col(field.name).cast(field.dataType) for field in schema])

@@ -4,46 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from civicframe.operators.latest import latest_per_key
 from civicframe.plans.crime.reports import FETCH_ORDER, REPORT_KEY, current_responses, monthly_counts
-from civicframe.sources.stored import VersionedTable
+from civicframe.sources.stored import CompactedLog, LogPart
 from civicframe.streaming.inbox import replay
-from civicframe.workspace import new_folder
+from civicframe.workspace import new_folder, temporary_copy
 
-_SCHEMA = (
-    "cut_comuna bigint, anio int, fetch_id bigint, fetched_at timestamp_ntz, fecha date, delito string, delito_n double"
+_REPORTS = LogPart(
+    "cut_comuna bigint, anio int, fetch_id bigint, fetched_at timestamp_ntz, "
+    "facts array<struct<fecha: date, delito: string, delito_n: double>>",
+    lambda reports: latest_per_key(reports, REPORT_KEY, FETCH_ORDER),
+    sorted_by="cut_comuna",
 )
 
 
 class CrimeFactStream:
-    """Keeps, for each commune and year, the facts of its latest usable response, in a table partitioned by year.
+    """Keeps, for each commune and year, the facts of its latest usable response.
 
-    Beside its facts, each response has one row without an offence that marks it as the current one. So even a
-    response without any facts replaces the earlier ones, and holds back older responses that arrive late.
+    A batch appends one row per commune-year that it has, holding the response's facts, and reads nothing stored. The
+    latest row counts, so even a response without any facts replaces the earlier ones and holds back late ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, f"{path}/facts", _SCHEMA, partition=F.col("anio"))
+        self._log = CompactedLog(spark, path, reports=_REPORTS)
         self._checkpoint = f"{path}/checkpoint"
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
-        """The job for a stream of stored responses. A batch that is repeated after a stop finds nothing newer."""
-        return reports.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(
-            lambda batch, _batch_id: self._table.merge(current_responses(batch), _replace_facts)
-        )
+        """The job for a stream of stored responses. A batch that is repeated after a stop brings nothing newer."""
+        return reports.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        with temporary_copy(current_responses(batch)) as responses:
+            facts = monthly_counts(responses).withColumn("fact", F.struct("fecha", "delito", "delito_n"))
+            by_response = facts.unionByName(responses, allowMissingColumns=True).groupBy(*REPORT_KEY, *FETCH_ORDER)
+            self._log.append(reports=by_response.agg(F.collect_list("fact").alias("facts")))
 
     def read(self) -> DataFrame:
         """The current facts, with the ``fetch_id`` of their response."""
-        return self._table.read().where(F.col("delito").isNotNull()).drop("fetched_at")
-
-
-def _replace_facts(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    marks = stored.where(F.col("delito").isNull())
-    same_key = [responses[name] == marks[name] for name in REPORT_KEY]
-    arrived, current = (F.struct(*[table[name] for name in FETCH_ORDER]) for table in (responses, marks))
-    newer = responses.join(marks, [*same_key, arrived <= current], "left_anti")
-    fresh = monthly_counts(newer).unionByName(newer.drop("crosstab"), allowMissingColumns=True)
-    kept = stored.join(newer.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
+        return self._log.read("reports").select(*REPORT_KEY, "fetch_id", F.inline("facts"))
 
 
 def stream_crime_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civicframe.functions.numbers import comma_number, whole_number
+from civicframe.operators.latest import latest_per_key
 from civicframe.plans.waste.declarations import VERSION_KEY
-from civicframe.sources.stored import VersionedTable
+from civicframe.sources.stored import CompactedLog, LogPart
 from civicframe.streaming.event_time import once_each, window_start
 from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder
 
-_SLOT_SCHEMA = (
+# A slot only ever gains rows, so its fullest entry is the current one.
+_SLOTS = LogPart(
     "cut_comuna bigint, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "n_rows bigint, n_no_amount bigint"
+    "n_rows bigint, n_no_amount bigint",
+    lambda slots: latest_per_key(slots, ["cut_comuna", "slot"], ["n_rows"]),
+    sorted_by="cut_comuna",
 )
 
 
@@ -29,7 +33,7 @@ class DeliverySessionStream:
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pause: timedelta = timedelta(minutes=30)):
-        self._slots = VersionedTable(spark, f"{path}/slots", _SLOT_SCHEMA, partition=F.year("slot"))
+        self._log = CompactedLog(spark, path, slots=_SLOTS)
         self._checkpoint = f"{path}/checkpoint"
         self._max_pause = max_pause
 
@@ -54,7 +58,7 @@ class DeliverySessionStream:
         )
         return (
             slots.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _batch_id: self._slots.upsert(changed, ["cut_comuna", "slot"]))
+            .foreachBatch(lambda changed, _batch_id: self._log.append(slots=changed))
             .option("checkpointLocation", self._checkpoint)
         )
 
@@ -63,7 +67,7 @@ class DeliverySessionStream:
         in_order = Window.partitionBy("cut_comuna").orderBy("slot")
         after_pause = F.col("first_at") - F.lag("last_at").over(in_order) > F.lit(self._max_pause)
         return (
-            self._slots.read()
+            self._log.read("slots")
             .withColumn("after_pause", after_pause)
             .withColumn("session_no", F.count_if("after_pause").over(in_order))
             .groupBy("cut_comuna", "session_no")

@@ -1,6 +1,9 @@
 """Running tonnage totals over a stream of declarations and their corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,74 +12,87 @@ from civicframe.operators.lookup import look_up
 from civicframe.plans.communes.directory import named, one_per_code
 from civicframe.plans.waste.cleaning import is_countable
 from civicframe.plans.waste.declarations import VERSION_KEY, current_records
-from civicframe.sources.stored import LedgeredTable
+from civicframe.sources.stored import CompactedLog, LogPart
 from civicframe.sources.tables import read_table
 from civicframe.streaming.inbox import replay
-from civicframe.workspace import new_folder
+from civicframe.workspace import new_folder, temporary_copy
 
 _GROUP = ["cut_comuna", "anio", "tipo_tratamiento"]
 _ENTRY = "struct<cut_comuna: bigint, anio: int, tipo_tratamiento: string, toneladas: double>"
-_CHANGE_SCHEMA = f"record_id bigint, received_at timestamp_ntz, added {_ENTRY}, withdrawn {_ENTRY}"
-_TOTAL_SCHEMA = (
-    "cut_comuna bigint, anio int, tipo_tratamiento string, n_records bigint, exact decimal(38, 12), oversize double"
+_ID_RANGES = 32
+
+
+def _summed(adjustments: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_records", "digits")]
+    return adjustments.groupBy(*_GROUP, "exponent").agg(*sums).where("n_records != 0 OR digits != 0")
+
+
+_VERSIONS = LogPart(
+    f"record_id bigint, received_at timestamp_ntz, added {_ENTRY}",
+    lambda versions: latest_per_key(versions, ["record_id"], ["received_at"]),
+    sorted_by="record_id",
+)
+_ADJUSTMENTS = LogPart(
+    "cut_comuna bigint, anio int, tipo_tratamiento string, exponent int, n_records bigint, digits decimal(38, 16)",
+    _summed,
+    sorted_by="cut_comuna",
 )
 
 
 class WasteTotalStream:
     """Keeps totals per commune, year and treatment class in which each record counts by its latest version.
 
-    A batch appends to a log the records that it changes, with what each adds and what it withdraws, and commits
-    the adjusted totals together with them. Nothing is summed again, and a repeated batch finds nothing to change.
+    A batch commits the versions that it makes current, together with what they add to and withdraw from the totals
+    that they touch. Amounts are held in scientific notation, with their digits summed as decimals for each exponent.
+    That is exact at any magnitude, so a withdrawal leaves no residue and the totals do not depend on the batches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = LedgeredTable(spark, f"{path}/totals", _CHANGE_SCHEMA, _TOTAL_SCHEMA)
+        self._log = CompactedLog(spark, path, versions=_VERSIONS, adjustments=_ADJUSTMENTS)
         self._checkpoint = f"{path}/checkpoint"
 
     def writer(self, declarations: DataFrame) -> DataStreamWriter:
-        """The job for a stream of raw declarations."""
+        """The job for a stream of raw declarations. A batch that is repeated after a stop finds nothing newer."""
         return declarations.writeStream.foreachBatch(self._apply).option("checkpointLocation", self._checkpoint)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         entry = F.when(is_countable(), F.struct(*_GROUP, "toneladas"))
         arrived = current_records(batch).select(*VERSION_KEY, entry.alias("added"))
-        counted = self._counted_versions(batch.select("record_id")).toDF("record_id", "counted_at", "withdrawn")
+        counted = self._log.read("versions", near_ids(batch)).toDF("record_id", "counted_at", "withdrawn")
         is_newer = F.col("counted_at").isNull() | (F.col("received_at") > F.col("counted_at"))
-        self._log.append(arrived.join(counted, "record_id", "left").where(is_newer), self._adjusted_totals)
-
-    def _counted_versions(self, ids: DataFrame) -> DataFrame:
-        """For those of the ids that are in the totals already: when that version was received, and what it added."""
-        lowest, highest = ids.agg(F.min("record_id"), F.max("record_id")).first()
-        # The range reaches the scan, which can then skip the files of older and newer records.
-        in_range = self._log.read().where(F.col("record_id").between(lowest, highest))
-        logged = in_range.join(ids.distinct(), "record_id", "left_semi")
-        return latest_per_key(logged, ["record_id"], ["received_at"]).select(*VERSION_KEY, "added")
-
-    def _adjusted_totals(self, changes: DataFrame) -> DataFrame:
-        by_sign = F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")
-        signed = changes.select(F.explode(by_sign).alias("sign", "entry"))
-        amount = F.col("sign") * F.col("entry.toneladas")
-        # In decimals a withdrawal leaves no residue. Amounts too large for them are summed apart.
-        exact = amount.try_cast("decimal(28, 12)")
-        adjustments = signed.where(F.col("entry").isNotNull()).select(
-            *[f"entry.{name}" for name in _GROUP],
-            F.col("sign").alias("n_records"),
-            exact.alias("exact"),
-            F.when(exact.isNull(), amount).alias("oversize"),
-        )
-        return (
-            adjustments.unionByName(self._log.last_entries())
-            .groupBy(*_GROUP)
-            .agg(*[F.sum(name).alias(name) for name in ("n_records", "exact", "oversize")])
-            .where(F.col("n_records") > 0)
-        )
+        with temporary_copy(arrived.join(counted, "record_id", "left").where(is_newer)) as changes:
+            self._log.append(versions=changes, adjustments=_summed(_adjustments(changes)))
 
     def read(self, communes: DataFrame) -> DataFrame:
         """The totals of the communes that have a name in ``communes``."""
+        by_exponent = F.sort_array(F.collect_list(F.concat_ws("e", "digits", "exponent").cast("double")))
+        tonnes = F.aggregate(by_exponent, F.lit(0.0), lambda total, part: total + part)
+        groups = self._log.read("adjustments").groupBy(*_GROUP)
+        totals = groups.agg(F.sum("n_records").alias("n_records"), tonnes.alias("toneladas"))
         names = named(one_per_code(communes)).select("cut_comuna", "comuna")
-        tonnes = F.zeroifnull(F.col("exact").cast("double")) + F.zeroifnull("oversize")
-        totals = look_up(self._log.last_entries(), names, "cut_comuna", how="inner")
-        return totals.select(*_GROUP, "comuna", "n_records", tonnes.alias("toneladas"))
+        return look_up(totals, names, "cut_comuna", how="inner").select(*_GROUP, "comuna", "n_records", "toneladas")
+
+
+def near_ids(batch: DataFrame) -> Column:
+    """A few tight ranges that cover a batch's record ids, by which a scan of sorted files can skip all the rest."""
+    ends = F.min("record_id"), F.max("record_id")
+    lowest, highest = batch.agg(*ends).first()
+    width = ((highest or 0) - (lowest or 0)) // _ID_RANGES + 1
+    ranges = batch.groupBy(F.floor(F.col("record_id") / width)).agg(*ends).collect()
+    return reduce(or_, [F.col("record_id").between(low, high) for _, low, high in ranges], F.lit(False))
+
+
+def _adjustments(changes: DataFrame) -> DataFrame:
+    by_sign = F.create_map(F.lit(1), "added", F.lit(-1), "withdrawn")
+    signed = changes.select(F.explode(by_sign).alias("sign", "entry")).where(F.col("entry").isNotNull())
+    # Seventeen digits tell any two doubles apart.
+    notation = F.split(F.format_string("%.16e", "entry.toneladas"), "e")
+    return signed.select(
+        *[f"entry.{name}" for name in _GROUP],
+        notation[1].cast("int").alias("exponent"),
+        F.col("sign").alias("n_records"),
+        (F.col("sign") * notation[0].cast("decimal(17, 16)")).alias("digits"),
+    )
 
 
 def stream_waste_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from civicframe.streaming.crime_facts import CrimeFactStream
 from civicframe.streaming.delivery_sessions import DeliverySessionStream
 from civicframe.streaming.fetch_health import FetchHealthStream, window_health
 from civicframe.streaming.inbox import catch_up, read_inbox
-from civicframe.streaming.waste_totals import WasteTotalStream
-from tests.support.compare import assert_rows
+from civicframe.streaming.waste_totals import WasteTotalStream, near_ids
+from tests.support.compare import assert_rows, rows_of
 from tests.support.data import DataFolder
 from tests.support.samples import COMMUNES, declaration, fetch, minute, report
 from tests.support.stops import stop_after_commit, stop_before_commit
@@ -84,6 +84,48 @@ def test_a_correction_withdraws_the_earlier_version_without_residue(spark, run):
     assert_rows(job.read(spark.createDataFrame(COMMUNES * 2, SCHEMAS["communes"])).drop("anio"), expected)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Gives a new stream its rows, one batch for each delivery."""
+
+    def process(job_class, table, *deliveries):
+        job = job_class(spark, str(tmp_path / "job"))
+        for number, delivery in enumerate(deliveries):
+            DataFolder(tmp_path / f"inbox/{number}").put(**{table: delivery})
+            catch_up(job.writer(read_inbox(spark, str(tmp_path / "inbox"), table)))
+        return job
+
+    return process
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3]], [[0, 1], [2], [3]], [[1], [0, 3], [2]], [[3, 2], [1, 0]]])
+def test_totals_do_not_depend_on_the_batches_whatever_the_amounts(spark, deliver, batches):
+    rows = [declaration(1, 0, "1,1E+17"), declaration(2, 0, "3,3E+30"), declaration(1, 1, "1"), declaration(2, 1, "2")]
+    job = deliver(WasteTotalStream, "waste_records", *[[rows[number] for number in batch] for batch in batches])
+    totals = job.read(spark.createDataFrame(COMMUNES, SCHEMAS["communes"]))
+    assert rows_of(totals.select("n_records", "toneladas")) == [(2, 3.0)]
+
+
+def test_one_old_correction_does_not_widen_the_search_for_earlier_versions(spark):
+    batch = spark.createDataFrame([(7,), (99_990,), (99_999,)], "record_id bigint")
+    assert spark.range(100_000).toDF("record_id").where(near_ids(batch)).count() == 11
+
+
+@pytest.mark.parametrize(
+    ("job_class", "part"),
+    [(CrimeFactStream, "reports"), (DeliverySessionStream, "slots"), (WasteTotalStream, "adjustments")],
+)
+def test_a_batch_with_one_commune_writes_only_that_commune(spark, deliver, tmp_path, job_class, part):
+    def all_years(code):
+        if job_class is CrimeFactStream:
+            return [fetch(10 * code + year, report(("Hurtos", 1, 2)), code, 2020 + year) for year in range(3)]
+        return [declaration(10 * code + year, year * 600_000, code=str(code), year=f"202{year}") for year in range(3)]
+
+    table = "crime_reports" if job_class is CrimeFactStream else "waste_records"
+    deliver(job_class, table, all_years(1) + all_years(2), all_years(3))
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/{part}/load=2").select("cut_comuna"), [(3,)] * 3)
+
+
 def test_windows_ignore_the_clock_changes_of_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Santiago"})
     in_the_skipped_hour = datetime(2024, 9, 8, 0, 30)

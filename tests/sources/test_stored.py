@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from civicframe.sources.stored import LedgeredTable, VersionedTable
+from civicframe.sources.stored import CompactedLog, LedgeredTable, LogPart, VersionedTable
 from tests.support.compare import assert_rows
 from tests.support.stops import stop_before_commit
 
@@ -53,4 +53,19 @@ def test_rows_and_ledger_are_committed_together(spark, rows, tmp_path):
     table.append(rows((2022, "c")), describe)
     assert_rows(table.read(), [(2020, "a"), (2020, "b"), (2022, "c")])
     assert_rows(table.ledger(), [(2020, 2), (2022, 1)])
-    assert_rows(table.last_entries(), [(2022, 1)])
+
+
+def test_a_log_is_compacted_as_it_grows_and_loses_nothing(spark, rows, tmp_path, monkeypatch):
+    def joined(entries):
+        return entries.groupBy("year").agg(F.array_join(F.sort_array(F.collect_list("name")), "").alias("name"))
+
+    monkeypatch.setattr("civicframe.sources.stored.LOADS_PER_MERGE", 2)
+    log = CompactedLog(spark, str(tmp_path), names=LogPart(SCHEMA, joined, "year"))
+    for number, letter in enumerate("abcdef"):
+        assert log.n_commits() == number
+        with stop_before_commit():
+            log.append(names=rows((2020, "lost")))
+        log.append(names=rows((2020, letter)))
+    assert_rows(log.read("names"), [(2020, "abcdef")])
+    assert {path.split("/")[-2] for path in log.read("names").inputFiles()} == {"load=4", "load=6"}
+    assert log.superseded_folders() == [f"{tmp_path}/names/load={load}" for load in (1, 2, 3, 5)]

@@ -1,6 +1,7 @@
 """Simulating a run that is stopped at the worst moment."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest import mock
 
 import pytest
@@ -9,11 +10,17 @@ from civicframe.sources.filesystem import Folder
 
 
 @contextmanager
-def stop_before_commit():
-    """The next change to a stored table writes all of its data and then stops."""
-    with mock.patch.object(Folder, "publish_text", side_effect=RuntimeError("stopped")):
-        with pytest.raises(Exception, match="stopped"):
-            yield
+def stop_before_commit(n_finished=0):
+    """After ``n_finished`` changes to stored tables, the next one writes all of its data and then stops."""
+    publish, earlier = Folder.publish_text, count()
+
+    def publish_or_stop(*arguments):
+        if next(earlier) >= n_finished:
+            raise RuntimeError("stopped")
+        publish(*arguments)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped"):
+        yield
 
 
 @contextmanager
