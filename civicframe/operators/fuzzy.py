@@ -3,16 +3,24 @@
 Each text is turned into keys such that two texts within the distance must share one, and only texts that share a
 key are compared:
 
-* Short texts use what is left after deleting up to ``max_distance`` characters. Such a key is nearly the whole
-  text, so a common first word does not bring unrelated names together.
-* Long texts would have too many of those. They are cut into ``max_distance + 1`` segments, of which the edits must
-  leave one untouched, and the other side looks for it at every position that the edits could have moved it to.
+* A text is cut into ``max_distance + 1`` segments, of which the edits must leave one untouched, and the other side
+  looks for it at every position that the edits could have moved it to (Li, Deng, Wang and Feng, 2011).
+* Where many texts share a segment, as with a common opening, it is taken out of them. What is left of two matching
+  texts is still within the distance, so it gives further keys in the same way, until no key is crowded.
+* What is too short to cut uses what remains after deleting up to ``max_distance`` characters. Texts that share such
+  a key differ in a few characters only.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LONGEST_SHORT_TEXT = 48
+from civicframe.workspace import Keep, materialize, temporary_tables
+
+_SHORTEST_SEGMENT = 4
+# A key that would give more pairs than this for each of its texts is split.
+_PAIRS_PER_TEXT = 4
 
 
 def near_matches(left: DataFrame, right: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -20,42 +28,63 @@ def near_matches(left: DataFrame, right: DataFrame, max_distance: int = 2) -> Da
 
     Both inputs have one string column. The result has ``left``, ``right`` and ``distance``, each pair once.
     """
-    probes = _keys(left, max_distance, slack=max_distance).withColumnRenamed("text", "left")
-    index = _keys(right, max_distance, slack=0).withColumnRenamed("text", "right")
-    # Spark's size estimate overlooks that each text has become many keys, so it must not choose to broadcast.
-    candidates = probes.join(index.hint("merge"), "key").where(F.col("left") != F.col("right"))
-    return (
-        candidates.select("left", "right")
-        .distinct()
-        .withColumn("distance", F.levenshtein("left", "right", max_distance))
-        .where(F.col("distance") >= 0)
-    )
+    with temporary_tables() as keep:
+        candidates = candidate_pairs(left, right, max_distance, keep)
+        measured = candidates.withColumn("distance", F.levenshtein("left", "right", max_distance))
+        return materialize(measured.where(F.col("distance") > 0).distinct())
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
+    """The ``left`` and ``right`` texts that :func:`near_matches` compares, once for each key that they share."""
+    sides = [side.toDF("text").withColumn("is_left", F.lit(number == 0)) for number, side in enumerate([left, right])]
+    texts = sides[0].union(sides[1]).dropna().withColumns({"key": F.lit(0).cast("bigint"), "rest": F.col("text")})
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    is_crowded = (n_left * n_right > _PAIRS_PER_TEXT * (n_left + n_right)).alias("is_crowded")
+    settled = []
+    while True:
+        keys = keep(_keys(texts.distinct(), max_distance))
+        crowded = keep(keys.where(F.col("rest").isNotNull()).groupBy("key").agg(is_crowded).where("is_crowded"))
+        if crowded.isEmpty():
+            break
+        settled.append(keys.join(crowded, "key", "left_anti"))
+        texts = keys.join(crowded, "key", "left_semi")
+    keys = reduce(DataFrame.unionByName, settled, keys)
+    probes = keys.where("is_left").select("key", F.col("text").alias("left"))
+    index = keys.where(~F.col("is_left")).select("key", F.col("text").alias("right"))
+    return probes.join(index, "key").where(F.col("left") != F.col("right")).select("left", "right")
 
 
-def _keys(texts: DataFrame, max_distance: int, slack: int) -> DataFrame:
-    """Distinct ``text`` and ``key``. ``slack`` is how far a partner's length and positions may differ."""
-    texts = texts.toDF("text").distinct()
-    short = _deletion_keys(texts.where(F.length("text") <= _LONGEST_SHORT_TEXT + slack), max_distance)
-    long = _segment_keys(texts.where(F.length("text") > _LONGEST_SHORT_TEXT - slack), max_distance + 1, slack)
-    return short.unionByName(long).repartition("key").distinct()
+def _keys(texts: DataFrame, max_distance: int) -> DataFrame:
+    """Finer keys for each ``key`` and the ``rest`` of a text. A left text allows for partners of other lengths."""
+    longest_short = _SHORTEST_SEGMENT * (max_distance + 1)
+    sized = texts.withColumns({"length": F.length("rest"), "slack": F.col("is_left").cast("int") * max_distance})
+    short = _deletion_keys(sized.where(F.col("length") <= longest_short + F.col("slack")), max_distance)
+    long = _segment_keys(sized.where(F.col("length") > longest_short - F.col("slack")), max_distance)
+    return short.unionByName(long, allowMissingColumns=True)
 
 
 def _deletion_keys(texts: DataFrame, n_deletions: int) -> DataFrame:
-    variants = texts.select("text", F.col("text").alias("rest"), F.lit(1).alias("position"))
+    variants = texts.withColumn("position", F.lit(1))
     for _ in range(n_deletions):
         # Deletions go left to right, and the position past the end stands for deleting nothing.
         position = F.explode(F.sequence("position", F.length("rest") + 1))
         shortened = F.overlay("rest", F.lit(""), "position", 1)
         variants = variants.withColumn("position", position).withColumn("rest", shortened)
-    return variants.select("text", F.xxhash64("rest").alias("key"))
+    return variants.select("text", "is_left", F.xxhash64("key", "rest").alias("key"))
 
 
-def _segment_keys(texts: DataFrame, n_segments: int, slack: int) -> DataFrame:
-    start, end = (F.floor(F.col("partner_length") * (F.col("segment") + step) / n_segments) for step in (0, 1))
-    segment = F.substr("text", (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
+def _segment_keys(texts: DataFrame, max_distance: int) -> DataFrame:
+    segment, shift, surplus = F.col("segment"), F.col("shift"), F.col("surplus")
+    cut_length = F.col("length") - surplus
+    start, end = (F.floor(cut_length * (segment + step) / (max_distance + 1)).cast("int") + shift for step in (0, 1))
+    key = F.xxhash64("key", cut_length, segment, F.substr("rest", start + 1, end - start))
+    rest = F.overlay("rest", F.lit(""), start + 1, end - start)
+    within_slack = F.explode(F.sequence(-F.col("slack"), "slack"))
     return (
-        texts.withColumn("partner_length", F.explode(F.sequence(F.length("text") - slack, F.length("text") + slack)))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(n_segments - 1))))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
-        .select("text", F.xxhash64("partner_length", "segment", segment).alias("key"))
+        texts.withColumn("surplus", within_slack)
+        .withColumn("shift", within_slack)
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+        # Some untouched segment has no more edits on either side of it than there are segments there.
+        .where((F.abs(shift) <= segment) & (F.abs(surplus - shift) <= max_distance - segment))
+        .select("text", "is_left", key.alias("key"), rest.alias("rest"))
     )

@@ -11,12 +11,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.workspace import materialize
+from civicframe.workspace import materialize, temporary_tables
 
+_POINT = ["id", "axes", "values"]
 _MAX_AXES = 12
+# For placing a point on a curve, and only for that, further axes share the directions of the first ones.
+_MAX_DIRECTIONS = 1024
 _CURVES_PER_PASS = 12
 # With this share of the neighbours met on just one curve, about one true neighbour in twenty is still undiscovered.
 _MAX_SHARE_MET_ONCE = 0.12
@@ -25,23 +29,26 @@ _MAX_SHARE_MET_ONCE = 0.12
 def nearest_neighbours(points: DataFrame, k: int, stretch: int = 256) -> DataFrame:
     """The ``k`` nearest other points that were found for each point: ``id``, ``place``, ``peer`` and ``distance``.
 
-    ``points`` has a unique ``id`` (bigint) and a ``vector`` no longer than 1, and is read more than once. Distances
-    are exact Euclidean ones, and ties go to the smaller id. Curves are added until few neighbours have been met only
-    once, which indicates that few have not been met at all; more dimensions take more curves.
+    ``points`` has a unique ``id`` (bigint) and a sparse vector no longer than 1: its ``values`` on the ``axes`` that
+    it uses, which are numbered from 0. It is read more than once. Distances are exact Euclidean ones, and ties go to
+    the smaller id. Curves are added until few neighbours have been met only once, which indicates that few have not
+    been met at all; more dimensions take more curves.
     """
     # Every stretch also holds these few points, so even a short one gives each point k others.
-    reserve = points.select("id", "vector").orderBy("id").limit(k + 1).toArrow()
+    reserve = points.select(*_POINT).orderBy("id").limit(k + 1).toArrow()
+    n_directions = min((points.agg(F.max(F.array_max("axes"))).first()[0] or 0) + 1, _MAX_DIRECTIONS)
     best = None
-    for first_curve in count(step=_CURVES_PER_PASS):
-        placed = _on_curves(points, range(first_curve, first_curve + _CURVES_PER_PASS))
-        ordered = placed.orderBy("curve", "position", F.xxhash64("id"))
-        met = _nearest_in_stretches(ordered, k, stretch, reserve).withColumn("n_met", F.lit(1))
-        best = materialize(_keep_nearest(met if best is None else met.union(best.select(*met.columns)), k))
-        # Among equally distant points any will do, so they count as one neighbour.
-        by_distance = best.groupBy("id", "distance").agg(F.sum("n_met").alias("n_met"))
-        share_met_once = by_distance.agg(F.avg((F.col("n_met") == 1).cast("int"))).first()[0] or 0
-        if share_met_once <= _MAX_SHARE_MET_ONCE:
-            return best.select("id", "place", "peer", "distance")
+    with temporary_tables() as keep:
+        for first_curve in count(step=_CURVES_PER_PASS):
+            placed = _on_curves(points, range(first_curve, first_curve + _CURVES_PER_PASS), n_directions)
+            ordered = placed.orderBy("curve", "position", F.xxhash64("id"))
+            met = _nearest_in_stretches(ordered, k, stretch, reserve).withColumn("n_met", F.lit(1))
+            best = keep(_keep_nearest(met if best is None else met.union(best.select(*met.columns)), k))
+            # Among equally distant points any will do, so they count as one neighbour.
+            by_distance = best.groupBy("id", "distance").agg(F.sum("n_met").alias("n_met"))
+            share_met_once = by_distance.agg(F.avg((F.col("n_met") == 1).cast("int"))).first()[0] or 0
+            if share_met_once <= _MAX_SHARE_MET_ONCE:
+                return materialize(best.select("id", "place", "peer", "distance"))
 
 
 def _keep_nearest(met: DataFrame, k: int) -> DataFrame:
@@ -55,12 +62,15 @@ def _keep_nearest(met: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _on_curves(points: DataFrame, curves: range) -> DataFrame:
+def _on_curves(points: DataFrame, curves: range, n_directions: int) -> DataFrame:
     """Each point once per ``curve``, with its ``position``: the interleaved bits of its moved coordinates."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            rows, axes, values = _entries(batch)
+            vectors = np.zeros((len(batch), n_directions))
+            np.add.at(vectors, (rows, axes % n_directions), values)
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
             n_axes = min(vectors.shape[1], _MAX_AXES)
             for curve in curves:
                 random = np.random.default_rng(curve)
@@ -73,33 +83,48 @@ def _on_curves(points: DataFrame, curves: range) -> DataFrame:
                     "position", position.cast(pa.binary())
                 )
 
-    schema = "id bigint, vector array<double>, curve bigint, position binary"
-    return points.select("id", "vector").mapInArrow(place, schema)
+    schema = "id bigint, axes array<int>, values array<double>, curve bigint, position binary"
+    return points.select(*_POINT).mapInArrow(place, schema)
+
+
+def _entries(points: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """The row, axis and value of every entry of some sparse vectors."""
+    columns = pc.list_parent_indices(points["axes"]), pc.list_flatten(points["axes"]), pc.list_flatten(points["values"])
+    return [column.to_numpy() for column in columns]
+
+
+def _on_shared_axes(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The points as a matrix over the axes that several of them use, and each one's summed squares on the others."""
+    rows, axes, values = _entries(points)
+    _, numbers, n_users = np.unique(axes, return_inverse=True, return_counts=True)
+    shared = n_users[numbers] > 1
+    matrix = np.zeros((len(points), np.count_nonzero(n_users > 1)))
+    matrix[rows[shared], np.cumsum(n_users > 1)[numbers[shared]] - 1] = values[shared]
+    return matrix, np.bincount(rows[~shared], values[~shared] ** 2, len(points))
 
 
 def _nearest_in_stretches(ordered: DataFrame, k: int, stretch: int, reserve: pa.Table) -> DataFrame:
     """For each point and curve, the ``k`` nearest among the points around it on the curve and the reserve."""
-    reserve_ids, reserve_vectors = reserve["id"].to_numpy(), np.array(reserve["vector"].to_pylist())
 
-    def nearest(ids: np.ndarray, vectors: np.ndarray, own: slice, around: slice) -> pa.RecordBatch:
-        peers, first = np.unique(np.concatenate([ids[around], reserve_ids]), return_index=True)
-        candidates = np.concatenate([vectors[around], reserve_vectors])[first]
+    def nearest(ids: np.ndarray, around: pa.Table) -> pa.RecordBatch:
+        nearby = pa.concat_tables([around, reserve.cast(around.schema)])
+        peers, first = np.unique(nearby["id"].to_numpy(), return_index=True)
+        own, (vectors, apart) = np.searchsorted(peers, ids), _on_shared_axes(nearby.take(first))
         # Measured from a point of the stretch, the products below stay accurate for very close points.
-        here, there = vectors[own] - vectors[own.start], candidates - vectors[own.start]
-        remoteness = (there**2).sum(axis=1) - 2 * here @ there.T
-        remoteness[ids[own, None] == peers] = np.inf
+        there = vectors - vectors[own[0]]
+        remoteness = (there**2).sum(axis=1) + apart - 2 * there[own] @ there.T
+        remoteness[ids[:, None] == peers] = np.inf
         n_best = min(k, len(peers) - 1)
         best = np.argpartition(remoteness, n_best, axis=1)[:, :n_best]
-        distance = np.linalg.norm(vectors[own, None] - candidates[best], axis=2)
+        squares = ((vectors[own, None] - vectors[best]) ** 2).sum(axis=2) + apart[own, None] + apart[best]
         return pa.record_batch(
-            {"id": ids[own].repeat(n_best), "peer": peers[best].ravel(), "distance": distance.ravel()}
+            {"id": ids.repeat(n_best), "peer": peers[best].ravel(), "distance": np.sqrt(squares).ravel()}
         )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = batch["id"].to_numpy(), batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
             for start in range(0, len(batch), stretch):
-                around = slice(max(start - stretch // 2, 0), start + stretch + stretch // 2)
-                yield nearest(ids, vectors, slice(start, start + stretch), around)
+                around = batch[max(start - stretch // 2, 0) : start + stretch + stretch // 2]
+                yield nearest(batch["id"][start : start + stretch].to_numpy(), pa.table(around))
 
-    return ordered.select("id", "vector").mapInArrow(search, "id bigint, peer bigint, distance double")
+    return ordered.select(*_POINT).mapInArrow(search, "id bigint, peer bigint, distance double")

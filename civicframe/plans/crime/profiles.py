@@ -1,43 +1,44 @@
 """Comparing communes by their mix of offences."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from civicframe.operators.bounded import collect_bounded
+from civicframe.operators.lookup import look_up
 from civicframe.operators.neighbours import nearest_neighbours
+from civicframe.operators.ordering import number_rows
 from civicframe.plans.crime.monthly import SERIES, valid_counts
 from civicframe.sources.tables import read_table
-from civicframe.workspace import materialize
+from civicframe.workspace import materialize, temporary_copy
 
-_MAX_OFFENCES = 100_000
 _MIN_STARTS = 3
 _MAX_STARTS = 10
 
 
 def offence_profiles(history: DataFrame) -> DataFrame:
-    """Each commune with any cases: its ``total``, and its ``profile``, the share of every offence in label order."""
-    counts = valid_counts(history)
-    offences = collect_bounded(counts.select("delito").distinct(), _MAX_OFFENCES, "offences")
-    shares = F.transform(
-        F.lit(sorted(row.delito for row in offences)).cast("array<string>"),
-        lambda label: F.coalesce(F.try_element_at("by_offence", label), F.lit(0.0)) / F.col("total"),
-    )
-    return materialize(
-        counts.groupBy(*SERIES)
-        .agg(F.sum("delito_n").alias("n"))
-        .groupBy("cut_comuna")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("delito", "n"))).alias("by_offence"))
-        .where(F.col("total") > 0)
-        .select("cut_comuna", "total", shares.alias("profile"))
-    )
+    """Each commune with any cases: its ``total``, and the share of each offence in it as a sparse vector.
+
+    ``axes`` are the numbers, from 0 in label order, of the offences that it has cases of, and ``values`` their shares.
+    So a mistyped label adds one entry, not a dimension to every commune.
+    """
+    by_offence = valid_counts(history).groupBy(*SERIES).agg(F.sum("delito_n").alias("n")).where(F.col("n") > 0)
+    with temporary_copy(by_offence) as counts:
+        offences = number_rows(counts.select("delito").distinct(), [], ["delito"], "axis")
+        entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).cast("int").alias("axis"), "n")))
+        shares = F.transform("entries.n", lambda n: n / F.col("total"))
+        return materialize(
+            look_up(counts, offences, "delito", null_safe=True)
+            .groupBy("cut_comuna")
+            .agg(F.sum("n").alias("total"), entries.alias("entries"))
+            .select("cut_comuna", "total", F.col("entries.axis").alias("axes"), shares.alias("values"))
+        )
 
 
 def peers(profiles: DataFrame, k: int = 5) -> DataFrame:
     """For each commune, the ``k`` others with the nearest profiles that an approximate search finds."""
-    points = profiles.select(F.col("cut_comuna").alias("id"), F.col("profile").alias("vector"))
+    points = profiles.withColumnRenamed("cut_comuna", "id")
     return nearest_neighbours(points, k).withColumnRenamed("id", "cut_comuna")
 
 
@@ -46,21 +47,40 @@ def clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
 
     There are ``k`` clusters, or one per distinct profile if fewer, numbered from 1 by their smallest code.
     """
-    n_wanted = profiles.select("profile").distinct().limit(k).count()
+    n_wanted = profiles.select("axes", "values").distinct().limit(k).count()
     if not n_wanted:
         return profiles.select("cut_comuna", "total", F.lit(1).alias("cluster_no"), F.lit(0.0).alias("distance"))
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _best_fit(points, k, n_wanted).transform(points)
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    found = assigned.groupBy("prediction").agg(F.min("cut_comuna").alias("first"), mean.alias("mean"))
-    in_order = sorted(collect_bounded(found, k, "clusters"), key=lambda cluster: cluster["first"])
-
-    cluster_no = F.array_position(F.lit([cluster.prediction for cluster in in_order]), F.col("prediction")).cast("int")
-    centre = F.element_at(F.lit([cluster.mean for cluster in in_order]), cluster_no)
-    squares = F.zip_with("profile", centre, lambda share, usual: (share - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select("cut_comuna", "total", cluster_no.alias("cluster_no"), distance.alias("distance"))
+    with temporary_copy(_with_features(profiles)) as points:
+        assigned = materialize(_best_fit(points, k, n_wanted).transform(points).drop("features"))
+    found = assigned.groupBy("prediction").agg(F.min("cut_comuna").alias("first"), F.count("*").alias("n_members"))
+    numbered = found.withColumn("cluster_no", F.row_number().over(Window.orderBy("first")))
+    entries = look_up(assigned, numbered, "prediction").select(
+        "cut_comuna", "total", "cluster_no", "n_members", F.inline(F.arrays_zip("axes", "values"))
+    )
+    return _distances_to_means(entries)
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add the profile as a sparse ML vector, which no SQL function builds, but which can be read from its fields."""
+    n_axes = profiles.agg(F.max(F.array_max("axes"))).first()[0] + 1
+    fields = F.struct(F.lit(0).alias("type"), F.lit(n_axes).alias("size"), F.col("axes").alias("indices"), "values")
+    return profiles.withColumn("features", F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0])
+
+
+def _distances_to_means(entries: DataFrame) -> DataFrame:
+    """A commune differs from its cluster's mean on its own axes, and by the whole of the mean on the others."""
+    means = entries.groupBy("cluster_no", "axes").agg((F.sum("values") / F.max("n_members")).alias("mean"))
+    covered = F.struct(F.count("*").alias("n_axes"), F.sum(F.col("mean") ** 2).alias("squares"))
+    on_own_axes = (
+        look_up(entries, means, "cluster_no", "axes")
+        .groupBy("cut_comuna", "total", "cluster_no")
+        .agg(F.sum((F.col("values") - F.col("mean")) ** 2).alias("squares"), covered.alias("own"))
+    )
+    both = look_up(on_own_axes, means.groupBy("cluster_no").agg(covered.alias("all")), "cluster_no")
+    on_others = F.when(F.col("own.n_axes") < F.col("all.n_axes"), F.col("all.squares") - F.col("own.squares"))
+    distance = F.sqrt(F.col("squares") + F.greatest(on_others, F.lit(0.0)))
+    return both.select("cut_comuna", "total", "cluster_no", distance.alias("distance"))
 
 
 def _best_fit(points: DataFrame, k: int, n_wanted: int) -> KMeansModel:

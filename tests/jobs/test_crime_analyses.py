@@ -4,7 +4,7 @@ import pytest
 
 from civicframe.cli import entry_points
 from civicframe.plans.crime.estimates import crime_forecast, crime_gap_estimates, gap_estimates
-from civicframe.plans.crime.profiles import commune_clusters
+from civicframe.plans.crime.profiles import approx_commune_peers, commune_clusters, offence_profiles
 from civicframe.plans.crime.series import crime_level_shifts, crime_series_gaps, crime_trends
 from civicframe.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, rows_of
@@ -98,3 +98,12 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, tables, n_distinct):
     history = [row for code, share in enumerate(shares) for row in series(code, [share]) + series(code, [1], "Riña")]
     expected = [(code, share + 1.0, share, 0.0) for code, share in enumerate(shares)]
     assert_rows(commune_clusters(spark, tables.put(crime_history=history + series(999, [0]))), expected)
+
+
+def test_a_label_that_one_commune_has_adds_one_entry_and_counts_in_its_distances(spark, tables):
+    history = [row for code in range(3) for row in series(code, [3]) + series(code, [1], offence=f"Hurto {code}")]
+    profiles = offence_profiles(spark.createDataFrame(history, SCHEMAS["crime_history"]))
+    assert_rows(profiles, [(code, 4.0, [code, 3], [0.25, 0.75]) for code in range(3)])
+    folder = tables.put(crime_history=history)
+    assert_rows(approx_commune_peers(spark, folder).select("distance"), [(0.125**0.5,)] * 6)
+    assert_rows(commune_clusters(spark, folder, k=1), [(code, 4.0, 1, (1 / 24) ** 0.5) for code in range(3)])

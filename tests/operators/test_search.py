@@ -1,13 +1,15 @@
 """The edit-distance join, graph traversals and the nearest-neighbour search."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from civicframe.operators.fuzzy import near_matches
+from civicframe.operators.fuzzy import candidate_pairs, near_matches
 from civicframe.operators.graph import breadth_first, connected_components
 from civicframe.operators.neighbours import nearest_neighbours
+from civicframe.workspace import materialize
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_rows, grouped, rows_of
 
@@ -34,6 +36,23 @@ def test_near_matches_misses_no_pair_of_any_length(spark, max_distance):
     assert_rows(near_matches(*tables, max_distance), expected)
 
 
+def test_near_matches_misses_no_pair_when_every_key_is_split(spark, monkeypatch):
+    monkeypatch.setattr("civicframe.operators.fuzzy._PAIRS_PER_TEXT", 0)
+    generator = random.Random(1)
+    originals = ["".join(generator.choices(LETTERS, k=length)) for length in range(8, 40)]
+    texts = {mistyped(text, generator) for text in originals * 5}
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    pairs = [(one, other, edit_distance(one, other)) for one in texts for other in texts]
+    assert_rows(near_matches(table, table), [pair for pair in pairs if pair[2] in (1, 2)])
+
+
+@pytest.mark.parametrize("n_labels", [5000, 20_000])
+def test_labels_with_a_long_common_opening_are_not_all_compared(spark, n_labels):
+    opening = "disposicion final en relleno sanitario numero "
+    labels = spark.range(n_labels).selectExpr(f"concat('{opening}', left(md5(string(id)), 14))")
+    assert candidate_pairs(labels, labels, 2, materialize).count() < 20 * n_labels
+
+
 def test_breadth_first_takes_the_least_parent_and_survives_cycles(spark):
     pairs = [(1, 3), (2, 3), (2, 3), (3, 1), (3, 4), (4, 4), (4, 5), (2, 5), (8, 9)]
     edges = spark.createDataFrame(pairs, "source int, target int")
@@ -48,8 +67,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(members) == [list(range(501)), list(range(1000, 1100))]
 
 
+def test_components_are_found_across_many_tasks(spark):
+    nodes = random.Random(0).sample(range(600), 600)
+    chains = [nodes[:400], nodes[400:]]
+    edges = spark.createDataFrame([pair for chain in chains for pair in pairwise(chain)], "source int, target int")
+    found = connected_components(edges.repartition(8), edges_per_task=50)
+    assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
+
+
 def points(spark, vectors):
-    return spark.createDataFrame(list(enumerate(np.asarray(vectors).tolist())), "id bigint, vector array<double>")
+    rows = [(number, list(range(len(vector))), vector) for number, vector in enumerate(np.asarray(vectors).tolist())]
+    return spark.createDataFrame(rows, "id bigint, axes array<int>, values array<double>")
 
 
 @pytest.mark.parametrize("n_dimensions", [8, 24])
