@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -39,10 +40,27 @@ def _required_parameters(function: Callable) -> list[str]:
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
-def _settable_parameters(function: Callable) -> dict[str, int | str]:
+def _numbers(text: str) -> list[int]:
+    """Numbers and inclusive ranges of them, as in ``2015,2020-2023``."""
+    ranges = (part.split("-") for part in text.split(","))
+    return [number for ends in ranges for number in range(int(ends[0]), int(ends[-1]) + 1)]
+
+
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    datetime: datetime.fromisoformat,
+    Sequence[int]: _numbers,
+    Sequence[str] | None: lambda text: text.split(","),
+}
+
+
+def _settable_parameters(function: Callable) -> dict[str, object]:
     """The parameters that can be given as text, with their defaults."""
-    parameters = inspect.signature(function).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in (int, str)}
+    _spark, _data_dir, *parameters = inspect.signature(function).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.annotation in _READERS}
+    return {name: f"{value[0]}-{value[-1]}" if isinstance(value, range) else value for name, value in defaults.items()}
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
@@ -54,13 +72,13 @@ def _refresh(arguments: argparse.Namespace) -> int:
 
 def _run(arguments: argparse.Namespace) -> int:
     query = entry_points()[arguments.query]
-    defaults = _settable_parameters(query)
+    defaults, declared = _settable_parameters(query), inspect.signature(query).parameters
     try:
         given = dict(setting.split("=", 1) for setting in arguments.set)
-        parameters = {name: type(defaults[name])(text) for name, text in given.items()}
+        parameters = {name: _READERS[declared[name].annotation](text) for name, text in given.items()}
     except (KeyError, ValueError):
         raise SystemExit(f"Cannot set {arguments.set}; the query takes {defaults or 'no parameters'}.") from None
-    if "output_dir" in inspect.signature(query).parameters:
+    if "output_dir" in declared:
         parameters["output_dir"] = arguments.output
     result = query(build_session(arguments.master), arguments.input, **parameters)
     if arguments.output:

@@ -1,18 +1,15 @@
 """Checks on the stored reports, for what the crime job would otherwise absorb in silence."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.arrays import int_array, skip
 from civicframe.functions.months import MONTH_NUMBERS, month_number
 from civicframe.functions.numbers import plain_number
-from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.documents import crosstab_header, crosstab_rows, unpivot_rows
 from civicframe.operators.lookup import look_up
 from civicframe.operators.ordering import number_rows
-from civicframe.plans.crime.presets import HARVESTED_PRESET, expand_presets
+from civicframe.plans.crime.presets import HARVESTED_PRESET, choose_presets, expand_presets, read_presets
 from civicframe.plans.crime.reports import (
     FETCH_ORDER,
     REPORT_KEY,
@@ -23,8 +20,8 @@ from civicframe.plans.crime.reports import (
     usable_responses,
 )
 from civicframe.sources.tables import read_table
+from civicframe.workspace import materialize
 
-_MAX_PRESET_LABELS = 10_000
 _SUBTOTAL_TOLERANCE = 0.0001
 
 
@@ -53,17 +50,19 @@ def layouts(responses: DataFrame) -> DataFrame:
 
 
 def label_differences(responses: DataFrame, requested: DataFrame) -> DataFrame:
-    """The labels that a response lists more or less often than ``requested``, the expansion of one preset, implies.
+    """The labels that a response lists more or less often than its ``preset`` in ``requested``, an expansion, implies.
 
     A label is expected once if it is requested as a group, and once more if it is requested as an offence.
     """
-    once_per_kind = requested.select("label", "kind").dropna().distinct()
-    expected = [row.label for row in collect_bounded(once_per_kind, _MAX_PRESET_LABELS, "preset labels")]
+    once_per_kind = requested.select("preset", "label", "kind").distinct()
+    expected = materialize(once_per_kind.groupBy("preset").agg(F.collect_list("label").alias("expected")))
     found = F.transform(skip(F.col("crosstab"), 1), lambda cells: F.get(cells, 0))
-    both = F.concat(F.lit(expected).cast("array<string>"), found)
-    is_expected = F.col("index") < len(expected)
+    both = F.posexplode(F.array("expected", found)).alias("side", "labels")
+    is_expected = F.col("side") == 0
     return (
-        responses.select(*REPORT_KEY, F.posexplode(both).alias("index", "label"))
+        look_up(responses, expected, "preset")
+        .select(*REPORT_KEY, both)
+        .withColumn("label", F.explode("labels"))
         .where(F.col("label").isNotNull())
         .groupBy(*REPORT_KEY, "label")
         .agg(
@@ -74,16 +73,17 @@ def label_differences(responses: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
-def subtotal_differences(responses: DataFrame, group_labels: Sequence[str]) -> DataFrame:
+def subtotal_differences(responses: DataFrame, groups: DataFrame) -> DataFrame:
     """The subtotal figures that differ from the sum of the rows beneath them, for one response per commune and year.
 
-    A subtotal's rows end before the next subtotal or row with one of ``group_labels``.
+    A subtotal's rows end before the next subtotal or row whose ``label`` is in ``groups``.
     """
-    opens_section = F.col("label").isin(*SUBTOTAL_LABELS, *group_labels)
+    group_labels = materialize(groups.select("label", F.lit(True).alias("is_group")).distinct())
+    opens_section = F.col("label").isin(*SUBTOTAL_LABELS) | F.col("is_group")
     rows_so_far = Window.partitionBy(*REPORT_KEY).orderBy("row_pos")
     section = F.last(F.when(opens_section, F.struct("row_pos", "label")), ignorenulls=True).over(rows_so_far)
-    rows = crosstab_rows(responses).withColumn("section", section).where(F.col("section.label").isin(*SUBTOTAL_LABELS))
-    cells = unpivot_rows(rows).select(
+    rows = look_up(crosstab_rows(responses), group_labels, "label").withColumn("section", section)
+    cells = unpivot_rows(rows.where(F.col("section.label").isin(*SUBTOTAL_LABELS))).select(
         *REPORT_KEY,
         F.col("section.row_pos").alias("row_pos"),
         "col_pos",
@@ -146,16 +146,16 @@ def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_label_check(spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET) -> DataFrame:
     """The offence rows that are absent, repeated or unexpected in each current report, given the requested preset."""
-    requested = expand_presets(read_table(spark, data_dir, "request_presets").where(F.col("preset") == preset))
-    return label_differences(current_responses(read_table(spark, data_dir, "crime_reports")), requested)
+    requested = expand_presets(choose_presets(read_presets(spark, data_dir), [preset]))
+    responses = current_responses(read_table(spark, data_dir, "crime_reports"))
+    # As a generator's output the name stays a join key; a constant would be folded away.
+    return label_differences(responses.withColumn("preset", F.explode(F.lit([preset]))), requested)
 
 
 def report_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtotals of the current reports that the offence rows beneath them do not add up to."""
-    groups = expand_presets(read_table(spark, data_dir, "request_presets")).where(F.col("kind") == "grupos")
-    labels = collect_bounded(groups.select("label").dropna().distinct(), _MAX_PRESET_LABELS, "offence groups")
-    responses = current_responses(read_table(spark, data_dir, "crime_reports"))
-    return subtotal_differences(responses, [row.label for row in labels])
+    groups = expand_presets(read_presets(spark, data_dir)).where(F.col("kind") == "grupos")
+    return subtotal_differences(current_responses(read_table(spark, data_dir, "crime_reports")), groups)
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

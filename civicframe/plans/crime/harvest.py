@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from civicframe.functions.arrays import int_array
 from civicframe.functions.forms import form_body, form_pairs
 from civicframe.functions.months import MONTH_NAMES, MONTH_NUMBERS
-from civicframe.operators.bounded import collect_bounded
 from civicframe.operators.documents import has_crosstab
-from civicframe.plans.crime.presets import HARVESTED_PRESET, default_presets
+from civicframe.operators.lookup import look_up
+from civicframe.plans.crime.presets import HARVESTED_PRESET, choose_presets, default_presets, read_presets
 from civicframe.plans.crime.reports import REPORT_KEY
 from civicframe.sources.tables import read_table
 
 REPORT_YEARS = range(2010, 2024)
-_MAX_PRESETS = 1000
+_PRESET_GROUPS = 8
 
 
 def expected_keys(communes: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
@@ -29,12 +29,8 @@ def requests(keys: DataFrame, presets: DataFrame | None = None, names: Sequence[
 
     ``presets`` is a preset table, by default the built-in one. ``names`` chooses from it; an unknown name is an error.
     """
-    selections = _selections(default_presets(keys.sparkSession) if presets is None else presets)
-    unknown = sorted(set(names or ()) - set(selections))
-    if unknown:
-        raise ValueError(f"Unknown presets {unknown}; choose from {sorted(selections)}.")
-    chosen = {name: selection for name, selection in selections.items() if names is None or name in names}
-    each_preset = F.map_from_arrays(F.lit(list(chosen)), F.lit(list(chosen.values()))).cast("map<string, string>")
+    presets = default_presets(keys.sparkSession) if presets is None else presets
+    selections = _selections(presets if names is None else choose_presets(presets, names))
 
     # The statistics service's form fields, in the order in which it expects them.
     body = form_body(
@@ -50,14 +46,14 @@ def requests(keys: DataFrame, presets: DataFrame | None = None, names: Sequence[
         form_pairs("descarga", ["false"]),
     )
     return (
-        keys.select("*", F.explode(each_preset).alias("preset", "selection"))
+        look_up(keys.withColumn("group", F.explode(int_array(range(_PRESET_GROUPS)))), selections, "group", how="inner")
         .select(*keys.columns, "preset", body.alias("body"))
         .withColumn("content_length", F.octet_length("body"))
     )
 
 
-def _selections(presets: DataFrame) -> dict[str, str]:
-    """Each preset's part of a request body, encoded once rather than once per request."""
+def _selections(presets: DataFrame) -> DataFrame:
+    """Each preset's part of a request body, encoded once rather than once per request, and a ``group`` to join on."""
     pairs = F.concat(
         form_pairs("delitos_agrupados[]", F.col("grupos.code")),
         form_pairs("delitos_agrupados_nombres[]", F.col("grupos.label")),
@@ -65,8 +61,8 @@ def _selections(presets: DataFrame) -> dict[str, str]:
         form_pairs("delitos_nombres[]", F.col("delitos.label")),
     )
     in_order = F.sort_array(F.collect_set(F.struct("fragment", pairs.alias("pairs"))))
-    encoded = presets.groupBy("preset").agg(form_body(F.flatten(in_order["pairs"])))
-    return dict(collect_bounded(encoded, _MAX_PRESETS, "presets"))
+    encoded = presets.groupBy("preset").agg(form_body(F.flatten(in_order["pairs"])).alias("selection"))
+    return encoded.withColumn("group", F.pmod(F.hash("preset"), F.lit(_PRESET_GROUPS)))
 
 
 def missing(keys: DataFrame, reports: DataFrame) -> DataFrame:
@@ -101,7 +97,7 @@ def request_manifest(
 ) -> DataFrame:
     """Every crime report to obtain, with its request body, per commune, year and preset."""
     keys = expected_keys(read_table(spark, data_dir, "communes"), years)
-    return requests(keys, read_table(spark, data_dir, "request_presets"), presets)
+    return requests(keys, read_presets(spark, data_dir), presets)
 
 
 def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -110,6 +106,8 @@ def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = R
     return missing(keys, read_table(spark, data_dir, "crime_reports"))
 
 
-def refetch_manifest(spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET) -> DataFrame:
+def refetch_manifest(
+    spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
     """The requests that would complete the harvest: each missing commune-year with its request body."""
-    return requests(missing_reports(spark, data_dir), read_table(spark, data_dir, "request_presets"), [preset])
+    return requests(missing_reports(spark, data_dir, years), read_presets(spark, data_dir), [preset])

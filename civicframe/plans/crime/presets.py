@@ -3,10 +3,12 @@
 A preset table has one row per ``preset`` and ``fragment``, with ``grupos`` and ``delitos`` as lists of code and label.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.sources.tables import SCHEMAS
+from civicframe.sources.tables import SCHEMAS, has_table, read_table
 
 HARVESTED_PRESET = "incivilidades y robos"
 
@@ -61,6 +63,21 @@ def default_presets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS["request_presets"])
 
 
+def read_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's preset table, or the built-in presets if it has none."""
+    name = "request_presets"
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else default_presets(spark)
+
+
+def choose_presets(presets: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fragments of the named presets. An unknown name is an error."""
+    chosen = presets.where(F.col("preset").isin(*names))
+    if unknown := sorted(set(names) - set(chosen.agg(F.collect_set("preset")).first()[0])):
+        examples = [row.preset for row in presets.select("preset").distinct().orderBy("preset").take(10)]
+        raise ValueError(f"Unknown presets {unknown}; known ones include {examples}.")
+    return chosen
+
+
 def expand_presets(presets: DataFrame) -> DataFrame:
     """One row per listed group or offence: ``preset``, ``fragment``, ``kind``, ``position``, ``code`` and ``label``."""
     lists = presets.unpivot(["preset", "fragment"], ["grupos", "delitos"], "kind", "entries")

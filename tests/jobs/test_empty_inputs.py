@@ -7,8 +7,8 @@ from civicframe.sources.tables import SCHEMAS
 @pytest.mark.parametrize("name", sorted(entry_points()))
 def test_empty_tables_give_an_empty_result(spark, tables, name):
     tables.put(**{table: [] for table in SCHEMAS})
-    if name == "refetch_manifest":
-        # It asks for a preset by name, and an unknown name is an error.
+    if name in ("refetch_manifest", "report_label_check"):
+        # They ask for a preset by name, and an unknown name is an error.
         tables.put(request_presets=[("incivilidades y robos", 1, [], [])])
     result = entry_points()[name](spark, tables.path)
     assert len(result.collect()) == (5 if name == "refresh_all" else 0)

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from civicframe.cli import main
 from civicframe.plans.combined.refresh import refresh_all
-from tests.support.compare import assert_rows, file_states, written_text
+from tests.support.compare import assert_rows, file_states, rows_of, written_text
 from tests.support.samples import COMMUNES, fetch, minute, report, waste_file
 
 
@@ -23,6 +25,25 @@ def test_refreshing_twice_gives_the_same_five_datasets(spark, inputs, tmp_path):
         assert_rows(refresh_all(spark, inputs, str(tmp_path / "out")), expected)
 
 
+def test_the_commune_list_may_be_a_csv_file(spark, inputs, tmp_path):
+    Path(inputs, "communes.parquet").unlink()
+    Path(inputs, "communes.csv").write_text("cut_comuna;comuna;cut_region;region\n13902;Buin;13;Metropolitana\n")
+    summary = refresh_all(spark, inputs, str(tmp_path / "out"))
+    assert {("crime", 2, 1, 1, 3.0), ("waste", 1, 1, 0, 1.5)} < set(rows_of(summary))
+
+
+def test_a_manifest_for_chosen_years_needs_no_preset_table(spark, inputs, tmp_path):
+    settings = ["--set", "years=2015,2020-2021", "--set", "presets=robos"]
+    assert main(["run", "request_manifest", "--input", inputs, *settings, "--output", str(tmp_path / "out")]) == 0
+    manifest = spark.read.parquet(str(tmp_path / "out/results/request_manifest"))
+    assert_rows(manifest.groupBy("anio", "preset").count(), [(year, "robos", 4) for year in (2015, 2020, 2021)])
+
+
+def test_labels_are_not_checked_against_an_unknown_preset(inputs):
+    with pytest.raises(SystemExit, match="Unknown presets .'robo'.; known ones include .*'robos'"):
+        main(["run", "report_label_check", "--input", inputs, "--set", "preset=robo"])
+
+
 def test_a_job_with_a_missing_column_fails_alone_and_before_writing(spark, inputs, tmp_path, caplog, capsys):
     output = tmp_path / "out"
     command = ["refresh", "--input", inputs, "--output", str(output), "--jobs", "green_areas"]
