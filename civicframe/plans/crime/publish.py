@@ -2,7 +2,6 @@
 
 import logging
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,34 +81,28 @@ def yearly_table(spark: SparkSession, path: str) -> LedgeredTable:
 
 
 def build_by_year(
-    reports: DataFrame,
-    communes: DataFrame,
-    path: str,
-    run_no: int,
-    last_year: int | None = None,
-    years_per_load: int = 8,
+    reports: DataFrame, communes: DataFrame, path: str, run_no: int, last_year: int | None = None
 ) -> None:
     """Add the report years, up to ``last_year``, that the table's ledger lacks. Finished years are never touched.
 
-    The ledger notes ``run_no`` for each. A load scans the reports once and commits its years together, so
-    ``years_per_load`` trades the number of scans against the work that a stop can lose.
+    Their reports are parsed once, into a copy that is partitioned by year. Each year is then committed on its own,
+    with ``run_no`` in the ledger, so a stop loses one year at most.
     """
     table = yearly_table(reports.sparkSession, path)
-    years = reports.select("anio").distinct()
-    pending = collect_bounded(years.join(table.ledger(), "anio", "left_anti"), _MAX_YEARS, "report years")
+    unfinished = reports.select("anio").distinct().join(table.ledger(), "anio", "left_anti")
+    pending = collect_bounded(unfinished, _MAX_YEARS, "report years")
     due = sorted(row.anio for row in pending if last_year is None or row.anio <= last_year)
-    for load in batched(due, years_per_load):
-        in_load = F.col("anio").isin(*load)
-        with temporary_copy(current_responses(reports.where(in_load))) as responses:
-            describe = partial(_ledger_entries, years.where(in_load).withColumn("run_no", F.lit(run_no)), responses)
-            table.append(monthly_counts(look_up(responses, communes, "cut_comuna")), describe)
-
-
-def _ledger_entries(years: DataFrame, responses: DataFrame, facts: DataFrame) -> DataFrame:
-    report_counts = responses.groupBy("anio").agg(F.count("*").alias("n_reports"))
-    fact_counts = facts.groupBy("anio").agg(F.count("*").alias("n_facts"), F.sum("delito_n").alias("total"))
-    entries = years.join(report_counts, "anio", "left").join(fact_counts, "anio", "left")
-    return entries.fillna(0, ["n_reports", "n_facts"])
+    responses = look_up(current_responses(reports.where(F.col("anio").isin(due))), communes, "cut_comuna")
+    with temporary_copy(responses, "anio") as by_year:
+        n_reports = dict(by_year.select(*REPORT_KEY).distinct().groupBy("anio").count().collect())
+        for year in due:
+            describe = partial(_ledger_entry, anio=year, run_no=run_no, n_reports=n_reports.get(year, 0))
+            table.append(monthly_counts(by_year.where(F.col("anio") == year)), describe)
+
+
+def _ledger_entry(facts: DataFrame, **known: int) -> DataFrame:
+    sums = facts.agg(F.count("*").alias("n_facts"), F.sum("delito_n").alias("total"))
+    return sums.withColumns({name: F.lit(value) for name, value in known.items()})
 
 
 def crime_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,7 +80,7 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling_years(spark, tables
 
     def build(run_no, **options):
         inputs = [read_table(spark, folder, name) for name in ("crime_reports", "communes")]
-        build_by_year(*inputs, str(output), run_no, years_per_load=1, **options)
+        build_by_year(*inputs, str(output), run_no, **options)
         return file_states(output)
 
     first = build(1, last_year=2016)
@@ -93,6 +93,15 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling_years(spark, tables
     assert table.read().count() == 4
 
 
+def test_the_query_stopped_in_its_third_year_keeps_the_first_two(spark, tables, output):
+    reports = [fetch(year, report(("Hurtos", 1, 2)), year=year) for year in range(2012, 2016)]
+    folder = tables.put(communes=COMMUNES, crime_reports=reports)
+    with stop_before_commit(n_finished=2):
+        crime_facts_resume(spark, folder, output_dir=str(output))
+    ledger = yearly_table(spark, f"{output}/crime/by_year").ledger()
+    assert_rows(ledger, [(2012, 1, 1, 2, 3.0), (2013, 1, 1, 2, 3.0)])
+
+
 def test_the_second_run_is_run_two_even_if_the_first_found_nothing_to_do(spark, tables):
     folder = tables.put(communes=COMMUNES, crime_reports=[fetch(1, None)])
     assert_rows(crime_facts_resume(spark, folder), [(2022, 2, 0, 0, None)])
