@@ -64,14 +64,25 @@ def side_by_side(extracts: DataFrame, variables: Mapping[str, int], years: Itera
 
 
 def restatements(extracts: DataFrame) -> DataFrame:
-    """The figures whose current value differs from that in their earliest extract, with both and their ``ratio``."""
-    figures = extracted_figures(extracts)
-    earliest = first_per_key(figures, FIGURE_KEY, ["extracted_at", F.desc_nulls_last("valor")]).select(
-        *FIGURE_KEY, F.col("extracted_at").alias("first_extracted_at"), F.col("valor").alias("first_valor")
-    )
+    """The figures that changed from one extract to the next, even if they changed back or to null.
+
+    Each has its first and current value, their ``ratio``, and the ``lowest`` and ``highest`` that it ever had. Within
+    an extract, the largest value counts.
+    """
+    per_extract = extracted_figures(extracts).groupBy(*FIGURE_KEY, "extracted_at").agg(F.max("valor").alias("value"))
     return (
-        earliest.join(_newest(figures).select(*FIGURE_KEY, "extracted_at", "valor"), FIGURE_KEY)
-        .where(~F.col("valor").eqNullSafe(F.col("first_valor")))
+        per_extract.groupBy(*FIGURE_KEY)
+        .agg(
+            F.min("extracted_at").alias("first_extracted_at"),
+            F.min_by("value", "extracted_at").alias("first_valor"),
+            F.max("extracted_at").alias("extracted_at"),
+            F.max_by("value", "extracted_at").alias("valor"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.count("value").between(1, F.count("*") - 1).alias("partly_null"),
+        )
+        .where((F.col("lowest") < F.col("highest")) | F.col("partly_null"))
+        .drop("partly_null")
         .withColumn("ratio", F.try_divide("valor", "first_valor"))
     )
 
