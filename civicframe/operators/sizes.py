@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# How much larger these tables are in memory than in their files.
+_COMPRESSION = 10
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark derives from the input files. It takes no account of filters and aggregations."""
@@ -9,5 +12,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the size in memory is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    not_allowed_for = max(_COMPRESSION / settings.fileCompressionFactor(), 1)
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold() / not_allowed_for
