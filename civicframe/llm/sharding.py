@@ -6,17 +6,16 @@ range is then measured, and one that is overfull is sampled and split again. The
 shards come out even and no task has to number the rows of a whole shard.
 """
 
-import math
-
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.llm.rows import attach, identity, unused_name, whole_text
 from civicframe.workspace import materialize, temporary_copy
 
-# A key has 52 bits, which a double holds exactly: 32 for the text, and 20 that tell its copies apart.
-_TEXT_KEYS, _COPY_KEYS = 2**32, 2**20
+# A key has 38 bits for the text, and 24 that tell its copies apart.
+_TEXT_KEYS, _COPY_KEYS = 2**38, 2**24
 _MAX_RANGES = 2**20
 _RANGES_PER_SHARD = 128
 _SAMPLES_PER_RANGE = 32
@@ -42,7 +41,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, range_bytes: in
         target = max(min(total / (n_shards * _RANGES_PER_SHARD), range_bytes), total / _MAX_RANGES)
         splitters = _splitters(keys, target, seed)
         layout = materialize(_layout(_measured(_in_ranges(keys, splitters)), total, n_shards))
-    placed = attach(_in_ranges(keyed, splitters, key, part), layout, {"range": F.col(part)})
+    # The target size keeps the number of ranges within a small multiple of _MAX_RANGES.
+    placed = attach(_in_ranges(keyed, splitters, key, part), F.broadcast(layout), {"range": F.col(part)})
     in_range = Window.partitionBy(part).orderBy(key, *identity().values())
     return placed.withColumn("slot", F.col("slot") + F.row_number().over(in_range) - 1).drop(key, part)
 
@@ -54,16 +54,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _key(seed: int) -> Column:
     of_text, of_copy = F.xxhash64(F.lit(seed), whole_text()), F.xxhash64(F.lit(seed), "doc_id")
-    return (F.pmod(of_text, F.lit(_TEXT_KEYS)) * _COPY_KEYS + F.pmod(of_copy, F.lit(_COPY_KEYS))).cast("double")
+    return F.pmod(of_text, F.lit(_TEXT_KEYS)) * _COPY_KEYS + F.pmod(of_copy, F.lit(_COPY_KEYS))
 
 
 def _first_copy(key: str) -> Column:
     return F.col(key) - F.col(key) % _COPY_KEYS
 
 
-def _in_ranges(rows: DataFrame, splitters: set[float], key: str = "key", name: str = "range") -> DataFrame:
-    splits = [-math.inf, *sorted(splitters | {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(rows).withMetadata(name, {})
+def _in_ranges(rows: DataFrame, splitters: set[int], key: str = "key", name: str = "range") -> DataFrame:
+    in_order = np.array(sorted(splitters), np.int64)
+
+    @F.arrow_udf("bigint")
+    def range_of(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(in_order, keys, "right"))
+
+    return rows.withColumn(name, range_of(key))
 
 
 def _measured(keys: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def _measured(keys: DataFrame) -> DataFrame:
     return keys.groupBy("range").agg(*sums, F.min("key").alias("low"), F.max("key").alias("high"))
 
 
-def _splitters(keys: DataFrame, target: float, seed: int) -> set[float]:
+def _splitters(keys: DataFrame, target: float, seed: int) -> set[int]:
     """Keys that leave no range over twice the target size, unless it is a single key. Their number is bounded."""
     splitters = set()
     while True:
