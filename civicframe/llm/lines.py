@@ -98,23 +98,42 @@ def _outline(text: Column) -> Column:
 
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare: int, keep: Keep) -> DataFrame:
-    """Each document with its partners. A line names one partner at most, so a frequent line makes no more pairs."""
-    lines = outlines.select(*IDENTITY, F.posexplode("lines").alias("place", "line")).select("*", "line.*")
-    holders = lines.select("hash", *IDENTITY).distinct().groupBy("hash")
-    counted = holders.agg(F.count("*").alias("n_holders"), F.min(F.struct(*IDENTITY)).alias("first"))
-    seen_before = lines.join(keep(counted.where(F.col("n_holders") > 1)), "hash").where("first.doc_id < doc_id")
+    """Each document with its partners, and the ``part`` of each that is worth aligning, as a first and a last place.
 
+    A line names one partner at most, so a frequent line makes no more pairs than a rare one. The parts reach as far as
+    a block through such a line could, so a long compilation is not aligned whole with each of its many sources.
+    """
+    placed = outlines.select(*IDENTITY, F.size("lines").alias("n_lines"), F.posexplode("lines").alias("place", "line"))
+    lines = placed.select(*IDENTITY, "place", (F.col("n_lines") - 1 - F.col("place")).alias("n_after"), "line.*")
+    holders = lines.groupBy("hash", *IDENTITY).agg(F.min("place").alias("place"), F.max("n_after").alias("n_after"))
+    first = F.min(F.struct(*IDENTITY, "place", "n_after")).alias("first")
+    shared = holders.groupBy("hash").agg(F.count("*").alias("n_holders"), first).where(F.col("n_holders") > 1)
+    naming = _naming_lines(lines.join(keep(shared), "hash").where("first.doc_id < doc_id"), min_block_chars, max_rare)
+
+    back = F.least(F.col("place") - F.col("run_first"), "first.place")
+    on = F.least(F.col("run_last") - F.col("place"), "first.n_after")
+    parts = [F.array(F.min(F.col(place) - back), F.max(F.col(place) + on)) for place in ("place", "first.place")]
+    partner = [F.col(f"first.{field}").alias(name) for field, name in zip(IDENTITY, _PARTNER)]
+    return naming.groupBy(*IDENTITY, *partner).agg(*parts).toDF(*IDENTITY, *_PARTNER, "part", "partner_part")
+
+
+def _naming_lines(seen_before: DataFrame, min_block_chars: int, max_rare: int) -> DataFrame:
+    """The rare lines, and the rarest of each stretch of others, with the ends of their run of lines seen before."""
     in_order = Window.partitionBy(*IDENTITY).orderBy("place")
     is_rare = F.col("n_holders") <= max_rare
     numbered = seen_before.withColumns(
         {"run": F.col("place") - F.row_number().over(in_order), "stretch": F.count_if(is_rare).over(in_order)}
     )
-    rarest_first = "n_holders", F.desc("n_chars"), "place"
-    in_stretch = Window.partitionBy(*IDENTITY, "run", "stretch", is_rare).orderBy(*rarest_first)
-    # A block lies within a run of lines that were all seen before, so a short run needs no partner.
-    long_enough = F.sum("n_chars").over(Window.partitionBy(*IDENTITY, "run")) >= min_block_chars
-    chosen = numbered.withColumn("chosen", long_enough & (F.row_number().over(in_stretch) == 1)).where("chosen")
-    return chosen.select(*IDENTITY, "first.*").toDF(*IDENTITY, *_PARTNER).distinct()
+    in_run = Window.partitionBy(*IDENTITY, "run")
+    in_stretch = Window.partitionBy(*IDENTITY, "run", "stretch", is_rare)
+    measures = {
+        "run_first": F.min("place").over(in_run),
+        "run_last": F.max("place").over(in_run),
+        "run_chars": F.sum("n_chars").over(in_run),
+        "rarity": F.row_number().over(in_stretch.orderBy("n_holders", F.desc("n_chars"), "place")),
+    }
+    # A block lies within a run, so a short run needs no partner.
+    return numbered.withColumns(measures).where((F.col("rarity") == 1) & (F.col("run_chars") >= min_block_chars))
 
 
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
@@ -128,9 +147,14 @@ def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
         )
         return pa.array(blocks, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
+    def part_of(lines: str, ends: str) -> Column:
+        first, last = F.get(ends, 0), F.get(ends, 1)
+        return _stretch(F.col(lines), first + 1, last - first + 1)
+
     partners = outlines.select(*IDENTITY, "lines.hash").toDF(*_PARTNER, "partner_lines")
-    both = pairs.join(partners, _PARTNER).join(outlines, IDENTITY)
-    return merge_spans(both.select(*IDENTITY, F.inline(align("lines", "partner_lines"))), "blocks")
+    with_partner = pairs.join(partners, _PARTNER).withColumn("partner_lines", part_of("partner_lines", "partner_part"))
+    blocks = F.inline(align(part_of("lines", "part"), "partner_lines"))
+    return merge_spans(with_partner.join(outlines, IDENTITY).select(*IDENTITY, blocks), "blocks")
 
 
 def _long_blocks(
@@ -151,8 +175,13 @@ def _long_blocks(
             yield numbers[places[0]], numbers[places[-1]] + 1
 
 
+def _stretch(array: Column, start: Column, length: Column) -> Column:
+    """Like ``slice``, which takes time for the whole array however little of it is wanted."""
+    return F.transform(F.array_repeat(start, length), lambda first, offset: F.element_at(array, first + offset))
+
+
 def _without(text: Column, blocks: Column) -> Column:
     def remainder(lines: Column) -> Column:
-        return F.flatten(between_spans(blocks, F.size(lines), lambda start, length: F.slice(lines, start, length)))
+        return F.flatten(between_spans(blocks, F.size(lines), lambda start, length: _stretch(lines, start, length)))
 
     return F.array_join(let(F.split(text, "\n"), remainder), "\n")
