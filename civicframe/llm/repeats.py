@@ -212,16 +212,19 @@ def _shared_runs(texts: DataFrame, anchoring: _Anchoring, n_buckets: int) -> Dat
 def _cut(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
     """The pieces of each document, with ``home``, ``start`` and ``data``."""
 
-    def pieces_of(run: Column) -> Column:
+    def pieces_of(text: Column, run: Column) -> Column:
         stop = run.start + run.n_windows
 
         def piece(start: Column) -> Column:
-            data = F.substring("data", start + 1, F.least(stop - start, F.lit(_PIECE_WINDOWS)) + min_bytes - 1)
+            data = F.substring(text, start + 1, F.least(stop - start, F.lit(_PIECE_WINDOWS)) + min_bytes - 1)
             return F.struct(run.home.alias("home"), start.alias("start"), data.alias("data"))
 
         return F.transform(F.sequence(run.start, stop - 1, F.lit(_PIECE_WINDOWS)), piece)
 
-    pieces = texts.join(runs, "doc_id").select(*IDENTITY, F.inline(F.flatten(F.transform("runs", pieces_of))))
+    # Each mention of a binary column would copy all of it.
+    by_run = let(F.col("data"), lambda text: F.transform("runs", lambda run: pieces_of(text, run)))
+    pieces = texts.join(runs, "doc_id").select(*IDENTITY, F.inline(F.flatten(by_run)))
+    # Texts that share an id also share their runs, which can only add pieces or make some too short.
     return pieces.where(F.octet_length("data") >= min_bytes)
 
 
