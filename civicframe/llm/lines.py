@@ -4,6 +4,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,13 +140,14 @@ def _naming_lines(seen_before: DataFrame, min_block_chars: int, max_rare: int) -
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """Per document, its ``blocks`` to delete, as disjoint ranges of line numbers in order."""
 
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def align(documents: pa.Array, partners: pa.Array) -> pa.Array:
-        blocks = (
-            list(_long_blocks(*[field.to_pylist() for field in lines.values.flatten()], other.as_py(), min_block_chars))
-            for lines, other in zip(documents, partners)
-        )
-        return pa.array(blocks, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (lines, other) in enumerate(zip(batch["lines"], batch["partner_lines"])):
+                fields = [field.to_pylist() for field in lines.values.flatten()]
+                found += [(row, *block) for block in _long_blocks(*fields, other.as_py(), min_block_chars)]
+            rows, starts, ends = map(pa.array, np.array(found, np.int32).reshape(-1, 3).T)
+            yield batch.select(IDENTITY).take(rows).append_column("start", starts).append_column("end", ends)
 
     def part_of(lines: str, ends: str) -> Column:
         first, last = F.get(ends, 0), F.get(ends, 1)
@@ -153,8 +155,8 @@ def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
 
     partners = outlines.select(*IDENTITY, "lines.hash").toDF(*_PARTNER, "partner_lines")
     with_partner = pairs.join(partners, _PARTNER).withColumn("partner_lines", part_of("partner_lines", "partner_part"))
-    blocks = F.inline(align(part_of("lines", "part"), "partner_lines"))
-    return merge_spans(with_partner.join(outlines, IDENTITY).select(*IDENTITY, blocks), "blocks")
+    both = with_partner.join(outlines, IDENTITY).withColumn("lines", part_of("lines", "part"))
+    return merge_spans(both.mapInArrow(align, "doc_id bigint, text_hash bigint, start int, end int"), "blocks")
 
 
 def _long_blocks(
