@@ -7,7 +7,7 @@ from civicframe.functions.months import month_of_index
 from civicframe.operators.lookup import look_up
 from civicframe.plans.crime.monthly import SERIES, monthly_series
 from civicframe.sources.tables import read_table
-from civicframe.workspace import materialize
+from civicframe.workspace import materialize, temporary_tables
 
 # How far a month's square root may exceed that of its higher neighbour before it counts as a spike.
 _MAX_RISE = 1.2
@@ -24,10 +24,11 @@ def gap_estimates(history: DataFrame, n_iterations: int = 10) -> DataFrame:
     series = materialize(monthly_series(history).groupBy(*SERIES).agg(observed, F.sum("delito_n").alias("total")))
 
     levels = series.withColumn("level", F.col("total") / F.array_size("observed"))
-    factors = _month_factors(levels)
-    for _ in range(n_iterations - 1):
-        levels = _commune_levels(series, factors)
-        factors = _month_factors(levels)
+    with temporary_tables() as keep:
+        for n_left in reversed(range(n_iterations - 1)):
+            # The result reads the last levels, and so the factors that gave them.
+            levels = _commune_levels(series, (keep if n_left else materialize)(_month_factors(levels)))
+    factors = materialize(_month_factors(levels))
 
     unobserved = F.explode(F.array_except(F.map_keys("factors"), F.col("observed.month")))
     cells = look_up(levels, factors, "delito").withColumn("month", unobserved)
@@ -42,7 +43,7 @@ def _commune_levels(series: DataFrame, factors: DataFrame) -> DataFrame:
 
 def _month_factors(levels: DataFrame) -> DataFrame:
     """One row per offence with a map from month to factor, which the calendar bounds."""
-    return materialize(
+    return (
         levels.select("delito", "level", F.inline("observed"))
         .groupBy("delito", "month")
         .agg(_ratio(F.sum("delito_n"), F.sum("level")).alias("factor"))

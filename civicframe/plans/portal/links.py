@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civicframe.operators.documents import links
 from civicframe.operators.graph import breadth_first
+from civicframe.operators.lookup import look_up
 from civicframe.operators.ordering import number_rows
 from civicframe.plans.portal.site import WASTE_PORTAL, Portal
 from civicframe.sources.tables import read_table
@@ -28,8 +29,8 @@ def crawl_depth(pages: DataFrame, portal: Portal = WASTE_PORTAL) -> DataFrame:
     """Each stored url's ``depth`` in links from an index page (null if unreachable), and the page that leads to it."""
     urls = pages.select("url").distinct()
     targets = links(pages).select(F.col("url").alias("source"), portal.resolve(F.col("href")).alias("target"))
-    # A link to a page that is not stored leads no further, so it need not be weeded out before the search.
-    reached = breadth_first(targets.dropna(), urls.where(portal.is_index(F.col("url"))))
+    live = look_up(targets, urls.toDF("target"), "target", how="inner")
+    reached = breadth_first(live, urls.where(portal.is_index(F.col("url"))))
     return urls.join(reached, F.col("url") == F.col("node"), "left").select(
         "url", "depth", F.col("parent").alias("parent_url")
     )
