@@ -46,6 +46,7 @@ def find_contamination(
 
     Null, empty and wordless texts and items match nothing. Items with the same id and text count once; a null id
     is reported as null. A benchmark of more than ``block_chars`` takes one pass over the documents for each block.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if not (0 <= max_edit_rate < 1 and 0 < recall < 1):
         raise ValueError("The edit rate and the recall must be shares below 1.")

@@ -89,6 +89,7 @@ def link_embeddings(rows: DataFrame, projections: Projections = Projections(), c
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Equal vectors always do, repeated rows included. A row without
     an id links like any other; if it reaches no id, its ``component_id`` is null and it is kept.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     vector = F.col("embedding").cast("array<double>")
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", vector.alias("vector"))), 224))

@@ -74,6 +74,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A null page gives null, and one without visible text the empty string. Broken markup is repaired, never rejected.
     Each row is rendered whole and on its own.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
 
     @F.arrow_udf("string")

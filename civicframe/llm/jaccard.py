@@ -74,6 +74,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     A row without words, as with a null or empty text, has its own id. Rows that share an id are each judged by their
     own text. Rows without an id link like any other, and ``component_id`` is null if they reach no id.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     component_id = F.nullif(F.col("first.doc_id"), F.lit(LAST_ID)).alias("component_id")
     groups = _groups(docs, similarity).select(*IDENTITY, F.col("size").alias("n_shingles"), component_id)

@@ -30,6 +30,7 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50, max_rare: i
 
     Documents are judged on the input, not on what is left of their partners. A null text stays null. Rows with the
     same id do not count against each other, and neither does a text against itself. Rows without an id come last.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     with temporary_tables() as keep:
         outlines = keep(identified(docs, lines=_outline(whole_text())).dropDuplicates(IDENTITY))

@@ -46,6 +46,7 @@ def plan_mix(
 
     A null source is a source of its own. A source without weight or without words has the target 0 and gives nothing.
     Rows of a source with the same id and size, null included, are drawn together. Reruns agree whatever the layout.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if total_share < 0 or max_epochs < 1:
         raise ValueError("The share must not be negative, and there must be an epoch at least.")

@@ -58,6 +58,7 @@ def remove_repeats(
     A null, empty or short text loses nothing. Rows with the same id do not count against each other, and neither does
     a text against itself. Rows without an id come last, so they lose text but take none from others. Each queue or
     array of a shard that outgrows ``memory_bytes`` moves to the shared folder.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be between 8 and {MAX_DEPTH}.")

@@ -65,6 +65,7 @@ def find_secrets(
     value. The kind ``entropy`` is added for random windows within a run of one class that mixes digits, or both cases,
     with its letters. Such a span is left out if it lies within a shape's, or within a match of a pattern on the
     ``allow_list``. A null or empty text has no secrets. Each row is scanned whole and on its own.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     patterns = [shape.pattern for shape in SHAPES] + [f"[{each.characters}]{{{each.window},}}" for each in classes]
 

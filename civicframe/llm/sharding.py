@@ -30,6 +30,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, range_bytes: in
     then the balance comes first. A null text is an empty one. Rows with the same id and text, null included, get
     neighbouring slots. A row is never cut, so very few or very long rows can leave shards uneven or empty. The
     result depends on the rows and ``seed``, not on how the input is partitioned.
+    An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if n_shards < 1:
         raise ValueError("There must be a shard at least.")

@@ -79,6 +79,7 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole ``text`` is toxic, and ``predicted``, 1 from 0.5 on.
 
         Nothing but the text counts, and a null text scores as the empty one does.
+        An empty table gives an empty one, and an added column replaces one of the same name.
         """
         if self.trees is None:
             scored = docs.withColumn("score", F.lit(self.base_rate))

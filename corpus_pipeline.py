@@ -4,6 +4,7 @@ Every stage works on all that the one before it kept. Null ids, texts and source
 are treated as its operator describes, and further columns pass through unchanged.
 """
 
+import argparse
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from civicframe.llm.decontamination import drop_contaminated
 from civicframe.llm.jaccard import Similarity, drop_near_duplicates
 from civicframe.llm.mixing import mix
 from civicframe.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_corpus_table, toxicity_model
-from civicframe.llm.sharding import assign_shards
+from civicframe.llm.sharding import assign_shards, write_shards
+from civicframe.session import build_session
 from civicframe.workspace import materialize, temporary_copy
 
 
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with written.pop_all():
                 docs = written.enter_context(temporary_copy(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
