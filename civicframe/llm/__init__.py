@@ -3,7 +3,8 @@
 They take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - every input row gives one output row, so repeated rows stay repeated and an empty table gives an empty one;
-- a text is read whole however long it is, a null text is an empty one, and a null ``doc_id`` comes after every other id;
+- a text is read whole however long it is;
+- a null text is an empty text, and a null ``doc_id`` comes after every other id;
 - further columns pass through, except that a column which the operator adds replaces one of the same name.
 
 Nothing else in the library depends on this package.
