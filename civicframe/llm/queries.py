@@ -10,7 +10,7 @@ from civicframe.llm.jaccard import Similarity, similar_groups
 from civicframe.llm.lines import remove_common_blocks
 from civicframe.llm.mixing import cyclic_weights, plan_mix
 from civicframe.llm.repeats import remove_repeats
-from civicframe.llm.rows import whole_text, word_count
+from civicframe.llm.rows import use_small_batches, whole_text, word_count
 from civicframe.llm.secret_scan import ENTROPY, SHAPES, find_secrets
 from civicframe.llm.sharding import assign_shards
 from civicframe.llm.spans import total_length
@@ -31,6 +31,7 @@ SOURCE_WEIGHTS = cyclic_weights([5, 2, 1])
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``<name>.parquet`` in a data folder, failing at once if it lacks a column that the operators need."""
+    use_small_batches(spark)
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], f"Table {name}")
 
 
