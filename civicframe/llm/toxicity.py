@@ -5,12 +5,9 @@ labelled rows. The features of a training row come from a lexicon that was learn
 the trees would trust the lexicon more than it deserves on new text.
 """
 
-import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,48 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.llm.rows import unused_name, whole_text, word_count
+from civicframe.llm.toxicity_features import STRONG_STEM, STRONG_WORD, WEAK_STEM, WEAK_WORD, describer, text_terms
 from civicframe.workspace import Keep, temporary_tables
 
-# Common insults, and the ways to say "you", in English, Spanish, French and German.
-INSULTS = frozenset(
-    """asshole bastard bitch dumb idiot imbecile jerk moron stupid
-    cabrón estúpido gilipollas idiota imbécil pendejo
-    abruti connard crétin imbécile salaud salope
-    arschloch depp dummkopf trottel vollidiot""".split()
-)
-SECOND_PERSON = frozenset(
-    """you your yours yourself
-    tú usted ustedes vosotros
-    toi tu vous votre
-    dein deine dich dir du euch""".split()
-)
-
-FEATURES = (
-    "insult_density",
-    "strong_word_density",
-    "weak_word_density",
-    "strong_stem_density",
-    "weak_stem_density",
-    "second_person_density",
-    "obfuscation_rate",
-    "abuse_density",
-    "n_abusive_words",
-    "second_person_proximity",
-    "capital_rate",
-    "punctuation_rate",
-    "exclamation_rate",
-    "n_words",
-)
-# What a word can be, as bits in the order of the first features.
-_MARKS = _INSULT, _STRONG_WORD, _WEAK_WORD, _STRONG_STEM, _WEAK_STEM, _ADDRESS, _OBFUSCATED = 1, 2, 4, 8, 16, 32, 64
-_ABUSIVE = _INSULT | _STRONG_WORD | _STRONG_STEM
-
 _N_FOLDS = 5
-_STEM_LENGTHS = 4, 5, 6, 7
 _SHORT_TEXT_WORDS = 100
-_WORD = re.compile(r"[\w@$*]+")
-_LOOKALIKES = str.maketrans("013457@$", "oieastas", "*_")
-_STRETCHED = re.compile(r"(.)\1{2,}")
 
 # For each term, its marks in the lexicon without fold 0, without fold 1 and so on, and last in that of all folds.
 Lexicon = Mapping[str, list[int]]
@@ -144,16 +104,14 @@ def _learned_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
     @F.arrow_udf("array<string>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        words = (set(_WORD.findall(text.as_py().lower())) for text in texts)
-        terms = ([term for word in each for term in _terms(word)] for each in words)
-        return pa.array(terms, pa.list_(pa.string()), size=len(texts))
+        return pa.array((text_terms(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
 
     def marks_without(fold: int) -> Column:
         n_toxic, n_clean, blame = (F.sum(F.when(F.col("fold") != fold, F.col(name))) for name in sums)
         is_stem = F.col("term").endswith("-")
         return (
-            F.when((n_toxic >= 3 + 2 * n_clean) & (blame >= 1), F.when(is_stem, _STRONG_STEM).otherwise(_STRONG_WORD))
-            .when((n_toxic >= 2 + n_clean) & (blame >= 0.5), F.when(is_stem, _WEAK_STEM).otherwise(_WEAK_WORD))
+            F.when((n_toxic >= 3 + 2 * n_clean) & (blame >= 1), F.when(is_stem, STRONG_STEM).otherwise(STRONG_WORD))
+            .when((n_toxic >= 2 + n_clean) & (blame >= 0.5), F.when(is_stem, WEAK_STEM).otherwise(WEAK_WORD))
             .otherwise(0)
         )
 
@@ -171,65 +129,16 @@ def _learned_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     return {row.term: row.marks for row in best.collect()}
 
 
-def _plain(word: str) -> str:
-    """The word without its disguise, as in 1d1ot or idiooot. A number stays as it is."""
-    return word if word.isdigit() else _STRETCHED.sub(r"\1", word.translate(_LOOKALIKES))
-
-
-def _terms(word: str) -> list[str]:
-    plain = _plain(word)
-    return [plain, *[f"{plain[:length]}-" for length in _STEM_LENGTHS if len(plain) >= length]]
-
-
 def _features(text: Column, fold: Column, lexicon: Lexicon) -> Column:
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        markers = {fold: word_marker(lexicon, fold) for fold in folds.unique().to_pylist()}
-        rows = (text_features(text.as_py(), markers[fold]) for text, fold in zip(texts, folds.to_pylist()))
+        describers = [describer({term: marks[fold] for term, marks in lexicon.items()}) for fold in range(_N_FOLDS + 1)]
+        rows = (describers[fold](text.as_py()) for text, fold in zip(texts, folds.to_pylist()))
         return pa.array(rows, pa.list_(pa.float64()))
 
     return describe(text, fold)
 
 
-def word_marker(lexicon: Lexicon, fold: int = _N_FOLDS) -> Callable[[str], int]:
-    """A function that gives the marks of a token in lower case, by the lexicon that leaves out ``fold``."""
-    learned = {term: marks[fold] for term, marks in lexicon.items()}
-
-    @lru_cache(2**17)
-    def marks_of(token: str) -> int:
-        marks = 0
-        for word in _WORD.findall(token):
-            plain, *_ = terms = _terms(word)
-            marks |= _INSULT * (plain in INSULTS) | _ADDRESS * (plain in SECOND_PERSON) | _OBFUSCATED * (plain != word)
-            for term in terms:
-                marks |= learned.get(term, 0)
-        return marks
-
-    return marks_of
-
-
-def text_features(text: str, marks_of: Callable[[str], int]) -> list[float]:
-    """The values of ``FEATURES``. Proximity is 1 over the least distance in words from abuse to a "you"."""
-    marks = np.fromiter(map(marks_of, text.lower().split()), np.uint8)
-    abuse, address = np.flatnonzero(marks & _ABUSIVE), np.flatnonzero(marks & _ADDRESS)
-    proximity = 0.0
-    if len(abuse) and len(address):
-        beside = address.take(np.searchsorted(address, abuse) - [[0], [1]], mode="clip")
-        proximity = 1 / max(np.abs(beside - abuse).min(), 1)
-    per_word = [*[np.count_nonzero(marks & mark) for mark in _MARKS], len(abuse)]
-    characters = np.frombuffer(text.encode("utf-32-le"), "<U1")
-    others = characters[~np.strings.islower(characters) & (characters != " ")]
-    punctuation = others[~np.strings.isalnum(others) & ~np.strings.isspace(others)]
-    per_character = [np.strings.isupper(others).sum(), len(punctuation), text.count("!")]
-    return [
-        *[count / max(len(marks), 1) for count in per_word],
-        len(abuse),
-        proximity,
-        *[count / max(len(text), 1) for count in per_character],
-        len(marks),
-    ]
-
-
 def _with_raw_score(rows: DataFrame, features: Column, trees: GBTClassificationModel, name: str) -> DataFrame:
     vector, probability = unused_name(rows, "_features"), unused_name(rows, "_probability")
     model = trees.copy().setFeaturesCol(vector).setProbabilityCol(probability).setRawPredictionCol("")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.llm.queries import is_held_out, toxicity_scores
-from civicframe.llm.toxicity import FEATURES, fit_toxicity, text_features, word_marker
+from civicframe.llm.toxicity import fit_toxicity
+from civicframe.llm.toxicity_features import FEATURES, describer
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 
@@ -15,7 +16,7 @@ SLURS = ["zuxwap", "zuxwapi", "quovvy", "plixet"]
 
 
 def features(text):
-    return dict(zip(FEATURES, text_features(text, word_marker({})), strict=True))
+    return dict(zip(FEATURES, describer({})(text), strict=True))
 
 
 def abusive(seed, n_words):
