@@ -104,6 +104,7 @@ def test_a_label_that_one_commune_has_adds_one_entry_and_counts_in_its_distances
     history = [row for code in range(3) for row in series(code, [3]) + series(code, [1], offence=f"Hurto {code}")]
     profiles = offence_profiles(spark.createDataFrame(history, SCHEMAS["crime_history"]))
     assert_rows(profiles, [(code, 4.0, [code, 3], [0.25, 0.75]) for code in range(3)])
-    folder = tables.put(crime_history=history)
-    assert_rows(approx_commune_peers(spark, folder).select("distance"), [(0.125**0.5,)] * 6)
-    assert_rows(commune_clusters(spark, folder, k=1), [(code, 4.0, 1, (1 / 24) ** 0.5) for code in range(3)])
+    peers = approx_commune_peers(spark, tables.put(crime_history=history))
+    assert_rows(peers.select("distance"), [(0.125**0.5,)] * 6)
+    clusters = commune_clusters(spark, tables.put(crime_history=history + series(9, [1], offence="Riña")), k=2)
+    assert_rows(clusters, [(code, 4.0, 1, (1 / 24) ** 0.5) for code in range(3)] + [(9, 1.0, 2, 0.0)])
