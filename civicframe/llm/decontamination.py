@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civicframe.llm.arrays import offsets_of, portions, ranges
 from civicframe.llm.cgk import SPREAD, WALK_STEPS, Folded, embed, folding_table, sampled_keys
-from civicframe.llm.rows import IDENTITY, attach, identified, identity, unused_name, whole_text
+from civicframe.llm.rows import IDENTITY, attach, identified, identity, unused_name, valid_text
 from civicframe.workspace import materialize, temporary_tables
 
 _MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int>>"
@@ -51,14 +51,14 @@ def find_contamination(
     if not (0 <= max_edit_rate < 1 and 0 < recall < 1):
         raise ValueError("The edit rate and the recall must be shares below 1.")
     with temporary_tables() as keep:
-        items = keep(benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct())
+        items = keep(benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct())
         n_blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
 
         def matches_in(block: int) -> Column:
             rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
             rows = rows.sort_by([("text", "ascending"), ("item_id", "ascending")]).to_pydict()
             index = ItemIndex(rows["item_id"], rows["text"], max_edit_rate, recall)
-            return F.arrow_udf(lambda texts: index.matches(texts), _MATCHES)(whole_text())
+            return F.arrow_udf(lambda texts: index.matches(texts), _MATCHES)(valid_text())
 
         if n_blocks == 1:
             return docs.withColumn(column, F.sort_array(matches_in(0)))

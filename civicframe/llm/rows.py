@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` with a replacement character for bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(whole_text())
+
+
 def word_count() -> Column:
     """The number of words in ``text`` that ASCII white space separates; 0 for null."""
     return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")

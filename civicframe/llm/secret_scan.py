@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import whole_text
+from civicframe.llm.rows import valid_text
 
 ENTROPY = "entropy"
 
@@ -80,7 +80,7 @@ def find_secrets(
             found.append(_secrets(text, dict(zip([*SHAPES, *classes], matches)), classes, allow_list))
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
 
-    return docs.withColumn("secrets", scan(whole_text()))
+    return docs.withColumn("secrets", scan(valid_text()))
 
 
 def window_entropies(candidate: str, window: int) -> Iterator[float]:

@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import unused_name, whole_text, word_count
+from civicframe.llm.rows import unused_name, valid_text, word_count
 from civicframe.llm.toxicity_features import STRONG_STEM, STRONG_WORD, WEAK_STEM, WEAK_WORD, describer, text_terms
 from civicframe.workspace import Keep, temporary_tables
 
@@ -45,7 +45,7 @@ class ToxicityModel:
             scored = docs.withColumn("score", F.lit(self.base_rate))
         else:
             raw, calibrated = unused_name(docs, "_raw"), unused_name(docs, "_calibrated")
-            judged = _with_raw_score(docs, _features(whole_text(), F.lit(_N_FOLDS), self.lexicon), self.trees, raw)
+            judged = _with_raw_score(docs, _features(valid_text(), F.lit(_N_FOLDS), self.lexicon), self.trees, raw)
             judged = self.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated).transform(judged)
             # A trace of the raw score keeps the order of texts on one step of the calibration.
             scored = judged.withColumn("score", (999 * F.col(calibrated) + F.col(raw)) / 1000).drop(raw, calibrated)
@@ -88,7 +88,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, keep: Keep)
     by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("double").alias("label"))
     present = by_id.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = keep(labelled.groupBy("text").agg(F.max("label").alias("label"), F.xxhash64("text").alias("hash")))
     hashes = texts.select("label", "hash").orderBy("hash").limit(max_examples)
     numbers = hashes.withColumn("number", F.row_number().over(Window.partitionBy("label").orderBy("hash")))

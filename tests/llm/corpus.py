@@ -22,6 +22,11 @@ def documents(spark, rows):
     return spark.createDataFrame(numbered, SCHEMA).coalesce(2)
 
 
+def after_broken_byte(spark, text):
+    """One document whose text is deliberately corrupted: it starts with a byte that UTF-8 never has."""
+    return documents(spark, [text]).selectExpr("doc_id", "concat(string(X'FF20'), text) AS text")
+
+
 def with_clashing_columns(rows, *names):
     """The table with further columns, all of which hold their own name."""
     return rows.selectExpr("*", *[f"'{name}' AS `{name}`" for name in (*CLASHING, *names)])

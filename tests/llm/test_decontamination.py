@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from civicframe.llm.cgk import Folded, embed, folding_table
 from civicframe.llm.decontamination import ItemIndex, closest_occurrence, drop_contaminated, find_contamination
 from civicframe.llm.queries import benchmark_contamination
-from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
+from tests.llm.corpus import after_broken_byte, assert_passed_through, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, final_plan, rows_of
 
 ITEMS = "item_id bigint, text string"
@@ -81,7 +81,8 @@ def test_awkward_rows_and_items(spark, block_chars):
 
 def test_clean_documents_are_kept_without_a_shuffle(spark):
     table = documents(spark, [prose(0, 30), prose(1, 30), None])
-    kept = drop_contaminated(table, spark.createDataFrame([(1, prose(0, 20))], ITEMS))
+    benchmark = spark.createDataFrame([(1, prose(0, 20))], ITEMS)
+    kept = drop_contaminated(table.union(after_broken_byte(spark, prose(0, 30))), benchmark)
     assert_rows(kept, rows_of(table)[1:])
     assert "Exchange" not in final_plan(kept)
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from civicframe.llm.queries import secret_findings
 from civicframe.llm.secret_scan import ALLOW_LIST, find_secrets, window_entropies
-from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
+from tests.llm.corpus import after_broken_byte, assert_passed_through, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 
 RANDOM = "q7Zt2LxV9bKp4RmW8sNc3HyD6fJg"
@@ -91,6 +91,7 @@ def test_awkward_rows(spark):
     assert_rows(result.selectExpr("doc_id", "inline_outer(secrets)"), expected)
     assert_passed_through(result)
     assert rows_of(find_secrets(documents(spark, []))) == []
+    assert_rows(find_secrets(after_broken_byte(spark, HEX)).selectExpr("inline(secrets)"), [("hex", 2, 26)])
 
 
 def test_overlapping_fragments_agree_with_the_definitions(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicframe.llm.queries import is_held_out, toxicity_scores
 from civicframe.llm.toxicity import fit_toxicity
 from civicframe.llm.toxicity_features import FEATURES, describer
-from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
+from tests.llm.corpus import after_broken_byte, assert_passed_through, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -56,6 +56,7 @@ def test_awkward_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert_passed_through(result)
     assert_rows(model.drop_toxic(table), [row for row, toxic in zip(rows_of(table), predicted) if not toxic])
     assert rows_of(model.score(documents(spark, []))) == []
+    assert_rows(model.score(after_broken_byte(spark, abusive(2000, 50))).select("predicted"), [(1,)])
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(0, 0), (1, 0)], 0.0), ([(0, 1)], 1.0)])
