@@ -22,8 +22,6 @@ _TABLE_TAG_NAME = rf"/?t(?:[dr]|able|body|head|foot|h){NAME_END}(?={ATTRIBUTES}>
 _TABLE_TAG_REST = rf"(?:\s*+(colspan{_SPAN_VALUE})|\s*+(rowspan{_SPAN_VALUE})|{ATTRIBUTE})*+[\s/]*+(>)"
 _MARKUP_TO_REDUCE = rf"<(?!/?t[dr]>)(?is)(?:{_TABLE_TAG_NAME}{_TABLE_TAG_REST}|{ANY_MARKUP})"
 _PLAIN_CELL_BOUNDARY = r"""<(?i)/td>\s*+<td(?:\s++(?!colspan|rowspan)[\w-]++=(?:"[^"<>]*+"|'[^'<>]*+'|\w++))*+>"""
-# A "<" that is text, but would start a tag once the markup after it is gone.
-_TEXT_BEFORE_MARKUP = "<(?=/?<)"
 
 # Patterns over reduced markup, where every tag is a table tag and one control character can stand for ``<td>``.
 _CELL_MARK = "\N{INFORMATION SEPARATOR ONE}"
@@ -47,8 +45,7 @@ def table_bodies(html: Column) -> Column:
 
     A nested table is an element of its own, and its text also stays in the tables around it.
     """
-    escaped = F.regexp_replace(_with_cell_marks(html), _TEXT_BEFORE_MARKUP, "&lt;")
-    reduced = F.regexp_replace(escaped, _MARKUP_TO_REDUCE, "$1$2$3$4")
+    reduced = F.regexp_replace(let(_with_cell_marks(html), _with_text_escaped), _MARKUP_TO_REDUCE, "$1$2$3$4")
     return let(skip(F.split(reduced, _BEFORE_TABLE_TAG), 1), _bodies_of_segments)
 
 
@@ -63,6 +60,12 @@ def _with_cell_marks(html: Column) -> Column:
     return F.replace(unmarked, F.regexp_extract(html, _PLAIN_CELL_BOUNDARY, 0), F.lit(_CELL_MARK))
 
 
+def _with_text_escaped(html: Column) -> Column:
+    """Escape each ``<`` that is text, but would start a tag once the markup after it is gone."""
+    has_any = html.contains("<<") | html.contains("</<")
+    return F.when(has_any, F.regexp_replace(html, "<(?=/?<)", "&lt;")).otherwise(html)
+
+
 def _bodies_of_segments(segments: Column) -> Column:
     """A segment runs from one table tag to the next. Unless tables nest, one that opens a table is its whole body."""
     opens_inside = F.zip_with(segments, skip(segments, 1), lambda one, following: _opens(one) & _opens(following))
