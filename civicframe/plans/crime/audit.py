@@ -9,7 +9,7 @@ from civicframe.functions.numbers import plain_number
 from civicframe.operators.documents import crosstab_header, crosstab_rows, unpivot_rows
 from civicframe.operators.lookup import look_up
 from civicframe.operators.ordering import number_rows
-from civicframe.plans.crime.presets import HARVESTED_PRESET, choose_presets, expand_presets, read_presets
+from civicframe.plans.crime.presets import HARVESTED_PRESET, expand_presets, read_presets
 from civicframe.plans.crime.reports import (
     FETCH_ORDER,
     REPORT_KEY,
@@ -146,7 +146,7 @@ def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_label_check(spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET) -> DataFrame:
     """The offence rows that are absent, repeated or unexpected in each current report, given the requested preset."""
-    requested = expand_presets(choose_presets(read_presets(spark, data_dir), [preset]))
+    requested = expand_presets(read_presets(spark, data_dir, [preset]))
     responses = current_responses(read_table(spark, data_dir, "crime_reports"))
     # As a generator's output the name stays a join key; a constant would be folded away.
     return label_differences(responses.withColumn("preset", F.explode(F.lit([preset]))), requested)
@@ -154,7 +154,7 @@ def report_label_check(spark: SparkSession, data_dir: str, preset: str = HARVEST
 
 def report_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtotals of the current reports that the offence rows beneath them do not add up to."""
-    groups = expand_presets(read_presets(spark, data_dir)).where(F.col("kind") == "grupos")
+    groups = expand_presets(read_presets(spark, data_dir, names=None)).where(F.col("kind") == "grupos")
     return subtotal_differences(current_responses(read_table(spark, data_dir, "crime_reports")), groups)
 
 

@@ -97,7 +97,7 @@ def request_manifest(
 ) -> DataFrame:
     """Every crime report to obtain, with its request body, per commune, year and preset."""
     keys = expected_keys(read_table(spark, data_dir, "communes"), years)
-    return requests(keys, read_presets(spark, data_dir), presets)
+    return requests(keys, read_presets(spark, data_dir, presets))
 
 
 def missing_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -110,4 +110,4 @@ def refetch_manifest(
     spark: SparkSession, data_dir: str, preset: str = HARVESTED_PRESET, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """The requests that would complete the harvest: each missing commune-year with its request body."""
-    return requests(missing_reports(spark, data_dir, years), read_presets(spark, data_dir), [preset])
+    return requests(missing_reports(spark, data_dir, years), read_presets(spark, data_dir, [preset]))

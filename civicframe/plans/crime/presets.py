@@ -63,10 +63,11 @@ def default_presets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS["request_presets"])
 
 
-def read_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's preset table, or the built-in presets if it has none."""
-    name = "request_presets"
-    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else default_presets(spark)
+def read_presets(spark: SparkSession, data_dir: str, names: Sequence[str] | None) -> DataFrame:
+    """The named presets, or all, from the data folder's preset table or, if it has none, from the built-in ones."""
+    table = "request_presets"
+    presets = read_table(spark, data_dir, table) if has_table(spark, data_dir, table) else default_presets(spark)
+    return presets if names is None else choose_presets(presets, names)
 
 
 def choose_presets(presets: DataFrame, names: Sequence[str]) -> DataFrame:
