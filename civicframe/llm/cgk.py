@@ -7,7 +7,7 @@ hash of the characters at some sampled places, and several walks with several sa
 
 The expected number of differing places grows with the square of the edits. A window is therefore embedded as a series
 of short walks, one from each word, and each sample stays within one of them. Overlapping windows of every size then
-share their walks as well.
+share their walks as well. A string of few words would get few chances, so its walks begin at every character.
 """
 
 from collections.abc import Iterator, Sequence
@@ -64,20 +64,23 @@ class Folded:
         """The number of the text that each place is in."""
         return np.searchsorted(self.starts, places, "right") - 1
 
-    def word_starts(self) -> np.ndarray:
-        """The places at which walks begin."""
+    def walk_starts(self, everywhere: bool = False) -> np.ndarray:
+        """The places at which walks begin: the first character of each word, or all of its characters."""
         in_word = self.codes != _SPACE
-        return np.flatnonzero(in_word & ~np.roll(in_word, 1) | (self.codes >= _FIRST_UNSPACED))
+        begins_word = in_word & ~np.roll(in_word, 1) | (self.codes >= _FIRST_UNSPACED)
+        return np.flatnonzero(in_word if everywhere else begins_word)
 
     def symbols(self) -> np.ndarray:
         """One byte per character for the walks to read, with room for the last of them."""
         return np.pad((self.codes + 37 * (self.codes >> 8)).astype(np.uint8), (0, WALK_STEPS[-1]))
 
 
-def embed(symbols: np.ndarray, starts: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
+def embed(
+    symbols: np.ndarray, starts: np.ndarray, walk: int, n_steps: int = WALK_STEPS[-1]
+) -> tuple[np.ndarray, np.ndarray]:
     """For each step of a walk from each start: the symbol that it copies, and whether it moves on."""
-    hashes = np.random.default_rng([walk, 0]).integers(0, 256, (WALK_STEPS[-1], 3), np.uint8)
-    copied, moves = np.empty((2, WALK_STEPS[-1], len(starts)), np.uint8)
+    hashes = np.random.default_rng([walk, 0]).integers(0, 256, (n_steps, 3), np.uint8)
+    copied, moves = np.empty((2, n_steps, len(starts)), np.uint8)
     places = starts.copy()
     for step, (mask, factor, other_factor) in enumerate(hashes):
         mixed = (symbols.take(places, out=copied[step], mode="wrap") ^ mask) * (factor | 1)

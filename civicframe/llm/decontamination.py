@@ -6,8 +6,8 @@ bounded size, each of which is broadcast and held against all documents where th
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import product
+from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,10 @@ _MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int>>"
 _CHARACTERS_AT_ONCE = 2**18
 _WALKS_AT_ONCE = 2**16
 _N_TRIALS = 1000
-_MAX_WALKS = 64
+_TRIAL_CHARS = 1024
+_MAX_WALKS = 16
+_FEW_WORDS = 8
+_LONG_WORD_CHARS = 16
 _GRAM = 4
 
 
@@ -43,6 +46,7 @@ def find_contamination(
     ``distance``, and ``start`` and exclusive ``end`` in code points of the text. No match is false, and an unedited
     item that begins at a word is always found. Walks are added until, in trials on the items themselves, a share of
     ``recall`` is found of the copies with the most edits allowed at random places; fewer edits are found more often.
+    Short items and those of few words are tried apart from the others, so that an average does not hide them.
 
     Null, empty and wordless texts and items match nothing. Items with the same id and text count once; a null id
     is reported as null. A benchmark of more than ``block_chars`` takes one pass over the documents for each block.
@@ -74,23 +78,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return find_contamination(docs, benchmark, column=name, **settings).where(F.size(name) == 0).drop(name)
 
 
+class _Walk(NamedTuple):
+    """One random walk, which is taken from every word or from ``everywhere``."""
+
+    seed: int
+    n_steps: int
+    everywhere: bool
+
+
+class _Table(NamedTuple):
+    """The sorted ``keys`` that a walk gives on some items, and the ``places`` at which it began."""
+
+    walk: _Walk
+    keys: np.ndarray
+    places: np.ndarray
+
+
 class ItemIndex:
     """A block of benchmark items, with the keys of as many walks as the wanted recall takes."""
 
     def __init__(self, ids: Sequence[int | None], texts: Sequence[str], max_edit_rate: float, recall: float):
-        self.ids, self.folding = ids, folding_table()
+        self.ids, self.max_edit_rate, self.folding = ids, max_edit_rate, folding_table()
         self.items = Folded.of(texts, self.folding)
         self.lengths = self.items.ends - self.items.starts
-        self.max_edits = (self.lengths * max_edit_rate + 1e-9).astype(np.int64)
-        self.n_steps = np.take(WALK_STEPS, np.searchsorted(WALK_STEPS, self.lengths, "right") - 1)
-        self.step_counts = np.unique(self.n_steps).tolist()
+        self.max_edits = self._edits_allowed(self.lengths)
         # Two bitmaps by hash rule out most keys and most windows with one lookup each.
         self.shift = 32 - min(len(self.items.codes).bit_length() + 6, 26)
         self.has_key, self.has_gram = np.zeros((2, 2**32 >> self.shift), bool)
         self.has_gram[self._grams(self.items, self.items.starts, self.lengths, np.arange(len(texts)))] = True
-        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
-        if self.lengths.any():
-            self._add_walks(recall)
+        n_words = np.bincount(self.items.text_at(self.items.walk_starts()), minlength=len(texts))
+        few_words = n_words < np.maximum(self.lengths / _LONG_WORD_CHARS, _FEW_WORDS)
+        n_fitting = np.searchsorted(WALK_STEPS, self.lengths, "right")
+        self.tables: list[_Table] = []
+        for n, few in np.unique(np.column_stack([n_fitting, few_words])[self.lengths > 0], axis=0):
+            from_words = [] if few else [(WALK_STEPS[n - 1], False)]
+            styles = from_words + [(n_steps, True) for n_steps in reversed(WALK_STEPS[:n])]
+            self.tables += self._calibrated(np.flatnonzero((n_fitting == n) & (few_words == few)), styles, recall)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
@@ -109,58 +132,64 @@ class ItemIndex:
         fields = {"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()}
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    def _add_walks(self, recall: float) -> None:
+    def _edits_allowed(self, lengths: np.ndarray) -> np.ndarray:
+        return (lengths * self.max_edit_rate + 1e-9).astype(np.int64)
+
+    def _calibrated(self, members: np.ndarray, styles: Sequence[tuple[int, bool]], recall: float) -> list[_Table]:
+        """The tables that find edited copies of some items, in the first style of walk that reaches the recall."""
         random = np.random.default_rng(0)
-        originals = random.choice(np.flatnonzero(self.lengths), _N_TRIALS)
+        originals = random.choice(members, _N_TRIALS)
         trials = Folded.of([self._edited(item, random) for item in originals], self.folding)
-        found = np.zeros(_N_TRIALS, bool)
-        for walk in range(_MAX_WALKS):
-            self.tables.append(self._table(walk))
-            for texts, items, _ in self._collisions(trials, [walk]):
-                found[texts[items == originals[texts]]] = True
-            if found.mean() - 2 * found.std() / _N_TRIALS**0.5 >= recall:
-                return
-        raise ValueError(f"{_MAX_WALKS} walks reach a recall of {found.mean():.2f}; ask for less, or for fewer edits.")
+        for style in styles:
+            tables, found = [], np.zeros(_N_TRIALS, bool)
+            for seed in range(_MAX_WALKS):
+                tables.append(self._table(_Walk(seed, *style), members))
+                for texts, items, _ in self._collisions(trials, tables[-1:]):
+                    found[texts[items == originals[texts]]] = True
+                if found.mean() - 2 * found.std() / _N_TRIALS**0.5 >= recall:
+                    return tables
+        raise ValueError(f"The shortest walks reach a recall of {found.mean():.2f}; ask for less, or for fewer edits.")
 
     def _edited(self, item: int, random: np.random.Generator) -> str:
-        """An item with as many insertions, deletions and substitutions as are allowed."""
-        text = original = self.items.string(self.items.starts[item], self.items.ends[item])
-        for place, source, kind in random.random((self.max_edits[item], 3)):
+        """A trial copy with as many insertions, deletions and substitutions as are allowed.
+
+        The opening of a long item stands in for it, which can only understate its chances of being found.
+        """
+        start, length = self.items.starts[item], np.minimum(self.lengths[item], _TRIAL_CHARS)
+        text = original = self.items.string(start, start + length)
+        for place, source, kind in random.random((self._edits_allowed(length), 3)):
             at, character = int(place * len(text)), original[int(source * len(original))]
             text = text[:at] + character * bool(kind < 2 / 3) + text[at + bool(kind > 1 / 3) :]
         return text
 
-    def _table(self, walk: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the walks that stay within their item, and where each begins."""
-        starts = self.items.word_starts()
-        items = self.items.text_at(starts)
-        copied, moves = embed(self.items.symbols(), starts, walk)
-        entries = []
-        for n_steps in self.step_counts:
-            fits = starts + moves[: n_steps - 1].sum(axis=0, dtype=np.int64) < self.items.ends[items]
-            chosen = fits & (self.n_steps[items] == n_steps)
-            entries += [(keys[chosen], starts[chosen]) for keys in sampled_keys(copied, n_steps, walk)]
-        keys, places = map(np.concatenate, zip(*entries))
+    def _table(self, walk: _Walk, members: np.ndarray) -> _Table:
+        """The keys of a walk from all starts at which it stays within its item."""
+        starts = self.items.walk_starts(walk.everywhere)
+        starts = starts[np.isin(self.items.text_at(starts), members)]
+        copied, moves = embed(self.items.symbols(), starts, walk.seed, walk.n_steps)
+        fits = _stays_within(self.items, starts, moves)
+        samples = list(sampled_keys(copied[:, fits], walk.n_steps, walk.seed))
+        keys, places = np.concatenate(samples), np.tile(starts[fits], len(samples))
         self.has_key[keys >> self.shift] = True
         order = np.argsort(keys)
-        return keys[order], places[order]
+        return _Table(walk, keys[order], places[order])
 
-    def _collisions(self, folded: Folded, walks: Sequence[int]) -> Iterator[np.ndarray]:
+    def _collisions(self, folded: Folded, tables: Sequence[_Table]) -> Iterator[np.ndarray]:
         """Text, item and the place at which the item would begin, for the keys that the two have in common."""
-        symbols, word_starts = folded.symbols(), folded.word_starts()
-        for walk, first in product(walks, range(0, len(word_starts), _WALKS_AT_ONCE)):
-            starts = word_starts[first : first + _WALKS_AT_ONCE]
-            copied, moves = embed(symbols, starts, walk)
-            for n_steps in self.step_counts:
-                keys = np.concatenate(list(sampled_keys(copied, n_steps, walk)))
+        symbols, walk_starts = folded.symbols(), cache(folded.walk_starts)
+        for table in tables:
+            seed, n_steps, everywhere = table.walk
+            for first in range(0, len(walk_starts(everywhere)), _WALKS_AT_ONCE):
+                starts = walk_starts(everywhere)[first : first + _WALKS_AT_ONCE]
+                copied, moves = embed(symbols, starts, seed, n_steps)
+                keys = np.concatenate(list(sampled_keys(copied, n_steps, seed)))
                 hits = np.flatnonzero(self.has_key.take(keys >> self.shift))
                 places = starts[hits % len(starts)]
-                reached = places + moves[: n_steps - 1, hits % len(starts)].sum(axis=0, dtype=np.int64)
-                fits = reached < folded.ends[folded.text_at(places)]
-                yield from self._look_up(folded, walk, keys[hits[fits]], places[fits])
+                fits = _stays_within(folded, places, moves[:, hits % len(starts)])
+                yield from self._look_up(folded, table, keys[hits[fits]], places[fits])
 
-    def _look_up(self, folded: Folded, walk: int, keys: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
-        known, item_places = self.tables[walk]
+    def _look_up(self, folded: Folded, table: _Table, keys: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+        _, known, item_places = table
         first = np.searchsorted(known, keys)
         n_equal = np.searchsorted(known, keys, "right") - first
         for some in portions(n_equal, _CHARACTERS_AT_ONCE):
@@ -171,7 +200,7 @@ class ItemIndex:
     def _windows(self, folded: Folded) -> Iterator[list[int]]:
         """Text, item, start and end of the stretches to verify: item-sized windows with room for edits, merged."""
         windows = np.empty((4, 0), np.int64)
-        for texts, items, begins in self._collisions(folded, range(len(self.tables))):
+        for texts, items, begins in self._collisions(folded, self.tables):
             firsts = np.maximum(begins - self.max_edits[items], folded.starts[texts])
             stops = np.minimum(begins + self.lengths[items] + self.max_edits[items], folded.ends[texts])
             windows = _merged(np.hstack([windows, [texts, items, firsts, stops]]), len(folded.codes))
@@ -190,6 +219,11 @@ class ItemIndex:
         return hashes * SPREAD >> self.shift
 
 
+def _stays_within(folded: Folded, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Whether each walk reads only the text in which it begins."""
+    return starts + moves[:-1].sum(axis=0, dtype=np.int64) < folded.ends[folded.text_at(starts)]
+
+
 def _merged(windows: np.ndarray, n_places: int) -> np.ndarray:
     """Join the windows of an item that overlap, so that repetitive text is verified once."""
     if not windows.size:

@@ -63,6 +63,22 @@ def test_edited_copies_reach_the_recall_and_no_match_is_false():
             assert all(match["distance"] == min(distances(item, text, anywhere=True)) for match in matches)
 
 
+@pytest.mark.parametrize("item", ["benchmark", "what is two plus two", prose(0, 20).replace(" ", "")])
+@pytest.mark.parametrize("n_others", [0, 200])
+def test_an_item_of_few_words_reaches_the_recall_alone_and_among_others(item, n_others):
+    generator, items = random.Random(0), [item, *[prose(seed + 1, 40) for seed in range(n_others)]]
+    index = ItemIndex(range(len(items)), items, max_edit_rate=0.15, recall=0.98)
+    texts = [f"{prose(1001, 5)} {mistyped(item, int(0.15 * len(item)), generator)} la" for _ in range(300)]
+    assert sum(map(len, index.matches(pa.array(texts)).to_pylist())) >= 290
+
+
+def test_a_very_long_item_is_indexed_whole():
+    item = prose(0, 8000)
+    index = ItemIndex([0], [item], max_edit_rate=0.15, recall=0.98)
+    found = index.matches(pa.array([item[3000:], item[:3000]])).to_pylist()
+    assert [[match["distance"] for match in matches] for matches in found] == [[3000], []]
+
+
 @pytest.mark.parametrize("block_chars", [2**20, 300])
 def test_awkward_rows_and_items(spark, block_chars):
     item, other, long = prose(0, 30), prose(1, 30), prose(2, 100_000)
