@@ -10,8 +10,9 @@ A *window* is a string of ``min_bytes`` bytes. Equal windows have to meet in one
 Hashes only decide where a window is compared, never whether it is repeated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,9 @@ from civicframe.llm.induced_sort import MAX_DEPTH, PADDING, sorted_suffixes
 from civicframe.llm.rows import IDENTITY, LAST_ID, attach, identified, identity, whole_text
 from civicframe.llm.spans import between_spans, merge_spans
 from civicframe.llm.spill import BucketQueue, Scratch
+from civicframe.operators.latest import first_per_key
 from civicframe.sources.filesystem import Folder
-from civicframe.workspace import materialize, new_folder, temporary_tables
+from civicframe.workspace import Keep, materialize, new_folder, temporary_tables
 
 _HOME_BYTES = 512
 _PIECE_WINDOWS = 2 * _HOME_BYTES
@@ -44,7 +46,7 @@ _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _BYTES_HASHED_AT_ONCE = 2**16
 _SAMPLE_BYTES = _N_SLOTS = 2**22
 _COMMON = np.uint64(2**63)
-_PACKED_RUNS = "bucket bigint, key array<bigint>, doc_id array<bigint>, start array<int>, n_windows array<int>"
+_PACKED_RUNS = "bucket bigint, key array<bigint>, holder array<bigint>, start array<int>, n_windows array<int>"
 
 
 def remove_repeats(
@@ -62,20 +64,30 @@ def remove_repeats(
     """
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be between 8 and {MAX_DEPTH}.")
-    texts = identified(docs, data=whole_text().cast("binary"))
-    n_bytes = _total_bytes(texts)
-    anchoring = _Anchoring.fitted(texts, n_bytes, min_bytes)
+    spill_folder = Folder(docs.sparkSession, new_folder(docs.sparkSession, "spill")).uri()
+    new_scratch = partial(Scratch, spill_folder, memory_bytes)
     with temporary_tables() as keep:
-        runs = keep(_shared_runs(texts, anchoring, n_bytes // _TEXT_BYTES_PER_BUCKET + 1))
+        texts = _distinct_texts(docs, keep)
+        n_bytes = _total_bytes(texts)
+        anchoring = _Anchoring.fitted(texts, n_bytes, min_bytes)
+        runs = keep(_shared_runs(texts, anchoring, n_bytes // _TEXT_BYTES_PER_BUCKET + 1, new_scratch))
         pieces = keep(_cut(texts, runs, min_bytes))
         distinct = keep(pieces.groupBy("home", "data").agg(F.min("doc_id").alias("doc_id")))
         n_shards = _total_bytes(distinct) // shard_bytes + docs.sparkSession.sparkContext.defaultParallelism
-        firsts = keep(_first_documents(distinct, n_shards, min_bytes, memory_bytes))
+        firsts = keep(_first_documents(distinct, n_shards, min_bytes, new_scratch))
         removed = materialize(_removed_runs(pieces, firsts))
     marked = attach(docs, removed, identity()).withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(whole_text().cast("binary"), F.col("removed")))
 
 
+def _distinct_texts(docs: DataFrame, keep: Keep) -> DataFrame:
+    """The identity and ``data`` of each distinct document, and a ``holder`` number that is its alone."""
+    texts = identified(docs, data=whole_text().cast("binary"))
+    if texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return texts.withColumn("holder", F.col("doc_id"))
+    return keep(first_per_key(texts, IDENTITY, IDENTITY).withColumn("holder", F.monotonically_increasing_id()))
+
+
 def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
 
@@ -141,12 +153,12 @@ class _Runs(NamedTuple):
     """Runs of windows with an anchor or a home as their key. There is one for every dozen bytes of text."""
 
     key: np.ndarray
-    doc_id: np.ndarray
+    holder: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
 
     @classmethod
-    def unpacked(cls, bucket: pa.Table) -> "_Runs":
+    def unpacked(cls, bucket: pa.Table | pa.RecordBatch) -> "_Runs":
         key, *others = (pc.list_flatten(bucket[name]).to_numpy() for name in cls._fields)
         return cls(key.view(np.uint64), *others)
 
@@ -162,51 +174,81 @@ class _Runs(NamedTuple):
         return pa.record_batch([buckets[order[rows]].astype(np.int64), *lists], ["bucket", *self._fields])
 
 
+class _Anchors(NamedTuple):
+    """Distinct anchors, each with its ``first`` and ``last`` holder and its earliest ``start`` in the first."""
+
+    key: np.ndarray = np.empty(0, np.uint64)
+    first: np.ndarray = np.empty(0, np.int64)
+    last: np.ndarray = np.empty(0, np.int64)
+    start: np.ndarray = np.empty(0, np.int32)
+
+    def including(self, runs: _Runs) -> "_Anchors":
+        columns = list(map(np.append, self, (runs.key, runs.holder, runs.holder, runs.start)))
+        order = np.argsort(columns[0])
+        keys, firsts, lasts, starts = (column[order] for column in columns)
+        groups = run_starts(keys)
+        first = np.minimum.reduceat(firsts, groups)
+        in_first = firsts == first.repeat(np.diff(groups, append=len(keys)))
+        start = np.minimum.reduceat(np.where(in_first, starts, starts.max()), groups)
+        return _Anchors(keys[groups], first, np.maximum.reduceat(lasts, groups), start)
+
+    def with_homes(self) -> tuple[pa.Array, np.ndarray]:
+        """The anchors that more than one document may have, and the home of each."""
+        common = self.key >= _COMMON
+        homes = np.where(common, self.key, scrambled(self.first) + self.start.astype(np.uint64) // _HOME_BYTES)
+        shared = common | (self.last > self.first)
+        return pa.array(self.key[shared]), homes[shared]
+
+
 def _lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
-def _shared_runs(texts: DataFrame, anchoring: _Anchoring, n_buckets: int) -> DataFrame:
-    """Per ``doc_id``, the ``runs`` of windows with one home that may also occur in another document."""
+def _shared_runs(
+    texts: DataFrame, anchoring: _Anchoring, n_buckets: int, new_scratch: Callable[[], Scratch]
+) -> DataFrame:
+    """Per ``holder``, the ``runs`` of windows with one home that may also occur in another document.
+
+    A task holds only the distinct anchors of its bucket. The runs wait in a queue, however frequent an anchor is.
+    """
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(pc.binary_length(batch["data"]).to_numpy(), _TEXT_BYTES_PER_BUCKET):
                 if found := list(anchoring.runs(*bytes_and_offsets(batch["data"][rows]))):
                     anchors, text, starts, n_windows = map(np.concatenate, zip(*found))
-                    ids = batch["doc_id"][rows].to_numpy()[text]
+                    ids = batch["holder"][rows].to_numpy()[text]
                     dealt_by = np.where(anchors < _COMMON, anchors, ids.view(np.uint64))
                     yield _Runs(anchors, ids, starts, n_windows).packed(dealt_by, n_buckets)
 
-    def find_homes(bucket: pa.Table) -> pa.Table:
-        runs = _Runs.unpacked(bucket)
-        anchors, ids, starts, n_windows = runs.take(np.argsort(runs.key))
-        groups = run_starts(anchors)
-        sizes = np.diff(groups, append=len(anchors))
-        first_ids = np.minimum.reduceat(ids, groups)
-        first_starts = np.minimum.reduceat(np.where(ids == first_ids.repeat(sizes), starts, starts.max()), groups)
-        common = anchors[groups] >= _COMMON
-        homes = np.where(common, anchors[groups], scrambled(first_ids) + first_starts.astype(np.uint64) // _HOME_BYTES)
-        shared = (common | (np.maximum.reduceat(ids, groups) > first_ids)).repeat(sizes)
-        runs = _Runs(homes.repeat(sizes), ids, starts, n_windows).take(shared)
-        return pa.table(runs.packed(runs.doc_id, n_buckets))
+    def find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with new_scratch() as scratch:
+            waiting, anchors = BucketQueue(scratch), _Anchors()
+            for batch in batches:
+                waiting.push(0, batch)
+                anchors = anchors.including(_Runs.unpacked(batch))
+            shared, homes = anchors.with_homes()
+            for runs in map(_Runs.unpacked, waiting.pop(0)):
+                places = pc.index_in(runs.key, shared).fill_null(-1).to_numpy()
+                housed = runs.take(places >= 0)._replace(key=homes[places[places >= 0]])
+                yield housed.packed(housed.holder, n_buckets)
 
     def join_runs(bucket: pa.Table) -> pa.Table:
         short = _Runs.unpacked(bucket)
-        homes, ids, starts, n_windows = short.take(np.lexsort((short.start, short.doc_id)))
+        homes, ids, starts, n_windows = short.take(np.lexsort((short.start, short.holder)))
         runs = run_starts(ids, homes, starts - offsets_of(n_windows)[:-1])
         fields = [homes[runs].view(np.int64), starts[runs], np.add.reduceat(n_windows, runs, dtype=np.int32)]
         documents = run_starts(ids[runs])
         lists = _lists(documents, pa.StructArray.from_arrays(fields, ["home", "start", "n_windows"]))
-        return pa.table({"doc_id": ids[runs][documents], "runs": lists})
+        return pa.table({"holder": ids[runs][documents], "runs": lists})
 
     return (
-        texts.select("doc_id", "data")
+        texts.select("holder", "data")
         .mapInArrow(anchor, _PACKED_RUNS)
         .groupBy("bucket")
         .applyInArrow(find_homes, _PACKED_RUNS)
         .groupBy("bucket")
-        .applyInArrow(join_runs, "doc_id bigint, runs array<struct<home: bigint, start: int, n_windows: int>>")
+        .applyInArrow(join_runs, "holder bigint, runs array<struct<home: bigint, start: int, n_windows: int>>")
     )
 
 
@@ -224,17 +266,14 @@ def _cut(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
 
     # Each mention of a binary column would copy all of it.
     by_run = let(F.col("data"), lambda text: F.transform("runs", lambda run: pieces_of(text, run)))
-    pieces = texts.join(runs, "doc_id").select(*IDENTITY, F.inline(F.flatten(by_run)))
-    # Texts that share an id also share their runs, which can only add pieces or make some too short.
-    return pieces.where(F.octet_length("data") >= min_bytes)
+    return texts.join(runs, "holder").select(*IDENTITY, F.inline(F.flatten(by_run)))
 
 
-def _first_documents(pieces: DataFrame, n_shards: int, min_bytes: int, memory_bytes: int) -> DataFrame:
+def _first_documents(pieces: DataFrame, n_shards: int, min_bytes: int, new_scratch: Callable[[], Scratch]) -> DataFrame:
     """For each piece, known by ``home`` and ``digest``, the spans of windows whose first document is ``first_id``."""
-    folder = Folder(pieces.sparkSession, new_folder(pieces.sparkSession, "spill")).uri()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Scratch(folder, memory_bytes) as scratch:
+        with new_scratch() as scratch:
             arrived, laid_out, length = BucketQueue(scratch), BucketQueue(scratch), 0
             for batch in batches:
                 arrived.push(0, batch)

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from civicframe.llm import repeats
 from civicframe.llm.induced_sort import PADDING, sorted_suffixes
 from civicframe.llm.queries import repeated_passages
 from civicframe.llm.repeats import remove_repeats
@@ -102,6 +103,26 @@ def test_heavy_overlap_agrees_with_brute_force_when_shards_spill(spark, min_byte
     assert_as_brute_force(remove_repeats(documents(spark, rows), min_bytes, memory_bytes=2**15), rows, min_bytes)
 
 
+def test_many_rows_with_one_id_are_cut_into_few_pieces(spark, monkeypatch):
+    cut, n_pieces = repeats._cut, []
+
+    def cut_and_count(*arguments):
+        n_pieces.append((pieces := cut(*arguments)).count())
+        return pieces
+
+    monkeypatch.setattr(repeats, "_cut", cut_and_count)
+    rows = [(1, prose(0, 40))] * 200 + [(None, f"{number} {prose(0, 40)}") for number in range(200)]
+    assert_as_brute_force(remove_repeats(documents(spark, rows)), rows)
+    assert sum(n_pieces) < 3 * len(rows)
+
+
+def test_frequent_anchors_that_the_sample_misses_are_streamed(spark, monkeypatch, configure):
+    monkeypatch.setattr(repeats, "_SAMPLE_BYTES", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = [(number, f"{prose(number + 1, number % 9)} {prose(0, 40)}") for number in range(300)]
+    assert_as_brute_force(remove_repeats(documents(spark, rows), memory_bytes=2**15), rows)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
 
