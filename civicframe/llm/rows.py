@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicframe.operators.ordering import number_sliced_rows
+from civicframe.workspace import materialize
+
 LAST_ID = 2**63 - 1
 IDENTITY = ["doc_id", "text_hash"]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -49,6 +52,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def number_copies(rows: DataFrame, chosen: Column, group: str, name: str) -> DataFrame:
+    """Add ``name``: from 1 within each ``group`` of the ``chosen`` rows, in any order, and 0 for the other rows.
+
+    The chosen rows are counted where they lie and written, so a group may have any size and a retry changes nothing.
+    """
+    packed = rows.where(chosen).select(F.col(group).alias("group"), F.struct("*").alias("row"))
+    places = {"slice": F.spark_partition_id(), "counter": F.monotonically_increasing_id()}
+    placed = materialize(packed.sortWithinPartitions("group").withColumns(places))
+    numbered = number_sliced_rows(placed, ["group"], "slice", "counter", "number").select("row.*", "number")
+    return rows.where(~chosen.eqNullSafe(True)).withColumn(name, F.lit(0)).union(numbered)
+
+
 def attach(rows: DataFrame, found: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of ``found``, which has at most one row per key; they are null where it has none.
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import attach, identity, unused_name, whole_text
-from civicframe.workspace import materialize, temporary_copy
+from civicframe.llm.rows import attach, identity, number_copies, unused_name, whole_text
+from civicframe.workspace import materialize, temporary_copy, temporary_tables
 
 # A key has 38 bits for the text, and 24 that tell its copies apart.
 _TEXT_KEYS, _COPY_KEYS = 2**38, 2**24
@@ -27,19 +27,23 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, range_bytes: in
     """Add ``size``, the UTF-8 bytes of the text plus 1; ``shard``, from 0; and ``slot``, the row's place in it from 0.
 
     Shards have nearly equal sums of sizes. Equal texts share a shard, unless they are more than a sixteenth of one:
-    then the balance comes first. A null text is an empty one. Rows with the same id and text, null included, get
-    neighbouring slots. A row is never cut, so very few or very long rows can leave shards uneven or empty. The
-    result depends on the rows and ``seed``, not on how the input is partitioned.
+    then the balance comes first, even among rows that also have the same id or none. A null text is an empty one.
+    A row is never cut, so very few or very long rows can leave shards uneven or empty. The result depends on the rows
+    and ``seed``, not on how the input is partitioned, except that rows with the same id and text may trade places.
     An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if n_shards < 1:
         raise ValueError("There must be a shard at least.")
     key, part = unused_name(docs, "_key"), unused_name(docs, "_range")
     keyed = docs.withColumns({"size": F.octet_length(whole_text()).cast("bigint") + 1, key: _key(seed)})
-    by_key = keyed.groupBy(key).agg(F.sum("size"), F.count("*")).toDF("key", "size", "n_rows")
-    with temporary_copy(by_key) as keys:
+    with temporary_tables() as keep:
+        keys = keep(_by_key(keyed, key))
         total = keys.agg(F.sum("size")).first()[0] or 1
         target = max(min(total / (n_shards * _RANGES_PER_SHARD), range_bytes), total / _MAX_RANGES)
+        too_large = F.col("size") > target * _RANGES_PER_SHARD / _WHOLE_GROUPS_PER_SHARD
+        if not (crowded := keys.where((F.col("n_rows") > 1) & too_large)).isEmpty():
+            keyed = _with_own_keys(keyed, key, crowded)
+            keys = keep(_by_key(keyed, key))
         splitters = _splitters(keys, target, seed)
         layout = materialize(_layout(_measured(_in_ranges(keys, splitters)), total, n_shards))
     # The target size keeps the number of ranges within a small multiple of _MAX_RANGES.
@@ -58,6 +62,18 @@ def _key(seed: int) -> Column:
     return F.pmod(of_text, F.lit(_TEXT_KEYS)) * _COPY_KEYS + F.pmod(of_copy, F.lit(_COPY_KEYS))
 
 
+def _by_key(keyed: DataFrame, key: str) -> DataFrame:
+    return keyed.groupBy(key).agg(F.sum("size"), F.count("*")).toDF("key", "size", "n_rows")
+
+
+def _with_own_keys(keyed: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """Give the rows of the ``crowded`` keys, which are fewer than the ranges, consecutive keys within their text's."""
+    flag, number = unused_name(keyed, "_crowded"), unused_name(keyed, "_number")
+    flags = F.broadcast(materialize(crowded.select("key", F.lit(True).alias(flag))))
+    numbered = number_copies(attach(keyed, flags, {"key": F.col(key)}), F.col(flag), key, number)
+    return numbered.withColumn(key, _first_copy(key) + (F.col(key) + F.col(number)) % _COPY_KEYS).drop(flag, number)
+
+
 def _first_copy(key: str) -> Column:
     return F.col(key) - F.col(key) % _COPY_KEYS
 

@@ -27,6 +27,17 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
     assert_rows(assign_shards(table.repartition(5), 8), result.itertuples(index=False))
 
 
+def test_shards_are_even_although_a_third_of_the_rows_are_the_same_row(spark):
+    rows = [(None, prose(0, 40)) if number % 3 == 0 else (number, prose(number, 40)) for number in range(3000)]
+    table = with_clashing_columns(documents(spark, rows), "number", "group", "_number")
+    result = assign_shards(table, 8)
+    places = result.select("doc_id", "size", "shard", "slot").toPandas()
+    sizes = shard_sizes(places)
+    assert len(places) == len(rows) and list(sizes.index) == list(range(8)) and sizes.max() < 1.05 * sizes.min()
+    assert_passed_through(result, "SIZE")
+    assert_rows(assign_shards(table.repartition(5), 8), rows_of(result))
+
+
 def test_awkward_rows_each_get_a_slot(spark):
     rows = [(1, None), (2, ""), (None, None), (None, "ñ"), (3, "same"), (3, "same"), (3, "other"), (4, "x" * 10**6)]
     result = assign_shards(with_clashing_columns(documents(spark, rows), "shard", "slot", "_range"), 3)
