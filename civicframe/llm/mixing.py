@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.rows import attach, unused_name, word_count
+from civicframe.llm.rows import attach, number_copies, unused_name, word_count
 from civicframe.operators.ordering import number_rows, running_sum
 from civicframe.workspace import materialize, temporary_tables
 
@@ -45,22 +45,27 @@ def plan_mix(
     seeded order up to the point nearest the target, which is therefore missed by half a document at most.
 
     A null source is a source of its own. A source without weight or without words has the target 0 and gives nothing.
-    Rows of a source with the same id and size, null included, are drawn together. Reruns agree whatever the layout.
+    Of rows with the same id, size and text, null included, as many are taken as fit. Reruns agree whatever the layout.
     An empty table gives an empty one, and an added column replaces one of the same name.
     """
     if total_share < 0 or max_epochs < 1:
         raise ValueError("The share must not be negative, and there must be an epoch at least.")
     sized = docs.withColumn("size", word_count() if size is None else F.coalesce(size, F.lit(0)).cast("bigint"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "size", *{"text"}.intersection(docs.columns))
     with temporary_tables() as keep:
-        draws = keep(sized.groupBy("source", draw.alias("draw")).agg(F.sum("size").alias("size")))
+        by_draw = sized.groupBy("source", draw.alias("draw"))
+        draws = keep(by_draw.agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
         sources = keep(weights(keep(draws.groupBy("source").agg(F.sum("size").alias("source_size")))))
         targets = _water_filled(sources, total_share, max_epochs)
         plan = materialize(attach(targets, _last_draws(draws, targets), {"source": F.col("source")}))
-    last_draw = unused_name(docs, "_last_draw")
-    planned = attach(sized, plan.withColumnRenamed("last_draw", last_draw), {"source": F.col("source")})
-    once_more = F.when(draw <= F.col(last_draw), 1).otherwise(0)
-    return planned.withColumn("repeats", F.col("repeats") + once_more).drop(last_draw)
+    last, number = unused_name(docs, "_last"), unused_name(docs, "_number")
+    planned = attach(sized, plan.withColumnRenamed("last", last), {"source": F.col("source")})
+    last_draw, n_surplus = F.col(last).draw, F.col(last).n_surplus
+    once_more = draw <= last_draw
+    if not plan.where(F.col("last.n_surplus") > 0).isEmpty():
+        planned = number_copies(planned, (draw == last_draw) & (n_surplus > 0), "source", number)
+        once_more &= ~F.col(number).between(1, n_surplus)
+    return planned.withColumn("repeats", F.col("repeats") + F.when(once_more, 1).otherwise(0)).drop(last, number)
 
 
 def mix(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
@@ -86,8 +91,13 @@ def _water_filled(sources: DataFrame, total_share: float, max_epochs: int) -> Da
 
 
 def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the last draw that the fractional epoch takes. A large source is summed in slices."""
+    """Per source, the ``last`` draw that the fractional epoch takes, and how many of that draw's rows are too many.
+
+    A large source is summed in slices.
+    """
     summed = attach(running_sum(draws, ["source"], ["draw"], "size"), targets, {"source": F.col("source")})
-    fraction = F.col("target") - F.col("repeats") * F.col("source_size")
-    taken = summed.where(F.col("sum_before") + F.col("size") / 2 < fraction)
-    return taken.groupBy("source").agg(F.max("draw").alias("last_draw"))
+    room = F.col("target") - F.col("repeats") * F.col("source_size") - F.col("sum_before")
+    row_size = F.col("size") / F.col("n_rows")
+    n_surplus = F.greatest(F.col("n_rows") - F.ceil(F.try_divide(room, row_size) - 0.5), F.lit(0))
+    last = F.max(F.struct("draw", n_surplus.alias("n_surplus")))
+    return summed.where(row_size / 2 < room).groupBy("source").agg(last.alias("last"))

@@ -49,6 +49,15 @@ def test_the_null_source_comes_last_in_the_cycle(spark):
     assert_rows(plan_mix(table, cyclic_weights([5, 2, 1])).select("doc_id", "target"), [(3, 15.0), (2, 6.0), (1, 3.0)])
 
 
+def test_a_source_of_identical_rows_meets_its_target(spark):
+    rows = [(None, "one two", "copies")] * 1000 + [(7, prose(seed, 2), None) for seed in range(1000)]
+    table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "_last")
+    planned = plan_mix(table, named_weights({"copies": 7, None: 3}))
+    assert_rows(planned.groupBy("source").sum("repeats"), [("copies", 1400), (None, 600)])
+    assert_passed_through(planned, "SIZE")
+    assert_rows(plan_mix(table.repartition(3), named_weights({"copies": 7, None: 3})), rows_of(planned))
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert rows_of(mix(spark.createDataFrame([], SCHEMA), cyclic_weights([1]))) == []
 
