@@ -31,6 +31,19 @@ def current_records(declarations: DataFrame) -> DataFrame:
     return latest_per_key(cleaned_versions(declarations), ["record_id"], ["received_at"])
 
 
+def merged_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The distinct versions of both tables, with ``n_versions`` on the latest of each record.
+
+    Only the records in ``load`` are counted again, so a small load shuffles none of the other stored rows.
+    """
+    loaded = load.select("record_id", F.lit(True).alias("is_loaded")).distinct()
+    marked = look_up(stored, loaded, "record_id", null_safe=True)
+    untouched = marked.where(F.col("is_loaded").isNull()).drop("is_loaded")
+    versions = marked.where("is_loaded").drop("is_loaded", "n_versions").unionByName(load).dropDuplicates(VERSION_KEY)
+    latest = versions.groupBy("record_id").agg(F.max("received_at"), F.count("*")).toDF(*VERSION_KEY, "n_versions")
+    return untouched.unionByName(versions.join(latest, VERSION_KEY, "left"))
+
+
 class DeclarationTable:
     """A stored table of declarations that takes loads in any order, any number of times.
 
@@ -48,15 +61,7 @@ class DeclarationTable:
 
     def merge(self, declarations: DataFrame) -> None:
         """Add raw declarations. An older version that arrives late is counted, but never becomes the current one."""
-
-        def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            versions = stored.drop("n_versions").unionByName(load).dropDuplicates(VERSION_KEY)
-            latest = versions.groupBy("record_id").agg(
-                F.max("received_at").alias("received_at"), F.count("*").alias("n_versions")
-            )
-            return versions.join(latest, VERSION_KEY, "left")
-
-        self._table.merge(cleaned_versions(declarations), combine)
+        self._table.merge(cleaned_versions(declarations), merged_versions)
 
     def read(self) -> DataFrame:
         """Each record's latest version, with ``n_versions``."""
