@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ _UNSEEN_RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|title"
 _IN_HEAD = _names("base link meta template")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _LISTS = _names("menu ol ul")
+_PREFORMATTED = _names("pre textarea")
 _CELLS = _names("td th")
 _ROW_GROUPS = _names("tbody tfoot thead")
 _TABLE_PARTS = _CELLS | _ROW_GROUPS | {"caption", "colgroup", "tr"}
@@ -46,6 +48,11 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, (_TABLE_PARTS - _ROW_GROUPS - {"tr"}, _TABLE_SCOPE)),
     **dict.fromkeys(_ROW_GROUPS, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
+# What the values of the style properties display, visibility and white-space mean for the text.
+_BLOCK_DISPLAYS = _names("block flex flow-root grid list-item table table-row")
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
+_KEEPS_WHITE_SPACE = {"normal": False, "nowrap": False, "pre": True, "pre-wrap": True, "break-spaces": True}
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+>?"""
 # Comments, declarations and raw text that is never shown match outside the group, and so give empty tokens.
@@ -56,8 +63,7 @@ _TOKEN = (
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
-_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
-_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.IGNORECASE)
+_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([a-z-]++)")
 # Eight digits are past the last code point, and Python refuses to read thousands of them.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
@@ -69,8 +75,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, all that a reader sees of the page in ``html``.
 
     The head, scripts, styles, comments, and what attributes or inline styles hide are left out; style sheets are not
-    read. White space collapses except in ``pre``. Blocks begin a line, and paragraphs, headings, lists and tables
-    have an empty line around them. List items get a dash or a number, and cells are padded to their column's width.
+    read. White space collapses unless ``pre`` or an inline style keeps it. Blocks, by name or by inline style, begin
+    a line, and paragraphs, headings, lists and tables have an empty line around them. List items get a dash, or the
+    number, letter or Roman numeral that their list asks for. Cells are padded to their column's width.
 
     A null page gives null, and one without visible text the empty string. Broken markup is repaired, never rejected.
     Each row is rendered whole and on its own.
@@ -88,14 +95,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
 class _Element:
     def __init__(self, name: str, attributes: dict[str, str], parent: "_Element | None" = None):
         self.name, self.attributes, self.children = name, attributes, []
-        style = attributes.get("style", "")
+        style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
         folded = parent and parent.is_folded and name != "summary"
         hidden = "hidden" in attributes or name == "dialog" and "open" not in attributes
-        self.displayed = not (name in _UNSEEN or hidden or folded or _NOT_DISPLAYED.search(style))
+        self.displayed = not (name in _UNSEEN or hidden or folded or style.get("display") == "none")
+        self.is_block = name in _BLOCKS or style.get("display") in _BLOCK_DISPLAYS
         self.is_folded = name == "details" and "open" not in attributes
-        visibility = _VISIBILITY.search(style)
-        self.visible = visibility[1].lower() == "visible" if visibility else not parent or parent.visible
-        self.preformatted = name in ("pre", "textarea") or bool(parent and parent.preformatted)
+        self.visible = _IS_VISIBLE.get(style.get("visibility"), not parent or parent.visible)
+        preformatted = name in _PREFORMATTED or bool(parent and parent.preformatted)
+        self.preformatted = _KEEPS_WHITE_SPACE.get(style.get("white-space"), preformatted)
 
     def number(self, attribute: str, default: int) -> int:
         digits = re.match(r"\s*-?[0-9]{1,18}", self.attributes.get(attribute, ""))
@@ -122,7 +130,9 @@ class _Tree:
             self._pop()
         parent = self._open[-1]
         if parent.preformatted:
-            text = re.sub(r"\r\n?", "\n", text).removeprefix("" if parent.children else "\n")
+            text = re.sub(r"\r\n?", "\n", text)
+        if parent.name in _PREFORMATTED and not parent.children:
+            text = text.removeprefix("\n")
         if parent.visible and not parent.is_folded:
             parent.children.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
 
@@ -213,9 +223,39 @@ class _Flow:
             self.n_breaks, self.spaced, self.marker = 0, False, ""
 
 
+class _Markers:
+    """Gives the items of a list their markers in turn."""
+
+    def __init__(self, element: _Element):
+        self._style = element.attributes.get("type", "1") if element.name == "ol" else None
+        self._step, first = 1, 1
+        if "reversed" in element.attributes:
+            self._step, first = -1, sum(isinstance(each, _Element) and each.name == "li" for each in element.children)
+        self._number = element.number("start", first) - self._step
+
+    def of(self, item: _Element) -> str:
+        if self._style is None:
+            return "- "
+        self._number = item.number("value", self._number + self._step)
+        return f"{_numeral(self._number, self._style)}. "
+
+
+def _numeral(number: int, style: str) -> str:
+    """A number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``), or in digits where those have none."""
+    text, rest = "", number
+    if style in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, len(ascii_lowercase))
+            text = ascii_lowercase[letter] + text
+    elif style in ("i", "I") and 0 < number < 4000:
+        for letters, value in _ROMAN.items():
+            text, rest = text + letters * (rest // value), rest % value
+    return (text.upper() if style.isupper() else text) or str(number)
+
+
 def _render(root: _Element) -> str:
     page = _Flow()
-    pending = [_lay_out(root, page, [], [])]
+    pending = [_lay_out(root, page, _Markers(root), [])]
     while pending:
         if inner := next(pending[-1], None):
             pending.append(_lay_out(*inner))
@@ -224,22 +264,21 @@ def _render(root: _Element) -> str:
     return "".join(page.parts).replace("\xa0", " ")
 
 
-def _lay_out(element: _Element, flow: _Flow, numbering: list[int], rows: list) -> Iterable[tuple]:
+def _lay_out(element: _Element, flow: _Flow, markers: _Markers, rows: list) -> Iterable[tuple]:
     """Write one element, yielding the arguments for each element inside it when its turn comes.
 
-    ``numbering`` holds the next number of the surrounding list if that is ordered, and ``rows`` the cells of the
-    surrounding table. Text in a table but in no cell comes before the table, as in a browser.
+    ``markers`` are those of the surrounding list, and ``rows`` holds the cells of the surrounding table. Text in a
+    table but in no cell comes before the table, as in a browser.
     """
     name, indent = element.name, 2 * (element.name in ("blockquote", "dd"))
-    n_breaks = (name in _BLOCKS) + (name in _PARAGRAPHS and not (name in _LISTS and flow.indent))
+    n_breaks = element.is_block + (name in _PARAGRAPHS and not (name in _LISTS and flow.indent))
     flow.separate(n_breaks)
     if name == "br":
         flow.n_breaks += 1
     elif name in _LISTS:
-        numbering = [element.number("start", 1)] if name == "ol" else []
+        markers = _Markers(element)
     elif name == "li":
-        numbering[:] = [element.number("value", number) + 1 for number in numbering]
-        flow.marker = f"{numbering[0] - 1}. " if numbering else "- "
+        flow.marker = markers.of(element)
         indent = len(flow.marker)
     elif name == "table":
         rows = []
@@ -251,7 +290,7 @@ def _lay_out(element: _Element, flow: _Flow, numbering: list[int], rows: list) -
     flow.indent += indent
     for child in element.children:
         if isinstance(child, _Element):
-            yield child, flow, numbering, rows
+            yield child, flow, markers, rows
         elif element.preformatted:
             flow.write(child)
         else:

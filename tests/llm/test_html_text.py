@@ -56,6 +56,29 @@ def test_lists_with_implied_ends(spark):
     assert_renders(spark, cases)
 
 
+def test_ordered_lists_count_as_they_ask(spark):
+    cases = {
+        "<ol reversed><li>a<li hidden>x<li>b<ul><li>c</ul><li>d": "3. a\n2. b\n   - c\n1. d",
+        "<ol reversed start=1 type=a><li>p<li>q<li>r": "a. p\n0. q\n-1. r",
+        "<ol type=A start=26><li>p<li>q<ol type=i><li>r<li value=4>s</ol><li>t": (
+            "Z. p\nAA. q\n    i. r\n    iv. s\nAB. t"
+        ),
+        "<ol type=I><li value=1994>p<li value=3999>q<li>r": "MCMXCIV. p\nMMMCMXCIX. q\n4000. r",
+        "<ol type><li>p</ol><ul type=a reversed><li>q": "1. p\n\n- q",
+    }
+    assert_renders(spark, cases)
+
+
+def test_inline_styles_make_blocks_and_keep_white_space(spark):
+    cases = {
+        "<span style='display:block'>a</span><a style='DISPLAY: flex !important'>b</a>c": "a\nb\nc",
+        "<b style='display:none;display:inline'>a</b><b style='display:block;display:none'>x</b>": "a",
+        "<div style='white-space:pre-wrap'>a  b\n<i>c  d</i><b style='white-space:normal'>\n\ne</b>": "a  b\nc  d e",
+        "<pre>\n<span>a = 1</span><span>\nb = 2</span></pre>": "a = 1\nb = 2",
+    }
+    assert_renders(spark, cases)
+
+
 def test_table_cells_are_aligned(spark):
     cases = {
         "<table><caption>T<tr><th>Name<th>N<tbody><tr><td>Jo<td>12<tr><td><td>3</table>": (
