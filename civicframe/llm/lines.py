@@ -17,16 +17,15 @@ from civicframe.workspace import Keep, materialize, temporary_tables
 _PARTNER = ["partner_id", "partner_hash"]
 
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50, max_rare: int = 20) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
     """Delete from ``text`` the blocks of lines that align with an earlier document, and add ``n_lines_removed``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them. Blank lines play
     no part, except that they go with a block that surrounds them. A document is aligned, by patience diff, with the
-    first holder of each of its *rare* lines, those that at most ``max_rare`` documents have. A stretch of more
-    frequent lines adds the first holder of its rarest line, so passages go however often they were copied. A stretch
-    of common lines that an alignment leaves out, because it was moved, is aligned once more on its own. A block is a
-    run of lines that are consecutive in both documents, and it is deleted if it has ``min_block_chars`` characters:
-    a short line that two documents share by chance stays.
+    first holder of each of its lines, so passages go however often they were copied. A stretch of common lines that
+    an alignment leaves out, because it was moved, is aligned once more on its own. A block is a run of lines that are
+    consecutive in both documents, and it is deleted if it has ``min_block_chars`` characters: a short line that two
+    documents share by chance stays.
 
     Documents are judged on the input, not on what is left of their partners. A null text stays null. Rows with the
     same id do not count against each other, and neither does a text against itself. Rows without an id come last.
@@ -34,7 +33,7 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50, max_rare: i
     """
     with temporary_tables() as keep:
         outlines = keep(identified(docs, lines=_outline(whole_text())).dropDuplicates(IDENTITY))
-        pairs = keep(_overlapping_pairs(outlines, min_block_chars, max_rare, keep))
+        pairs = keep(_overlapping_pairs(outlines, min_block_chars, keep))
         blocks = materialize(_common_blocks(pairs, outlines, min_block_chars))
     name = unused_name(docs, "_blocks")
     marked = attach(docs, blocks.withColumnRenamed("blocks", name), identity())
@@ -99,7 +98,7 @@ def _outline(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line.n_chars > 0)
 
 
-def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare: int, keep: Keep) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, keep: Keep) -> DataFrame:
     """Each document with its partners, and the ``part`` of each that is worth aligning, as a first and a last place.
 
     A line names one partner at most, so a frequent line makes no more pairs than a rare one. The parts reach as far as
@@ -110,7 +109,7 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare: int,
     holders = lines.groupBy("hash", *IDENTITY).agg(F.min("place").alias("place"), F.max("n_after").alias("n_after"))
     first = F.min(F.struct(*IDENTITY, "place", "n_after")).alias("first")
     shared = holders.groupBy("hash").agg(F.count("*").alias("n_holders"), first).where(F.col("n_holders") > 1)
-    naming = _naming_lines(lines.join(keep(shared), "hash").where("first.doc_id < doc_id"), min_block_chars, max_rare)
+    naming = _naming_lines(lines.join(keep(shared), "hash").where("first.doc_id < doc_id"), min_block_chars)
 
     back = F.least(F.col("place") - F.col("run_first"), "first.place")
     on = F.least(F.col("run_last") - F.col("place"), "first.n_after")
@@ -119,23 +118,18 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, max_rare: int,
     return naming.groupBy(*IDENTITY, *partner).agg(*parts).toDF(*IDENTITY, *_PARTNER, "part", "partner_part")
 
 
-def _naming_lines(seen_before: DataFrame, min_block_chars: int, max_rare: int) -> DataFrame:
-    """The rare lines, and the rarest of each stretch of others, with the ends of their run of lines seen before."""
+def _naming_lines(seen_before: DataFrame, min_block_chars: int) -> DataFrame:
+    """The lines that may be in a block, with the ends of their run of lines seen before."""
     in_order = Window.partitionBy(*IDENTITY).orderBy("place")
-    is_rare = F.col("n_holders") <= max_rare
-    numbered = seen_before.withColumns(
-        {"run": F.col("place") - F.row_number().over(in_order), "stretch": F.count_if(is_rare).over(in_order)}
-    )
+    numbered = seen_before.withColumn("run", F.col("place") - F.row_number().over(in_order))
     in_run = Window.partitionBy(*IDENTITY, "run")
-    in_stretch = Window.partitionBy(*IDENTITY, "run", "stretch", is_rare)
     measures = {
         "run_first": F.min("place").over(in_run),
         "run_last": F.max("place").over(in_run),
         "run_chars": F.sum("n_chars").over(in_run),
-        "rarity": F.row_number().over(in_stretch.orderBy("n_holders", F.desc("n_chars"), "place")),
     }
     # A block lies within a run, so a short run needs no partner.
-    return numbered.withColumns(measures).where((F.col("rarity") == 1) & (F.col("run_chars") >= min_block_chars))
+    return numbered.withColumns(measures).where(F.col("run_chars") >= min_block_chars)
 
 
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
