@@ -6,10 +6,11 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.functions.arrays import let
+from civicframe.llm.arrays import offsets_of, scrambled
 from civicframe.llm.rows import IDENTITY, attach, identified, identity, unused_name, whole_text
 from civicframe.llm.spans import between_spans, merge_spans, total_length
 from civicframe.workspace import Keep, materialize, temporary_tables
@@ -21,11 +22,12 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFram
     """Delete from ``text`` the blocks of lines that align with an earlier document, and add ``n_lines_removed``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them. Blank lines play
-    no part, except that they go with a block that surrounds them. A document is aligned, by patience diff, with the
-    first holder of each of its lines, so passages go however often they were copied. A stretch of common lines that
-    an alignment leaves out, because it was moved, is aligned once more on its own. A block is a run of lines that are
-    consecutive in both documents, and it is deleted if it has ``min_block_chars`` characters: a short line that two
-    documents share by chance stays.
+    no part, except that they go with a block that surrounds them. A block is a run of lines that are consecutive in
+    both documents, and it is deleted if it has ``min_block_chars`` characters: a short line that two documents share
+    by chance stays. A *window* is the shortest run of that size that begins, or that ends, at a line. The windows
+    within a block cover it, so a document is aligned, by patience diff, with the first holder of each of its windows.
+    What an alignment leaves out, because it was moved or repeated, is matched window by window. Every block thus
+    goes, however often it was copied and wherever its single lines first occurred.
 
     Documents are judged on the input, not on what is left of their partners. A null text stays null. Rows with the
     same id do not count against each other, and neither does a text against itself. Rows without an id come last.
@@ -98,38 +100,49 @@ def _outline(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line.n_chars > 0)
 
 
+def _windows(
+    hashes: np.ndarray, n_chars: np.ndarray, bounds: np.ndarray, min_block_chars: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first place, last place and hash of each window, in outlines that lie end to end between ``bounds``."""
+    places, offsets, n_lines = np.arange(len(hashes)), offsets_of(n_chars), np.diff(bounds)
+    ahead = np.maximum(np.searchsorted(offsets, offsets[:-1] + min_block_chars) - 1, places)
+    back = np.minimum(np.searchsorted(offsets, offsets[1:] - min_block_chars, "right") - 1, places)
+    begins = ahead < bounds[1:].repeat(n_lines)
+    # Short lines at the end of a block may lie in no window that begins within it.
+    ends = (back >= bounds[:-1].repeat(n_lines)) & (ahead[back] != places)
+    firsts, lasts = np.append(places[begins], back[ends]), np.append(ahead[begins], places[ends])
+    keys, unfinished = np.zeros(len(firsts), np.int64), np.arange(len(firsts))
+    for step in range((lasts - firsts).max(initial=0) + 1):
+        unfinished = unfinished[firsts[unfinished] + step <= lasts[unfinished]]
+        keys[unfinished] = scrambled(keys[unfinished] ^ hashes[firsts[unfinished] + step]).view(np.int64)
+    return firsts, lasts, keys
+
+
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, keep: Keep) -> DataFrame:
     """Each document with its partners, and the ``part`` of each that is worth aligning, as a first and a last place.
 
-    A line names one partner at most, so a frequent line makes no more pairs than a rare one. The parts reach as far as
-    a block through such a line could, so a long compilation is not aligned whole with each of its many sources.
+    A line gives two windows at most and a window names one partner, so pairs are linear in the lines. The parts span
+    only the windows that name the partner, so a long compilation is not aligned whole with each of its many sources.
     """
-    placed = outlines.select(*IDENTITY, F.size("lines").alias("n_lines"), F.posexplode("lines").alias("place", "line"))
-    lines = placed.select(*IDENTITY, "place", (F.col("n_lines") - 1 - F.col("place")).alias("n_after"), "line.*")
-    holders = lines.groupBy("hash", *IDENTITY).agg(F.min("place").alias("place"), F.max("n_after").alias("n_after"))
-    first = F.min(F.struct(*IDENTITY, "place", "n_after")).alias("first")
-    shared = holders.groupBy("hash").agg(F.count("*").alias("n_holders"), first).where(F.col("n_holders") > 1)
-    naming = _naming_lines(lines.join(keep(shared), "hash").where("first.doc_id < doc_id"), min_block_chars)
-
-    back = F.least(F.col("place") - F.col("run_first"), "first.place")
-    on = F.least(F.col("run_last") - F.col("place"), "first.n_after")
-    parts = [F.array(F.min(F.col(place) - back), F.max(F.col(place) + on)) for place in ("place", "first.place")]
-    partner = [F.col(f"first.{field}").alias(name) for field, name in zip(IDENTITY, _PARTNER)]
-    return naming.groupBy(*IDENTITY, *partner).agg(*parts).toDF(*IDENTITY, *_PARTNER, "part", "partner_part")
 
-
-def _naming_lines(seen_before: DataFrame, min_block_chars: int) -> DataFrame:
-    """The lines that may be in a block, with the ends of their run of lines seen before."""
-    in_order = Window.partitionBy(*IDENTITY).orderBy("place")
-    numbered = seen_before.withColumn("run", F.col("place") - F.row_number().over(in_order))
-    in_run = Window.partitionBy(*IDENTITY, "run")
-    measures = {
-        "run_first": F.min("place").over(in_run),
-        "run_last": F.max("place").over(in_run),
-        "run_chars": F.sum("n_chars").over(in_run),
-    }
-    # A block lies within a run, so a short run needs no partner.
-    return numbered.withColumns(measures).where(F.col("run_chars") >= min_block_chars)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, hashes, n_chars = (field.to_numpy() for field in batch["lines"].flatten().flatten())
+            bounds = offsets_of(batch["lines"].value_lengths().to_numpy())
+            firsts, lasts, keys = _windows(hashes, n_chars, bounds, min_block_chars)
+            rows = np.searchsorted(bounds, firsts, "right") - 1
+            fields = [keys, (firsts - bounds[rows]).astype(np.int32), (lasts - firsts).astype(np.int32)]
+            holders = batch.select(IDENTITY).take(rows).columns
+            yield pa.record_batch([*holders, *fields], [*IDENTITY, "hash", "place", "n_after"])
+
+    windows = outlines.mapInArrow(describe, "doc_id bigint, text_hash bigint, hash bigint, place int, n_after int")
+    first = F.min(F.struct(*IDENTITY, "place")).alias("first")
+    shared = windows.groupBy("hash").agg(first, F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
+    seen_before = windows.join(keep(shared.drop("last_id")), "hash").where("first.doc_id < doc_id")
+
+    parts = [F.array(F.min(place), F.max(F.col(place) + F.col("n_after"))) for place in ("place", "first.place")]
+    partner = [F.col(f"first.{field}").alias(name) for field, name in zip(IDENTITY, _PARTNER)]
+    return seen_before.groupBy(*IDENTITY, *partner).agg(*parts).toDF(*IDENTITY, *_PARTNER, "part", "partner_part")
 
 
 def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataFrame:
@@ -157,19 +170,30 @@ def _common_blocks(pairs: DataFrame, outlines: DataFrame, min_block_chars: int)
 def _long_blocks(
     numbers: list[int], hashes: list[int], n_chars: list[int], other_hashes: list[int], min_block_chars: int
 ) -> Iterator[tuple[int, int]]:
-    aligned, in_other = dict(patience_alignment(hashes, other_hashes)), _places(other_hashes, 0, len(other_hashes))
-    left_out = [place not in aligned and line in in_other for place, line in enumerate(hashes)]
-    for was_moved, places in groupby(range(len(hashes)), left_out.__getitem__):
-        if was_moved:
-            stretch = list(places)
-            others = sorted({other for line in {hashes[place] for place in stretch} for other in in_other[line]})
-            again = patience_alignment([hashes[place] for place in stretch], [other_hashes[place] for place in others])
-            aligned |= {stretch[one]: others[other] for one, other in again}
-    in_order = enumerate(sorted(aligned))
-    for _, block in groupby(in_order, lambda entry: (entry[1] - entry[0], aligned[entry[1]] - entry[0])):
-        places = [place for _, place in block]
+    left, in_order = set(range(len(hashes))), enumerate(patience_alignment(hashes, other_hashes))
+    for _, block in groupby(in_order, lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0])):
+        places = [place for _, (place, _) in block]
         if sum(n_chars[place] for place in places) >= min_block_chars:
+            left.difference_update(places)
             yield numbers[places[0]], numbers[places[-1]] + 1
+    # An alignment takes the partner's lines once and in order, so it misses blocks that were moved or repeated.
+    if not {hashes[place] for place in left}.isdisjoint(other_hashes):
+        for first, last in _common_windows(hashes, n_chars, other_hashes, min_block_chars):
+            if not left.isdisjoint(range(first, last + 1)):
+                yield numbers[first], numbers[last] + 1
+
+
+def _common_windows(
+    hashes: list[int], n_chars: list[int], other_hashes: list[int], min_block_chars: int
+) -> Iterator[tuple[int, int]]:
+    """The first and last place of each window that the other lines have too."""
+    sizes, both = dict(zip(hashes, n_chars)), hashes + other_hashes
+    # A line that only the other side has is in no common window, so any size will do for it.
+    both_sizes, bounds = [sizes.get(line, min_block_chars) for line in both], [0, len(hashes), len(both)]
+    firsts, lasts, keys = _windows(np.array(both), np.array(both_sizes), np.array(bounds), min_block_chars)
+    here = firsts < len(hashes)
+    common = here & np.isin(keys, keys[~here])
+    return zip(firsts[common].tolist(), lasts[common].tolist())
 
 
 def _stretch(array: Column, start: Column, length: Column) -> Column:
