@@ -28,6 +28,8 @@ _TRIAL_CHARS = 1024
 _MAX_WALKS = 16
 _FEW_WORDS = 8
 _LONG_WORD_CHARS = 16
+_BAND_CHARS = (80, 160, 320, 640)
+_NEAR_LEAST = 1.1
 _GRAM = 4
 
 
@@ -46,7 +48,8 @@ def find_contamination(
     ``distance``, and ``start`` and exclusive ``end`` in code points of the text. No match is false, and an unedited
     item that begins at a word is always found. Walks are added until, in trials on the items themselves, a share of
     ``recall`` is found of the copies with the most edits allowed at random places; fewer edits are found more often.
-    Short items and those of few words are tried apart from the others, so that an average does not hide them.
+    Short items and those of few words are tried apart from the others, so that an average does not hide them: within
+    each band of lengths, the shortest items and those of the fewest words must reach the recall by themselves.
 
     Null, empty and wordless texts and items match nothing. Items with the same id and text count once; a null id
     is reported as null. A benchmark of more than ``block_chars`` takes one pass over the documents for each block.
@@ -109,11 +112,15 @@ class ItemIndex:
         n_words = np.bincount(self.items.text_at(self.items.walk_starts()), minlength=len(texts))
         few_words = n_words < np.maximum(self.lengths / _LONG_WORD_CHARS, _FEW_WORDS)
         n_fitting = np.searchsorted(WALK_STEPS, self.lengths, "right")
-        self.tables: list[_Table] = []
+        takers: dict[_Walk, list[np.ndarray]] = {}
         for n, few in np.unique(np.column_stack([n_fitting, few_words])[self.lengths > 0], axis=0):
             from_words = [] if few else [(WALK_STEPS[n - 1], False)]
             styles = from_words + [(n_steps, True) for n_steps in reversed(WALK_STEPS[:n])]
-            self.tables += self._calibrated(np.flatnonzero((n_fitting == n) & (few_words == few)), styles, recall)
+            for groups in self._trial_groups(np.flatnonzero((n_fitting == n) & (few_words == few)), n_words):
+                for walk in self._calibrated(groups, styles, recall):
+                    takers.setdefault(walk, []).extend(groups)
+        # Classes share the table of a walk, so that documents take each walk only once.
+        self.tables = [self._table(walk, np.concatenate(members)) for walk, members in takers.items()]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
@@ -135,20 +142,30 @@ class ItemIndex:
     def _edits_allowed(self, lengths: np.ndarray) -> np.ndarray:
         return (lengths * self.max_edit_rate + 1e-9).astype(np.int64)
 
-    def _calibrated(self, members: np.ndarray, styles: Sequence[tuple[int, bool]], recall: float) -> list[_Table]:
-        """The tables that find edited copies of some items, in the first style of walk that reaches the recall."""
+    def _trial_groups(self, members: np.ndarray, n_words: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """A class as a whole, then each band of its lengths with the items that give walks the fewest starts."""
+        yield [members]
+        bands = np.searchsorted(_BAND_CHARS, self.lengths[members], "right")
+        for band in np.unique(bands):
+            some = members[bands == band]
+            yield [some, *[some[size <= _NEAR_LEAST * size.min()] for size in (self.lengths[some], n_words[some])]]
+
+    def _calibrated(self, groups: list[np.ndarray], styles: list[tuple[int, bool]], recall: float) -> list[_Walk]:
+        """The walks that find edited copies of some items, in the first style that reaches the recall in each group."""
         random = np.random.default_rng(0)
-        originals = random.choice(members, _N_TRIALS)
+        originals = np.concatenate([random.choice(group, _N_TRIALS) for group in groups])
         trials = Folded.of([self._edited(item, random) for item in originals], self.folding)
         for style in styles:
-            tables, found = [], np.zeros(_N_TRIALS, bool)
+            walks, found = [], np.zeros(len(originals), bool)
             for seed in range(_MAX_WALKS):
-                tables.append(self._table(_Walk(seed, *style), members))
-                for texts, items, _ in self._collisions(trials, tables[-1:]):
+                walks.append(_Walk(seed, *style))
+                for texts, items, _ in self._collisions(trials, [self._table(walks[-1], originals)]):
                     found[texts[items == originals[texts]]] = True
-                if found.mean() - 2 * found.std() / _N_TRIALS**0.5 >= recall:
-                    return tables
-        raise ValueError(f"The shortest walks reach a recall of {found.mean():.2f}; ask for less, or for fewer edits.")
+                by_group = found.reshape(len(groups), _N_TRIALS)
+                shares = by_group.mean(axis=1)
+                if (shares - 2 * by_group.std(axis=1) / _N_TRIALS**0.5 >= recall).all():
+                    return walks
+        raise ValueError(f"The shortest walks reach a recall of {shares.min():.2f}; ask for less, or for fewer edits.")
 
     def _edited(self, item: int, random: np.random.Generator) -> str:
         """A trial copy with as many insertions, deletions and substitutions as are allowed.

@@ -72,6 +72,16 @@ def test_an_item_of_few_words_reaches_the_recall_alone_and_among_others(item, n_
     assert sum(map(len, index.matches(pa.array(texts)).to_pylist())) >= 290
 
 
+@pytest.mark.parametrize("n_words", [8, 11, 15])
+def test_a_short_item_reaches_the_recall_among_long_ones(n_words):
+    generator, item = random.Random(0), prose(0, n_words)
+    items = [item, *[prose(seed + 1, 40) for seed in range(200)]]
+    index = ItemIndex(range(len(items)), items, max_edit_rate=0.15, recall=0.98)
+    texts = [f"{prose(1001, 5)} {mistyped(item, int(0.15 * len(item)), generator)} la" for _ in range(1000)]
+    assert sum(map(len, index.matches(pa.array(texts)).to_pylist())) >= 980
+    assert len({table.walk for table in index.tables}) == len(index.tables)
+
+
 def test_a_very_long_item_is_indexed_whole():
     item = prose(0, 8000)
     index = ItemIndex([0], [item], max_edit_rate=0.15, recall=0.98)
