@@ -57,14 +57,18 @@ ALLOW_LIST = (
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each find, in code points, ordered by start.
 
     Each of ``SHAPES`` is matched leftmost and without overlap, and always reported; for an assignment, the span is the
-    value. The kind ``entropy`` is added for random windows within a run of one class that mixes digits, or both cases,
-    with its letters. Such a span is left out if it lies within a shape's, or within a match of a pattern on the
-    ``allow_list``. A null or empty text has no secrets. Each row is scanned whole and on its own.
+    value, or with ``whole_matches`` everything from the keyword to the value's end. The kind ``entropy`` is added for
+    random windows within a run of one class that mixes digits, or both cases, with its letters. Such a span is left
+    out if it lies within a shape's, or within a match of a pattern on the ``allow_list``.
+    A null or empty text has no secrets. Each row is scanned whole and on its own.
     An empty table gives an empty one, and an added column replaces one of the same name.
     """
     patterns = [shape.pattern for shape in SHAPES] + [f"[{each.characters}]{{{each.window},}}" for each in classes]
@@ -77,7 +81,7 @@ def find_secrets(
         for value, occurs in zip(texts, occurring):
             text = value.as_py() if any(occurs) else ""
             matches = [re.finditer(pattern, text, re.ASCII) if hit else () for pattern, hit in zip(patterns, occurs)]
-            found.append(_secrets(text, dict(zip([*SHAPES, *classes], matches)), classes, allow_list))
+            found.append(_secrets(text, dict(zip([*SHAPES, *classes], matches)), classes, allow_list, whole_matches))
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
 
     return docs.withColumn("secrets", scan(valid_text()))
@@ -97,10 +101,11 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 
 
 def _secrets(
-    text: str, matches: dict, classes: Sequence[CharacterClass], allow_list: Sequence[str]
+    text: str, matches: dict, classes: Sequence[CharacterClass], allow_list: Sequence[str], whole_matches: bool
 ) -> list[tuple[str, int, int]]:
     hits = [(shape, hit) for shape in SHAPES for hit in matches[shape]]
-    found = [(shape.kind, *hit.span(1)) for shape, hit in hits if len(hit[1]) >= shape.min_length]
+    group = 0 if whole_matches else 1
+    found = [(shape.kind, *hit.span(group)) for shape, hit in hits if len(hit[1]) >= shape.min_length]
     if random := _merged([span for each in classes for run in matches[each] for span in _random_spans(run, each)]):
         known = [span for _, *span in found]
         known += [hit.span() for pattern in allow_list for hit in re.finditer(pattern, text, re.ASCII)]

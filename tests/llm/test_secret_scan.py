@@ -27,7 +27,7 @@ DEFINITIONS = {
 
 def brute_force(doc_id, text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, min_length) in DEFINITIONS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -94,6 +94,14 @@ def test_awkward_rows(spark):
     assert_rows(find_secrets(after_broken_byte(spark, HEX)).selectExpr("inline(secrets)"), [("hex", 2, 26)])
 
 
+def test_the_report_places_an_assignment_from_its_keyword_and_judges_it_by_its_value(spark, tmp_path):
+    text = f"\N{DECIDUOUS TREE} Token = '{HEX}' password=short"
+    documents(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert_rows(secret_findings(spark, str(tmp_path)), [(0, 1, 0, 1, digest, spans, 0)])
+
+
 def test_overlapping_fragments_agree_with_the_definitions(spark, tmp_path):
     generator = random.Random(0)
     fragments = ["token", "Passwd", "apikey", "=", ": ", "'", '"', "AKIA", "ABCD1234", "0123abcd", "ñ", " ", "x"]
