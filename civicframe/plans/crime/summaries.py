@@ -9,7 +9,7 @@ from civicframe.operators.lookup import look_up
 from civicframe.operators.ordering import count_ahead
 from civicframe.plans.communes.directory import with_region
 from civicframe.plans.crime.monthly import SERIES, yearly_series
-from civicframe.plans.crime.reports import REPORT_KEY, current_responses, first_counts, monthly_counts
+from civicframe.plans.crime.reports import REPORT_KEY, current_responses, first_counts, monthly_counts, spread_responses
 from civicframe.plans.indicators.current import RESIDENTS, side_by_side
 from civicframe.sources.tables import read_table, read_tables
 from civicframe.workspace import materialize
@@ -150,7 +150,8 @@ def crime_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_top_offences(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each commune's most frequent offences per year, straight from the stored reports."""
-    return top_offences(monthly_counts(current_responses(read_table(spark, data_dir, "crime_reports"))), n)
+    responses = current_responses(read_table(spark, data_dir, "crime_reports"))
+    return top_offences(monthly_counts(spread_responses(responses)), n)
 
 
 def histogram_slider(spark: SparkSession, data_dir: str) -> DataFrame:
