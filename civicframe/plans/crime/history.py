@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from civicframe.functions.numbers import finite
 from civicframe.functions.text import MISSING
 from civicframe.operators.ordering import number_sliced_rows
-from civicframe.plans.crime.reports import current_responses, first_counts, monthly_counts
+from civicframe.operators.sizes import fits_broadcast
+from civicframe.plans.crime.reports import current_responses, first_counts, monthly_counts, spread_responses
 from civicframe.sources.formats import SEMICOLON_CSV
 from civicframe.sources.stored import VersionedTable
 from civicframe.sources.tables import SCHEMAS, read_table
-from civicframe.workspace import materialize, output_path
+from civicframe.workspace import Keep, materialize, output_path, temporary_tables
 
 _KEY = ["cut_comuna", "fecha", "delito"]
 _COLUMNS = [*_KEY, "delito_n"]
@@ -33,13 +34,8 @@ class HistoryTable:
     def merge(self, counts: DataFrame) -> None:
         """Let each count replace all rows with its commune, month and offence, or be added. Its keys are unique."""
         version = self._table.n_commits() + 1
-
-        def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            stored_keys = stored.select(*_KEY, F.lit("updated").alias("action")).distinct()
-            merged = fresh.join(stored_keys, _KEY, "left").fillna({"action": "inserted"})
-            return stored.join(fresh, _KEY, "left_anti").unionByName(merged.withColumn("changed_in", F.lit(version)))
-
-        self._table.merge(counts.select(*_COLUMNS), combine)
+        with temporary_tables() as keep:
+            self._table.merge(counts.select(*_COLUMNS), lambda stored, fresh: _merged(stored, fresh, version, keep))
 
     def read(self) -> DataFrame:
         """Every row, with the ``action`` that the last merge took on it: ``inserted``, ``updated`` or ``kept``."""
@@ -47,6 +43,23 @@ class HistoryTable:
         return self._table.read().select(*_COLUMNS, action.alias("action"))
 
 
+def _merged(stored: DataFrame, fresh: DataFrame, version: int, keep: Keep) -> DataFrame:
+    """A fresh count is shuffled once to seek its key, or not at all if nothing is stored for its month."""
+    # The calendar bounds this table.
+    stored_months = F.broadcast(keep(stored.select("fecha").distinct()))
+    stored_keys = stored.select(*_KEY, F.lit("updated").alias("action")).distinct()
+    sought = keep(fresh.join(stored_months, "fecha", "left_semi").join(_join_side(stored_keys), _KEY, "left"))
+    in_new_months = fresh.join(stored_months, "fecha", "left_anti")
+    changed = sought.unionByName(in_new_months, allowMissingColumns=True).fillna({"action": "inserted"})
+    kept = stored.join(_join_side(sought.where(F.col("action") == "updated")), _KEY, "left_anti")
+    return kept.unionByName(changed.withColumn("changed_in", F.lit(version)))
+
+
+def _join_side(rows: DataFrame) -> DataFrame:
+    """Counts compress so well that Spark, going by their files, would broadcast millions of them."""
+    return rows if fits_broadcast(rows) else rows.hint("merge")
+
+
 def export_sorted(history: DataFrame, path: str) -> None:
     """Write semicolon CSV files that, in name order, are sorted by commune, date, offence and count, nulls last."""
     rows = history.select(*_KEY, finite(F.col("delito_n")).alias("delito_n"), F.spark_partition_id().alias("origin"))
@@ -71,7 +84,8 @@ def crime_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the counts of the current reports into a stored copy of the crime history, and return that table."""
     table = HistoryTable(spark, output_path(spark, output_dir, "crime/history"))
     table.create_if_absent(read_table(spark, data_dir, "crime_history"))
-    table.merge(first_counts(monthly_counts(current_responses(read_table(spark, data_dir, "crime_reports")))))
+    responses = current_responses(read_table(spark, data_dir, "crime_reports"))
+    table.merge(first_counts(monthly_counts(spread_responses(responses))))
     return table.read()
 
 

@@ -10,11 +10,24 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType, St
 from civicframe.functions.numbers import decimal_text
 from civicframe.functions.text import MISSING, field_value
 from civicframe.operators.columns import column
+from civicframe.workspace import session_setting
+
+MAX_OPEN_FILES = 32
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """Write each row straight to the file of its partition.
+
+    By default a task would first sort all of its rows by partition, holding them in memory or spilling them. Here it
+    does so only once it has ``MAX_OPEN_FILES`` open.
+    """
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES)):
+        df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, mode=mode)
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in place of the whole earlier output, whatever the session's overwrite mode, and read it back."""
-    df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, mode="overwrite")
+    write_parquet(df, path, partition_by, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
