@@ -10,7 +10,9 @@ from civicframe.operators.bounded import collect_bounded, warn_about
 from civicframe.operators.columns import other_columns
 from civicframe.operators.levels import string_levels
 from civicframe.operators.lookup import look_up
+from civicframe.operators.sizes import tasks_needed
 from civicframe.plans.crime.reports import (
+    FACT_GROWTH,
     REPORT_KEY,
     USUAL_LAYOUT,
     ReportLayout,
@@ -36,12 +38,15 @@ def sorted_facts(responses: DataFrame, communes: DataFrame, layout: ReportLayout
 
     Unknown codes keep their facts, with null names. The join and the range shuffle see one row per report, which
     becomes some two hundred facts only afterwards. Undated facts sort after all years of their commune, so a report
-    that has any is sent there a second time.
+    that has any is sent there a second time. The ranges are as many as the facts need to be sorted in memory.
     """
     sections = F.explode(F.array_distinct(F.transform(column_dates(), F.isnull)))
     enriched = look_up(responses.withColumn("undated", sections), communes, "cut_comuna")
+    order = ["cut_comuna", "undated", "anio"]
+    n_tasks = tasks_needed(responses, FACT_GROWTH)
+    ranges = enriched.repartitionByRange(n_tasks, *order) if n_tasks else enriched.repartitionByRange(*order)
     return (
-        monthly_counts(enriched.repartitionByRange("cut_comuna", "undated", "anio"), layout)
+        monthly_counts(ranges, layout)
         .where(F.col("fecha").isNull() == F.col("undated"))
         .sortWithinPartitions("cut_comuna", F.asc_nulls_last("fecha"), "anio", "row_pos", "col_pos")
         .select(*_FACT_COLUMNS, *other_columns(communes, "cut_comuna"))
