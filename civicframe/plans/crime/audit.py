@@ -17,6 +17,7 @@ from civicframe.plans.crime.reports import (
     current_responses,
     monthly_counts,
     report_order,
+    spread_responses,
     usable_responses,
 )
 from civicframe.sources.tables import read_table
@@ -124,7 +125,8 @@ def revisions(reports: DataFrame) -> DataFrame:
     )
 
     pair = [*REPORT_KEY, "place", "fetch_id", "previous_fetch_id"]
-    sides = changed.select(*pair, F.posexplode(F.array("previous", "crosstab")).alias("side", "crosstab"))
+    both = F.posexplode(F.array("previous", "crosstab")).alias("side", "crosstab")
+    sides = spread_responses(changed, pair).select(*pair, both)
     old_n, new_n = (
         F.min_by("delito_n", F.when((F.col("side") == side) & F.col("delito_n").isNotNull(), report_order()))
         for side in (0, 1)
