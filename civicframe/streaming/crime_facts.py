@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civicframe.operators.latest import latest_per_key
-from civicframe.plans.crime.reports import FETCH_ORDER, REPORT_KEY, current_responses, monthly_counts
+from civicframe.plans.crime.reports import FETCH_ORDER, REPORT_KEY, current_responses, monthly_counts, spread_responses
 from civicframe.sources.stored import CompactedLog, LogPart
 from civicframe.streaming.inbox import replay
 from civicframe.workspace import new_folder, temporary_copy
@@ -13,7 +13,8 @@ from civicframe.workspace import new_folder, temporary_copy
 _REPORTS = LogPart(
     "cut_comuna bigint, anio int, fetch_id bigint, fetched_at timestamp_ntz, "
     "facts array<struct<fecha: date, delito: string, delito_n: double>>",
-    lambda reports: latest_per_key(reports, REPORT_KEY, FETCH_ORDER),
+    # A load has one row per key, so no key is hot. Shuffling first spares sorting all the facts of a scan's task.
+    lambda reports: latest_per_key(reports.repartition(*REPORT_KEY), REPORT_KEY, FETCH_ORDER),
     sorted_by="cut_comuna",
 )
 
@@ -34,7 +35,8 @@ class CrimeFactStream:
         return reports.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
-        with temporary_copy(current_responses(batch)) as responses:
+        with temporary_copy(current_responses(batch)) as current:
+            responses = spread_responses(current)
             facts = monthly_counts(responses).withColumn("fact", F.struct("fecha", "delito", "delito_n"))
             by_response = facts.unionByName(responses, allowMissingColumns=True).groupBy(*REPORT_KEY, *FETCH_ORDER)
             self._log.append(reports=by_response.agg(F.collect_list("fact").alias("facts")))
