@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civicframe.sources.filesystem import Folder
+from civicframe.sources.formats import write_parquet
 from civicframe.sources.tables import SCHEMAS, read_table
 from civicframe.workspace import new_folder
 
@@ -36,7 +37,7 @@ def replay(
     """
     folder = Folder(spark, new_folder(spark, "replay"))
     dealt = read_table(spark, data_dir, table).withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
-    dealt.write.partitionBy("delivery").parquet(folder.path)
+    write_parquet(dealt, folder.path, ["delivery"])
     for number, name in enumerate(name for name in folder.names() if name.startswith("delivery=")):
         folder.move(name, f"inbox/{number}")
         catch_up(writer(read_inbox(spark, f"{folder.path}/inbox", table)))
