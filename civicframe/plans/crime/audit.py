@@ -83,7 +83,7 @@ def subtotal_differences(responses: DataFrame, groups: DataFrame) -> DataFrame:
     opens_section = F.col("label").isin(*SUBTOTAL_LABELS) | F.col("is_group")
     rows_so_far = Window.partitionBy(*REPORT_KEY).orderBy("row_pos")
     section = F.last(F.when(opens_section, F.struct("row_pos", "label")), ignorenulls=True).over(rows_so_far)
-    rows = look_up(crosstab_rows(responses), group_labels, "label").withColumn("section", section)
+    rows = look_up(crosstab_rows(spread_responses(responses)), group_labels, "label").withColumn("section", section)
     cells = unpivot_rows(rows.where(F.col("section.label").isin(*SUBTOTAL_LABELS))).select(
         *REPORT_KEY,
         F.col("section.row_pos").alias("row_pos"),
