@@ -1,6 +1,6 @@
 """Waste declarations, which arrive in versions: a correction repeats a ``record_id`` with a later ``received_at``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.numbers import comma_number, whole_number, year_number
@@ -13,10 +13,11 @@ from civicframe.plans.waste.cleaning import RAW_FIELDS, clean
 from civicframe.sources.formats import replace_parquet
 from civicframe.sources.stored import VersionedTable
 from civicframe.sources.tables import read_table, read_tables
-from civicframe.workspace import output_path
+from civicframe.workspace import materialize, output_path
 
 VERSION_KEY = ["record_id", "received_at"]
 _IDS_PER_RANGE = 2**24
+_IDS_PER_BLOCK = 2**10
 # A point that cannot be grouping thousands, which the amount's reading nevertheless drops.
 _DECIMAL_POINT = r"\.(?!\d{3}(?!\d))\d"
 
@@ -31,11 +32,44 @@ def current_records(declarations: DataFrame) -> DataFrame:
     return latest_per_key(cleaned_versions(declarations), ["record_id"], ["received_at"])
 
 
-def merged_versions(stored: DataFrame, load: DataFrame) -> DataFrame:
+def merged_versions(stored: DataFrame, load: DataFrame, max_block_rows: int = 250_000) -> DataFrame:
     """The distinct versions of both tables, with ``n_versions`` on the latest of each record.
 
-    Only the records in ``load`` are counted again, so a small load shuffles none of the other stored rows.
+    Only the records in ``load`` are counted again. Rows are shuffled once, in blocks of neighbouring ids. A block of
+    over ``max_block_rows`` is merged by joins instead, which shuffle more but share a record's versions among tasks.
     """
+    stored, load = (rows.withColumn("block", F.floor(F.col("record_id") / _IDS_PER_BLOCK)) for rows in (stored, load))
+    sizes = stored.select("block").union(load.select("block")).groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > max_block_rows).select("block", F.lit(True).alias("is_crowded")))
+    if crowded.isEmpty():
+        return _merged_in_blocks(stored, load).drop("block")
+    marked = [look_up(rows, crowded, "block", null_safe=True) for rows in (stored, load)]
+    in_blocks = _merged_in_blocks(*[rows.where(F.col("is_crowded").isNull()) for rows in marked])
+    by_joins = _merged_by_joins(*[rows.where("is_crowded") for rows in marked])
+    return in_blocks.unionByName(by_joins).drop("block", "is_crowded")
+
+
+def _merged_in_blocks(stored: DataFrame, load: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("block", "record_id").orderBy("received_at")
+    version = F.struct("received_at")
+    places = {
+        "following": F.lead(version).over(so_far),
+        "place": F.dense_rank().over(so_far),
+        "is_loaded": F.max("is_loaded").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    }
+    is_latest = F.col("following").isNull() & F.col("record_id").isNotNull() & F.col("received_at").isNotNull()
+    n_versions = F.when(F.col("is_loaded"), F.col("place")).otherwise(F.col("n_versions"))
+    return (
+        stored.unionByName(load.withColumn("is_loaded", F.lit(True)), allowMissingColumns=True)
+        .repartition("block")
+        .withColumns(places)
+        .where(~version.eqNullSafe(F.col("following")))
+        .withColumn("n_versions", F.when(is_latest, n_versions))
+        .drop(*places)
+    )
+
+
+def _merged_by_joins(stored: DataFrame, load: DataFrame) -> DataFrame:
     loaded = load.select("record_id", F.lit(True).alias("is_loaded")).distinct()
     marked = look_up(stored, loaded, "record_id", null_safe=True)
     untouched = marked.where(F.col("is_loaded").isNull()).drop("is_loaded")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicframe.sources.filesystem import Folder
-from civicframe.sources.formats import replace_parquet
+from civicframe.sources.formats import MAX_OPEN_FILES, replace_parquet
 from civicframe.workspace import temporary_copy
 
 _MAX_PARTITIONS = 10_000
@@ -44,6 +44,7 @@ class VersionedTable(_CommittedTable):
 
     ``partition`` is an integer expression over the columns that a merge matches rows on, such as a year. A table
     with more than a few dozen partitions should ``gather`` their rows before writing, lest it get many tiny files.
+    A merge that touches fewer is spared that shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, gather: bool = False):
@@ -58,7 +59,7 @@ class VersionedTable(_CommittedTable):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(self.n_commits() + 1, rows, untouched={})
+        self._commit(self.n_commits() + 1, rows, untouched={}, gather=self._gather)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
@@ -69,7 +70,8 @@ class VersionedTable(_CommittedTable):
             touched = [f"part={row.part}" for row in new.select(self._partition).distinct().collect()]
             if touched:
                 stored = self._read_partitions({name: holders.pop(name) for name in touched if name in holders})
-                self._commit(last + 1, combine(stored, new), untouched=holders)
+                gather = self._gather and len(touched) >= MAX_OPEN_FILES
+                self._commit(last + 1, combine(stored, new), untouched=holders, gather=gather)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Add ``rows``, replacing the stored rows that have the same ``key``."""
@@ -86,10 +88,10 @@ class VersionedTable(_CommittedTable):
             if holder == version != current.get(name)
         ]
 
-    def _commit(self, version: int, rows: DataFrame, untouched: dict[str, int]) -> None:
+    def _commit(self, version: int, rows: DataFrame, untouched: dict[str, int], gather: bool) -> None:
         folder = f"{self.path}/version={version}"
         parted = _conform(rows, self.schema).select("*", self._partition)
-        replace_parquet(parted.hint("rebalance", "part") if self._gather else parted, folder, ["part"])
+        replace_parquet(parted.hint("rebalance", "part") if gather else parted, folder, ["part"])
         written = {name: version for name in Folder(self.spark, folder).names() if name.startswith("part=")}
         self._commits.publish_text(str(version), json.dumps(untouched | written))
 
