@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.plans.crime.reports import REPORT_KEY
+from civicframe.plans.crime.reports import REPORT_KEY, spread_fetches
 from civicframe.sources.tables import read_table
 from civicframe.workspace import output_path
 
@@ -11,9 +11,10 @@ from civicframe.workspace import output_path
 def write_snapshot(reports: DataFrame, path: str) -> None:
     """Replace the snapshot by all of ``reports``, gzip-compressed.
 
-    Each file is sorted by commune and year, so that a lookup skips most of it, without shuffling any markup.
+    Each file is sorted by commune and year, so that a lookup skips most of it. A large table is cut into ranges
+    first, so that no task sorts all the markup that it has unpacked.
     """
-    reports.sortWithinPartitions(*REPORT_KEY).write.parquet(path, mode="overwrite", compression="gzip")
+    spread_fetches(reports).sortWithinPartitions(*REPORT_KEY).write.parquet(path, mode="overwrite", compression="gzip")
 
 
 def read_snapshot(
