@@ -41,7 +41,7 @@ def sorted_facts(responses: DataFrame, communes: DataFrame, layout: ReportLayout
     that has any is sent there a second time. The ranges are as many as the facts need to be sorted in memory.
     """
     sections = F.explode(F.array_distinct(F.transform(column_dates(), F.isnull)))
-    enriched = look_up(responses.withColumn("undated", sections), communes, "cut_comuna")
+    enriched = look_up(responses.withColumn("undated", sections), communes, "cut_comuna", hashed=True)
     order = ["cut_comuna", "undated", "anio"]
     n_tasks = tasks_needed(responses, FACT_GROWTH)
     ranges = enriched.repartitionByRange(n_tasks, *order) if n_tasks else enriched.repartitionByRange(*order)

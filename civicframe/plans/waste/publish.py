@@ -34,7 +34,7 @@ def facts(files: DataFrame, communes: DataFrame, rule: LabelRule = RECOVERY_RULE
 
 
 def _matched(records: DataFrame, communes: DataFrame) -> DataFrame:
-    return look_up(records, named(communes), "cut_comuna", how="inner")
+    return look_up(records, named(communes), "cut_comuna", how="inner", hashed=True)
 
 
 def publish(table: DataFrame, output_dir: str) -> None:
