@@ -103,13 +103,22 @@ class DeclarationTable:
 
 
 def with_reasons(declarations: DataFrame, communes: DataFrame) -> DataFrame:
-    """Add ``reasons``: why cleaning would drop, blank or misread the row. It is empty for a sound row."""
-    known = named(communes).select("cut_comuna", F.lit(True).alias("is_known")).distinct()
-    coded = look_up(declarations.withColumn("cut_comuna", whole_number(F.col("id_comuna"))), known, "cut_comuna")
+    """Add ``reasons``: why cleaning would drop, blank or misread the row. It is empty for a sound row.
+
+    Rows are matched against the codes that the commune list lacks. While those are few, no row is shuffled, however
+    long the list is.
+    """
+    code = whole_number(F.col("id_comuna"))
+    declared = declarations.select("id_comuna").distinct().select(code.alias("cut_comuna"))
+    listed = named(communes).select("cut_comuna", F.lit(True).alias("is_listed")).distinct()
+    # An anti join would be pushed below the distinct, and so would shuffle every row's code.
+    unlisted = declared.join(listed, "cut_comuna", "left").where(F.col("is_listed").isNull())
+    unknown = unlisted.select("cut_comuna", F.lit(True).alias("is_unknown")).distinct()
+    coded = look_up(declarations.withColumn("cut_comuna", code), unknown, "cut_comuna", hashed=True)
     checks = {
         "year": year_number(F.col("anio")).isNull(),
         "code": F.col("cut_comuna").isNull(),
-        "commune": F.col("cut_comuna").isNotNull() & F.col("is_known").isNull(),
+        "commune": F.col("is_unknown"),
         "amount": F.col("toneladas").isNull(),
         "negative": F.col("toneladas") < 0,
         "decimal_point": F.col("cantidad_toneladas").rlike(_DECIMAL_POINT),
